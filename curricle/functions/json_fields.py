@@ -4,27 +4,31 @@ The services quote numbers, omit keys and change types at will. Every field is t
 loosely as possible and converted afterwards, so that one odd value never costs its neighbours.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curricle.functions.json_text import canonical_json
-from curricle.functions.scalars import as_integer, or_empty
+from curricle.functions.scalars import integer_sql
 
 
 @dataclass(frozen=True)
 class Field:
-    """A key of a JSON object, the type it is parsed as and the conversion that follows."""
+    """A key of a JSON object, the type it is parsed as, and the SQL that then converts it."""
 
     key: str
     parsed_as: str = "string"
-    convert: Callable[[Column], Column] = lambda value: value
+    convert: Callable[[str], str] = lambda value: value
 
-    def of(self, parsed: Column) -> Column:
-        """The field's value in an object that was parsed with it."""
-        return self.convert(parsed[self.key])
+    def of(self, record: str) -> str:
+        """SQL for the field's value in a record that was parsed with it."""
+        return self.convert(f"{record}.`{self.key}`")
+
+    def of_text(self, object_text: str) -> str:
+        """SQL for the field's value in a JSON object."""
+        return self.of(f"from_json({object_text}, '{record_type([self])}')")
 
 
 def text(key: str) -> Field:
@@ -34,44 +38,61 @@ def text(key: str) -> Field:
 
 def integer(key: str, sql_type: str = "bigint") -> Field:
     """A whole number, quoted or not; anything else is null."""
-    return Field(key, convert=lambda value: as_integer(value, sql_type))
+    return Field(key, convert=lambda value: integer_sql(value, sql_type))
 
 
 def document(key: str) -> Field:
     """Any value as canonical JSON text; JSON null is null."""
-    return Field(key, "variant", lambda value: F.when(~F.is_variant_null(value), canonical_json(value)))
+    return Field(key, "variant", lambda value: f"if(is_variant_null({value}), NULL, {canonical_json(value)})")
 
 
 def elements(key: str) -> Field:
-    """A nested array as the texts of its elements; null if the value is no array."""
+    """An inner array as the texts of its elements; null if the value is no array."""
     return Field(key, "array<string>")
 
 
-def record_type(fields: Mapping[str, Field]) -> str:
+def each(key: str, field: Field) -> Field:
+    """One field of every object of an inner array; null if the value is no array."""
+    return Field(key, "array<string>", lambda items: f"transform({items}, item -> {field.of_text('item')})")
+
+
+def inside(key: str, field: Field) -> Field:
+    """One field of an inner object."""
+    return Field(key, record_type([field]), field.of)
+
+
+def record_type(fields: Iterable[Field]) -> str:
     """The struct type that reads just these fields and lets the parser skip all others."""
-    members = dict.fromkeys(f"`{field.key}`:{field.parsed_as}" for field in fields.values())
+    members = dict.fromkeys(f"`{field.key}`:{field.parsed_as}" for field in fields)
     return f"struct<{','.join(members)}>"
 
 
-def read_field(object_text: Column | str, field: Field) -> Column:
-    """One field of a JSON object."""
-    return field.of(F.from_json(object_text, record_type({field.key: field})))
+def read_field(object_text: str, field: Field) -> Column:
+    """One field of the JSON object in a column."""
+    return F.expr(field.of_text(object_text))
 
 
-def read_records(array_text: Column | str, **fields: Field) -> Column:
-    """A JSON array of objects as an array of structs with the named fields; null reads as empty."""
-    parsed = F.from_json(array_text, f"array<{record_type(fields)}>")
-    return F.transform(
-        or_empty(parsed), lambda record: F.struct(*(f.of(record).alias(name) for name, f in fields.items()))
-    )
+def read_values(array_text: str, field: Field) -> Column:
+    """One field of every object of the JSON array in a column; null reads as empty."""
+    return _for_each_record(array_text, [field], field.of("record"))
 
 
-def first_record(array_text: Column | str, **fields: Field) -> Column:
+def read_records(array_text: str, **fields: Field) -> Column:
+    """The JSON array in a column as an array of structs with the named fields; null reads as empty."""
+    members = ", ".join(f"{field.of('record')} AS `{name}`" for name, field in fields.items())
+    return _for_each_record(array_text, fields.values(), f"struct({members})")
+
+
+def first_record(array_text: str, **fields: Field) -> Column:
     """The first object of a JSON array as a struct; null if there is none."""
     return F.get(read_records(array_text, **fields), 0)
 
 
-def distinct_ids(array_text: Column | str, key: str = "id") -> Column:
+def distinct_ids(array_text: str, key: str = "id") -> Column:
     """The distinct non-null integers that the objects of a JSON array have under `key`."""
-    texts = F.from_json(array_text, f"array<struct<`{key}`:string>>")[key]
-    return F.array_distinct(F.array_compact(F.transform(or_empty(texts), lambda value: as_integer(value))))
+    return F.array_distinct(F.array_compact(read_values(array_text, integer(key))))
+
+
+def _for_each_record(array_text: str, fields: Iterable[Field], result: str) -> Column:
+    records = f"from_json({array_text}, 'array<{record_type(fields)}>')"
+    return F.expr(f"transform(coalesce({records}, array()), record -> {result})")

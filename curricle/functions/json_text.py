@@ -1,83 +1,81 @@
-"""Strict validation of JSON text, and one spelling for each JSON value."""
+"""Strict validation of JSON text, and one spelling for each JSON value.
 
-from collections.abc import Callable
+These are large expressions that nearly every job needs. They are composed as SQL text, from and into SQL text,
+so that each crosses to the JVM in one call.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from curricle.functions.scalars import using
+from dataclasses import dataclass
 
 NOT_JSON = "not_json"
 WRONG_SHAPE = "wrong_shape"
 
-# Whether the value at a path inside a variant has the expected structure.
-Shape = Callable[[Column, str], Column]
-
 _END_MARK = "curricle: end of document"
 _DOUBLE_SPELLING = r"\.(?:0(?![0-9])|[0-9]+E)"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^"0-9-]++'
 
 
-def an_object(document: Column, path: str) -> Column:
-    """The shape of any JSON object."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+@dataclass(frozen=True)
+class Shape:
+    """A document that is an object or, if `array_at` is a path, has an array of nothing but objects there."""
+
+    array_at: str | None = None
+
+    def fits(self, frame: str) -> str:
+        if self.array_at is None:
+            return f"try_variant_get({frame}, '$[0]', 'struct<>') IS NOT NULL"
+        # An element that is no object reads as null, and nulls sort first.
+        objects = f"try_variant_get({frame}, '$[0]{self.array_at}', 'array<struct<>>')"
+        return f"get(sort_array({objects}), 0) IS NOT NULL OR array_size({objects}) = 0"
 
 
-def array_of_objects(document: Column, path: str) -> Column:
-    """The shape of an array, possibly empty, that holds nothing but objects."""
-    return F.forall(F.try_variant_get(document, path, "array<struct<>>"), lambda item: item.isNotNull())
+AN_OBJECT = Shape()
+ARRAY_OF_OBJECTS = Shape("")
 
 
 def object_listing(key: str) -> Shape:
-    """The shape of an object that wraps an array of objects under `key`."""
-    return lambda document, path: array_of_objects(document, f"{path}.{key}")
+    """An object that wraps an array of objects under `key`."""
+    return Shape(f".{key}")
 
 
-def json_fault(text: Column | str, shape: Shape) -> Column:
-    """Why the text is no RFC 8259 document of that shape; null if it is one, or if the text is null.
+def parse_in_frame(text: str) -> str:
+    """The text parsed as the first element of an array whose second is a mark; null if that fails.
 
-    Spark's parser rejects repeated keys but stops reading after the first value. Parsing the text
-    inside an array, followed by a mark, also exposes anything that trails it.
+    Spark's parser rejects repeated keys but stops reading after the first value. The mark exposes anything
+    that trails it.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
 
-    def fault(document: Column) -> Column:
-        whole = F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
-        return F.when(~whole, NOT_JSON).when(shape(document, "$[0]"), None).otherwise(WRONG_SHAPE)
 
-    return F.when(F.isnotnull(text), using(framed, fault))
+def json_fault(text: str, frame: str, shape: Shape) -> str:
+    """Why a text, parsed into `frame`, is no RFC 8259 document of that shape; null if it is one or is null."""
+    return f"""CASE
+        WHEN {text} IS NULL THEN NULL
+        WHEN NOT try_variant_get({frame}, '$[1]', 'string') <=> '{_END_MARK}' THEN '{NOT_JSON}'
+        WHEN {shape.fits(frame)} THEN NULL
+        ELSE '{WRONG_SHAPE}'
+    END"""
 
 
-def canonical_json(value: Column) -> Column:
+def canonical_json(variant: str) -> str:
     """A variant as text that is equal exactly when the JSON values are.
 
     Spark already sorts keys and settles spaces, escapes and trailing zeros. It keeps numbers that came
     with an exponent as doubles, so the rare documents that have one get those respelled as decimals.
     """
-
-    def respell(text: Column) -> Column:
-        tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _as_plain_number)
-        return F.when(text.rlike(_DOUBLE_SPELLING), F.array_join(tokens, "")).otherwise(text)
-
-    return using(F.to_json(value), respell)
-
-
-def canonical_elements(array_text: Column | str) -> Column:
-    """The canonical text of each element of a JSON array."""
-    return F.transform(F.try_parse_json(array_text).try_cast("array<variant>"), canonical_json)
+    decimal = "try_cast(token AS decimal(38, 18))"
+    plain_token = f"""if(
+        token RLIKE r'{_DOUBLE_SPELLING}' AND double({decimal}) = try_cast(token AS double),
+        to_json(cast({decimal} AS variant)),
+        token
+    )"""
+    respelled = f"array_join(transform(regexp_extract_all(json, r'{_TOKEN}', 0), token -> {plain_token}), '')"
+    return f"transform(array(to_json({variant})), json -> if(json RLIKE r'{_DOUBLE_SPELLING}', {respelled}, json))[0]"
 
 
-def json_type(value: Column) -> Column:
+def json_type(variant: str) -> str:
     """The JSON type of a variant: object, array, string, number, boolean or null."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(kind.isin("object", "array", "string", "boolean"), kind)
-        .when(kind == "void", "null")
-        .otherwise("number")
-    )
-
-
-def _as_plain_number(token: Column) -> Column:
-    decimal = token.try_cast("decimal(38,18)")
-    lossless = decimal.cast("double") == token.try_cast("double")
-    return F.when(token.rlike(_DOUBLE_SPELLING) & lossless, F.to_json(decimal.cast("variant"))).otherwise(token)
+    return f"""coalesce(
+        map('OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')
+            [substring_index(schema_of_variant({variant}), '<', 1)],
+        'number'
+    )"""

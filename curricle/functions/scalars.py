@@ -1,6 +1,5 @@
 """Small expressions for integers, ratios and zone-less timestamps."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -9,9 +8,14 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A *([+-]?[0-9]+) *\z"
 
 
-def as_integer(text: Column | str, sql_type: str = "bigint") -> Column:
-    """ASCII digits with an optional sign and outer spaces as a number; null if malformed or too large."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast(sql_type)
+def integer_sql(text: str, sql_type: str = "bigint") -> str:
+    """SQL that reads ASCII digits with an optional sign and outer spaces; null if malformed or too large."""
+    return f"try_cast(regexp_extract({text}, r'{_INTEGER}', 1) AS {sql_type})"
+
+
+def as_integer(column: str, sql_type: str = "bigint") -> Column:
+    """A text column read by the rule of `integer_sql`."""
+    return F.expr(integer_sql(column, sql_type))
 
 
 def ratio(part: Column | str, total: Column | str) -> Column:
@@ -34,15 +38,10 @@ def or_empty(array: Column | str) -> Column:
     return F.coalesce(array, F.array())
 
 
-def using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def digest(*texts: Column | str) -> Column:
-    """A SHA-256 fingerprint of several texts that tells null from empty and keeps their boundaries."""
-    parts = [F.coalesce(F.sha2(text, 256), F.lit("-")) for text in texts]
-    return F.unhex(F.sha2(F.concat(*parts), 256))
+def digest(*texts: str) -> Column:
+    """A SHA-256 fingerprint of several SQL values that tells null from empty and keeps their boundaries."""
+    parts = ", ".join(f"coalesce(sha2(string({text}), 256), '-')" for text in texts)
+    return F.expr(f"unhex(sha2(concat({parts}), 256))")
 
 
 def moment(value: datetime) -> Column:
@@ -50,9 +49,9 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def hour_start(time: Column | str) -> Column:
-    """The start of the clock hour, whatever the session's time zone."""
-    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+def hour_start(time: str) -> Column:
+    """The start of the clock hour. `date_trunc` would pass through the session's time zone."""
+    return F.expr(f"cast(date({time}) AS timestamp_ntz) + make_dt_interval(0, hour({time}))")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -1,10 +1,13 @@
 """Rebuild a staged history from the landed polls, after some of them arrived out of order."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curricle.operators.joins import among, not_among
-from curricle.plans.change_logs import ChangeLog
+from curricle.plans import work_lists
+from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog, PollBatch
 from curricle.session import materialize
 from curricle.sources.landing import Landing
 from curricle.warehouse import Warehouse
@@ -12,6 +15,16 @@ from curricle.warehouse import Warehouse
 INSERT, DELETE = "insert", "delete"
 
 
+def backfill_nightly(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Backfill the three histories of the nightly ingestion; returns the number of repairs of each kind."""
+    repairs = {PLAN_CONTENTS: backfill(landing, warehouse, PLAN_CONTENTS)}
+    listings = warehouse.read(PLAN_CONTENTS.table)
+    repairs[PLAN_DETAILS] = backfill(landing, warehouse, PLAN_DETAILS, work_lists.listed_plans(listings))
+    repairs[ANNOTATIONS] = backfill(landing, warehouse, ANNOTATIONS, work_lists.listed_codes(listings))
+    labelled = (made.select(F.lit(log.table.name).alias("table_name"), "action") for log, made in repairs.items())
+    return reduce(DataFrame.union, labelled).groupBy("table_name", "action").count()
+
+
 def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list: DataFrame | None = None) -> DataFrame:
     """Make a history what it would be had every poll come in time; returns each version's `action`.
 
@@ -19,12 +32,9 @@ def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list:
     precede a repeat that an earlier run dropped. Only keys that differ are rewritten, in one step, and the
     versions that stay keep their ids.
     """
-    if landing.loaded_from:
-        raise ValueError("A backfill needs every poll since the first")
     table, key = log.table, log.table.key
-    polls, stored = landing.rows(log.feed), warehouse.read(table)
-    texts = materialize(log.texts(polls))
-    right = materialize(log.versions(log.observations(polls, texts, work_list)))
+    batch, stored = PollBatch(log, landing.so_far().rows(log.feed), reused=True), warehouse.read(table)
+    right = materialize(batch.versions(work_list))
 
     version = ["fetch_id", *key, "update_ts"]
     missing = not_among(right, stored.select("fetch_id"))
@@ -34,6 +44,6 @@ def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list:
     )
     if not repairs.isEmpty():
         staying = not_among(among(stored, repairs.select(*key)), repairs.select("fetch_id"))
-        added = warehouse.numbered(table, log.with_texts(missing, texts))
+        added = warehouse.numbered(table, batch.with_texts(missing))
         warehouse.upsert(table, staying.unionByName(added.select(*staying.columns)))
     return repairs

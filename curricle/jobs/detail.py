@@ -45,16 +45,21 @@ def run_mart_inputs(warehouse: Warehouse) -> None:
 
 
 def rebuild(warehouse: Warehouse, source: TableSource, *rebuilt: Table) -> None:
-    """Replace tables, side by side, with what `source` now yields for them.
+    """Replace tables, side by side, with what their inputs in `source` now yield."""
 
-    Values over a table's length limits are kept whole, listed in a table of their own and counted in a
-    warning.
-    """
-    in_parallel(warehouse.spark, *(partial(_rebuild_one, warehouse, source, table) for table in rebuilt))
+    def rebuild_one(table: Table) -> None:
+        replace_checked(warehouse, table, derive(table, source))
+
+    in_parallel(warehouse.spark, *(partial(rebuild_one, table) for table in rebuilt))
 
 
-def _rebuild_one(warehouse: Warehouse, source: TableSource, table: Table) -> None:
-    warehouse.replace(table, derive(table, source))
+def replace_checked(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Replace a table, which the warehouse refuses if a unique key repeats.
+
+    Values over the table's length limits are kept whole, listed in a table of their own and counted in a
+    warning.
+    """
+    warehouse.replace(table, rows)
     if table.max_lengths:
         report = tables.overlong_values_of(table)
         warehouse.replace(report, overlong_values(warehouse.read(table), table.key[0], table.max_lengths))

@@ -11,13 +11,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curricle.functions.scalars import as_integer
-from curricle.jobs.quarantine import quarantine
+from curricle.jobs.quarantine import quarantine, quarantine_landed
 from curricle.operators.history import LATE, STORED, classify, newer_than_stored
 from curricle.operators.joins import not_among
 from curricle.operators.timelines import Timeline
 from curricle.plans import staging, work_lists
-from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog
+from curricle.plans.change_logs import ANNOTATIONS, NO_INTEGER_KEY, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog, PollBatch
 from curricle.session import in_parallel, materialize
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
@@ -31,9 +30,6 @@ NIGHTLY = {
     tables.DISC_ANNOT: feeds.MARKUP,
 }
 
-# A markup poll can be sound and still have no place in a history that is kept per discipline code.
-NO_INTEGER_CODE = "no_integer_code"
-
 
 def run_ingestion(landing: Landing, warehouse: Warehouse) -> None:
     """The nightly run: the plan listing and the units, then the listed plans' details, then the markup."""
@@ -48,7 +44,7 @@ def summarize(warehouse: Warehouse) -> DataFrame:
     """Per table of the nightly run: its rows, keys and newest time, and its feed's unusable rows."""
 
     def summary(table: Table, feed: feeds.Feed) -> DataFrame:
-        unusable = warehouse.read(tables.quarantine_of(feed)).where(F.col("reason") != NO_INTEGER_CODE)
+        unusable = warehouse.read(tables.quarantine_of(feed)).where(F.col("reason") != NO_INTEGER_KEY)
         stored = warehouse.read(table).select(*table.key, "update_ts")
         return stored.unionByName(unusable.select("reason"), allowMissingColumns=True).agg(
             F.lit(table.name).alias("table_name"),
@@ -97,13 +93,8 @@ class Loads:
 
     def unit_disciplines(self) -> None:
         """Add to stg.unit_disc each discipline document that its unit has not shown before."""
-        delivery = self._delivery(feeds.UNIT, tables.UNIT_DISC)
-
-        def load() -> None:
-            documents = staging.unit_documents(self.landing.rows(feeds.UNIT))
-            self.warehouse.append_unseen(tables.UNIT_DISC, documents, "content_hash", delivery)
-
-        self._run(feeds.UNIT, tables.UNIT_DISC, load, delivery)
+        documents, delivery = staging.unit_documents(self.landing.rows(feeds.UNIT)), self.landing.delivery(feeds.UNIT)
+        self._store(feeds.UNIT, self.warehouse.append_unseen, tables.UNIT_DISC, documents, "content_hash", delivery)
 
     def programs_by_year(self, academic_year: str) -> None:
         """Add to stg.wp_by_year each discipline document that a plan has not shown for that year before."""
@@ -119,13 +110,13 @@ class Loads:
 
     def evaluation_tools(self) -> None:
         """Replace stg.evaluation_tools with the latest pass through each listing."""
-        tools = staging.evaluation_tools(self.landing.usable(feeds.TOOL_PAGE))
+        tools = staging.evaluation_tools(self.landing.so_far().usable(feeds.TOOL_PAGE))
         self._store(feeds.TOOL_PAGE, self.warehouse.replace, tables.EVALUATION_TOOLS, tools)
 
     def discipline_details(self) -> None:
         """Replace stg.wp_detail with the newest record of every listed discipline."""
         wanted = work_lists.listed_disciplines(self._listings())
-        details = staging.discipline_details(self.landing.usable(feeds.DISCIPLINE), wanted)
+        details = staging.discipline_details(self.landing.so_far().usable(feeds.DISCIPLINE), wanted)
         self._store(feeds.DISCIPLINE, self.warehouse.replace, tables.WP_DETAIL, details)
 
     def plan_descriptions(self, registry_id: int | None = None) -> None:
@@ -151,55 +142,46 @@ class Loads:
     def _extend_history(
         self, log: ChangeLog, work_list: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame | None:
-        warehouse, table = self.warehouse, log.table
-        delivery = self._delivery(log.feed, table) + (self._listing_version() if work_list else "")
-
-        def load() -> DataFrame:
-            polls, history = self.landing.rows(log.feed), warehouse.read(table)
-            texts = materialize(log.texts(polls))
-            observations = log.observations(polls, texts, work_list and work_list(self._listings()))
-            outcomes = classify(observations, history, log.timeline, *log.tracked)
-            if warehouse.version(table):
-                # Late rows go first: once the history has grown, more rows would look late.
-                outcomes = materialize(outcomes)
-                late = not_among(outcomes.where(F.col("outcome") == LATE), history.select("fetch_id"))
-                warehouse.append_unseen(tables.late_rows_of(table), log.with_texts(late, texts), "fetch_id")
-            warehouse.append(table, log.with_texts(outcomes.where(F.col("outcome") == STORED), texts), delivery)
-            return outcomes
-
-        return self._run(log.feed, table, load, delivery)
-
-    def _store(self, feed: feeds.Feed, write: Callable, table: Table, *arguments: DataFrame | str) -> None:
-        self._run(feed, table, partial(write, table, *arguments), self._delivery(feed, table))
-
-    def _run(self, feed: feeds.Feed, table: Table, load: Callable, delivery: str) -> DataFrame | None:
-        """Run a load beside the quarantine of its feed, leaving out whichever has had this delivery."""
-
-        def unless_done(target: Table, step: Callable) -> Callable:
-            return lambda: None if self.warehouse.has_loaded(target, delivery) else step()
-
-        set_aside = unless_done(tables.quarantine_of(feed), partial(self._quarantine, feed, delivery))
-        return in_parallel(self.landing.spark, unless_done(table, load), set_aside)[0]
-
-    def _quarantine(self, feed: feeds.Feed, delivery: str) -> None:
-        screened = self.landing.screened(feed)
-        if feed is feeds.MARKUP:
-            without_code = F.when(as_integer("discipline_code").isNull(), NO_INTEGER_CODE)
-            screened = screened.withColumn("reason", F.coalesce("reason", without_code))
-        quarantine(self.warehouse, feed, screened, delivery)
+        delivery = self.landing.delivery(log.feed) + (self._listing_version() if work_list else "")
+        targets = (log.table, tables.quarantine_of(log.feed))
+        if all(self.warehouse.has_loaded(table, delivery) for table in targets):
+            return None
+        batch = PollBatch(log, self.landing.rows(log.feed), reused=True)
+        observations = batch.observations(work_list(self._listings()) if work_list else None)
+        outcomes, _ = in_parallel(
+            self.landing.spark,
+            lambda: self._append_changes(batch, observations, delivery),
+            lambda: quarantine(self.warehouse, log.feed, batch.rejected(), delivery),
+        )
+        return outcomes
+
+    def _append_changes(self, batch: PollBatch, observations: DataFrame, delivery: str) -> DataFrame:
+        warehouse, log = self.warehouse, batch.log
+        history = warehouse.read(log.table)
+        outcomes = classify(observations, history, log.timeline, *log.tracked)
+        if warehouse.version(log.table):
+            # Late rows go first: once the history has grown, more rows would look late.
+            outcomes = materialize(outcomes)
+            late = not_among(outcomes.where(F.col("outcome") == LATE), history.select("fetch_id"))
+            warehouse.append_unseen(tables.late_rows_of(log.table), batch.with_texts(late), "fetch_id")
+        warehouse.append(log.table, batch.with_texts(outcomes.where(F.col("outcome") == STORED)), delivery)
+        return outcomes
+
+    def _store(self, feed: feeds.Feed, write: Callable, *arguments: object) -> None:
+        """Call one of the warehouse's write methods, and quarantine the feed's unusable rows meanwhile."""
+        in_parallel(
+            self.landing.spark, partial(write, *arguments), partial(quarantine_landed, self.landing, self.warehouse, feed)
+        )
 
     def _listings(self) -> DataFrame:
         """The staged plan listing; the landed one if a load is run before the listing was ever staged."""
         if self.warehouse.version(tables.DIR_DISC):
             return self.warehouse.read(tables.DIR_DISC)
-        return PLAN_CONTENTS.renamed(self.landing.usable(feeds.PLAN_LIST))
+        return PLAN_CONTENTS.renamed(self.landing.so_far().usable(feeds.PLAN_LIST))
 
     def _listing_version(self) -> str:
         return f" listed by {self.warehouse.version(tables.DIR_DISC) or self.landing.delivery(feeds.PLAN_LIST)}"
 
-    def _delivery(self, feed: feeds.Feed, table: Table) -> str:
-        return f"{self.landing.delivery(feed)} for {table.name}"
-
     def _registry_ids(self, only: int | None = None) -> DataFrame:
         if only is None:
             return work_lists.registry_ids(self._listings())

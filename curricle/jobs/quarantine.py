@@ -17,6 +17,11 @@ def quarantine(warehouse: Warehouse, feed: feeds.Feed, screened: DataFrame, deli
     warehouse.append_unseen(tables.quarantine_of(feed), rejected, "fetch_id", delivery)
 
 
+def quarantine_landed(landing: Landing, warehouse: Warehouse, feed: feeds.Feed) -> None:
+    """Screen what has landed for one feed, unless that was done before."""
+    quarantine(warehouse, feed, landing.screened(feed), landing.delivery(feed))
+
+
 def quarantine_all(landing: Landing, warehouse: Warehouse) -> None:
     """Screen all eight feeds."""
-    in_parallel(landing.spark, *(partial(quarantine, warehouse, feed, landing.screened(feed)) for feed in feeds.ALL))
+    in_parallel(landing.spark, *(partial(quarantine_landed, landing, warehouse, feed) for feed in feeds.ALL))

@@ -8,8 +8,7 @@ a sparse table instead, and prediction is a join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curricle.functions.json_fields import document, integer, read_field, text
-from curricle.functions.scalars import using
+from curricle.functions.json_fields import inside, integer, text
 from curricle.models.quality import report_quality
 from curricle.operators.joins import lookup
 from curricle.operators.nested import with_fields
@@ -28,6 +27,7 @@ _TELLING_SHARE = 20
 _FULL_VOTE = 1_000_000
 # Every text has this term. Its one faint vote, for the largest unit, decides when no other term is known.
 _ANY_TEXT = ""
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 _PAIR_DISTANCES = (1, 2, 3)
 
 
@@ -44,13 +44,12 @@ def run(newest_replies: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def examples(newest_replies: DataFrame) -> DataFrame:
-    """Each discipline's lower-case `text`, its unit if known, and its `role` in training."""
-    parsed = with_fields(
-        newest_replies, "body", title=text("title"), description=text("description"), unit=document("structural_unit")
-    ).withColumn("unit_id", read_field("unit", integer("id")))
+    """Each discipline's lower-case `words`, its unit if known, and its `role` in training."""
+    unit_id = inside("structural_unit", integer("id"))
+    parsed = with_fields(newest_replies, "body", title=text("title"), description=text("description"), unit_id=unit_id)
     role = F.when(F.isnull("unit_id"), UNKNOWN).when(F.col("wp_id") % _HOLD_OUT == 0, TEST).otherwise(TRAIN)
-    whole_text = F.lower(F.concat_ws(" ", "title", "description"))
-    return parsed.select("wp_id", "unit_id", role.alias("role"), whole_text.alias("text"))
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(_WORD), 0)
+    return parsed.select("wp_id", "unit_id", role.alias("role"), words.alias("words"))
 
 
 def train(examples: DataFrame) -> DataFrame:
@@ -72,15 +71,12 @@ def suggest(examples: DataFrame, model: DataFrame) -> DataFrame:
     tally = terms.join(model, "term").groupBy("wp_id", "unit_id").agg(F.sum("vote").alias("votes"))
     winner = F.min(F.struct(-F.col("votes"), "unit_id")).unit_id
     winners = tally.groupBy("wp_id").agg(winner.alias("suggested_unit_id"))
-    return examples.drop("text").join(winners, "wp_id", "left")
+    return examples.drop("words").join(winners, "wp_id", "left")
 
 
 def _terms() -> Column:
     def pair(one: Column, other: Column) -> Column:
         return F.when(one != other, F.concat_ws(" ", F.least(one, other), F.greatest(one, other)))
 
-    def words_and_pairs(words: Column) -> Column:
-        pairs = (F.zip_with(words, F.slice(words, distance + 1, F.size(words)), pair) for distance in _PAIR_DISTANCES)
-        return F.array_distinct(F.array_compact(F.concat(words, *pairs)))
-
-    return using(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), words_and_pairs)
+    pairs = (F.zip_with("words", F.slice("words", distance + 1, F.size("words")), pair) for distance in _PAIR_DISTANCES)
+    return F.array_distinct(F.array_compact(F.concat("words", *pairs)))

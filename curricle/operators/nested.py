@@ -1,23 +1,44 @@
-"""Flatten JSON text into columns and rows, parsing each text once."""
+"""Check JSON text and flatten it into columns and rows.
+
+Catalyst copies a projected expression into every filter that mentions it, which would parse the same JSON
+again and again. It moves no filter through a generator, so all parsing here happens inside one, if need be a
+generator of a single row.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curricle.functions.json_fields import Field, elements, read_field, record_type
+from curricle.functions.json_fields import Field, elements, record_type
+from curricle.functions.json_text import Shape, canonical_json, json_fault, parse_in_frame
+from curricle.functions.scalars import digest
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, but the value is computed here and only here.
+    """Like `withColumn`, but the value is computed here and only here."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def inspect_json(rows: DataFrame, columns: Sequence[str], shape: Shape, hash_values: bool = False) -> DataFrame:
+    """Add the worst `fault` of the JSON columns: 'not_json', else 'wrong_shape', else null.
 
-    Catalyst copies a projected expression into every filter that mentions it, which would parse the same
-    JSON again. It does not move filters through a generator.
+    With `hash_values`, the same parse also yields `content_hash`, which is equal for rows whose JSON is equal
+    by value, however it is spelled.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    frames = {column: f"_{column}_frame" for column in columns}
+    parsed = ", ".join(f"{parse_in_frame(column)} AS {frame}" for column, frame in frames.items())
+    faults = ", ".join(json_fault(column, frame, shape) for column, frame in frames.items())
+    found = {"fault": F.expr(f"array_min(array({faults}))")}
+    if hash_values:
+        found["content_hash"] = digest(*map(canonical_json, frames.values()))
+    return rows.selectExpr("*", f"inline(array(struct({parsed})))").withColumns(found).drop(*frames.values())
 
 
 def with_fields(rows: DataFrame, object_text: str, /, **fields: Field) -> DataFrame:
     """Add a column for each named field of the JSON object in `object_text`."""
-    return _unpack(with_costly_column(rows, "_record", F.from_json(object_text, record_type(fields))), fields)
+    record = f"from_json({object_text}, '{record_type(fields.values())}')"
+    return _unpack(rows.selectExpr("*", f"explode(array({record})) AS _record"), fields)
 
 
 def expand(rows: DataFrame, array_text: str, position: str = "position", /, **fields: Field) -> DataFrame:
@@ -25,15 +46,13 @@ def expand(rows: DataFrame, array_text: str, position: str = "position", /, **fi
 
     A null or empty array gives no row.
     """
-    records = F.from_json(array_text, f"array<{record_type(fields)}>")
-    return _unpack(explode_numbered(rows, records, "_record", position), fields)
+    records = f"from_json({array_text}, 'array<{record_type(fields.values())}>')"
+    return _unpack(_explode_numbered(rows, records, "_record", position), fields)
 
 
-def expand_elements(
-    rows: DataFrame, element_texts: Column | str, position: str = "position", /, **fields: Field
-) -> DataFrame:
+def expand_elements(rows: DataFrame, element_texts: str, position: str = "position", /, **fields: Field) -> DataFrame:
     """Like `expand`, for an inner array that was read with `elements`."""
-    exploded = explode_numbered(rows, element_texts, "_element", position)
+    exploded = _explode_numbered(rows, element_texts, "_element", position)
     return with_fields(exploded, "_element", **fields).drop("_element")
 
 
@@ -41,15 +60,20 @@ def expand_nested(
     rows: DataFrame, object_text: str, key: str, position: str = "position", /, **fields: Field
 ) -> DataFrame:
     """Like `expand`, for the array under `key` of a JSON object. A value that is no array gives no row."""
-    return expand_elements(rows, read_field(object_text, elements(key)), position, **fields)
+    return expand_elements(rows, elements(key).of_text(object_text), position, **fields)
+
+
+def expand_documents(rows: DataFrame, array_text: str) -> DataFrame:
+    """A row per element of a JSON array, whose canonical text takes the array's place, and its `position`."""
+    variants = f"try_cast(try_parse_json({array_text}) AS array<variant>)"
+    exploded = _explode_numbered(rows, f"transform({variants}, item -> {canonical_json('item')})", "_text", "position")
+    return exploded.drop(array_text).withColumnRenamed("_text", array_text)
 
 
-def explode_numbered(rows: DataFrame, array: Column | str, name: str, position: str = "position") -> DataFrame:
-    """A row per element of an array, with its position counted from 1."""
-    exploded = rows.select("*", F.posexplode(array).alias("_index", name))
-    return exploded.withColumn(position, F.col("_index") + 1).drop("_index")
+def _explode_numbered(rows: DataFrame, array: str, name: str, position: str) -> DataFrame:
+    exploded = rows.selectExpr("*", f"posexplode({array}) AS (_index, {name})")
+    return exploded.withColumn(position, F.expr("_index + 1")).drop("_index")
 
 
-def _unpack(rows: DataFrame, fields: dict[str, Field]) -> DataFrame:
-    record = F.col("_record")
-    return rows.withColumns({name: field.of(record) for name, field in fields.items()}).drop("_record")
+def _unpack(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    return rows.withColumns({name: F.expr(field.of("_record")) for name, field in fields.items()}).drop("_record")

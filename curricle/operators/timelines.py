@@ -130,8 +130,9 @@ def _cut_into_hours(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, Win
         "_closes_hour": F.lead("_hour").over(within).isNull(),
     }
     inner_hour = F.when(~F.col("_opens_hour") & ~F.col("_closes_hour"), F.col("_hour"))
-    rows = rows.withColumn("_hour", hour_start(timeline.time)).withColumns(edges)
-    return rows.withColumn("_inner_hour", inner_hour), within, across
+    # Rows that a join left partitioned by key would satisfy both windows as they are, hot key and all.
+    rows = rows.withColumn("_hour", hour_start(timeline.time)).repartition(*timeline.keys, "_hour")
+    return rows.withColumns(edges).withColumn("_inner_hour", inner_hour), within, across
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

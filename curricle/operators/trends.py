@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curricle.functions.scalars import holds
+from curricle.operators.joins import lookup
 from curricle.operators.ranking import newest
 from curricle.operators.timelines import Timeline
 from curricle.session import materialize
@@ -31,27 +32,33 @@ WEEK = Period("week_start", 7)
 
 
 def running_counts(
-    history: DataFrame, timeline: Timeline, period: Period, by: Sequence[str] = (), **conditions: Column
+    history: DataFrame, timeline: Timeline, period: Period, groups: DataFrame | None = None, **conditions: Column
 ) -> DataFrame:
-    """For each period and group, the number of entities whose latest row meets each named condition.
+    """For each period, the number of entities whose latest row meets each named condition.
 
     An entity (a key of the timeline) counts from its first row to the last period of the whole history,
-    quiet periods included. It must not move between the groups of `by`.
+    quiet periods included. `groups` splits the counts by whatever columns it has beside the keys. An entity
+    may be in several groups; one that is in none falls into the group of nulls.
 
     Entities are never paired with the calendar. Each contributes +1 or -1 when a condition flips; these are
     summed per period, and only the sums are carried forward.
     """
-    step, entity = period.column, [*timeline.keys, *by]
+    step, keys = period.column, timeline.keys
     flags = history.select(
-        *entity,
+        *keys,
         *timeline.order,
         period.start(timeline.time).alias(step),
         *(holds(condition).cast("int").alias(name) for name, condition in conditions.items()),
     )
-    closing = newest(flags, [*entity, step], timeline.order)
-    periods = Window.partitionBy(*entity).orderBy(step)
+    # One row per entity and period is left, so the calendar bounds the window.
+    closing = newest(flags, [*keys, step], timeline.order)
+    periods = Window.partitionBy(*keys).orderBy(step)
     flips = closing.withColumns({name: F.col(name) - F.lag(name, default=0).over(periods) for name in conditions})
 
+    by = []
+    if groups is not None:
+        by = [column for column in groups.columns if column not in keys]
+        flips = lookup(flips, groups, keys)
     sums = [F.sum(name).alias(name) for name in conditions]
     net_flips = materialize(flips.groupBy(step, *by).agg(*sums))
     last_period = F.lit(net_flips.agg(F.max(step)).first()[0]).cast("date")

@@ -11,70 +11,94 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curricle.functions.json_text import canonical_json
 from curricle.functions.scalars import as_integer, digest
 from curricle.operators.joins import among
-from curricle.operators.nested import with_costly_column
+from curricle.operators.nested import inspect_json, with_costly_column
 from curricle.operators.timelines import Timeline, changes
+from curricle.session import materialize
 from curricle.sources import feeds
 from curricle.warehouse import Table, tables
 
+# A poll can be sound and still have no place in a history, because its key is text that is no integer.
+NO_INTEGER_KEY = "no_integer_key"
+
 
 @dataclass(frozen=True, eq=False)
 class ChangeLog:
     """How a feed becomes a history with one version per change of its JSON or of the `compared` columns.
 
-    `renames` maps the feed's column names to the table's; `integer_columns` land as text.
+    `renames` maps the feed's column names to the table's. With `key_is_text`, the key lands as text.
     """
 
     feed: feeds.Feed
     table: Table
     renames: Mapping[str, str]
     compared: tuple[str, ...] = ()
-    integer_columns: tuple[str, ...] = ()
+    key_is_text: bool = False
+
+    @property
+    def key(self) -> str:
+        return self.table.key[0]
 
     @property
     def timeline(self) -> Timeline:
-        return Timeline(self.table.key, "update_ts", ("fetch_id",))
+        return Timeline((self.key,), "update_ts", ("fetch_id",))
 
     @property
     def tracked(self) -> tuple[str, ...]:
         return (*self.compared, "content_hash")
 
-    def texts(self, polls: DataFrame) -> DataFrame:
-        """The distinct well-formed JSON of the polls, hashed by spelling and by value."""
-        distinct = self._with_text_hash(polls.select(*self.feed.json_columns).distinct())
-        well_formed = with_costly_column(distinct, "_fault", self.feed.json_fault()).where(F.isnull("_fault"))
-        by_value = digest(*(canonical_json(F.parse_json(column)) for column in self.feed.json_columns))
-        return well_formed.withColumn("content_hash", by_value).drop("_fault")
-
-    def observations(self, polls: DataFrame, texts: DataFrame, work_list: DataFrame | None = None) -> DataFrame:
-        """The usable polls on the work list, copies once, with the two hashes in place of their JSON."""
-        narrow = (
-            self._with_text_hash(polls.where(F.isnotnull(self.feed.id_column)))
-            .drop(*self.feed.json_columns)
-            .withColumns({column: as_integer(column) for column in self.integer_columns})
-            .distinct()
-        )
-        if work_list is not None:
-            narrow = among(narrow, work_list)
-        return self.renamed(narrow.join(texts.select("text_hash", "content_hash"), "text_hash"))
+    def renamed(self, polls: DataFrame) -> DataFrame:
+        """The polls under the table's column names."""
+        return polls.withColumnsRenamed({**self.renames, "fetched_at": "update_ts"})
 
-    def with_texts(self, observations: DataFrame, texts: DataFrame) -> DataFrame:
-        """The observations with their JSON back, spelled exactly as it was polled."""
+
+class PollBatch:
+    """Landed polls of a change log's feed, split into narrow rows and their distinct JSON texts.
+
+    With `reused`, the inspected texts are stored, so that several jobs can build on them.
+    """
+
+    def __init__(self, log: ChangeLog, polls: DataFrame, reused: bool = False):
+        self.log = log
+        json_columns = log.feed.json_columns
+        text_hash = digest(*json_columns)
+        texts = with_costly_column(polls.select(*json_columns).distinct(), "text_hash", text_hash)
+        self._inspected = inspect_json(texts, json_columns, log.feed.shape, hash_values=True)
+        if reused:
+            self._inspected = materialize(self._inspected)
+            texts = self._inspected.drop("fault", "content_hash")
         # Spark would size the texts by their compressed files and might broadcast them.
-        return observations.join(self.renamed(texts.drop("content_hash")).hint("merge"), "text_hash")
+        self._texts = texts.hint("merge")
+        self._polls = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns)
+
+    def observations(self, work_list: DataFrame | None = None) -> DataFrame:
+        """The usable polls on the work list, copies once, with `text_hash` and `content_hash` for their JSON."""
+        log = self.log
+        narrow = self._polls.dropna(subset=log.feed.id_column).drop("load_date").distinct()
+        if log.key_is_text:
+            narrow = narrow.withColumn(log.key, as_integer(log.key))
+        if work_list is not None:
+            narrow = among(narrow, work_list)
+        well_formed = self._inspected.where("fault IS NULL").select("text_hash", "content_hash")
+        return log.renamed(narrow.join(well_formed, "text_hash"))
 
-    def versions(self, observations: DataFrame) -> DataFrame:
-        """The observations that a history built from all of them keeps."""
-        return changes(observations, self.timeline, *self.tracked)
+    def versions(self, work_list: DataFrame | None = None) -> DataFrame:
+        """The observations that a history built from this batch alone keeps."""
+        return changes(self.observations(work_list), self.log.timeline, *self.log.tracked)
 
-    def renamed(self, polls: DataFrame) -> DataFrame:
-        """The polls under the table's column names."""
-        return polls.withColumnsRenamed({**self.renames, "fetched_at": "update_ts"})
+    def with_texts(self, observations: DataFrame) -> DataFrame:
+        """The observations with their JSON back, spelled exactly as it was polled."""
+        return self.log.renamed(observations.join(self._texts, "text_hash"))
 
-    def _with_text_hash(self, rows: DataFrame) -> DataFrame:
-        return with_costly_column(rows, "text_hash", digest(*self.feed.json_columns))
+    def rejected(self) -> DataFrame:
+        """The polls that the history cannot take, as they landed, with their `reason`."""
+        faulty = self._inspected.where("fault IS NOT NULL").select("text_hash", "fault")
+        screened = self.log.feed.with_reason(self._polls.join(faulty, "text_hash", "left"))
+        if self.log.key_is_text:
+            keyless = F.when(as_integer(self.log.key).isNull(), NO_INTEGER_KEY)
+            screened = screened.withColumn("reason", F.coalesce("reason", keyless))
+        return screened.where("reason IS NOT NULL").join(self._texts, "text_hash").drop("text_hash")
 
 
 PLAN_CONTENTS = ChangeLog(
@@ -94,6 +118,4 @@ PLAN_DETAILS = ChangeLog(
     },
     compared=("status", "labor"),
 )
-ANNOTATIONS = ChangeLog(
-    feeds.MARKUP, tables.DISC_ANNOT, {"wp_id": "constr_id"}, integer_columns=("discipline_code",)
-)
+ANNOTATIONS = ChangeLog(feeds.MARKUP, tables.DISC_ANNOT, {"wp_id": "constr_id"}, key_is_text=True)

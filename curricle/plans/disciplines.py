@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curricle.functions.curriculum import state_code
-from curricle.functions.json_fields import distinct_ids, first_record, integer, read_records, text
+from curricle.functions.json_fields import distinct_ids, integer, read_values, text
 from curricle.functions.scalars import seconds_between
 from curricle.operators.graphs import earliest_stages
 from curricle.operators.joins import lookup
@@ -109,9 +109,9 @@ def monthly_sketches(plan_lists: DataFrame) -> DataFrame:
     """Per intake year and month of polling, the disciplines mentioned and a HyperLogLog sketch of their ids."""
     polls = plan_lists.select(
         "fetch_id",
-        first_record(DIRECTIONS, year=integer("year", "int")).year.alias("year"),
+        F.get(read_values(DIRECTIONS, integer("year", "int")), 0).alias("year"),
         F.date_format(F.to_date("fetched_at"), "yyyy-MM").alias("period"),
-        read_records(DISCIPLINES, id=integer("id")).id.alias("ids"),
+        read_values(DISCIPLINES, integer("id")).alias("ids"),
     ).distinct()
     return (
         polls.select("year", "period", F.explode(F.array_compact("ids")).alias("wp_id"))

@@ -63,25 +63,34 @@ def markup_trend(disc_annot: DataFrame) -> DataFrame:
 def trend_by_group(discipline_history: DataFrame, groups: DataFrame) -> DataFrame:
     """Week by week, the approved and the described disciplines of each group.
 
-    `groups` has `wp_id` and the columns that name a group. A discipline may be in several groups; one that
-    is in none falls into the group of nulls.
+    `groups` has `wp_id` and the columns that name a group.
     """
-    by = [column for column in groups.columns if column != "wp_id"]
-    facts = discipline_history.select(
-        "constr_id", *VERSION_ORDER, "status", F.isnotnull("description").alias("described")
-    )
     counts = running_counts(
-        lookup(facts, groups.withColumnRenamed("wp_id", "constr_id"), "constr_id"),
+        discipline_history,
         _VERSIONS,
         WEEK,
-        by,
+        groups.withColumnRenamed("wp_id", "constr_id"),
         disciplines=F.lit(True),
         approved=F.col("status") == APPROVED,
-        annotated=F.col("described"),
+        annotated=F.isnotnull("description"),
     )
     return with_ratios(counts, ["approved", "annotated"], "disciplines")
 
 
+def plan_trend(plan_history: DataFrame, intake_year: int, norms: Mapping[str, int] = CREDIT_NORMS) -> DataFrame:
+    """Day by day, an intake's plans, by their first direction: all, approved and with a wrong credit total."""
+    in_intake = F.col("year") == intake_year
+    counts = running_counts(
+        plan_history.where(F.col("position") == 1),
+        _VERSIONS,
+        DAY,
+        plans=in_intake,
+        approved=in_intake & is_verified("status"),
+        incorrect=in_intake & has_wrong_credits("qualification", "labor", norms),
+    )
+    return with_ratios(counts, ["approved", "incorrect"], "plans")
+
+
 def plan_changes(plan_history: DataFrame) -> DataFrame:
     """Every change of a plan's status or credit total, with the values before and after."""
     versions = plan_history.where(F.col("position") == 1)

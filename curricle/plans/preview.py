@@ -5,7 +5,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from curricle.plans import dimensions, histories, staging, work_lists
-from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog
+from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog, PollBatch
 from curricle.plans.lineage import derive
 from curricle.session import in_parallel, materialize
 from curricle.sources import feeds
@@ -73,7 +73,5 @@ class Preview:
         return derive(table, self)
 
     def _history(self, log: ChangeLog, work_list: DataFrame | None = None) -> DataFrame:
-        polls = self.landing.rows(log.feed)
-        texts = log.texts(polls)
-        versions = log.versions(log.observations(polls, texts, work_list))
-        return log.with_texts(versions, texts).drop("text_hash", "load_date")
+        batch = PollBatch(log, self.landing.rows(log.feed))
+        return batch.with_texts(batch.versions(work_list)).drop("text_hash")

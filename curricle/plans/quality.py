@@ -5,15 +5,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curricle.functions.json_fields import distinct_ids, elements, integer, read_field, read_records, text
+from curricle.functions.json_fields import (
+    Field,
+    distinct_ids,
+    each,
+    integer,
+    read_field,
+    read_records,
+    read_values,
+    text,
+)
 from curricle.functions.json_text import json_type
-from curricle.functions.scalars import as_integer, holds, ratio
+from curricle.functions.scalars import as_integer, holds, integer_sql, ratio
 from curricle.operators.constraints import duplicate_keys, overlong_values
 from curricle.operators.joins import lookup, not_among
 from curricle.operators.nested import expand, expand_nested, with_fields
 from curricle.operators.timelines import with_previous
 from curricle.plans import dimensions
-from curricle.plans.change_logs import PLAN_CONTENTS
+from curricle.plans.change_logs import PLAN_CONTENTS, PollBatch
 from curricle.session import materialize
 from curricle.sources.feeds import DIRECTIONS, DISCIPLINES, POLL_ORDER
 from curricle.sources.paging import declared_size, page_count
@@ -58,13 +67,14 @@ def overlong_texts(unit_polls: DataFrame) -> DataFrame:
 def unreadable_integers(plan_lists: DataFrame, registry_replies: DataFrame) -> DataFrame:
     """Each text in usable rows that should be an integer but is not, with how often and when it was seen."""
     in_listing = F.concat(
-        _unreadable(read_records(DISCIPLINES, value=text("discipline_code")).value, "discipline_code", "bigint"),
-        _unreadable(read_records(DIRECTIONS, value=text("year")).value, "year", "int"),
+        _labelled(read_values(DISCIPLINES, _unless_integer("discipline_code", "bigint")), "discipline_code"),
+        _labelled(read_values(DIRECTIONS, _unless_integer("year", "int")), "year"),
     )
-    records = F.from_json("body", "result array<struct<edu_program_id: string, selection_year: string>>").result
     in_registry = F.concat(
-        _unreadable(records.edu_program_id, "edu_program_id", "bigint"),
-        _unreadable(records.selection_year, "selection_year", "int"),
+        *(
+            _labelled(read_field("body", each("result", _unless_integer(key, sql_type))), key)
+            for key, sql_type in (("edu_program_id", "bigint"), ("selection_year", "int"))
+        )
     )
     failures = _stack(
         plan_lists.select(*POLL_ORDER, F.posexplode(in_listing)),
@@ -108,9 +118,8 @@ def orphans(
 
 def crawl_completeness(all_pages: DataFrame, newest_pages: DataFrame, page_size: int) -> DataFrame:
     """Each pass through a listing against the size it declared, given the newest usable reply per page."""
-    parsed = with_fields(newest_pages, "body", count=integer("count"), results=elements("results"))
-    tool_ids = F.transform("results", lambda tool: read_field(tool, integer("id")))
-    pages = materialize(parsed.select(*CRAWL, "page", "count", tool_ids.alias("tool_ids")))
+    parsed = with_fields(newest_pages, "body", count=integer("count"), tool_ids=each("results", integer("id")))
+    pages = materialize(parsed.select(*CRAWL, "page", "count", "tool_ids"))
     sizes = (
         pages.where(F.col("page") == 1)
         .select(*CRAWL, declared_size(F.col("count")).alias("declared"))
@@ -134,8 +143,8 @@ def crawl_completeness(all_pages: DataFrame, newest_pages: DataFrame, page_size:
 
 def key_drift(usable_replies: DataFrame) -> DataFrame:
     """Each top-level key of the reply bodies with each JSON type it had: how often, and from when to when."""
-    members = F.transform_values(
-        F.parse_json("body").cast("map<string, variant>"), lambda _, value: json_type(value)
+    members = F.expr(
+        f"transform_values(cast(parse_json(body) AS map<string, variant>), (key, value) -> {json_type('value')})"
     )
     layouts = materialize(
         usable_replies.select(*POLL_ORDER, F.map_entries(members).alias("layout"))
@@ -198,12 +207,11 @@ def vanished_plans(plan_lists: DataFrame, plan_details: DataFrame, after_days: i
 
 def cosmetic_changes(landed_plan_lists: DataFrame) -> DataFrame:
     """Per plan, how many polls repeated the one before, only respelled its JSON, or really changed it."""
-    log = PLAN_CONTENTS
-    polls = log.observations(landed_plan_lists, log.texts(landed_plan_lists))
+    polls = PollBatch(PLAN_CONTENTS, landed_plan_lists).observations()
     same_text = F.col("text_hash") == F.col("previous.text_hash")
     same_value = F.col("content_hash") == F.col("previous.content_hash")
     return (
-        with_previous(polls, log.timeline, "text_hash", "content_hash")
+        with_previous(polls, PLAN_CONTENTS.timeline, "text_hash", "content_hash")
         .groupBy(F.col("constr_id").alias("plan_id"))
         .agg(
             F.count("*").alias("polls"),
@@ -231,9 +239,13 @@ def vocabulary_use(states: DataFrame, levels: DataFrame, plan_lists: DataFrame,
     return used.select("dimension", "code", "name", "level_id", "training_period", "used_by")
 
 
-def _unreadable(values: Column, field: str, sql_type: str) -> Column:
-    failing = F.filter(values, lambda value: value.isNotNull() & as_integer(value, sql_type).isNull())
-    return F.transform(failing, lambda value: F.struct(F.lit(field).alias("field"), value.alias("value")))
+def _unless_integer(key: str, sql_type: str) -> Field:
+    """A field's text if it cannot be read as an integer, else null."""
+    return Field(key, convert=lambda value: f"if({integer_sql(value, sql_type)} IS NULL, {value}, NULL)")
+
+
+def _labelled(values: Column, field: str) -> Column:
+    return F.transform(F.array_compact(values), lambda value: F.struct(F.lit(field).alias("field"), value.alias("value")))
 
 
 def _seen() -> tuple[Column, Column]:

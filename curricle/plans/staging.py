@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curricle.functions.json_fields import Field, document, integer, read_field, text
-from curricle.functions.json_text import canonical_elements
 from curricle.functions.scalars import digest
 from curricle.operators.joins import among
-from curricle.operators.nested import expand_nested, explode_numbered, with_fields
+from curricle.operators.nested import expand_documents, expand_nested, with_fields
 from curricle.operators.ranking import newest, oldest
 from curricle.sources import feeds
 from curricle.sources.feeds import POLL_ORDER
@@ -69,7 +68,7 @@ def plan_descriptions(usable_replies: DataFrame, registry_ids: DataFrame) -> Dat
 
 def plan_blocks(usable_replies: DataFrame, registry_ids: DataFrame) -> DataFrame:
     """Every record in the registry's replies to those ids, with its discipline blocks as JSON."""
-    replies = among(usable_replies, registry_ids).distinct()
+    replies = among(usable_replies.distinct(), registry_ids)
     records = _registry_records(replies, disciplines_blocks=document("disciplines_blocks"))
     return records.withColumn("block_count", F.json_array_length("disciplines_blocks"))
 
@@ -98,16 +97,12 @@ def _first_documents(polls: DataFrame, feed: feeds.Feed, parent: Sequence[str])
     """
     first_lists = oldest(polls, [*parent, digest("work_programs")], POLL_ORDER)
     documents = _one_row_per_document(feed.usable(first_lists))
-    identity = digest(*(F.col(column).cast("string") for column in parent), "work_programs")
-    hashed = documents.withColumn("content_hash", identity)
+    hashed = documents.withColumn("content_hash", digest(*parent, "work_programs"))
     return _with_discipline_id(oldest(hashed, ["content_hash"], ["update_ts", "fetch_id", "position"]))
 
 
 def _one_row_per_document(polls: DataFrame) -> DataFrame:
-    exploded = explode_numbered(polls, canonical_elements("work_programs"), "_document")
-    return exploded.drop("work_programs", "load_date").withColumnsRenamed(
-        {"_document": "work_programs", "fetched_at": "update_ts"}
-    )
+    return expand_documents(polls, "work_programs").drop("load_date").withColumnRenamed("fetched_at", "update_ts")
 
 
 def _with_discipline_id(documents: DataFrame) -> DataFrame:

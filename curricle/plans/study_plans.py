@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from curricle.functions.curriculum import is_verified
 from curricle.functions.json_fields import (
     distinct_ids,
-    elements,
+    each,
     first_record,
     integer,
-    read_field,
     read_records,
     text,
 )
-from curricle.functions.scalars import or_empty, ratio, seconds_between
+from curricle.functions.scalars import ratio, seconds_between
 from curricle.operators.joins import lookup
 from curricle.operators.nested import expand_nested, with_costly_column
 from curricle.operators.ranking import newest
@@ -174,10 +173,10 @@ def reconcile_with_registry(newest_details: DataFrame, registry_replies: DataFra
         "result",
         ap_isu_id=integer("id"),
         registry_year=integer("selection_year", "int"),
-        blocks=elements("disciplines_blocks"),
+        credits=each("disciplines_blocks", each("disciplines", integer("credits"))),
     )
     registry = newest(records, ["ap_isu_id"], [*POLL_ORDER, "position"]).select(
-        "ap_isu_id", "registry_year", _total_credits("blocks").alias("registry_credits"), F.lit(True).alias("found")
+        "ap_isu_id", "registry_year", _total("credits").alias("registry_credits"), F.lit(True).alias("found")
     )
     plans = newest_details.select(
         "plan_id", "ap_isu_id", main_direction().year.alias("year"), F.col("laboriousness").alias("labor")
@@ -201,9 +200,8 @@ def similar_plans(newest_lists: DataFrame, threshold: Fraction) -> DataFrame:
     return similar_sets(contents, threshold).withColumnsRenamed({"id_a": "plan_a", "id_b": "plan_b"})
 
 
-def _total_credits(blocks: str) -> Column:
-    """The credits of all disciplines in all blocks; null if none has any."""
-    disciplines = F.flatten(F.transform(blocks, lambda block: or_empty(read_field(block, elements("disciplines")))))
-    credits = F.array_compact(F.transform(disciplines, lambda item: read_field(item, integer("credits"))))
+def _total(credits_per_block: str) -> Column:
+    """The sum over all blocks; null if there is nothing to add."""
+    credits = F.array_compact(F.flatten(F.array_compact(credits_per_block)))
     nothing = F.lit(None).cast("decimal(38,0)")
     return F.aggregate(credits, nothing, lambda total, one: F.coalesce(total, F.lit(0)) + one).try_cast("bigint")

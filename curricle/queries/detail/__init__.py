@@ -95,5 +95,5 @@ def upsert_editors(spark: SparkSession, folder: str, split: date = SECOND_QUARTE
 
 def _rebuilt(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    detail.rebuild(warehouse, Preview(Landing(spark, folder)), table)
+    detail.replace_checked(warehouse, table, Preview(Landing(spark, folder)).read(table))
     return warehouse.read(table)

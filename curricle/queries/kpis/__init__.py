@@ -68,6 +68,20 @@ def kpi_trend_by_unit(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.trend_by_group(preview.read(tables.DISC), dimensions.teaching_units(preview.read(tables.UNIT_DISC)))
 
 
+def kpi_trend_by_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, the approved and described disciplines of every group of `kpi_disciplines_by_slice`.
+
+    A discipline counts in all weeks for the groups that it belongs to now.
+    """
+    preview = _preview(spark, folder).keep(tables.DIR_DISC, tables.UNIT_DISC)
+    return kpis.trend_by_group(preview.read(tables.DISC), _memberships(preview))
+
+
+def kpi_plan_trend(spark: SparkSession, folder: str, intake_year: int = INTAKE_YEAR) -> DataFrame:
+    """Day by day, the shares of an intake's plans that are approved and that have a wrong credit total."""
+    return kpis.plan_trend(_preview(spark, folder).read(tables.MY_UP), intake_year)
+
+
 def _preview(spark: SparkSession, folder: str) -> Preview:
     return Preview(Landing(spark, folder))
 

@@ -37,7 +37,7 @@ def mart_evaluation_tools(
     masters_after: int = defaults.LAST_GRADUATED_MASTERS,
 ) -> DataFrame:
     """The assessment tools of every discipline of the plans that still have students."""
-    preview = _preview(spark, folder).keep(tables.UP, tables.WP_UP, tables.WP, tables.UNITS, tables.EVALUATION_TOOLS)
+    preview = _preview(spark, folder, tables.EVALUATION_TOOLS).keep(tables.WP_UP, tables.WP, tables.UNITS)
     return _stored(tables.TOOL_MART, reporting.tool_mart(preview, bachelors_after, masters_after))
 
 
@@ -68,8 +68,8 @@ def publish_mart_to_database(spark: SparkSession, folder: str, database: Databas
     return reporting.publish(warehouse, tables.UNIT_STATUS_MART, database)
 
 
-def _preview(spark: SparkSession, folder: str) -> Preview:
-    return Preview(Landing(spark, folder)).keep(tables.DIR_DISC, tables.UNIT_DISC)
+def _preview(spark: SparkSession, folder: str, *also_shared: Table) -> Preview:
+    return Preview(Landing(spark, folder)).keep(tables.DIR_DISC, tables.UNIT_DISC, *also_shared)
 
 
 def _stored(mart: Table, rows: DataFrame) -> DataFrame:

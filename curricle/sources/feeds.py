@@ -5,15 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curricle.functions.json_text import (
-    NOT_JSON,
-    Shape,
-    an_object,
-    array_of_objects,
-    json_fault,
-    object_listing,
-)
-from curricle.operators.nested import with_costly_column
+from curricle.functions.json_text import AN_OBJECT, ARRAY_OF_OBJECTS, NOT_JSON, Shape, object_listing
+from curricle.operators.nested import inspect_json
 
 HTTP_OK = 200
 HTTP_ERROR = "http_error"
@@ -32,37 +25,30 @@ class Feed:
     name: str
     columns: str
     json_columns: tuple[str, ...] = ("body",)
-    shape: Shape = array_of_objects
+    shape: Shape = ARRAY_OF_OBJECTS
     id_column: str | None = None
 
     @property
     def schema(self) -> str:
         return f"fetch_id bigint, fetched_at timestamp_ntz, load_date date, {self.columns}"
 
-    def json_fault(self) -> Column:
-        """The worst fault of the row's JSON columns: broken text outranks a wrong shape."""
-        return F.array_min(F.array(*(json_fault(column, self.shape) for column in self.json_columns)))
-
-    def reason(self) -> Column:
-        """Why no job can use the row; null if it is usable."""
-        if self.id_column:
-            return F.when(F.isnull(self.id_column), MISSING_ID).otherwise(self.json_fault())
-        return reply_fault(self.shape)
-
     def screen(self, rows: DataFrame) -> DataFrame:
-        """The rows with their `reason` added."""
-        return with_costly_column(rows, "reason", self.reason())
+        """Add the `reason` why no job can use a row; it is null on usable rows."""
+        return self.with_reason(inspect_json(rows, self.json_columns, self.shape))
 
     def usable(self, rows: DataFrame) -> DataFrame:
-        return self.screen(rows).where(F.isnull("reason")).drop("reason")
+        return self.screen(rows).where("reason IS NULL").drop("reason")
+
+    def with_reason(self, rows: DataFrame) -> DataFrame:
+        """Like `screen`, for rows that already have the `fault` of their JSON."""
+        reason = F.expr(f"if({self.id_column} IS NULL, '{MISSING_ID}', fault)") if self.id_column else reply_fault()
+        return rows.withColumn("reason", reason).drop("fault")
 
 
-def reply_fault(shape: Shape) -> Column:
-    """Why `http_status` and `body` are no successful reply of that shape; null if they are one."""
-    return (
-        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), HTTP_ERROR)
-        .when(F.isnull("body"), NOT_JSON)
-        .otherwise(json_fault("body", shape))
+def reply_fault() -> Column:
+    """Why `http_status`, `body` and the body's `fault` are no successful reply; null if they are one."""
+    return F.expr(
+        f"CASE WHEN NOT http_status <=> {HTTP_OK} THEN '{HTTP_ERROR}' WHEN body IS NULL THEN '{NOT_JSON}' ELSE fault END"
     )
 
 
@@ -99,7 +85,7 @@ PLAN_YEAR = Feed(
     json_columns=("work_programs",),
     id_column="plan_id",
 )
-DISCIPLINE = Feed("discipline_responses", "wp_id bigint, http_status int, body string", shape=an_object)
+DISCIPLINE = Feed("discipline_responses", "wp_id bigint, http_status int, body string", shape=AN_OBJECT)
 REGISTRY = Feed(
     "registry_responses", "ap_isu_id bigint, http_status int, body string", shape=object_listing("result")
 )

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 import curricle
 from curricle.functions.json_text import Shape
 from curricle.functions.scalars import moment
+from curricle.operators.nested import inspect_json
 from curricle.operators.ranking import newest
 from curricle.sources.feeds import reply_fault
 from curricle.sources.services import Service, Transport
@@ -81,7 +82,8 @@ class Client:
         pending = keys.distinct()
         for attempt in range(1, attempts + 1):
             requests = pending.withColumns({"path": _fill_in(template), "attempt": F.lit(attempt)})
-            replies = self._land(self._send(requests).withColumn("outcome", _outcome(shape, final_statuses or {})))
+            inspected = inspect_json(self._send(requests), ["body"], shape)
+            replies = self._land(inspected.withColumn("outcome", _outcome(final_statuses or {})).drop("fault"))
             passes.append(replies.withColumn("attempts", F.col("attempt") - (~F.col("answered")).cast("int")))
             pending = replies.where(F.col("outcome") == FAILED).select(*keys.columns)
             if attempt < attempts and pending.isEmpty():
@@ -127,8 +129,8 @@ def _fill_in(template: str) -> Column:
     return F.concat(*parts)
 
 
-def _outcome(shape: Shape, final_statuses: Mapping[int, str]) -> Column:
+def _outcome(final_statuses: Mapping[int, str]) -> Column:
     outcome = F.when(~F.col("answered"), UNANSWERED)
     for status, name in final_statuses.items():
         outcome = outcome.when(F.col("http_status") == status, name)
-    return outcome.when(reply_fault(shape).isNull(), OK).otherwise(FAILED)
+    return outcome.when(reply_fault().isNull(), OK).otherwise(FAILED)

@@ -1,9 +1,11 @@
 """Files that each hold one JSON array of objects, usually over many lines."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curricle.functions.json_text import NOT_JSON, array_of_objects, json_fault
+from curricle.functions.json_text import ARRAY_OF_OBJECTS, NOT_JSON
+from curricle.operators.nested import inspect_json
 
 _FILES_NAMED_IN_ERROR = 10
 
@@ -13,14 +15,14 @@ class MalformedFilesError(ValueError):
 
 
 def malformed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `file` in the folder that is no JSON array of objects, with the `reason`."""
-    texts = spark.read.text(folder, wholetext=True)
-    faults = texts.select(F.input_file_name().alias("file"), json_fault("value", array_of_objects).alias("reason"))
+    """Each `file` under the folder that is no JSON array of objects, with the `reason`."""
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    opened = inspect_json(texts.withColumn("file", F.input_file_name()), ["value"], ARRAY_OF_OBJECTS)
+    verdicts = opened.select("file", "fault", F.lit(True).alias("opened"))
     # Spark lists a file of zero bytes but never opens it, so such a file yields no row to check.
-    listed = spark.range(1).select(F.explode(F.split(F.lit("\n".join(texts.inputFiles())), "\n")).alias("file"))
-    checked = listed.where(F.col("file") != "").join(faults.withColumn("opened", F.lit(True)), "file", "full")
-    reason = F.when(F.isnull("opened"), NOT_JSON).otherwise(F.col("reason"))
-    return checked.select("file", reason.alias("reason")).where(F.isnotnull("reason"))
+    listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
+    reason = F.when(F.isnull("opened"), NOT_JSON).otherwise(F.col("fault"))
+    return listed.join(verdicts, "file", "full").select("file", reason.alias("reason")).dropna()
 
 
 def read_json_arrays(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -31,4 +33,4 @@ def read_json_arrays(spark: SparkSession, folder: str, schema: str) -> DataFrame
     """
     if malformed := malformed_files(spark, folder).take(_FILES_NAMED_IN_ERROR):
         raise MalformedFilesError("; ".join(f"{row.file}: {row.reason}" for row in malformed))
-    return spark.read.schema(schema).option("multiLine", True).option("encoding", "UTF-8").json(folder)
+    return spark.read.json(folder, schema, multiLine=True, encoding="UTF-8", recursiveFileLookup=True)

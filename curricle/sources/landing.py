@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curricle.operators.ranking import newest
 from curricle.sources.feeds import POLL_ORDER, STAMPS, Feed
@@ -27,6 +28,10 @@ class Landing:
         """The two deliveries of what arrived before that day and from it on."""
         return replace(self, loaded_before=day), replace(self, loaded_from=day)
 
+    def so_far(self) -> "Landing":
+        """This delivery together with all earlier ones."""
+        return replace(self, loaded_from=None)
+
     def path(self, feed: Feed) -> str:
         return f"{self.folder}/{feed.name}.parquet"
 
@@ -61,6 +66,15 @@ class Landing:
             path = f"{self.folder}/{{{feed.name}.parquet}}"
         return self._spread(feed, self._in_range(reader.parquet(path)))
 
+    def append(self, feed: Feed, rows: DataFrame, load_date: date) -> None:
+        """Land rows that have `fetched_at` and the feed's own columns, under new fetch ids."""
+        last_id = None
+        if Location(self.spark, self.path(feed)).exists():
+            last_id = Landing(self.spark, self.folder).rows(feed).agg(F.max("fetch_id")).first()[0]
+        fetch_id = F.monotonically_increasing_id() + (last_id or 0) + 1
+        stamped = rows.withColumns({"fetch_id": fetch_id, "load_date": F.lit(load_date)})
+        stamped.to(StructType.fromDDL(feed.schema)).write.partitionBy("load_date").mode("append").parquet(self.path(feed))
+
     def delivery(self, feed: Feed) -> str:
         """A name for the feed's present input, which changes whenever a file lands."""
         files, size = Location(self.spark, self.path(feed)).usage()

@@ -30,10 +30,10 @@ def follow_fetch_health(follower: Follower) -> StreamingQuery:
     outcome = (
         F.when(F.isnull("http_status"), "no_reply")
         .when(F.col("http_status") != feeds.HTTP_OK, "http_errors")
-        .when(feeds.DISCIPLINE.reason().isNull(), "usable")
+        .when(F.isnull("reason"), "usable")
         .otherwise("bad_body")
     )
-    requests = follower.source(feeds.DISCIPLINE).select(
+    requests = feeds.DISCIPLINE.screen(follower.source(feeds.DISCIPLINE)).select(
         "fetch_id", hour_start("fetched_at").alias("hour_start"), outcome.alias("outcome")
     )
     return follower.start("fetch_health", requests, partial(recount_hours, follower.warehouse))
@@ -48,11 +48,8 @@ def recount_hours(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.append(REQUESTS, batch)
     # The literal bound lets Parquet skip the older loads.
     recent = warehouse.read(REQUESTS).where(F.col("hour_start") >= moment(earliest))
-    counts = (
-        among(recent, batch.select("hour_start"))
-        .distinct()
-        .groupBy("hour_start")
-        .agg(F.count("*").alias("requests"), *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES))
-    )
+    by_outcome = (F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
+    counts = recent.distinct().groupBy("hour_start").agg(F.count("*").alias("requests"), *by_outcome)
+    touched = among(counts, batch.select("hour_start"))
     failures = F.col("requests") - F.col("usable")
-    warehouse.upsert(FETCH_HEALTH, counts.withColumn("failure_ratio", ratio(failures, "requests")))
+    warehouse.upsert(FETCH_HEALTH, touched.withColumn("failure_ratio", ratio(failures, "requests")))

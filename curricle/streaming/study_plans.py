@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curricle.functions.curriculum import has_wrong_credits, is_verified
 from curricle.functions.scalars import moment
 from curricle.operators.history import STORED, classify
-from curricle.plans.change_logs import PLAN_DETAILS
+from curricle.plans.change_logs import PLAN_DETAILS, PollBatch
 from curricle.plans.study_plans import main_direction
 from curricle.session import materialize
 from curricle.sources import feeds
@@ -30,7 +30,7 @@ def follow_plan_changes(follower: Follower) -> StreamingQuery:
 def revise_plan_versions(warehouse: Warehouse, batch: DataFrame) -> None:
     """Redo the history of each plan in the batch from its earliest new poll on."""
     log, versions = PLAN_DETAILS, warehouse.read(PLAN_VERSIONS)
-    polls = materialize(log.observations(batch, log.texts(batch)).select(*versions.columns))
+    polls = materialize(PollBatch(log, batch).observations().select(*versions.columns))
     earliest = polls.agg(F.min("update_ts")).first()[0]
     if earliest is None:
         return

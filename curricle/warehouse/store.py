@@ -105,7 +105,9 @@ class Warehouse:
         return current.select(*rows.columns).drop("load")
 
     def append(self, table: Table, rows: DataFrame, delivery: str = "") -> None:
-        """Add rows, numbering them if the table has a serial id, and remember which delivery they were."""
+        """Add rows, numbering them if the table has a serial id. A named delivery is added only once."""
+        if delivery and self.has_loaded(table, delivery):
+            return
         self._publish(table, self.numbered(table, rows) if table.id_order else rows, _APPEND, delivery)
 
     def append_unseen(self, table: Table, rows: DataFrame, identity: str, delivery: str = "") -> None:

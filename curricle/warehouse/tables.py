@@ -5,8 +5,6 @@ Names follow the university's systems. `up` is a study plan and `op` its program
 the id of a row's subject in the curriculum service and `isu_id` its id in the registry.
 """
 
-from dataclasses import replace
-
 from curricle.sources.feeds import Feed
 from curricle.warehouse.store import Table
 
@@ -21,7 +19,7 @@ def quarantine_of(feed: Feed) -> Table:
 
 def late_rows_of(history: Table) -> Table:
     """The polls that reached a staged history after a newer version had been stored."""
-    return replace(history, name=f"{history.name}_late")
+    return Table(f"{history.name}_late", history.columns.removeprefix("id bigint, "))
 
 
 def overlong_values_of(dimension: Table) -> Table:
