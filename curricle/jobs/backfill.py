@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curricle.operators.joins import among, not_among
 from curricle.plans import work_lists
-from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog, PollBatch
+from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog
 from curricle.session import materialize
 from curricle.sources.landing import Landing
 from curricle.warehouse import Warehouse
@@ -33,7 +33,7 @@ def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list:
     versions that stay keep their ids.
     """
     table, key = log.table, log.table.key
-    batch, stored = PollBatch(log, landing.so_far().rows(log.feed), reused=True), warehouse.read(table)
+    batch, stored = log.batch(landing.so_far(), reused=True), warehouse.read(table)
     right = materialize(batch.versions(work_list))
 
     version = ["fetch_id", *key, "update_ts"]

@@ -93,13 +93,14 @@ class Loads:
 
     def unit_disciplines(self) -> None:
         """Add to stg.unit_disc each discipline document that its unit has not shown before."""
-        documents, delivery = staging.unit_documents(self.landing.rows(feeds.UNIT)), self.landing.delivery(feeds.UNIT)
+        documents = staging.unit_documents(self.landing.contents(feeds.UNIT))
+        delivery = self.landing.delivery(feeds.UNIT)
         self._store(feeds.UNIT, self.warehouse.append_unseen, tables.UNIT_DISC, documents, "content_hash", delivery)
 
     def programs_by_year(self, academic_year: str) -> None:
         """Add to stg.wp_by_year each discipline document that a plan has not shown for that year before."""
         plans = work_lists.plans_with_directions(self._listings())
-        documents = staging.year_documents(self.landing.rows(feeds.PLAN_YEAR), plans, academic_year)
+        documents = staging.year_documents(self.landing.contents(feeds.PLAN_YEAR), plans, academic_year)
         self._store(feeds.PLAN_YEAR, self.warehouse.append_unseen, tables.WP_BY_YEAR, documents, "content_hash")
 
     def disciplines_by_year(self, academic_year: str) -> None:
@@ -146,7 +147,7 @@ class Loads:
         targets = (log.table, tables.quarantine_of(log.feed))
         if all(self.warehouse.has_loaded(table, delivery) for table in targets):
             return None
-        batch = PollBatch(log, self.landing.rows(log.feed), reused=True)
+        batch = log.batch(self.landing, reused=True)
         observations = batch.observations(work_list(self._listings()) if work_list else None)
         outcomes, _ = in_parallel(
             self.landing.spark,

@@ -37,8 +37,7 @@ def inspect_json(rows: DataFrame, columns: Sequence[str], shape: Shape, hash_val
 
 def with_fields(rows: DataFrame, object_text: str, /, **fields: Field) -> DataFrame:
     """Add a column for each named field of the JSON object in `object_text`."""
-    record = f"from_json({object_text}, '{record_type(fields.values())}')"
-    return _unpack(rows.selectExpr("*", f"explode(array({record})) AS _record"), fields)
+    return _unpack(_parse_object(rows, object_text, fields), fields)
 
 
 def expand(rows: DataFrame, array_text: str, position: str = "position", /, **fields: Field) -> DataFrame:
@@ -47,13 +46,13 @@ def expand(rows: DataFrame, array_text: str, position: str = "position", /, **fi
     A null or empty array gives no row.
     """
     records = f"from_json({array_text}, 'array<{record_type(fields.values())}>')"
-    return _unpack(_explode_numbered(rows, records, "_record", position), fields)
+    return _unpack(rows.selectExpr("*", f"posexplode({records}) AS (_index, _record)"), fields, position)
 
 
 def expand_elements(rows: DataFrame, element_texts: str, position: str = "position", /, **fields: Field) -> DataFrame:
     """Like `expand`, for an inner array that was read with `elements`."""
-    exploded = _explode_numbered(rows, element_texts, "_element", position)
-    return with_fields(exploded, "_element", **fields).drop("_element")
+    exploded = rows.selectExpr("*", f"posexplode({element_texts}) AS (_index, _element)")
+    return _unpack(_parse_object(exploded, "_element", fields), fields, position)
 
 
 def expand_nested(
@@ -66,14 +65,17 @@ def expand_nested(
 def expand_documents(rows: DataFrame, array_text: str) -> DataFrame:
     """A row per element of a JSON array, whose canonical text takes the array's place, and its `position`."""
     variants = f"try_cast(try_parse_json({array_text}) AS array<variant>)"
-    exploded = _explode_numbered(rows, f"transform({variants}, item -> {canonical_json('item')})", "_text", "position")
-    return exploded.drop(array_text).withColumnRenamed("_text", array_text)
+    exploded = rows.selectExpr("*", f"posexplode({variants}) AS (_index, _element)")
+    columns = {array_text: F.expr(canonical_json("_element")), "position": F.expr("_index + 1")}
+    return exploded.withColumns(columns).drop("_index", "_element")
 
 
-def _explode_numbered(rows: DataFrame, array: str, name: str, position: str) -> DataFrame:
-    exploded = rows.selectExpr("*", f"posexplode({array}) AS (_index, {name})")
-    return exploded.withColumn(position, F.expr("_index + 1")).drop("_index")
+def _parse_object(rows: DataFrame, object_text: str, fields: Mapping[str, Field]) -> DataFrame:
+    return rows.selectExpr("*", f"explode(array(from_json({object_text}, '{record_type(fields.values())}'))) AS _record")
 
 
-def _unpack(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
-    return rows.withColumns({name: F.expr(field.of("_record")) for name, field in fields.items()}).drop("_record")
+def _unpack(rows: DataFrame, fields: Mapping[str, Field], position: str | None = None) -> DataFrame:
+    columns = {name: F.expr(field.of("_record")) for name, field in fields.items()}
+    if position:
+        columns[position] = F.expr("_index + 1")
+    return rows.withColumns(columns).drop("_index", "_element", "_record")

@@ -6,23 +6,23 @@ A hot key therefore sends only its few best rows from each task, as in a partial
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-Columns = Sequence[Column | str]
 
+def top(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str = "rank") -> DataFrame:
+    """The first `count` rows of each key, numbered from 1 in column `rank`. Null is a key like any other.
 
-def top(rows: DataFrame, keys: Columns, order: Columns, count: int, rank: str = "rank") -> DataFrame:
-    """The first `count` rows of each key, numbered from 1 in column `rank`. Null is a key like any other."""
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    `keys` and `order` are SQL, as in a window clause.
+    """
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {count}")
 
 
-def oldest(rows: DataFrame, keys: Columns, order: Sequence[str]) -> DataFrame:
+def oldest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first in `order`."""
     return top(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def newest(rows: DataFrame, keys: Columns, order: Sequence[str]) -> DataFrame:
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in `order`."""
-    return top(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
+    return oldest(rows, keys, [f"{column} DESC" for column in order])

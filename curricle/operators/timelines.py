@@ -10,16 +10,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curricle.functions.scalars import hour_start, moment
 from curricle.operators.ranking import newest
 
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows that agree in `keys`, in order of the timestamp `time` and then of `ties`."""
+    """The rows that agree in `keys`, in order of the timestamp `time` and then of `ties`.
+
+    The operators here sort more than once, so no two rows of a key may be equal in all of that: drop copies first.
+    """
 
     keys: tuple[str, ...]
     time: str
@@ -32,16 +37,15 @@ class Timeline:
 
 def with_previous(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
     """Add the struct `previous`: `columns` of the row before, or null for a key's first row."""
-    rows, within, across = _cut_into_hours(rows, timeline)
-    before = F.lag(F.struct(*columns))
-    rows = rows.withColumn("previous", before.over(within))
-    return rows.withColumn("previous", F.coalesce("previous", before.over(across))).drop(*_HOUR_COLUMNS)
+    hours, within, across = _cut_into_hours(rows, timeline)
+    before = f"lag({_struct(columns)})"
+    hours = hours.selectExpr("*", f"{before} OVER ({within}) AS _before")
+    return hours.selectExpr(*rows.columns, f"coalesce(_before, {before} OVER ({across})) AS previous")
 
 
 def changes(rows: DataFrame, timeline: Timeline, *tracked: str) -> DataFrame:
     """Each key's first row and the rows that differ from the one before: A, A, B, A gives A, B, A."""
-    compared = with_previous(rows, timeline, *tracked)
-    return compared.where(~F.struct(*tracked).eqNullSafe(F.col("previous"))).drop("previous")
+    return with_previous(rows, timeline, *tracked).where(f"NOT {_struct(tracked)} <=> previous").drop("previous")
 
 
 def validity_intervals(rows: DataFrame, timeline: Timeline, *tracked: str) -> DataFrame:
@@ -51,21 +55,21 @@ def validity_intervals(rows: DataFrame, timeline: Timeline, *tracked: str) -> Da
     last run), `is_current` and the number of `observations` in the run.
     """
     rows, within, across = _cut_into_hours(rows, timeline)
-    state, opens_hour = F.struct(*tracked), F.col("_opens_hour")
-    next_time = F.lead(timeline.time)
-
-    changed_inside = ~opens_hour & ~state.eqNullSafe(F.lag(state).over(within))
-    rows = rows.withColumns({"_changed": changed_inside, "_next": next_time.over(within)})
-    rows = rows.withColumn("_changes", F.count_if("_changed").over(_so_far(within)))
+    state, time = _struct(tracked), timeline.time
+    rows = rows.selectExpr(
+        "*",
+        f"NOT _opens_hour AND NOT {state} <=> lag({state}) OVER ({within}) AS _changed_inside",
+        f"lead({time}) OVER ({within}) AS _next_inside",
+    ).selectExpr("*", f"count_if(_changed_inside) OVER ({within} {_SO_FAR}) AS _changes")
 
     # An hour adds its inner changes, and one more if it opens differently than the last hour closed.
-    changed_at_opening = (opens_hour & ~state.eqNullSafe(F.lag(state).over(across))).cast("long")
-    inner_changes = F.when(F.col("_closes_hour"), F.col("_changes")).otherwise(0)
-    rows = rows.withColumns(
-        {"_added": changed_at_opening + inner_changes, "_next": F.coalesce("_next", next_time.over(across))}
-    )
-    rows = rows.withColumn("_opening_version", F.sum("_added").over(_so_far(across)) - inner_changes)
-    rows = rows.withColumn("version", F.first("_opening_version").over(_so_far(within)) + F.col("_changes"))
+    rows = rows.selectExpr(
+        "*",
+        f"int(_opens_hour AND NOT {state} <=> lag({state}) OVER ({across})) AS _at_opening",
+        "if(_closes_hour, _changes, 0) AS _at_closing",
+        f"coalesce(_next_inside, lead({time}) OVER ({across})) AS _next",
+    ).selectExpr("*", f"sum(_at_opening + _at_closing) OVER ({across} {_SO_FAR}) - _at_closing AS _opening_version")
+    rows = rows.selectExpr("*", f"first(_opening_version) OVER ({within} {_SO_FAR}) + _changes AS version")
 
     is_current = F.bool_or(F.isnull("_next"))
     return rows.groupBy(*timeline.keys, "version", *tracked).agg(
@@ -91,8 +95,9 @@ def as_of_join(events: DataFrame, event_time: str, states: DataFrame, timeline:
     merged = merged.withColumn("_is_event", F.isnotnull("_event"))
     merged, within, across = _cut_into_hours(merged, Timeline(keys, "_time", ("_is_event", "_order")))
     # Carry each state to the end of its hour, on to the openings of later hours, then through those hours.
+    # Events can be simultaneous, and a range frame lets them all see what any of them was given.
     for window in (within, across, within):
-        merged = merged.withColumn("in_force", F.last("in_force", ignorenulls=True).over(_so_far(window)))
+        merged = merged.withColumn("in_force", F.expr(f"last(in_force) IGNORE NULLS OVER ({window} RANGE UNBOUNDED PRECEDING)"))
     return merged.where("_is_event").select("_event.*", "in_force")
 
 
@@ -114,26 +119,23 @@ def snapshots(rows: DataFrame, timeline: Timeline, moments: Sequence[datetime])
     )
 
 
-_HOUR_COLUMNS = ("_hour", "_opens_hour", "_closes_hour", "_inner_hour")
-
-
-def _cut_into_hours(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """The rows with `_HOUR_COLUMNS` added, the window within hours and the window across them.
+def _cut_into_hours(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, str, str]:
+    """The rows marked with `_opens_hour` and `_closes_hour`, the window within hours and the one across them.
 
     In the second window the rows that open or close an hour share one partition per key, while all inner
     rows stay spread out by hour.
     """
-    within = Window.partitionBy(*timeline.keys, "_hour").orderBy(*timeline.order)
-    across = Window.partitionBy(*timeline.keys, "_inner_hour").orderBy(*timeline.order)
-    edges = {
-        "_opens_hour": F.lag("_hour").over(within).isNull(),
-        "_closes_hour": F.lead("_hour").over(within).isNull(),
-    }
-    inner_hour = F.when(~F.col("_opens_hour") & ~F.col("_closes_hour"), F.col("_hour"))
+    within, across = (
+        f"PARTITION BY {', '.join(timeline.keys)}, {hour} ORDER BY {', '.join(timeline.order)}"
+        for hour in ("_hour", "_inner_hour")
+    )
     # Rows that a join left partitioned by key would satisfy both windows as they are, hot key and all.
-    rows = rows.withColumn("_hour", hour_start(timeline.time)).repartition(*timeline.keys, "_hour")
-    return rows.withColumns(edges).withColumn("_inner_hour", inner_hour), within, across
+    by_hour = rows.withColumn("_hour", hour_start(timeline.time)).repartition(*timeline.keys, "_hour")
+    marked = by_hour.selectExpr(
+        "*", f"lag(_hour) OVER ({within}) IS NULL AS _opens_hour", f"lead(_hour) OVER ({within}) IS NULL AS _closes_hour"
+    )
+    return marked.selectExpr("*", "if(_opens_hour OR _closes_hour, NULL, _hour) AS _inner_hour"), within, across
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _struct(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(columns)})"

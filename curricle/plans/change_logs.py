@@ -17,6 +17,7 @@ from curricle.operators.nested import inspect_json, with_costly_column
 from curricle.operators.timelines import Timeline, changes
 from curricle.session import materialize
 from curricle.sources import feeds
+from curricle.sources.landing import Landing
 from curricle.warehouse import Table, tables
 
 # A poll can be sound and still have no place in a history, because its key is text that is no integer.
@@ -48,34 +49,38 @@ class ChangeLog:
     def tracked(self) -> tuple[str, ...]:
         return (*self.compared, "content_hash")
 
+    def batch(self, landing: Landing, reused: bool = False) -> "PollBatch":
+        """The feed's polls in a landing folder."""
+        return PollBatch(self, landing.rows(self.feed), landing.texts(self.feed), reused)
+
     def renamed(self, polls: DataFrame) -> DataFrame:
         """The polls under the table's column names."""
         return polls.withColumnsRenamed({**self.renames, "fetched_at": "update_ts"})
 
 
 class PollBatch:
-    """Landed polls of a change log's feed, split into narrow rows and their distinct JSON texts.
+    """Landed `polls` of a change log's feed, kept apart from their distinct JSON `texts`.
 
     With `reused`, the inspected texts are stored, so that several jobs can build on them.
     """
 
-    def __init__(self, log: ChangeLog, polls: DataFrame, reused: bool = False):
+    def __init__(self, log: ChangeLog, polls: DataFrame, texts: DataFrame, reused: bool = False):
         self.log = log
         json_columns = log.feed.json_columns
         text_hash = digest(*json_columns)
-        texts = with_costly_column(polls.select(*json_columns).distinct(), "text_hash", text_hash)
+        texts = with_costly_column(texts, "text_hash", text_hash)
         self._inspected = inspect_json(texts, json_columns, log.feed.shape, hash_values=True)
         if reused:
             self._inspected = materialize(self._inspected)
             texts = self._inspected.drop("fault", "content_hash")
         # Spark would size the texts by their compressed files and might broadcast them.
         self._texts = texts.hint("merge")
-        self._polls = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns)
+        self._polls = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns).distinct()
 
     def observations(self, work_list: DataFrame | None = None) -> DataFrame:
         """The usable polls on the work list, copies once, with `text_hash` and `content_hash` for their JSON."""
         log = self.log
-        narrow = self._polls.dropna(subset=log.feed.id_column).drop("load_date").distinct()
+        narrow = self._polls.dropna(subset=log.feed.id_column).drop("load_date")
         if log.key_is_text:
             narrow = narrow.withColumn(log.key, as_integer(log.key))
         if work_list is not None:

@@ -5,7 +5,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from curricle.plans import dimensions, histories, staging, work_lists
-from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog, PollBatch
+from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog
 from curricle.plans.lineage import derive
 from curricle.session import in_parallel, materialize
 from curricle.sources import feeds
@@ -52,7 +52,7 @@ class Preview:
             case tables.DISC_ANNOT:
                 return self._history(ANNOTATIONS, work_lists.listed_codes(self.listings))
             case tables.UNIT_DISC:
-                return staging.unit_documents(landing.rows(feeds.UNIT))
+                return staging.unit_documents(landing.contents(feeds.UNIT))
             case tables.EVALUATION_TOOLS:
                 return staging.evaluation_tools(landing.usable(feeds.TOOL_PAGE))
             case tables.UP_DESCRIPTION:
@@ -73,5 +73,5 @@ class Preview:
         return derive(table, self)
 
     def _history(self, log: ChangeLog, work_list: DataFrame | None = None) -> DataFrame:
-        batch = PollBatch(log, self.landing.rows(log.feed))
+        batch = log.batch(self.landing)
         return batch.with_texts(batch.versions(work_list)).drop("text_hash")

@@ -22,7 +22,7 @@ from curricle.operators.joins import lookup, not_among
 from curricle.operators.nested import expand, expand_nested, with_fields
 from curricle.operators.timelines import with_previous
 from curricle.plans import dimensions
-from curricle.plans.change_logs import PLAN_CONTENTS, PollBatch
+from curricle.plans.change_logs import PLAN_CONTENTS
 from curricle.session import materialize
 from curricle.sources.feeds import DIRECTIONS, DISCIPLINES, POLL_ORDER
 from curricle.sources.paging import declared_size, page_count
@@ -205,13 +205,12 @@ def vanished_plans(plan_lists: DataFrame, plan_details: DataFrame, after_days: i
     )
 
 
-def cosmetic_changes(landed_plan_lists: DataFrame) -> DataFrame:
+def cosmetic_changes(content_observations: DataFrame) -> DataFrame:
     """Per plan, how many polls repeated the one before, only respelled its JSON, or really changed it."""
-    polls = PollBatch(PLAN_CONTENTS, landed_plan_lists).observations()
     same_text = F.col("text_hash") == F.col("previous.text_hash")
     same_value = F.col("content_hash") == F.col("previous.content_hash")
     return (
-        with_previous(polls, PLAN_CONTENTS.timeline, "text_hash", "content_hash")
+        with_previous(content_observations, PLAN_CONTENTS.timeline, "text_hash", "content_hash")
         .groupBy(F.col("constr_id").alias("plan_id"))
         .agg(
             F.count("*").alias("polls"),

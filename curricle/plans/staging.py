@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from curricle.functions.json_fields import Field, document, integer, read_field, text
 from curricle.functions.scalars import digest
 from curricle.operators.joins import among
-from curricle.operators.nested import expand_documents, expand_nested, with_fields
+from curricle.operators.nested import expand_documents, expand_nested, with_costly_column, with_fields
 from curricle.operators.ranking import newest, oldest
-from curricle.sources import feeds
 from curricle.sources.feeds import POLL_ORDER
 
 TOOL = {"id": integer("id"), "type": text("type"), "name": text("name"), "wp_id": integer("wp_id")}
@@ -32,19 +31,17 @@ DISCIPLINE_LISTS = (
 )
 
 
-def unit_documents(polls: DataFrame) -> DataFrame:
-    """Each distinct discipline document of each unit, from the landed poll that first showed it."""
-    documents = _first_documents(polls, feeds.UNIT, ["unit_id"])
-    return documents.withColumnsRenamed(
+def unit_documents(usable_polls: DataFrame) -> DataFrame:
+    """Each distinct discipline document of each unit, from the poll that first showed it."""
+    return _first_documents(usable_polls, ["unit_id"]).withColumnsRenamed(
         {"unit_id": "faculty_id", "title": "faculty_title", "work_programs": "disc_list"}
     )
 
 
-def year_documents(polls: DataFrame, plans: DataFrame, academic_year: str) -> DataFrame:
+def year_documents(usable_polls: DataFrame, plans: DataFrame, academic_year: str) -> DataFrame:
     """Each distinct discipline document that the plans teach in a year, from the poll that first showed it."""
-    of_year = polls.where(F.col("academic_year") == academic_year)
-    parent = ["plan_id", "ap_isu_id", "title", "academic_year"]
-    return among(_first_documents(of_year, feeds.PLAN_YEAR, parent), plans)
+    of_year = usable_polls.where(F.col("academic_year") == academic_year)
+    return among(_first_documents(of_year, ["plan_id", "ap_isu_id", "title", "academic_year"]), plans)
 
 
 def year_snapshot(usable_polls: DataFrame, plans: DataFrame, academic_year: str) -> DataFrame:
@@ -90,14 +87,9 @@ def _registry_records(replies: DataFrame, **more_fields: Field) -> DataFrame:
     )
 
 
-def _first_documents(polls: DataFrame, feed: feeds.Feed, parent: Sequence[str]) -> DataFrame:
-    """The first sighting of each document under each parent; `content_hash` identifies the two together.
-
-    A list that repeats an earlier one cannot show anything first, so it is dropped unparsed.
-    """
-    first_lists = oldest(polls, [*parent, digest("work_programs")], POLL_ORDER)
-    documents = _one_row_per_document(feed.usable(first_lists))
-    hashed = documents.withColumn("content_hash", digest(*parent, "work_programs"))
+def _first_documents(polls: DataFrame, parent: Sequence[str]) -> DataFrame:
+    """The first sighting of each document under each parent; `content_hash` identifies the two together."""
+    hashed = with_costly_column(_one_row_per_document(polls), "content_hash", digest(*parent, "work_programs"))
     return _with_discipline_id(oldest(hashed, ["content_hash"], ["update_ts", "fetch_id", "position"]))
 
 

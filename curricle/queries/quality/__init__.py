@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curricle.jobs.quarantine import quarantine_all
 from curricle.plans import quality
+from curricle.plans.change_logs import PLAN_CONTENTS
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
 from curricle.sources.paging import PAGE_SIZE
@@ -74,4 +75,4 @@ def vanished_plans(spark: SparkSession, folder: str, after_days: int = 30) -> Da
 
 def cosmetic_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per plan, the polls that only respelled its JSON and that comparing texts would have stored."""
-    return quality.cosmetic_changes(Landing(spark, folder).rows(feeds.PLAN_LIST))
+    return quality.cosmetic_changes(PLAN_CONTENTS.batch(Landing(spark, folder)).observations())

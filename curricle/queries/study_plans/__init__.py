@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from curricle.plans import study_plans
-from curricle.plans.change_logs import PLAN_CONTENTS, PollBatch
+from curricle.plans.change_logs import PLAN_CONTENTS
 from curricle.queries.defaults import MONTH_STARTS
 from curricle.sources.feeds import PLAN_DETAIL, PLAN_LIST, REGISTRY
 from curricle.sources.landing import Landing
@@ -31,7 +31,7 @@ def plan_monthly_snapshots(spark: SparkSession, folder: str, moments: Sequence[d
 def plan_status_at_content_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each version of a plan's contents with the status then in force, which exposes edits to approved plans."""
     landing = Landing(spark, folder)
-    contents = PollBatch(PLAN_CONTENTS, landing.rows(PLAN_LIST)).observations()
+    contents = PLAN_CONTENTS.batch(landing).observations()
     return study_plans.status_at_content_change(contents, landing.usable(PLAN_DETAIL))
 
 

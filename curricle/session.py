@@ -19,9 +19,13 @@ SETTINGS = {
     # side. Broadcast only what a shuffle has measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    # A megabyte of shuffled JSON is about a second of parsing, so small shuffles still deserve every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run consists of many short stages; these three cut the time spent between them.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

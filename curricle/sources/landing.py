@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curricle.operators.ranking import newest
+from curricle.operators.ranking import newest, oldest
 from curricle.sources.feeds import POLL_ORDER, STAMPS, Feed
 from curricle.sources.files import Location
 
@@ -52,8 +52,14 @@ class Landing:
         return newest(self.usable(feed), keys, POLL_ORDER)
 
     def contents(self, feed: Feed) -> DataFrame:
-        """Everything usable that was ever said, without when. Repeats go before any JSON is parsed."""
-        return feed.usable(self.rows(feed).drop(*STAMPS).distinct())
+        """The usable rows that are the first to say what they say. Repeats go before any JSON is parsed."""
+        rows = self.rows(feed)
+        said = [column for column in rows.columns if column not in STAMPS]
+        return feed.usable(self._spread(feed, oldest(rows, said, POLL_ORDER)))
+
+    def texts(self, feed: Feed) -> DataFrame:
+        """The distinct combinations of the feed's JSON columns, usable or not."""
+        return self._spread(feed, self.rows(feed).select(*feed.json_columns).distinct())
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream of newly landed files."""

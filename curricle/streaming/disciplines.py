@@ -28,7 +28,7 @@ def follow_unit_disciplines(follower: Follower) -> StreamingQuery:
 
 def store_unseen_documents(warehouse: Warehouse, batch: DataFrame) -> None:
     """Append the batch's documents that are not stored yet; only the stored fingerprints are read."""
-    warehouse.append_unseen(tables.UNIT_DISC, staging.unit_documents(batch), "content_hash")
+    warehouse.append_unseen(tables.UNIT_DISC, staging.unit_documents(feeds.UNIT.usable(batch)), "content_hash")
 
 
 def follow_current_disciplines(follower: Follower) -> StreamingQuery:

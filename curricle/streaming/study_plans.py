@@ -30,7 +30,8 @@ def follow_plan_changes(follower: Follower) -> StreamingQuery:
 def revise_plan_versions(warehouse: Warehouse, batch: DataFrame) -> None:
     """Redo the history of each plan in the batch from its earliest new poll on."""
     log, versions = PLAN_DETAILS, warehouse.read(PLAN_VERSIONS)
-    polls = materialize(PollBatch(log, batch).observations().select(*versions.columns))
+    texts = batch.select(*log.feed.json_columns).distinct()
+    polls = materialize(PollBatch(log, batch, texts).observations().select(*versions.columns))
     earliest = polls.agg(F.min("update_ts")).first()[0]
     if earliest is None:
         return

@@ -36,6 +36,13 @@ def in_force(history: list[tuple], time: datetime) -> tuple | None:
     return next((row for row in reversed(history) if row[1] <= time), None)
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(with_settings):
+    """Merged into one partition, rows would keep their order by luck."""
+    with with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(params=[1, 2])
 def rows(request):
     return random_rows(request.param)
@@ -69,6 +76,12 @@ def test_as_of_join(spark, rows):
     assert bag(joined, "id", "in_force.id") == bag(expected)
 
 
+def test_simultaneous_events_all_find_the_state_of_an_earlier_hour(spark):
+    states = frame(spark, SCHEMA, [(key, START, 0, "A") for key in range(20)])
+    events = frame(spark, SCHEMA, [(key, START + timedelta(hours=5), 1, None) for key in range(20)] * 6)
+    assert bag(as_of_join(events, "time", states, TIMELINE), "in_force.value") == {("A",): 120}
+
+
 def test_snapshots(spark, rows):
     moments = [START + timedelta(minutes=minute) for minute in (9_000, -1, 0, 140, 141, 142, 20_000)]
     expected = [(at, row[2]) for at in moments for history in histories(rows) if (row := in_force(history, at))]
