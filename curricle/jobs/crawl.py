@@ -55,11 +55,11 @@ class Crawl:
         self._tools()
         self._plans(work_lists.listed_plans(listings))
         self._disciplines(listings)
-        registry_ids = work_lists.registry_ids(listings)
-        self._land(feeds.REGISTRY, self._fetch(self.registry, registry_ids, self.paths.registry_plan, feeds.REGISTRY.shape))
+        self._registry(work_lists.registry_ids(listings))
 
     def _plan_listing(self) -> DataFrame:
-        pages = read_pages(self.curriculum, self._rows("listing", [1]), self.paths.plan_listing, self.page_size, self.attempts)
+        listing = self._rows("listing", [1])
+        pages = read_pages(self.curriculum, listing, self.paths.plan_listing, self.page_size, self.attempts)
         fields = {"plan_id": integer("id"), **_json_fields(feeds.PLAN_LIST)}
         plans = materialize(pages.records(**fields).select(*feeds.POLL_ORDER, *fields))
         self._land(feeds.PLAN_LIST, plans)
@@ -87,6 +87,10 @@ class Crawl:
         disciplines = work_lists.listed_disciplines(listings)
         self._land(feeds.DISCIPLINE, self._fetch(self.curriculum, disciplines, self.paths.discipline, AN_OBJECT))
 
+    def _registry(self, registry_ids: DataFrame) -> None:
+        replies = self._fetch(self.registry, registry_ids, self.paths.registry_plan, feeds.REGISTRY.shape)
+        self._land(feeds.REGISTRY, replies)
+
     def _poll(self, feed: feeds.Feed, keys: DataFrame, template: str, **fields: Field) -> None:
         """Land the fields of the successful replies; the others remain only in the client's folder."""
         replies = self._fetch(self.curriculum, keys, template, AN_OBJECT).where(F.col("outcome") == OK)

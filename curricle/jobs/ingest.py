@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curricle.jobs.quarantine import quarantine, quarantine_landed
-from curricle.operators.history import LATE, STORED, classify, newer_than_stored
+from curricle.operators.history import LATE, STORED, newer_than_stored
 from curricle.operators.joins import not_among
 from curricle.operators.timelines import Timeline
 from curricle.plans import staging, work_lists
@@ -148,18 +148,18 @@ class Loads:
         if all(self.warehouse.has_loaded(table, delivery) for table in targets):
             return None
         batch = log.batch(self.landing, reused=True)
-        observations = batch.observations(work_list(self._listings()) if work_list else None)
+        keys = work_list(self._listings()) if work_list else None
         outcomes, _ = in_parallel(
             self.landing.spark,
-            lambda: self._append_changes(batch, observations, delivery),
+            lambda: self._append_changes(batch, keys, delivery),
             lambda: quarantine(self.warehouse, log.feed, batch.rejected(), delivery),
         )
         return outcomes
 
-    def _append_changes(self, batch: PollBatch, observations: DataFrame, delivery: str) -> DataFrame:
+    def _append_changes(self, batch: PollBatch, work_list: DataFrame | None, delivery: str) -> DataFrame:
         warehouse, log = self.warehouse, batch.log
         history = warehouse.read(log.table)
-        outcomes = classify(observations, history, log.timeline, *log.tracked)
+        outcomes = batch.outcomes(history, work_list)
         if warehouse.version(log.table):
             # Late rows go first: once the history has grown, more rows would look late.
             outcomes = materialize(outcomes)
@@ -170,9 +170,8 @@ class Loads:
 
     def _store(self, feed: feeds.Feed, write: Callable, *arguments: object) -> None:
         """Call one of the warehouse's write methods, and quarantine the feed's unusable rows meanwhile."""
-        in_parallel(
-            self.landing.spark, partial(write, *arguments), partial(quarantine_landed, self.landing, self.warehouse, feed)
-        )
+        set_aside = partial(quarantine_landed, self.landing, self.warehouse, feed)
+        in_parallel(self.landing.spark, partial(write, *arguments), set_aside)
 
     def _listings(self) -> DataFrame:
         """The staged plan listing; the landed one if a load is run before the listing was ever staged."""

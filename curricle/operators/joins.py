@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+_MORE_PARTITIONS_THAN_ANY_TABLE = 10_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join that adaptive execution can always repair.
+    """An equi-join whose hot keys adaptive execution can split, if `table` proves too large to broadcast.
 
-    It broadcasts `table` if that proves small and otherwise splits the partitions of hot keys. Spark only
-    splits a join whose sides both come straight from a shuffle, which a table just grouped by the join
-    key does not; rebalancing it first restores that shape.
+    Spark only splits a join whose sides both come straight from a shuffle, which a table just grouped by the
+    join key does not. A coalesce that merges nothing makes Spark forget that grouping.
     """
-    return rows.join(table.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    return rows.join(table.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE), [on] if isinstance(on, str) else list(on), how)
 
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:

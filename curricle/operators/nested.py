@@ -49,6 +49,12 @@ def expand(rows: DataFrame, array_text: str, position: str = "position", /, **fi
     return _unpack(rows.selectExpr("*", f"posexplode({records}) AS (_index, _record)"), fields, position)
 
 
+def expand_results(rows: DataFrame, object_text: str, key: str, /, **fields: Field) -> DataFrame:
+    """Like `expand`, for a JSON object that is known to have an array of nothing but objects under `key`."""
+    records = Field(key, f"array<{record_type(fields.values())}>").of_text(object_text)
+    return _unpack(rows.selectExpr("*", f"posexplode({records}) AS (_index, _record)"), fields, "position")
+
+
 def expand_elements(rows: DataFrame, element_texts: str, position: str = "position", /, **fields: Field) -> DataFrame:
     """Like `expand`, for an inner array that was read with `elements`."""
     exploded = rows.selectExpr("*", f"posexplode({element_texts}) AS (_index, _element)")
@@ -58,7 +64,10 @@ def expand_elements(rows: DataFrame, element_texts: str, position: str = "positi
 def expand_nested(
     rows: DataFrame, object_text: str, key: str, position: str = "position", /, **fields: Field
 ) -> DataFrame:
-    """Like `expand`, for the array under `key` of a JSON object. A value that is no array gives no row."""
+    """Like `expand_results`, but slower and for any value under `key`.
+
+    A value that is no array gives no row, and an element that is no object a row of nulls.
+    """
     return expand_elements(rows, elements(key).of_text(object_text), position, **fields)
 
 
@@ -71,7 +80,8 @@ def expand_documents(rows: DataFrame, array_text: str) -> DataFrame:
 
 
 def _parse_object(rows: DataFrame, object_text: str, fields: Mapping[str, Field]) -> DataFrame:
-    return rows.selectExpr("*", f"explode(array(from_json({object_text}, '{record_type(fields.values())}'))) AS _record")
+    record = f"from_json({object_text}, '{record_type(fields.values())}')"
+    return rows.selectExpr("*", f"explode(array({record})) AS _record")
 
 
 def _unpack(rows: DataFrame, fields: Mapping[str, Field], position: str | None = None) -> DataFrame:

@@ -97,7 +97,8 @@ def as_of_join(events: DataFrame, event_time: str, states: DataFrame, timeline:
     # Carry each state to the end of its hour, on to the openings of later hours, then through those hours.
     # Events can be simultaneous, and a range frame lets them all see what any of them was given.
     for window in (within, across, within):
-        merged = merged.withColumn("in_force", F.expr(f"last(in_force) IGNORE NULLS OVER ({window} RANGE UNBOUNDED PRECEDING)"))
+        carried = F.expr(f"last(in_force) IGNORE NULLS OVER ({window} RANGE UNBOUNDED PRECEDING)")
+        merged = merged.withColumn("in_force", carried)
     return merged.where("_is_event").select("_event.*", "in_force")
 
 
@@ -132,7 +133,9 @@ def _cut_into_hours(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, str
     # Rows that a join left partitioned by key would satisfy both windows as they are, hot key and all.
     by_hour = rows.withColumn("_hour", hour_start(timeline.time)).repartition(*timeline.keys, "_hour")
     marked = by_hour.selectExpr(
-        "*", f"lag(_hour) OVER ({within}) IS NULL AS _opens_hour", f"lead(_hour) OVER ({within}) IS NULL AS _closes_hour"
+        "*",
+        f"lag(_hour) OVER ({within}) IS NULL AS _opens_hour",
+        f"lead(_hour) OVER ({within}) IS NULL AS _closes_hour",
     )
     return marked.selectExpr("*", "if(_opens_hour OR _closes_hour, NULL, _hour) AS _inner_hour"), within, across
 

@@ -1,6 +1,5 @@
 """Counts of entities by their state at the end of every day or week."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curricle.functions.scalars import as_integer, digest
-from curricle.operators.joins import among
+from curricle.operators.history import classify
+from curricle.operators.joins import lookup
 from curricle.operators.nested import inspect_json, with_costly_column
 from curricle.operators.timelines import Timeline, changes
 from curricle.session import materialize
@@ -77,20 +78,22 @@ class PollBatch:
         self._texts = texts.hint("merge")
         self._polls = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns).distinct()
 
-    def observations(self, work_list: DataFrame | None = None) -> DataFrame:
-        """The usable polls on the work list, copies once, with `text_hash` and `content_hash` for their JSON."""
+    def observations(self) -> DataFrame:
+        """The usable polls, copies once, with `text_hash` and `content_hash` in place of their JSON."""
         log = self.log
-        narrow = self._polls.dropna(subset=log.feed.id_column).drop("load_date")
+        narrow = log.renamed(self._polls.dropna(subset=log.feed.id_column).drop("load_date"))
         if log.key_is_text:
-            narrow = narrow.withColumn(log.key, as_integer(log.key))
-        if work_list is not None:
-            narrow = among(narrow, work_list)
+            narrow = narrow.withColumn(log.key, as_integer(log.key)).dropna(subset=log.key)
         well_formed = self._inspected.where("fault IS NULL").select("text_hash", "content_hash")
-        return log.renamed(narrow.join(well_formed, "text_hash"))
+        return narrow.join(well_formed, "text_hash")
 
     def versions(self, work_list: DataFrame | None = None) -> DataFrame:
         """The observations that a history built from this batch alone keeps."""
-        return changes(self.observations(work_list), self.log.timeline, *self.log.tracked)
+        return self._listed(changes(self.observations(), self.log.timeline, *self.log.tracked), work_list)
+
+    def outcomes(self, history: DataFrame, work_list: DataFrame | None = None) -> DataFrame:
+        """The observations with the `outcome` of offering them to a stored history."""
+        return self._listed(classify(self.observations(), history, self.log.timeline, *self.log.tracked), work_list)
 
     def with_texts(self, observations: DataFrame) -> DataFrame:
         """The observations with their JSON back, spelled exactly as it was polled."""
@@ -105,6 +108,15 @@ class PollBatch:
             screened = screened.withColumn("reason", F.coalesce("reason", keyless))
         return screened.where("reason IS NOT NULL").join(self._texts, "text_hash").drop("text_hash")
 
+    def _listed(self, rows: DataFrame, work_list: DataFrame | None) -> DataFrame:
+        """The rows whose key is on a one-column work list.
+
+        Catalyst would move a semi-join down to all polls; an inner join stays where only the changes are left.
+        """
+        if work_list is None:
+            return rows
+        return lookup(rows, work_list.toDF(self.log.key).distinct(), self.log.key, "inner")
+
 
 PLAN_CONTENTS = ChangeLog(
     feeds.PLAN_LIST,

@@ -94,7 +94,11 @@ def unmet_prerequisites(newest_lists: DataFrame, newest_markup: DataFrame) -> Da
         roles.withColumn("unmet_skill", F.when(other_teachers == 0, skill))
         .where("needs_it")
         .groupBy("plan_id", "wp_id")
-        .agg(F.count("*").alias("needed"), F.count("unmet_skill").alias("unmet"), F.min("unmet_skill").alias("first_unmet"))
+        .agg(
+            F.count("*").alias("needed"),
+            F.count("unmet_skill").alias("unmet"),
+            F.min("unmet_skill").alias("first_unmet"),
+        )
         .where(F.col("unmet") > 0)
     )
 

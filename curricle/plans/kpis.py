@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from curricle.functions.curriculum import has_wrong_credits, is_verified, state_code
 from curricle.functions.scalars import ratio
-from curricle.operators.joins import lookup
 from curricle.operators.ranking import newest
 from curricle.operators.timelines import Timeline, with_previous
 from curricle.operators.trends import DAY, WEEK, running_counts

@@ -19,7 +19,7 @@ from curricle.functions.json_text import json_type
 from curricle.functions.scalars import as_integer, holds, integer_sql, ratio
 from curricle.operators.constraints import duplicate_keys, overlong_values
 from curricle.operators.joins import lookup, not_among
-from curricle.operators.nested import expand, expand_nested, with_fields
+from curricle.operators.nested import expand, expand_results, with_fields
 from curricle.operators.timelines import with_previous
 from curricle.plans import dimensions
 from curricle.plans.change_logs import PLAN_CONTENTS
@@ -107,7 +107,7 @@ def orphans(
         .when(only_listed & (entity == "code"), "code_without_markup")
         .when(~F.col("listed") & (entity == "plan"), "detail_without_plan")
     )
-    tools = expand_nested(tool_pages, "body", "results", tool=integer("id"), id=integer("wp_id"))
+    tools = expand_results(tool_pages, "body", "results", tool=integer("id"), id=integer("wp_id"))
     disciplines = known.where(F.col("listed") & (entity == "discipline")).select("id")
     stray_tools = not_among(tools.select("tool", "id").dropna(), disciplines)
     return _stack(
@@ -244,7 +244,8 @@ def _unless_integer(key: str, sql_type: str) -> Field:
 
 
 def _labelled(values: Column, field: str) -> Column:
-    return F.transform(F.array_compact(values), lambda value: F.struct(F.lit(field).alias("field"), value.alias("value")))
+    label = F.lit(field).alias("field")
+    return F.transform(F.array_compact(values), lambda value: F.struct(label, value.alias("value")))
 
 
 def _seen() -> tuple[Column, Column]:

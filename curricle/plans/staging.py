@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curricle.functions.json_fields import Field, document, integer, read_field, text
 from curricle.functions.scalars import digest
 from curricle.operators.joins import among
-from curricle.operators.nested import expand_documents, expand_nested, with_costly_column, with_fields
+from curricle.operators.nested import expand_documents, expand_results, with_costly_column, with_fields
 from curricle.operators.ranking import newest, oldest
 from curricle.sources.feeds import POLL_ORDER
 
@@ -53,7 +53,7 @@ def year_snapshot(usable_polls: DataFrame, plans: DataFrame, academic_year: str)
 def evaluation_tools(usable_pages: DataFrame) -> DataFrame:
     """The tools in the latest pass through each listing. Of a repeated id, the one read last wins."""
     latest_passes = usable_pages.groupBy("feed_id").agg(F.max("run_date").alias("run_date"))
-    tools = expand_nested(among(usable_pages, latest_passes), "body", "results", **TOOL)
+    tools = expand_results(among(usable_pages, latest_passes), "body", "results", **TOOL)
     return newest(tools.where(F.isnotnull("id")), ["id"], ["page", *POLL_ORDER, "position"]).select(*TOOL)
 
 
@@ -82,7 +82,7 @@ def discipline_details(usable_replies: DataFrame, disciplines: DataFrame) -> Dat
 
 def _registry_records(replies: DataFrame, **more_fields: Field) -> DataFrame:
     fields = {"id": integer("id"), **{key: text(key) for key in _REGISTRY_TEXTS}, **more_fields}
-    return expand_nested(replies, "body", "result", **fields).select(
+    return expand_results(replies, "body", "result", **fields).select(
         "fetch_id", "position", "ap_isu_id", *fields, F.col("fetched_at").alias("update_ts")
     )
 

@@ -18,7 +18,7 @@ from curricle.functions.json_fields import (
 )
 from curricle.functions.scalars import ratio, seconds_between
 from curricle.operators.joins import lookup
-from curricle.operators.nested import expand_nested, with_costly_column
+from curricle.operators.nested import expand_results, with_costly_column
 from curricle.operators.ranking import newest
 from curricle.operators.similarity import similar_sets
 from curricle.operators.timelines import (
@@ -47,7 +47,9 @@ def approval_states(details: DataFrame) -> DataFrame:
 
 def main_direction() -> Column:
     """Intake year, qualification and title of a detail poll's first direction."""
-    return first_record(DIRECTIONS, year=integer("year", "int"), qualification=text("qualification"), title=text("title"))
+    return first_record(
+        DIRECTIONS, year=integer("year", "int"), qualification=text("qualification"), title=text("title")
+    )
 
 
 def current_plans(details: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def readiness(newest_lists: DataFrame, newest_details: DataFrame) -> DataFrame:
 
 def reconcile_with_registry(newest_details: DataFrame, registry_replies: DataFrame) -> DataFrame:
     """Each plan's intake year and credit total beside those of its newest registry record, with a verdict."""
-    records = expand_nested(
+    records = expand_results(
         registry_replies,
         "body",
         "result",

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries by name: the public functions of this package's subpackages."""
-    areas = [importlib.import_module(f"{__name__}.{area.name}") for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    packages = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.") if module.ispkg)
     return {
         name: function
-        for area in areas
+        for area in map(importlib.import_module, packages)
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if function.__module__ == area.__name__ and not name.startswith("_")
     }

@@ -1,5 +1,7 @@
 WITH sides AS (
-    SELECT id, load_date < DATE '2023-04-01' AS is_target, [username, first_name, last_name, email, isu_number] AS fields
+    SELECT
+        id, load_date < DATE '2023-04-01' AS is_target,
+        [username, first_name, last_name, email, isu_number] AS fields
     FROM editor_entries
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (

@@ -44,7 +44,8 @@ def prerequisite_stages(spark: SparkSession, folder: str) -> DataFrame:
 def approx_disciplines_by_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of each intake's distinct disciplines per month and overall, from stored monthly sketches."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(tables.DISCIPLINE_SKETCHES, disciplines.monthly_sketches(Landing(spark, folder).usable(PLAN_LIST)))
+    sketches = disciplines.monthly_sketches(Landing(spark, folder).usable(PLAN_LIST))
+    warehouse.replace(tables.DISCIPLINE_SKETCHES, sketches)
     return disciplines.estimate_from_sketches(warehouse.read(tables.DISCIPLINE_SKETCHES))
 
 

@@ -36,7 +36,9 @@ def daily_detail_run(spark: SparkSession, folder: str, first_run: date = default
     return reduce(DataFrame.union, counts)
 
 
-def mart_refresh_run(spark: SparkSession, folder: str, academic_year: str = defaults.CURRENT_ACADEMIC_YEAR) -> DataFrame:
+def mart_refresh_run(
+    spark: SparkSession, folder: str, academic_year: str = defaults.CURRENT_ACADEMIC_YEAR
+) -> DataFrame:
     """The rows, and the approved rows, of each mart after it was built and then refreshed."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
     loads = ingest.Loads(landing, warehouse)

@@ -47,9 +47,11 @@ class Feed:
 
 def reply_fault() -> Column:
     """Why `http_status`, `body` and the body's `fault` are no successful reply; null if they are one."""
-    return F.expr(
-        f"CASE WHEN NOT http_status <=> {HTTP_OK} THEN '{HTTP_ERROR}' WHEN body IS NULL THEN '{NOT_JSON}' ELSE fault END"
-    )
+    return F.expr(f"""CASE
+        WHEN NOT http_status <=> {HTTP_OK} THEN '{HTTP_ERROR}'
+        WHEN body IS NULL THEN '{NOT_JSON}'
+        ELSE fault
+    END""")
 
 
 DIRECTIONS = "academic_plan_in_field_of_study"

@@ -79,7 +79,8 @@ class Landing:
             last_id = Landing(self.spark, self.folder).rows(feed).agg(F.max("fetch_id")).first()[0]
         fetch_id = F.monotonically_increasing_id() + (last_id or 0) + 1
         stamped = rows.withColumns({"fetch_id": fetch_id, "load_date": F.lit(load_date)})
-        stamped.to(StructType.fromDDL(feed.schema)).write.partitionBy("load_date").mode("append").parquet(self.path(feed))
+        typed = stamped.to(StructType.fromDDL(feed.schema))
+        typed.write.partitionBy("load_date").mode("append").parquet(self.path(feed))
 
     def delivery(self, feed: Feed) -> str:
         """A name for the feed's present input, which changes whenever a file lands."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curricle.functions.json_fields import Field, integer, read_field
 from curricle.functions.json_text import object_listing
-from curricle.operators.nested import expand_nested, with_costly_column
+from curricle.operators.nested import expand_results, with_costly_column
 from curricle.sources.fetch import OK, Client
 
 logger = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ class Pages:
     def records(self, **fields: Field) -> DataFrame:
         """A row per record, with its listing, its page and its position on the page."""
         taken = self.replies.where(F.col("wanted") & (F.col("outcome") == OK))
-        return expand_nested(taken, "body", "results", **fields)
+        return expand_results(taken, "body", "results", **fields)
 
     def unanswered(self) -> DataFrame:
         """The pages for which no usable reply came."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curricle.functions.curriculum import has_wrong_credits, is_verified
 from curricle.functions.scalars import moment
 from curricle.operators.history import STORED, classify
+from curricle.operators.joins import lookup
 from curricle.plans.change_logs import PLAN_DETAILS, PollBatch
 from curricle.plans.study_plans import main_direction
 from curricle.session import materialize
@@ -39,10 +40,10 @@ def revise_plan_versions(warehouse: Warehouse, batch: DataFrame) -> None:
     recent = warehouse.read(PLAN_POLLS).where(F.col("update_ts") >= moment(earliest))
     warehouse.append(PLAN_POLLS, polls)
 
-    revised_from = polls.groupBy("constr_id").agg(F.min("update_ts").alias("since")).hint("rebalance")
+    revised_from = polls.groupBy("constr_id").agg(F.min("update_ts").alias("since"))
     before = F.col("update_ts") < F.col("since")
-    settled = versions.join(revised_from, "constr_id").where(before).drop("since")
-    reopened = recent.join(revised_from, "constr_id").where(~before).drop("since")
+    settled = lookup(versions, revised_from, "constr_id", "inner").where(before).drop("since")
+    reopened = lookup(recent, revised_from, "constr_id", "inner").where(~before).drop("since")
     outcomes = classify(polls.unionByName(reopened).distinct(), settled, log.timeline, *log.tracked)
     warehouse.upsert(PLAN_VERSIONS, settled.unionByName(outcomes.where(F.col("outcome") == STORED).drop("outcome")))
 

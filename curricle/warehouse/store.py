@@ -29,7 +29,9 @@ from curricle.sources.files import Location
 _APPEND, _REPLACE, _UPSERT = "append", "replace", "upsert"
 _MARKER = re.compile(r"/load=(\d+)/_published\.(\w+)\.(\w+)$")
 
-# Readers resolve upserts with a join, so a table is rewritten once this many have piled up.
+# Readers list every load and resolve upserts with a join, so a table is rewritten as one load once this many
+# have piled up.
+LOADS_PER_REWRITE = 256
 UPSERTS_PER_REWRITE = 16
 
 
@@ -109,6 +111,7 @@ class Warehouse:
         if delivery and self.has_loaded(table, delivery):
             return
         self._publish(table, self.numbered(table, rows) if table.id_order else rows, _APPEND, delivery)
+        self._rewrite_if_piled_up(table)
 
     def append_unseen(self, table: Table, rows: DataFrame, identity: str, delivery: str = "") -> None:
         """Add the rows whose value of the column `identity` no stored row has."""
@@ -121,8 +124,7 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in place of all stored rows with their keys. Other rows are not written again."""
         self._publish(table, rows, _UPSERT)
-        if sum(load.mode == _UPSERT for load in self._live_loads(table)) >= UPSERTS_PER_REWRITE:
-            self.replace(table, self.read(table))
+        self._rewrite_if_piled_up(table)
 
     def numbered(self, table: Table, rows: DataFrame) -> DataFrame:
         """New rows with serial ids that carry on from the stored ones."""
@@ -143,6 +145,11 @@ class Warehouse:
         settled = [number for number in self._started(table) if number < max(live, default=0)]
         return [self._load_folder(table, number) for number in settled if number not in live]
 
+    def _rewrite_if_piled_up(self, table: Table) -> None:
+        modes = [load.mode for load in self._live_loads(table)]
+        if len(modes) >= LOADS_PER_REWRITE or modes.count(_UPSERT) >= UPSERTS_PER_REWRITE:
+            self.replace(table, self.read(table))
+
     def _publish(self, table: Table, rows: DataFrame, mode: str, delivery: str = "") -> None:
         self.declare(table)
         folder = self._load_folder(table, max(self._started(table), default=0) + 1)

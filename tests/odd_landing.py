@@ -17,7 +17,7 @@ BIG = 5_000_000_000
 _DAYS = [datetime(2023, *day) for day in ((1, 2), (1, 8), (2, 1), (3, 12), (3, 31), (4, 1), (4, 2), (6, 20))]
 _TIMES = [timedelta(hours=h, microseconds=m) for h in (0, 2.5, 4, 4.5, 23.9) for m in (0, 0, 1)]
 _CORRUPT = ["", " ", "<html>", '[{"id": 1', "null", "7", '"[]"', "[1]", "[null]", "[[]]", "[] x", '{"detail": "x"}']
-_TEXTS = [None, "", " ", "Физика", " физика\n", 'a "b" \\ 😀', "ё", "ё", "x" * 101]
+_TEXTS = [None, "", " ", "Физика", " физика\n", 'a "b" \\ 😀', "е\u0308", "ё", "x" * 101]
 _MISSING = object()
 
 

@@ -15,7 +15,10 @@ DIRECTION = [{"id": 8, "year": 2023, "qualification": "bachelor"}]
 
 def plan_rows(spark, *rows):
     """Plan history rows from (plan, status, qualification, labor), each newer than the one before."""
-    history = [(n, n, 1, plan, None, status, labor, 2023, level, day(n)) for n, (plan, status, level, labor) in enumerate(rows, 1)]
+    history = [
+        (n, n, 1, plan, None, status, labor, 2023, level, day(n))
+        for n, (plan, status, level, labor) in enumerate(rows, start=1)
+    ]
     return frame(spark, tables.MY_UP.columns, history)
 
 
@@ -46,7 +49,8 @@ def test_versions_between_two_promotions_are_skipped(landing, warehouse):
     four_o_clock = day(2).replace(hour=4)
     labors = {day(1.5): 240, day(1.9): 241, four_o_clock: 242, four_o_clock.replace(microsecond=1): 243}
     land(landing.folder, feeds.PLAN_LIST, [poll(day(1), 1, DIRECTION, [])])
-    land(landing.folder, feeds.PLAN_DETAIL, [poll(at, 1, 7, "verified", labor, DIRECTION) for at, labor in labors.items()])
+    polls = [poll(at, 1, 7, "verified", labor, DIRECTION) for at, labor in labors.items()]
+    land(landing.folder, feeds.PLAN_DETAIL, polls)
     reporting.run_dashboard(landing, warehouse, 2023)
     assert values(warehouse.read(tables.MY_UP), "labor", "id") == [242, 243]
     assert bag(warehouse.read(tables.DASHBOARD)) == bag(
@@ -65,8 +69,8 @@ def test_merging_editors_overwrites_with_null_and_is_idempotent(spark, warehouse
 
     warehouse.replace(tables.EDITORS, editors((1, "a"), (2, "b"), (3, "c")))
     delivery = editors((2, "b"), (3, None), (4, "d"))
-    assert values(detail.merge_editors(warehouse, delivery), "action", "id") == ["kept", "unchanged", "updated", "inserted"]
-    assert values(detail.merge_editors(warehouse, delivery), "action", "id") == ["kept", *["unchanged"] * 3]
+    for actions in (["kept", "unchanged", "updated", "inserted"], ["kept", "unchanged", "unchanged", "unchanged"]):
+        assert values(detail.merge_editors(warehouse, delivery), "action", "id") == actions
     assert values(warehouse.read(tables.EDITORS), "username", "id") == ["a", "b", None, "d"]
 
 
@@ -77,7 +81,8 @@ def test_approved_share_counts_a_plan_by_its_current_version(spark):
 
 
 def test_only_a_known_total_can_miss_a_norm(spark):
-    totals = [("bachelor", 240), ("bachelor", 239), ("master", 120), ("master", 240), ("specialist", 1), ("bachelor", None)]
+    totals = [("bachelor", 240), ("bachelor", 239), ("bachelor", None)]
+    totals += [("master", 120), ("master", 240), ("specialist", 1)]
     history = plan_rows(spark, *((plan, None, *total) for plan, total in enumerate(totals)))
     assert bag(kpis.incorrect_credits(history, 2023), "total", "incorrect") == {(6, 2): 2}
     assert bag(kpis.incorrect_credits(history, 2023, {"specialist": 300}), "total", "incorrect") == {(6, 1): 2}

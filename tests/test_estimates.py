@@ -59,7 +59,8 @@ def test_plans_that_get_approved_score_higher(spark, data_dir):
 def test_polls_after_the_cutoff_change_no_score(spark, data_dir, landing):
     sample = data_dir / "sf0.01"
     polls = pq.read_table(sample / "plan_detail_polls.parquet").to_pylist()
-    rewritten = [{**row, "on_check": "verified", "laboriousness": 1} if row["fetched_at"] >= CUTOFF else row for row in polls]
+    other_future = {"on_check": "verified", "laboriousness": 1}
+    rewritten = [row | other_future if row["fetched_at"] >= CUTOFF else row for row in polls]
     land(landing.folder, feeds.PLAN_DETAIL, [tuple(row.values()) for row in rewritten])
     scores = [bag(predict_plan_approval(spark, source), "plan_id", "score") for source in (str(sample), landing.folder)]
     assert scores[0] == scores[1]
@@ -86,4 +87,5 @@ def test_suggestions_follow_the_text_and_not_the_held_out_unit(spark, landing):
     asked = {5: ("ОПТИКА", 30), 6: ("оптика", None), 7: (None, None)}
     bodies = {n: {"title": title, "structural_unit": {"id": unit}} for n, (title, unit) in (known | asked).items()}
     land(landing.folder, feeds.DISCIPLINE, [poll(day(1), n, 200, body) for n, body in bodies.items()])
-    assert values(suggest_discipline_unit(spark, landing.folder), "suggested_unit_id", "wp_id") == [10, 20, 20, 10, 10, 20]
+    suggested = suggest_discipline_unit(spark, landing.folder)
+    assert values(suggested, "suggested_unit_id", "wp_id") == [10, 20, 20, 10, 10, 20]

@@ -50,8 +50,9 @@ def test_a_publication_replaces_the_last_and_keeps_values_exact(spark, warehouse
 def test_a_failed_publication_leaves_the_old_rows(spark):
     database = Database.in_process(spark)
     database.replace_rows("sample", spark.range(3), "id bigint")
+    failing = spark.range(3).withColumn("id", F.raise_error("lost connection").cast("bigint"))
     with pytest.raises(Exception, match="lost connection"):
-        database.replace_rows("sample", spark.range(3).select(F.raise_error("lost connection").cast("bigint").alias("id")), "id bigint")
+        database.replace_rows("sample", failing, "id bigint")
     assert database.read("sample").count() == 3
 
 
@@ -71,4 +72,5 @@ def test_rows_that_a_repeated_task_sent_twice_are_not_published(spark):
 
 def test_a_database_does_not_print_its_secrets(spark):
     # The address and password are made up for the test.
-    assert "made-up" not in repr(Database(spark, "jdbc:postgresql://db.example/x?password=made-up", {"password": "made-up"}))
+    database = Database(spark, "jdbc:postgresql://db.example/x?password=made-up", {"password": "made-up"})
+    assert "made-up" not in repr(database)

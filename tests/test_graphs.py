@@ -77,12 +77,15 @@ def test_similar_sets_finds_every_pair(spark, threshold):
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if x & y and Fraction(len(x & y), len(x | y)) >= threshold
     ]
-    rows = frame(spark, "id bigint, items array<bigint>", [(n, rng.sample(sorted(s), len(s))) for n, s in enumerate(sets)])
+    shuffled = [rng.sample(sorted(items), len(items)) for items in sets]
+    rows = frame(spark, "id bigint, items array<bigint>", enumerate(shuffled))
     assert bag(similar_sets(rows, threshold)) == bag(expected)
 
 
 def test_editor_teams(spark, folder):
-    editors_of = dict(stated(folder, "bridge_discipline_editors", "DISTINCT wp_id, list(editor_id) OVER (PARTITION BY wp_id)"))
+    editors_of = {}
+    for wp_id, editor in stated(folder, "bridge_discipline_editors"):
+        editors_of.setdefault(wp_id, []).append(editor)
     expected = [
         (editor, min(team), len(team), sum(editors[0] in team for editors in editors_of.values()))
         for team in merge_overlapping(editors_of.values())

@@ -1,5 +1,7 @@
 """Validation, comparison and flattening of JSON. The corrupted texts are made up for the tests."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +12,10 @@ from curricle.operators.nested import expand, expand_nested, inspect_json, with_
 from tests.support import bag, frame
 
 BROKEN = [
-    *("", " ", "<html>", '[{"a": 1', "﻿[]", '[{"a": "tab\there"}]', r'[{"a": "\x"}]'),
+    *("", " ", "<html>", '[{"a": 1', "\ufeff[]", '[{"a": "tab\there"}]', r'[{"a": "\x"}]'),
     *("[] x", "[][]", "[]]", "[],", "[],[]", '{"a": 1}}', '[]],[[{"a": 1}]'),
     *("[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1,}]', "[/* c */]"),
-    *('[{"a": 1, "a": 1}]', r'{"x": {"a": 1, "a": 2}}'),
+    *('[{"a": 1, "a": 1}]', r'{"x": {"a": 1, "\u0061": 2}}'),
 ]
 
 
@@ -42,7 +44,7 @@ def test_broken_text_outranks_a_wrong_shape_in_another_column(spark):
 def test_content_hash_is_equal_exactly_for_equal_values(spark):
     equal_groups = [
         {'{"a":1,"b":[2]}', ' { "b" : [ 2 ],\n"a" : 1 } ', '{"a":1.0,"b":[2e0]}', '{"a":10E-1,"b":[2.00]}'},
-        {'{"a":"я/😀"}', r'{"a":"я\/😀"}'},
+        {'{"a":"я/😀"}', r'{"a":"\u044F\/\ud83d\ude00"}'},
         {'{"a":5100000000}', '{"a":5.1e9}'},
         {'{"a":-0.00025}', '{"a":-2.5E-4}'},
         {'{"a":0}', '{"a":-0.0}', '{"a":-0e1}'},
@@ -79,7 +81,8 @@ def test_integers(spark, with_settings, ansi):
 
 
 def test_fields_of_every_kind(spark):
-    body = '{"n": "12", "flag": true, "s": "text", "none": null, "unit": {"id": 4}, "items": [{"id": 1.0}, 2, {"id": 3}]}'
+    items = [{"id": 1.0}, 2, {"id": 3}]
+    body = json.dumps({"n": "12", "flag": True, "s": "text", "none": None, "unit": {"id": 4}, "items": items})
     fields = {
         "quoted": integer("n"),
         "flag": text("flag"),

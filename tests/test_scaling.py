@@ -31,7 +31,9 @@ def skewed(spark, with_settings):
     """A row per second, every third of them for key 0."""
     with with_settings(AS_IF_LARGE):
         yield spark.range(ROWS).selectExpr(
-            "id", "if(id % 3 = 0, 0, id % 5000) AS key", "TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(0, 0, 0, id) AS time"
+            "id",
+            "if(id % 3 = 0, 0, id % 5000) AS key",
+            "TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(0, 0, 0, id) AS time",
         )
 
 

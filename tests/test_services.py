@@ -176,5 +176,6 @@ def test_two_crawls_reach_the_marts(spark, client, tmp_path, warehouse):
     reporting.refresh_marts(warehouse, "2022/2023", 2018, 2020)
     assert bag(warehouse.read(tables.OP_DIR), "status", "labor") == bag([("verified", 121)])
     assert bag(warehouse.read(tables.WP_MARKUP), "prerequisites_cnt", "outcomes_cnt") == bag([(0, None)])
-    assert bag(warehouse.read(tables.TOOL_MART), "disc_unit", "tool_type") == bag([("Оптика", "exam"), ("Оптика", None)])
+    tools = warehouse.read(tables.TOOL_MART)
+    assert bag(tools, "disc_unit", "tool_type") == bag([("Оптика", "exam"), ("Оптика", None)])
     assert bag(warehouse.read(tables.YEAR_MART), "op_title", "disc_title") == bag([("Фотоника", "Лазеры")])

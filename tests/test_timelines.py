@@ -22,14 +22,16 @@ def random_rows(seed: int) -> list[tuple]:
     """A hot key with crowded hours, sparse keys, a null key, tied times and null values."""
     rng = random.Random(seed)
     minutes = [*range(0, 300, 7), *range(0, 30_000, 1_500)]
-    return [
-        (rng.choice([0, 0, 0, 0, None, rng.randrange(9)]), START + timedelta(minutes=rng.choice(minutes)), number, value)
-        for number, value in enumerate(rng.choices(["A", "A", "A", "B", None], k=400))
-    ]
+    rows = []
+    for number, value in enumerate(rng.choices(["A", "A", "A", "B", None], k=400)):
+        key = rng.choice([0, 0, 0, 0, None, rng.randrange(9)])
+        rows.append((key, START + timedelta(minutes=rng.choice(minutes)), number, value))
+    return rows
 
 
 def histories(rows: list[tuple]) -> list[list[tuple]]:
-    return [sorted((row for row in rows if row[0] == key), key=lambda row: row[1:3]) for key in {row[0] for row in rows}]
+    in_order = sorted(rows, key=lambda row: row[1:3])
+    return [[row for row in in_order if row[0] == key] for key in {row[0] for row in rows}]
 
 
 def in_force(history: list[tuple], time: datetime) -> tuple | None:
@@ -49,7 +51,8 @@ def rows(request):
 
 
 def test_with_previous(spark, rows):
-    expected = [(row[2], before and before[2]) for history in histories(rows) for before, row in pairwise([None, *history])]
+    neighbours = [pair for history in histories(rows) for pair in pairwise([None, *history])]
+    expected = [(row[2], before and before[2]) for before, row in neighbours]
     assert bag(with_previous(frame(spark, SCHEMA, rows), TIMELINE, "id"), "id", "previous.id") == bag(expected)
 
 

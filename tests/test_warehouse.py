@@ -66,6 +66,14 @@ def test_piled_up_upserts_are_folded_into_one_load(warehouse, items, monkeypatch
     assert [Path(folder).name for folder in warehouse.obsolete_folders(ITEMS)] == ["load=1", "load=2", "load=3"]
 
 
+def test_a_rewrite_does_not_forget_the_deliveries(warehouse, items, monkeypatch):
+    monkeypatch.setattr(store, "LOADS_PER_REWRITE", 2)
+    for delivery in ("monday", "tuesday", "monday"):
+        warehouse.append(ITEMS, items((1, delivery)), delivery)
+    assert values(warehouse.read(ITEMS), "value") == ["monday", "tuesday"]
+    assert len(warehouse.obsolete_folders(ITEMS)) == 2
+
+
 @pytest.mark.parametrize("write", ["append", "replace", "upsert"])
 def test_a_failed_write_changes_nothing(warehouse, items, write):
     warehouse.append(ITEMS, items((1, "a")))
