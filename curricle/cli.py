@@ -38,6 +38,7 @@ _OPTIONS = {
     "--loaded-from": {"type": date.fromisoformat, "help": "read only rows that arrived on or after this day"},
     "--academic-year": {"required": True, "help": "written like 2022/2023"},
     "--intake-year": {"type": int, "required": True},
+    "--link-prefix": {"required": True, "help": "what precedes a discipline's id in the link to it"},
     "--bachelors-after": {"type": int, "default": defaults.LAST_GRADUATED_BACHELORS, "metavar": "INTAKE"},
     "--masters-after": {"type": int, "default": defaults.LAST_GRADUATED_MASTERS, "metavar": "INTAKE"},
     "--replay-days": {"action": "store_true", "help": "promote as if there had been a run every day"},
@@ -111,16 +112,20 @@ class _Run:
         given = self.given
         reporting.refresh_marts(self.warehouse, given.academic_year, given.bachelors_after, given.masters_after)
 
+    def reports(self) -> None:
+        """Refresh the headline figures, their trends and slices, and the study office's reports."""
+        reporting.refresh_reports(self.landing, self.warehouse, self.given.intake_year, self.given.link_prefix)
+
     def dashboard(self) -> None:
         """Take plan polls through all layers to the four headline figures."""
         reporting.run_dashboard(self.landing, self.warehouse, self.given.intake_year)
         self.warehouse.read(tables.DASHBOARD).show(truncate=False)
 
     def publish(self) -> None:
-        """Copy the marts and the headline figures to the dashboard's SQL database."""
+        """Copy the marts and reports to the dashboard's SQL database."""
         config = json.loads(self.given.config.read_text(encoding="utf-8"))
         database = Database(self.spark, properties=_credentials(config), **config)
-        for table in (*tables.MARTS, tables.DASHBOARD):
+        for table in (*tables.MARTS, *tables.REPORTS):
             if self.warehouse.version(table):
                 reporting.publish(self.warehouse, table, database)
 
@@ -155,6 +160,7 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
     _Run.detail: ("--warehouse", "--replay-days"),
     _Run.mart_inputs: ("--landing", "--warehouse", "--academic-year"),
     _Run.marts: ("--warehouse", "--academic-year", "--bachelors-after", "--masters-after"),
+    _Run.reports: ("--landing", "--warehouse", "--intake-year", "--link-prefix"),
     _Run.dashboard: ("--landing", "--warehouse", "--loaded-from", "--intake-year"),
     _Run.publish: ("--warehouse", "--config"),
     _Run.backfill: ("--landing", "--warehouse"),

@@ -1,7 +1,7 @@
 """From landed polls to the staging layer.
 
-Every load can be repeated: offered the same rows again, it stores nothing new. Each also notes in the
-warehouse which delivery it has finished, so a restarted run does not even read what is already done.
+Every load can be repeated: offered the same rows again, it stores nothing new. The nightly ones also note in
+the warehouse which delivery they have finished, so a restarted run does not even read what is already done.
 """
 
 from collections.abc import Callable, Sequence
@@ -93,8 +93,8 @@ class Loads:
 
     def unit_disciplines(self) -> None:
         """Add to stg.unit_disc each discipline document that its unit has not shown before."""
-        documents = staging.unit_documents(self.landing.contents(feeds.UNIT))
         delivery = self.landing.delivery(feeds.UNIT)
+        documents = staging.unit_documents(self.landing.contents(feeds.UNIT))
         self._store(feeds.UNIT, self.warehouse.append_unseen, tables.UNIT_DISC, documents, "content_hash", delivery)
 
     def programs_by_year(self, academic_year: str) -> None:
@@ -104,10 +104,12 @@ class Loads:
         self._store(feeds.PLAN_YEAR, self.warehouse.append_unseen, tables.WP_BY_YEAR, documents, "content_hash")
 
     def disciplines_by_year(self, academic_year: str) -> None:
-        """Append to stg.disc_by_year what each listed plan teaches in that year, as polled last."""
-        plans = work_lists.listed_plans(self._listings())
-        snapshot = staging.year_snapshot(self.landing.usable(feeds.PLAN_YEAR), plans, academic_year)
-        self._store(feeds.PLAN_YEAR, self.warehouse.append_unseen, tables.DISC_BY_YEAR, snapshot, "fetch_id")
+        """Append to stg.disc_by_year a numbered snapshot of what each listed plan now teaches in that year."""
+        table, feed, landing = tables.DISC_BY_YEAR, feeds.PLAN_YEAR, self.landing.so_far()
+        delivery = f"{landing.delivery(feed)} {academic_year}{self._listing_version()}"
+        rows = staging.year_snapshot(landing.usable(feed), work_lists.listed_plans(self._listings()), academic_year)
+        numbered = rows.withColumn("snapshot", F.lit(self.warehouse.version(table) + 1))
+        self._store(feed, self.warehouse.append, table, numbered, delivery)
 
     def evaluation_tools(self) -> None:
         """Replace stg.evaluation_tools with the latest pass through each listing."""

@@ -19,7 +19,8 @@ def quarantine(warehouse: Warehouse, feed: feeds.Feed, screened: DataFrame, deli
 
 def quarantine_landed(landing: Landing, warehouse: Warehouse, feed: feeds.Feed) -> None:
     """Screen what has landed for one feed, unless that was done before."""
-    quarantine(warehouse, feed, landing.screened(feed), landing.delivery(feed))
+    delivery = landing.delivery(feed)
+    quarantine(warehouse, feed, landing.screened(feed), delivery)
 
 
 def quarantine_all(landing: Landing, warehouse: Warehouse) -> None:

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from curricle.functions.curriculum import state_name
 from curricle.functions.json_fields import read_field, text
 from curricle.operators.joins import among, lookup, not_among, with_children
-from curricle.operators.ranking import newest
 from curricle.plans.staging import DISCIPLINE_LISTS
 from curricle.vocabulary import BACHELOR, MASTER, SPECIALIST
-from curricle.warehouse.tables import VERSION_ORDER
 
 
 def plan_statuses(plans: DataFrame, bridge: DataFrame, disciplines: DataFrame, units: DataFrame) -> DataFrame:
@@ -111,10 +109,10 @@ def evaluation_tools(
     )
 
 
-def latest_snapshots(disc_by_year: DataFrame, academic_year: str) -> DataFrame:
-    """Of the snapshots that have been appended for an academic year, each plan's newest."""
+def latest_snapshot(disc_by_year: DataFrame, academic_year: str) -> DataFrame:
+    """The last of the snapshots that have been appended for an academic year."""
     of_year = disc_by_year.where(F.col("academic_year") == academic_year)
-    return among(of_year, newest(of_year, ["plan_id"], VERSION_ORDER).select("fetch_id"))
+    return of_year.where(F.col("snapshot") == of_year.agg(F.max("snapshot")).first()[0])
 
 
 def disciplines_by_year(snapshot: DataFrame, details: DataFrame) -> DataFrame:

@@ -69,8 +69,7 @@ def load_disciplines_by_year(
     spark: SparkSession, folder: str, academic_year: str = CURRENT_ACADEMIC_YEAR
 ) -> DataFrame:
     """What each listed plan teaches in an academic year, according to its newest poll."""
-    snapshot = _loaded(spark, folder, tables.DISC_BY_YEAR, Loads.disciplines_by_year, academic_year)
-    return snapshot.drop(*tables.VERSION_ORDER)
+    return _loaded(spark, folder, tables.DISC_BY_YEAR, Loads.disciplines_by_year, academic_year).drop("snapshot")
 
 
 def load_discipline_details(spark: SparkSession, folder: str) -> DataFrame:

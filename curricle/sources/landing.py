@@ -83,7 +83,10 @@ class Landing:
         typed.write.partitionBy("load_date").mode("append").parquet(self.path(feed))
 
     def delivery(self, feed: Feed) -> str:
-        """A name for the feed's present input, which changes whenever a file lands."""
+        """A name for the feed's present input, which changes whenever a file lands.
+
+        Take it before reading the rows, so that it never covers a file that they lack.
+        """
         files, size = Location(self.spark, self.path(feed)).usage()
         return f"{self.folder} {feed.name} {self.loaded_from} {self.loaded_before} {files} {size}"
 

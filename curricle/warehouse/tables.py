@@ -65,7 +65,7 @@ WP_BY_YEAR = Table(
 DISC_BY_YEAR = Table(
     "stg.disc_by_year",
     "plan_id bigint, position int, ap_isu_id bigint, title string, academic_year string, wp_id bigint, "
-    "work_programs string, fetch_id bigint, update_ts timestamp_ntz",
+    "work_programs string, snapshot int",
 )
 EVALUATION_TOOLS = Table("stg.evaluation_tools", "id bigint, type string, name string, wp_id bigint")
 UP_DESCRIPTION = Table(
@@ -171,4 +171,42 @@ YEAR_MART = Table(
 )
 MARTS = (PLAN_STATUS_MART, UNIT_STATUS_MART, TOOL_MART, YEAR_MART)
 DISCIPLINE_SKETCHES = Table("cdm.discipline_sketches", "year int, period string, mentions bigint, sketch binary")
+
+# The figures, trends and slices on top of them.
+
+_DISCIPLINE_SHARES = (
+    "disciplines bigint, approved bigint, annotated bigint, approved_ratio double, annotated_ratio double"
+)
+_PLAN_SHARES = "plans bigint, approved bigint, incorrect bigint, approved_ratio double, incorrect_ratio double"
+
 DASHBOARD = Table("cdm.dashboard", "kpi string, hits bigint, total bigint, ratio double")
+PLAN_TREND = Table("cdm.plan_trend", f"day date, {_PLAN_SHARES}")
+ANNOTATION_TREND = Table("cdm.annotation_trend", "day date, disciplines bigint, annotated bigint, ratio double")
+APPROVAL_TREND = Table(
+    "cdm.approval_trend",
+    "day date, disciplines bigint, approved bigint, archived bigint, in_review bigint, rework bigint, "
+    "in_progress bigint, ratio double",
+)
+MARKUP_TREND = Table("cdm.markup_trend", "day date, codes bigint, marked bigint, ratio double")
+PLANS_BY_SLICE = Table("cdm.plans_by_slice", f"year int, slice string, member string, {_PLAN_SHARES}")
+DISCIPLINES_BY_SLICE = Table("cdm.disciplines_by_slice", f"slice string, member string, year int, {_DISCIPLINE_SHARES}")
+TREND_BY_SLICE = Table("cdm.trend_by_slice", f"week_start date, {DISCIPLINES_BY_SLICE.columns}")
+OFFICE_REPORT = Table(
+    "cdm.office_report",
+    "up_id bigint, edu_program_name string, discipline_code bigint, wp_title string, unit_title string, "
+    "state_name string, description_flag int, prerequisites_cnt int, outcomes_cnt int, "
+    "number_of_editors bigint, link string",
+)
+MISSING_MARKUP = Table("cdm.missing_markup", "selection_year int, missing bigint")
+REPORTS = (
+    DASHBOARD,
+    PLAN_TREND,
+    ANNOTATION_TREND,
+    APPROVAL_TREND,
+    MARKUP_TREND,
+    PLANS_BY_SLICE,
+    DISCIPLINES_BY_SLICE,
+    TREND_BY_SLICE,
+    OFFICE_REPORT,
+    MISSING_MARKUP,
+)

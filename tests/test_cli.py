@@ -30,22 +30,31 @@ def test_a_night_of_runs_ends_in_the_database(spark, run, folders, warehouse, tm
     run("detail", *target, "--replay-days")
     run("mart-inputs", *both, *year)
     run("marts", *target, *year)
-    run("dashboard", *both, "--intake-year", 2023)
+    run("reports", *both, "--intake-year", 2023, "--link-prefix", "university.example/")
     run("publish", *target, "--config", tmp_path / "database.json")
 
     assert bag(warehouse.read(tables.UP_ISU), "fetch_id") == bag(stated(folder, "load_plan_blocks", "fetch_id"))
     assert bag(warehouse.read(tables.WP_BY_YEAR).drop("content_hash")) == bag(stated(folder, "load_programs_by_year"))
     published = {
         "dashboard": "warehouse_end_to_end",
+        "missing_markup": "count_missing_markup",
         "up_wp_statuses": "mart_plan_statuses",
         "su_wp_statuses": "mart_unit_statuses",
         "evaluation_tools": "mart_evaluation_tools",
         "disc_by_year": "mart_disciplines_by_year",
     }
+    trends = ("plan_trend", "annotation_trend", "approval_trend", "markup_trend", "trend_by_slice")
+    published |= {table: f"kpi_{table}" for table in (*trends, "plans_by_slice", "disciplines_by_slice")}
     for table, name in published.items():
         assert bag(database.read(table)) == bag(stated(folder, name))
 
 
+def test_the_dashboard_command_prints_the_figures(run, folders, warehouse, capsys):
+    both = ("--landing", folders["sample"], "--warehouse", warehouse.root)
+    run("dashboard", *both, "--intake-year", 2023)
+    assert "approved_plans" in capsys.readouterr().out
+
+
 def test_a_stream_ends_when_it_has_caught_up(run, folders, warehouse):
     run("stream", "plan-kpis", "--landing", folders["odd"], "--warehouse", warehouse.root, "--files-per-batch", 2)
     assert bag(warehouse.read(PLAN_KPIS)) == bag(stated(folders["odd"], "stream_plan_kpis"))

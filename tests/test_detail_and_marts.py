@@ -110,10 +110,12 @@ def test_the_year_mart_is_written_in_numeric_order(year_mart):
     assert values(in_file_order, "ap_isu_id", "file_name", "row_index") == ["9", "100", "5000000000", None]
 
 
-def test_a_newer_snapshot_does_not_double_the_year_mart(landing, year_mart):
+def test_the_year_mart_shows_only_the_newest_snapshot(landing, year_mart):
     year_mart()
-    land(landing.folder, feeds.PLAN_YEAR, [poll(day(2), 1, "2022/2023", 100, "new", [{"id": 5}])])
-    assert values(year_mart(), "op_title") == ["new", "old", "old", "old"]
+    renamed = poll(day(2), 1, "2022/2023", 100, "new", [{"id": 5}])
+    emptied = poll(day(2), 2, "2022/2023", None, "old", [])
+    land(landing.folder, feeds.PLAN_YEAR, [renamed, emptied])
+    assert values(year_mart(), "op_title") == ["new", "old", "old"]
 
 
 def test_a_failed_refresh_leaves_the_earlier_mart(warehouse, year_mart, monkeypatch):
