@@ -21,12 +21,18 @@ class Shape:
     array_at: str | None = None
 
     def fits(self, frame: str) -> str:
+        """Whether the document in a frame has this shape."""
         if self.array_at is None:
             return f"try_variant_get({frame}, '$[0]', 'struct<>') IS NOT NULL"
         # An element that is no object reads as null, and nulls sort first.
         objects = f"try_variant_get({frame}, '$[0]{self.array_at}', 'array<struct<>>')"
         return f"get(sort_array({objects}), 0) IS NOT NULL OR array_size({objects}) = 0"
 
+    def unframed(self, frame: str) -> str:
+        """The document with its outermost objects as maps, whose keys Spark prints much faster than a variant's."""
+        outermost = "array<map<string, variant>>" if self.array_at == "" else "map<string, variant>"
+        return f"try_variant_get({frame}, '$[0]', '{outermost}')"
+
 
 AN_OBJECT = Shape()
 ARRAY_OF_OBJECTS = Shape("")
@@ -56,8 +62,8 @@ def json_fault(text: str, frame: str, shape: Shape) -> str:
     END"""
 
 
-def canonical_json(variant: str) -> str:
-    """A variant as text that is equal exactly when the JSON values are.
+def canonical_json(parsed: str) -> str:
+    """Parsed JSON as text that is equal exactly when the JSON values are.
 
     Spark already sorts keys and settles spaces, escapes and trailing zeros. It keeps numbers that came
     with an exponent as doubles, so the rare documents that have one get those respelled as decimals.
@@ -69,7 +75,7 @@ def canonical_json(variant: str) -> str:
         token
     )"""
     respelled = f"array_join(transform(regexp_extract_all(json, r'{_TOKEN}', 0), token -> {plain_token}), '')"
-    return f"transform(array(to_json({variant})), json -> if(json RLIKE r'{_DOUBLE_SPELLING}', {respelled}, json))[0]"
+    return f"transform(array(to_json({parsed})), json -> if(json RLIKE r'{_DOUBLE_SPELLING}', {respelled}, json))[0]"
 
 
 def json_type(variant: str) -> str:

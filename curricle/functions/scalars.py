@@ -39,9 +39,12 @@ def or_empty(array: Column | str) -> Column:
 
 
 def digest(*texts: str) -> Column:
-    """A SHA-256 fingerprint of several SQL values that tells null from empty and keeps their boundaries."""
+    """A fingerprint of several SQL values that tells null from empty and keeps their boundaries.
+
+    It has 128 bits of their SHA-256. Among a trillion different texts, the odds of any collision are 1 in 10^14.
+    """
     parts = ", ".join(f"coalesce(sha2(string({text}), 256), '-')" for text in texts)
-    return F.expr(f"unhex(sha2(concat({parts}), 256))")
+    return F.expr(f"unhex(left(sha2(concat({parts}), 256), 32))")
 
 
 def moment(value: datetime) -> Column:

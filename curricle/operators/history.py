@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curricle.functions.scalars import holds
-from curricle.operators.joins import lookup
+from curricle.operators.joins import lookup, never_broadcast
 from curricle.operators.ranking import newest
 from curricle.operators.timelines import Timeline, with_previous
 
@@ -47,7 +47,7 @@ def promote(
     last = newest(history, timeline.keys, ["id"]).select(
         key.alias("_key"), state.alias("_last_state"), order.alias("_last_order")
     )
-    rows = candidates.join(last, key == F.col("_key"), "left")
+    rows = candidates.join(never_broadcast(last), key == F.col("_key"), "left")
     if only_newer:
         rows = rows.where(~holds(order <= F.col("_last_order")))
     before = F.lag(state).over(Window.partitionBy(*timeline.keys).orderBy(*timeline.order))

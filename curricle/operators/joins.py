@@ -16,6 +16,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE), [on] if isinstance(on, str) else list(on), how)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """A join side that carries JSON or prose. Spark would size it by its compressed files, many times too small."""
+    return table.hint("merge")
+
+
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of `keys` in all of its columns. Null matches nothing."""
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")

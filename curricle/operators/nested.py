@@ -31,7 +31,7 @@ def inspect_json(rows: DataFrame, columns: Sequence[str], shape: Shape, hash_val
     faults = ", ".join(json_fault(column, frame, shape) for column, frame in frames.items())
     found = {"fault": F.expr(f"array_min(array({faults}))")}
     if hash_values:
-        found["content_hash"] = digest(*map(canonical_json, frames.values()))
+        found["content_hash"] = digest(*(canonical_json(shape.unframed(frame)) for frame in frames.values()))
     return rows.selectExpr("*", f"inline(array(struct({parsed})))").withColumns(found).drop(*frames.values())
 
 

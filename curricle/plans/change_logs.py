@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curricle.functions.scalars import as_integer, digest
 from curricle.operators.history import classify
-from curricle.operators.joins import lookup
+from curricle.operators.joins import lookup, never_broadcast
 from curricle.operators.nested import inspect_json, with_costly_column
 from curricle.operators.timelines import Timeline, changes
 from curricle.session import materialize
@@ -74,8 +74,7 @@ class PollBatch:
         if reused:
             self._inspected = materialize(self._inspected)
             texts = self._inspected.drop("fault", "content_hash")
-        # Spark would size the texts by their compressed files and might broadcast them.
-        self._texts = texts.hint("merge")
+        self._texts = never_broadcast(texts)
         self._polls = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns).distinct()
 
     def observations(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curricle.functions.curriculum import state_name
 from curricle.functions.json_fields import read_field, text
-from curricle.operators.joins import among, lookup, not_among, with_children
+from curricle.operators.joins import among, lookup, never_broadcast, not_among, with_children
 from curricle.plans.staging import DISCIPLINE_LISTS
 from curricle.vocabulary import BACHELOR, MASTER, SPECIALIST
 
@@ -127,7 +127,7 @@ def disciplines_by_year(snapshot: DataFrame, details: DataFrame) -> DataFrame:
         state_name("expertise_status").alias("state_name"),
     )
     # The further sort columns let the range partitioner split a registry id that many plans share.
-    ordered = lookup(snapshot, described, "wp_id", "inner").orderBy(
+    ordered = lookup(snapshot, never_broadcast(described), "wp_id", "inner").orderBy(
         F.asc_nulls_last("ap_isu_id"), "plan_id", "position"
     )
     return ordered.select(F.col("ap_isu_id").cast("string"), F.col("title").alias("op_title"), *described.columns[1:])

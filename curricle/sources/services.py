@@ -13,7 +13,7 @@ from typing import Any, NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curricle.operators.joins import lookup
+from curricle.operators.joins import never_broadcast
 from curricle.operators.ranking import newest, top
 from curricle.session import materialize
 from curricle.sources.feeds import POLL_ORDER
@@ -98,4 +98,4 @@ def replay_in_turn(recorded: DataFrame, keys: Sequence[str], attempts: int) -> S
 
 def _replay(answers: DataFrame, keys: Sequence[str]) -> Service:
     stored = materialize(answers.select(*keys, F.struct(*Reply._fields).alias("recorded")))
-    return Service(_ReplayTransport(), lambda requests: lookup(requests, stored, keys))
+    return Service(_ReplayTransport(), lambda requests: requests.join(never_broadcast(stored), list(keys), "left"))

@@ -41,7 +41,8 @@ def test_broken_text_outranks_a_wrong_shape_in_another_column(spark):
     assert bag(inspect_json(rows, ["a", "b"], ARRAY_OF_OBJECTS), "fault") == {(NOT_JSON,): 2}
 
 
-def test_content_hash_is_equal_exactly_for_equal_values(spark):
+@pytest.mark.parametrize(("shape", "wrapping"), [(AN_OBJECT, "%s"), (ARRAY_OF_OBJECTS, '[%1$s, {"inner": %1$s}]')])
+def test_content_hash_is_equal_exactly_for_equal_values(spark, shape, wrapping):
     equal_groups = [
         {'{"a":1,"b":[2]}', ' { "b" : [ 2 ],\n"a" : 1 } ', '{"a":1.0,"b":[2e0]}', '{"a":10E-1,"b":[2.00]}'},
         {'{"a":"я/😀"}', r'{"a":"\u044F\/\ud83d\ude00"}'},
@@ -54,7 +55,9 @@ def test_content_hash_is_equal_exactly_for_equal_values(spark):
         {'{"a":9007199254740992}'},
         *({text} for text in ('{"a":1}', '{"a":"1"}', '{"a":[1,2]}', '{"a":[2,1]}', '{"a":null}', "{}", None)),
     ]
-    hashed = inspect_json(texts(spark, *set().union(*equal_groups)), ["json"], AN_OBJECT, hash_values=True)
+    rows = texts(spark, *set().union(*equal_groups))
+    wrapped = rows.withColumn("wrapped", F.when(F.isnotnull("json"), F.format_string(wrapping, "json")))
+    hashed = inspect_json(wrapped, ["wrapped"], shape, hash_values=True)
     found = {}
     for row in hashed.collect():
         found.setdefault(bytes(row.content_hash), set()).add(row.json)
