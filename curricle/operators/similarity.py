@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curricle.operators.joins import lookup
-from curricle.session import materialize
+from curricle.session import materialize, shuffle_partitions
 
 # A join key with more rows than this on the right side is spread over several tasks.
 _ROWS_PER_TILE = 256
@@ -75,7 +75,7 @@ def _candidates(groups: DataFrame, threshold: Fraction) -> DataFrame:
 def _tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_key: str, spread_by: str) -> DataFrame:
     """An inner join whose output for one key may dwarf its input, which adaptive execution cannot foresee."""
     tiles = F.ceil(F.col(rows_per_key) / _ROWS_PER_TILE)
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
     every_tile = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).repartition(tasks, key, "_tile")
     one_tile = right.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles)).drop(rows_per_key)
     return every_tile.join(one_tile, [key, "_tile"]).drop("_tile")

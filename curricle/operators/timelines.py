@@ -1,9 +1,10 @@
 """Order-dependent operators that never put a key's whole history in one task.
 
-A window partitioned by key alone would sort every poll of a much-watched plan on one core. Here each key
-is cut into clock hours. One window works within the hours. A second one links the hours through their
-first and last rows only, so the most that a key sends to one task is one hour of its rows, or two rows
-for each hour of the calendar. The input is read once and never joined back to itself.
+A window partitioned by key alone would sort every poll of a much-watched plan on one core. Here a distributed
+sort first cuts all rows into small consecutive blocks, however they are spread over keys and time. One window
+works within a key's part of a block. A second one links those parts through their first and last rows only.
+
+A task that is run again reads the same range of rows and sorts them the same way, so it forms the same blocks.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curricle.functions.scalars import hour_start, moment
+from curricle.functions.scalars import moment
 from curricle.operators.ranking import newest
+from curricle.session import shuffle_partitions
+
+SMALLEST_BLOCK = 1024
 
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 
@@ -23,7 +27,7 @@ _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 class Timeline:
     """The rows that agree in `keys`, in order of the timestamp `time` and then of `ties`.
 
-    The operators here sort more than once, so no two rows of a key may be equal in all of that: drop copies first.
+    Rows that are equal in all of that must be copies. Drop them first, since no sort can split them up.
     """
 
     keys: tuple[str, ...]
@@ -37,15 +41,24 @@ class Timeline:
 
 def with_previous(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
     """Add the struct `previous`: `columns` of the row before, or null for a key's first row."""
-    hours, within, across = _cut_into_hours(rows, timeline)
+    blocks, within, across = _cut_into_blocks(rows, timeline)
     before = f"lag({_struct(columns)})"
-    hours = hours.selectExpr("*", f"{before} OVER ({within}) AS _before")
-    return hours.selectExpr(*rows.columns, f"coalesce(_before, {before} OVER ({across})) AS previous")
+    blocks = blocks.selectExpr("*", f"{before} OVER ({within}) AS _before")
+    return blocks.selectExpr(*rows.columns, f"coalesce(_before, {before} OVER ({across})) AS previous")
 
 
 def changes(rows: DataFrame, timeline: Timeline, *tracked: str) -> DataFrame:
     """Each key's first row and the rows that differ from the one before: A, A, B, A gives A, B, A."""
-    return with_previous(rows, timeline, *tracked).where(f"NOT {_struct(tracked)} <=> previous").drop("previous")
+    blocks, within, across = _cut_into_blocks(rows, timeline)
+    state = _struct(tracked)
+    return (
+        blocks.selectExpr("*", f"lag({state}) OVER ({within}) AS _before")
+        # Repeats are dropped before the second shuffle, except those that the next block must be compared with.
+        .where(f"_closes OR NOT {state} <=> _before")
+        .selectExpr(*rows.columns, f"coalesce(_before, lag({state}) OVER ({across})) AS _previous")
+        .where(f"NOT {state} <=> _previous")
+        .drop("_previous")
+    )
 
 
 def validity_intervals(rows: DataFrame, timeline: Timeline, *tracked: str) -> DataFrame:
@@ -54,19 +67,19 @@ def validity_intervals(rows: DataFrame, timeline: Timeline, *tracked: str) -> Da
     Beside keys and values it has `version` (from 1), `valid_from`, the exclusive `valid_to` (null for the
     last run), `is_current` and the number of `observations` in the run.
     """
-    rows, within, across = _cut_into_hours(rows, timeline)
+    rows, within, across = _cut_into_blocks(rows, timeline)
     state, time = _struct(tracked), timeline.time
     rows = rows.selectExpr(
         "*",
-        f"NOT _opens_hour AND NOT {state} <=> lag({state}) OVER ({within}) AS _changed_inside",
+        f"NOT _opens AND NOT {state} <=> lag({state}) OVER ({within}) AS _changed_inside",
         f"lead({time}) OVER ({within}) AS _next_inside",
     ).selectExpr("*", f"count_if(_changed_inside) OVER ({within} {_SO_FAR}) AS _changes")
 
-    # An hour adds its inner changes, and one more if it opens differently than the last hour closed.
+    # A block adds its inner changes, and one more if it opens differently than the last block closed.
     rows = rows.selectExpr(
         "*",
-        f"int(_opens_hour AND NOT {state} <=> lag({state}) OVER ({across})) AS _at_opening",
-        "if(_closes_hour, _changes, 0) AS _at_closing",
+        f"int(_opens AND NOT {state} <=> lag({state}) OVER ({across})) AS _at_opening",
+        "if(_closes, _changes, 0) AS _at_closing",
         f"coalesce(_next_inside, lead({time}) OVER ({across})) AS _next",
     ).selectExpr("*", f"sum(_at_opening + _at_closing) OVER ({across} {_SO_FAR}) - _at_closing AS _opening_version")
     rows = rows.selectExpr("*", f"first(_opening_version) OVER ({within} {_SO_FAR}) + _changes AS version")
@@ -92,14 +105,12 @@ def as_of_join(events: DataFrame, event_time: str, states: DataFrame, timeline:
         events.select(*keys, F.col(event_time).alias("_time"), F.struct(*events.columns).alias("_event")),
         allowMissingColumns=True,
     )
-    merged = merged.withColumn("_is_event", F.isnotnull("_event"))
-    merged, within, across = _cut_into_hours(merged, Timeline(keys, "_time", ("_is_event", "_order")))
-    # Carry each state to the end of its hour, on to the openings of later hours, then through those hours.
-    # Events can be simultaneous, and a range frame lets them all see what any of them was given.
+    # A state has no `_event` and nulls sort first, so it precedes the events of its own instant.
+    merged, within, across = _cut_into_blocks(merged, Timeline(keys, "_time", ("_event", "_order")))
+    # Carry each state to the end of its block, on to the openings of later blocks, then through those blocks.
     for window in (within, across, within):
-        carried = F.expr(f"last(in_force) IGNORE NULLS OVER ({window} RANGE UNBOUNDED PRECEDING)")
-        merged = merged.withColumn("in_force", carried)
-    return merged.where("_is_event").select("_event.*", "in_force")
+        merged = merged.withColumn("in_force", F.expr(f"last(in_force) IGNORE NULLS OVER ({window} {_SO_FAR})"))
+    return merged.where("_event IS NOT NULL").select("_event.*", "in_force")
 
 
 def snapshots(rows: DataFrame, timeline: Timeline, moments: Sequence[datetime]) -> DataFrame:
@@ -120,24 +131,25 @@ def snapshots(rows: DataFrame, timeline: Timeline, moments: Sequence[datetime])
     )
 
 
-def _cut_into_hours(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, str, str]:
-    """The rows marked with `_opens_hour` and `_closes_hour`, the window within hours and the one across them.
+def _cut_into_blocks(rows: DataFrame, timeline: Timeline) -> tuple[DataFrame, str, str]:
+    """The rows marked with whether each `_opens` or `_closes` its key's part of a block, and the two windows.
 
-    In the second window the rows that open or close an hour share one partition per key, while all inner
-    rows stay spread out by hour.
+    In the window across blocks, the marked rows share one partition per key, while all other rows stay spread
+    out by block.
     """
-    within, across = (
-        f"PARTITION BY {', '.join(timeline.keys)}, {hour} ORDER BY {', '.join(timeline.order)}"
-        for hour in ("_hour", "_inner_hour")
-    )
-    # Rows that a join left partitioned by key would satisfy both windows as they are, hot key and all.
-    by_hour = rows.withColumn("_hour", hour_start(timeline.time)).repartition(*timeline.keys, "_hour")
-    marked = by_hour.selectExpr(
-        "*",
-        f"lag(_hour) OVER ({within}) IS NULL AS _opens_hour",
-        f"lead(_hour) OVER ({within}) IS NULL AS _closes_hour",
+    # Blocks grow with the number of partitions, and so with the data, which keeps a hot key's marked rows few.
+    size = max(SMALLEST_BLOCK, shuffle_partitions(rows.sparkSession))
+    keys = ", ".join(timeline.keys)
+    within, across = (f"PARTITION BY {keys}, {block} ORDER BY _place" for block in ("_block", "_inner_block"))
+    marked = (
+        rows.orderBy(*timeline.keys, *timeline.order)
+        .selectExpr("*", "monotonically_increasing_id() AS _place")
+        .selectExpr("*", f"_place div {size} AS _block")
+        .selectExpr(
+            "*", f"lag(_place) OVER ({within}) IS NULL AS _opens", f"lead(_place) OVER ({within}) IS NULL AS _closes"
+        )
     )
-    return marked.selectExpr("*", "if(_opens_hour OR _closes_hour, NULL, _hour) AS _inner_hour"), within, across
+    return marked.selectExpr("*", "if(_opens OR _closes, NULL, _block) AS _inner_block"), within, across
 
 
 def _struct(columns: Sequence[str]) -> str:

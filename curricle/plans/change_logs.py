@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curricle.functions.scalars import as_integer, digest
 from curricle.operators.history import classify
-from curricle.operators.joins import lookup, never_broadcast
+from curricle.operators.joins import among, never_broadcast
 from curricle.operators.nested import inspect_json, with_costly_column
 from curricle.operators.timelines import Timeline, changes
 from curricle.session import materialize
@@ -108,13 +108,8 @@ class PollBatch:
         return screened.where("reason IS NOT NULL").join(self._texts, "text_hash").drop("text_hash")
 
     def _listed(self, rows: DataFrame, work_list: DataFrame | None) -> DataFrame:
-        """The rows whose key is on a one-column work list.
-
-        Catalyst would move a semi-join down to all polls; an inner join stays where only the changes are left.
-        """
-        if work_list is None:
-            return rows
-        return lookup(rows, work_list.toDF(self.log.key).distinct(), self.log.key, "inner")
+        """The rows whose key is on a one-column work list."""
+        return rows if work_list is None else among(rows, work_list.toDF(self.log.key))
 
 
 PLAN_CONTENTS = ChangeLog(

@@ -28,20 +28,21 @@ ROWS = 300_000
 
 @pytest.fixture
 def skewed(spark, with_settings):
-    """A row per second, every third of them for key 0."""
+    """A row per second, except that every third is for key 0 and all of those share one instant."""
     with with_settings(AS_IF_LARGE):
         yield spark.range(ROWS).selectExpr(
             "id",
             "if(id % 3 = 0, 0, id % 5000) AS key",
-            "TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(0, 0, 0, id) AS time",
+            "TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(0, 0, 0, if(id % 3 = 0, 0, id)) AS time",
         )
 
 
 def test_a_hot_key_is_spread_over_tasks_even_after_a_join_on_it(skewed):
     joined = among(skewed, skewed.select("key"))
     compared = with_previous(joined, Timeline(("key",), "time", ("id",)), "id")
-    per_task = compared.groupBy(F.spark_partition_id()).agg(F.count("previous"))
-    assert max(rows for _, rows in per_task.collect()) < ROWS / 10
+    per_task = [rows for _, rows in compared.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()]
+    assert max(per_task) < ROWS / 10
+    assert sum(per_task) == ROWS - 5000
 
 
 def test_a_lookup_in_a_fresh_aggregate_splits_the_hot_key(skewed):

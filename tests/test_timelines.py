@@ -1,4 +1,4 @@
-"""The hour-by-hour operators against plain loops over each key's sorted rows."""
+"""The blockwise operators against plain loops over each key's sorted rows."""
 
 import random
 from collections import Counter
@@ -8,6 +8,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from curricle.operators import timelines
 from curricle.operators.timelines import Timeline, as_of_join, changes, snapshots, validity_intervals, with_previous
 from curricle.operators.trends import DAY, WEEK, running_counts
 from tests.support import bag, frame
@@ -19,7 +20,7 @@ START = datetime(2023, 3, 12)
 
 
 def random_rows(seed: int) -> list[tuple]:
-    """A hot key with crowded hours, sparse keys, a null key, tied times and null values."""
+    """A hot key, sparse keys, a null key, tied times and null values."""
     rng = random.Random(seed)
     minutes = [*range(0, 300, 7), *range(0, 30_000, 1_500)]
     rows = []
@@ -39,8 +40,9 @@ def in_force(history: list[tuple], time: datetime) -> tuple | None:
 
 
 @pytest.fixture(autouse=True)
-def many_partitions(with_settings):
-    """Merged into one partition, rows would keep their order by luck."""
+def tiny_blocks(with_settings, monkeypatch):
+    """Cut the few test rows into many blocks in many partitions, as a large table would be."""
+    monkeypatch.setattr(timelines, "SMALLEST_BLOCK", 1)
     with with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
@@ -79,10 +81,10 @@ def test_as_of_join(spark, rows):
     assert bag(joined, "id", "in_force.id") == bag(expected)
 
 
-def test_simultaneous_events_all_find_the_state_of_an_earlier_hour(spark):
+def test_simultaneous_events_all_find_the_state_of_an_earlier_block(spark):
     states = frame(spark, SCHEMA, [(key, START, 0, "A") for key in range(20)])
-    events = frame(spark, SCHEMA, [(key, START + timedelta(hours=5), 1, None) for key in range(20)] * 6)
-    assert bag(as_of_join(events, "time", states, TIMELINE), "in_force.value") == {("A",): 120}
+    events = frame(spark, SCHEMA, [(key, START + timedelta(hours=5), 1, None) for key in range(20)] * 30)
+    assert bag(as_of_join(events, "time", states, TIMELINE), "in_force.value") == {("A",): 600}
 
 
 def test_snapshots(spark, rows):
