@@ -10,10 +10,11 @@ _MORE_PARTITIONS_THAN_ANY_TABLE = 10_000_000
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split, if `table` proves too large to broadcast.
 
-    Spark only splits a join whose sides both come straight from a shuffle, which a table just grouped by the
-    join key does not. A coalesce that merges nothing makes Spark forget that grouping.
+    Spark splits a join only if both sides come straight from a shuffle, which a table just grouped by the join
+    key does not, and if nothing after it counts on each key being in one partition.
     """
-    return rows.join(table.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE), [on] if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return _forget_partitioning(rows.join(_forget_partitioning(table), keys, how))
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -39,3 +40,8 @@ def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame
     """
     childless = not_among(parents, children.select(on))
     return lookup(children, parents, on, "inner").unionByName(childless, allowMissingColumns=True)
+
+
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """A coalesce that merges nothing moves no row, but leaves Spark unaware of how the rows are partitioned."""
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_TABLE)

@@ -45,9 +45,9 @@ def test_a_hot_key_is_spread_over_tasks_even_after_a_join_on_it(skewed):
     assert sum(per_task) == ROWS - 5000
 
 
-def test_a_lookup_in_a_fresh_aggregate_splits_the_hot_key(skewed):
+def test_a_lookup_between_two_aggregations_splits_the_hot_key(skewed):
     joined = lookup(skewed, skewed.groupBy("key").count(), "key")
-    assert "skew=true" in final_plan(joined.agg(F.sum(F.col("count") + F.col("id"))))
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("count") + F.col("id"))))
 
 
 def test_a_parent_with_most_children_is_split(spark, skewed):
