@@ -1,11 +1,13 @@
 """Which unit teaches a discipline, judged by its title and description.
 
-Every word, and every two words that stand close together, votes for the units whose disciplines use it. Units
-and vocabulary both grow with the data, so a dense matrix of weights would soon fit on no machine. The model is
-a sparse table instead, and prediction is a join.
+Every word, and every two words that stand close together, votes for the few units that it points to. The leading
+units then meet in a run-off, in which all words of the text count, also those that many units use.
+
+Units and vocabulary both grow with the data, so a dense matrix of weights would soon fit on no machine. The model
+is a sparse table instead, and prediction is two joins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curricle.functions.json_fields import inside, integer, text
@@ -15,7 +17,7 @@ from curricle.operators.nested import with_fields
 from curricle.session import materialize
 from curricle.warehouse import Table, Warehouse
 
-UNIT_MODEL = Table("models.teaching_unit", "term string, unit_id bigint, vote bigint")
+UNIT_MODEL = Table("models.teaching_unit", "term string, unit_id bigint, vote bigint, familiarity bigint")
 
 TRAIN, TEST, UNKNOWN = "train", "test", "unknown"
 
@@ -23,8 +25,11 @@ TRAIN, TEST, UNKNOWN = "train", "test", "unknown"
 _HOLD_OUT = 5
 # A term is evidence for a unit only if the unit has at least one in this many of its uses.
 _TELLING_SHARE = 20
-# Votes are whole numbers, so their sums do not depend on the order of addition.
-_FULL_VOTE = 1_000_000
+# Weights are whole millionths, so their sums do not depend on the order of addition.
+_ONE = 1_000_000
+# A word's familiarity to a unit is log(1 + gain * share), where the share of the unit's disciplines that use
+# the word is taken as if the unit had this many more that do not.
+_FAMILIARITY_GAIN, _UNSEEN_DISCIPLINES = 30, 10
 # Every text has this term. Its one faint vote, for the largest unit, decides when no other term is known.
 _ANY_TEXT = ""
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -53,24 +58,43 @@ def examples(newest_replies: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Each term's vote for each unit: the unit's share of its uses, discounted when there are few."""
-    uses = examples.select("unit_id", F.explode(_terms()).alias("term")).groupBy("term", "unit_id").count()
+    """Per term and unit, the `vote` if the term points to the unit, and the `familiarity` if it is one word.
+
+    A vote is the unit's share of the term's uses, discounted when there are few.
+    """
+    uses = materialize(examples.select("unit_id", F.explode(_terms()).alias("term")).groupBy("term", "unit_id").count())
     totals = uses.groupBy("term").agg(F.sum("count").alias("total"))
-    votes = (
-        lookup(uses, totals, "term")
-        .where(F.col("count") * _TELLING_SHARE >= F.col("total"))
-        .select("term", "unit_id", F.floor(F.col("count") * _FULL_VOTE / (F.col("total") + 1)).alias("vote"))
+    sizes = examples.groupBy("unit_id").agg(F.count("*").alias("size"))
+    count, total = F.col("count"), F.col("total")
+    familiarity = F.log1p(_FAMILIARITY_GAIN * count / (F.col("size") + _UNSEEN_DISCIPLINES))
+    weights = lookup(lookup(uses, totals, "term"), sizes, "unit_id").select(
+        "term",
+        "unit_id",
+        F.when(count * _TELLING_SHARE >= total, F.floor(count * _ONE / (total + 1))).alias("vote"),
+        F.when(~F.col("term").contains(" "), F.floor(familiarity * _ONE)).alias("familiarity"),
     )
-    largest = examples.groupBy("unit_id").count().orderBy(F.desc("count"), "unit_id").limit(1)
-    return votes.union(largest.select(F.lit(_ANY_TEXT), "unit_id", F.lit(1)))
+    largest = sizes.orderBy(F.desc("size"), "unit_id").limit(1)
+    last_resort = largest.select(F.lit(_ANY_TEXT), "unit_id", F.lit(1), F.lit(None))
+    return weights.dropna(how="all", subset=["vote", "familiarity"]).union(last_resort)
 
 
 def suggest(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Each discipline with the unit that has the most votes; of equals, the smallest id."""
+    """Each discipline with the winner among the units that got at least half the top votes; of equals, the first."""
     terms = examples.select("wp_id", F.explode(F.array_append(_terms(), _ANY_TEXT)).alias("term"))
-    tally = terms.join(model, "term").groupBy("wp_id", "unit_id").agg(F.sum("vote").alias("votes"))
-    winner = F.min(F.struct(-F.col("votes"), "unit_id")).unit_id
-    winners = tally.groupBy("wp_id").agg(winner.alias("suggested_unit_id"))
+    votes = terms.join(model.dropna(subset="vote"), "term")
+    tally = votes.groupBy("wp_id", "unit_id").agg(F.sum("vote").alias("votes"))
+    # A term votes for few units, so the length of one text bounds this window.
+    top_votes = F.max("votes").over(Window.partitionBy("wp_id"))
+    leading = tally.withColumn("top_votes", top_votes).where(2 * F.col("votes") >= F.col("top_votes"))
+    run_off = (
+        leading.join(examples.select("wp_id", "words"), "wp_id")
+        .withColumn("term", F.explode_outer(F.array_distinct("words")))
+        .join(model.dropna(subset="familiarity"), ["term", "unit_id"], "left")
+        .groupBy("wp_id", "unit_id", "votes")
+        .agg((F.col("votes") + F.coalesce(F.sum("familiarity"), F.lit(0))).alias("score"))
+    )
+    winner = F.min(F.struct(-F.col("score"), "unit_id")).unit_id
+    winners = run_off.groupBy("wp_id").agg(winner.alias("suggested_unit_id"))
     return examples.drop("words").join(winners, "wp_id", "left")
 
 
