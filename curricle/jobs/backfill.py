@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curricle.operators.joins import among, not_among
+from curricle.operators.joins import among
 from curricle.plans import work_lists
 from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog
 from curricle.session import materialize
@@ -30,20 +30,20 @@ def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list:
 
     All keys are compared, not just those with late rows: a poll that was stored without complaint can still
     precede a repeat that an earlier run dropped. Only keys that differ are rewritten, in one step, and the
-    versions that stay keep their ids.
+    versions that stay keep their ids. A key without any landed poll is left alone.
     """
     table, key = log.table, log.table.key
     batch, stored = log.batch(landing.so_far(), reused=True), warehouse.read(table)
     right = materialize(batch.versions(work_list))
 
     version = ["fetch_id", *key, "update_ts"]
-    missing = not_among(right, stored.select("fetch_id"))
-    surplus = not_among(among(stored, right.select(*key)), right.select("fetch_id"))
+    missing = right.join(stored, "fetch_id", "left_anti")
+    surplus = among(stored.join(right, "fetch_id", "left_anti"), right.select(*key))
     repairs = materialize(
         missing.select(*version, F.lit(INSERT).alias("action")).union(surplus.select(*version, F.lit(DELETE)))
     )
     if not repairs.isEmpty():
-        staying = not_among(among(stored, repairs.select(*key)), repairs.select("fetch_id"))
+        staying = among(stored, repairs.select(*key)).join(repairs, "fetch_id", "left_anti")
         added = warehouse.numbered(table, batch.with_texts(missing))
         warehouse.upsert(table, staying.unionByName(added.select(*staying.columns)))
     return repairs

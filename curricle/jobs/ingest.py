@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from curricle.jobs.quarantine import quarantine, quarantine_landed
 from curricle.operators.history import LATE, STORED, newer_than_stored
-from curricle.operators.joins import not_among
 from curricle.operators.timelines import Timeline
 from curricle.plans import staging, work_lists
 from curricle.plans.change_logs import ANNOTATIONS, NO_INTEGER_KEY, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog, PollBatch
@@ -165,7 +164,7 @@ class Loads:
         if warehouse.version(log.table):
             # Late rows go first: once the history has grown, more rows would look late.
             outcomes = materialize(outcomes)
-            late = not_among(outcomes.where(F.col("outcome") == LATE), history.select("fetch_id"))
+            late = outcomes.where(F.col("outcome") == LATE).join(history, "fetch_id", "left_anti")
             warehouse.append_unseen(tables.late_rows_of(log.table), batch.with_texts(late), "fetch_id")
         warehouse.append(log.table, batch.with_texts(outcomes.where(F.col("outcome") == STORED)), delivery)
         return outcomes

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curricle.operators.constraints import duplicate_keys
-from curricle.operators.joins import lookup, not_among
+from curricle.operators.joins import lookup
 from curricle.operators.row_ids import gapless_ids, increasing_ids
 from curricle.session import scratch_folder
 from curricle.sources.files import Location
@@ -115,7 +115,7 @@ class Warehouse:
 
     def append_unseen(self, table: Table, rows: DataFrame, identity: str, delivery: str = "") -> None:
         """Add the rows whose value of the column `identity` no stored row has."""
-        self.append(table, not_among(rows, self.read(table).select(identity)), delivery)
+        self.append(table, rows.join(self.read(table), identity, "left_anti"), delivery)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
