@@ -51,7 +51,8 @@ def approx_disciplines_by_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 def editor_workload(spark: SparkSession, folder: str) -> DataFrame:
     """How many disciplines and plans depend on each editor, and how much they have left to do."""
-    preview = Preview(Landing(spark, folder)).keep(tables.DIR_DISC, tables.WP_EDITOR)
+    preview = Preview(Landing(spark, folder)).keep(tables.DIR_DISC, tables.UNIT_DISC)
+    preview.keep(tables.WP_EDITOR, tables.WP_UP)
     return editors.workload(*map(preview.read, (tables.WP_EDITOR, tables.WP, tables.WP_UP)))
 
 

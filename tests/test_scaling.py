@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from curricle.operators.joins import among, lookup, with_children
 from curricle.operators.ranking import newest
 from curricle.operators.timelines import Timeline, with_previous
+from curricle.plans import editors
 from curricle.queries import disciplines, kpis, quality, study_plans
 from curricle.session import shared_folder
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
-from tests.support import day, final_plan
+from curricle.warehouse import tables
+from tests.support import bag, day, final_plan
 
 # Make a few megabytes behave like a large table, and leave skew handling as Spark ships it.
 AS_IF_LARGE = {
@@ -56,6 +58,12 @@ def test_a_parent_with_most_children_is_split(spark, skewed):
     assert joined.count() == ROWS + 1000
 
 
+def test_a_discipline_in_every_plan_is_not_multiplied_by_its_editors(spark):
+    links = spark.range(1, 100_001).select("id", F.explode(F.array("id", F.lit(0))).alias("wp_id"))
+    workload = editors.workload(links.toDF("editor_id", "wp_id"), tables.WP.empty(spark), links.toDF("up_id", "wp_id"))
+    assert bag(workload.groupBy("disciplines", "sole_editor", "plans").count()) == bag([(2, 1, 100_000, 100_000)])
+
+
 def test_the_newest_row_is_picked_before_the_shuffle(skewed):
     before_shuffle = final_plan(newest(skewed, ["key"], ["time"])).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle
