@@ -48,7 +48,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int},
     "--output": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
     "stream": {"choices": _STREAMS},
-    "query": {"choices": sorted(catalogue()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(catalogue()), "metavar": "QUERY", "help": "one of those listed below"},
 }
 
 
@@ -176,11 +176,18 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(run)
         command = commands.add_parser(run.__name__.replace("_", "-"), help=purpose, description=purpose)
         command.set_defaults(run=run)
+        if run is _Run.query:
+            command.formatter_class, command.epilog = argparse.RawDescriptionHelpFormatter, _describe_queries()
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
 
 
+def _describe_queries() -> str:
+    summaries = (f"  {name}\n      {inspect.getdoc(query).splitlines()[0]}" for name, query in catalogue().items())
+    return "\n".join(["queries:", *summaries])
+
+
 def _credentials(config: dict) -> dict[str, str]:
     """Take the names of environment variables out of a configuration, and return their secret values."""
     return {field: os.environ[variable] for field, variable in config.pop("credentials_from_env", {}).items()}

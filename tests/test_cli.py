@@ -5,6 +5,7 @@ import json
 import pytest
 
 from curricle import cli
+from curricle.queries import catalogue
 from curricle.sources.database import Database
 from curricle.streaming.study_plans import PLAN_KPIS
 from curricle.warehouse import tables
@@ -60,6 +61,13 @@ def test_a_stream_ends_when_it_has_caught_up(run, folders, warehouse):
     assert bag(warehouse.read(PLAN_KPIS)) == bag(stated(folders["odd"], "stream_plan_kpis"))
 
 
+def test_the_help_describes_every_query(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    shown = capsys.readouterr().out
+    assert all(f"  {name}\n      {query.__doc__[:20]}" in shown for name, query in catalogue().items())
+
+
 def test_a_query_is_written_as_parquet(spark, run, folders, tmp_path):
     run("query", "vanished_plans", "--landing", folders["odd"], "--output", tmp_path / "result")
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == bag(stated(folders["odd"], "vanished_plans"))
