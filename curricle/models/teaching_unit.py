@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curricle.functions.json_fields import inside, integer, text
 from curricle.models.quality import report_quality
-from curricle.operators.joins import lookup
+from curricle.operators.joins import lookup, never_broadcast
 from curricle.operators.nested import with_fields
 from curricle.session import materialize
 from curricle.warehouse import Table, Warehouse
@@ -81,13 +81,13 @@ def train(examples: DataFrame) -> DataFrame:
 def suggest(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Each discipline with the winner among the units that got at least half the top votes; of equals, the first."""
     terms = examples.select("wp_id", F.explode(F.array_append(_terms(), _ANY_TEXT)).alias("term"))
-    votes = terms.join(model.dropna(subset="vote"), "term")
+    votes = never_broadcast(terms).join(model.dropna(subset="vote"), "term")
     tally = votes.groupBy("wp_id", "unit_id").agg(F.sum("vote").alias("votes"))
     # A term votes for few units, so the length of one text bounds this window.
     top_votes = F.max("votes").over(Window.partitionBy("wp_id"))
     leading = tally.withColumn("top_votes", top_votes).where(2 * F.col("votes") >= F.col("top_votes"))
     run_off = (
-        leading.join(examples.select("wp_id", "words"), "wp_id")
+        leading.join(never_broadcast(examples.select("wp_id", "words")), "wp_id")
         .withColumn("term", F.explode_outer(F.array_distinct("words")))
         .join(model.dropna(subset="familiarity"), ["term", "unit_id"], "left")
         .groupBy("wp_id", "unit_id", "votes")

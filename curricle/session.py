@@ -25,6 +25,11 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state has a row per plan and never expires, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Spark removes a checkpoint of its own once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
