@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -76,6 +77,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint it is compressed and lets readers skip columns, which suits wide or long tables. The
+    shuffle files behind it are released at once, so a job of many steps needs disk for its largest step only.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with settings_changed(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name) for name, value in settings.items() if spark.conf.get(name) != value}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together and return their results in order.
 
