@@ -31,6 +31,10 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

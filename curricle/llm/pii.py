@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curricle.llm.arrays import sigmoid
 from curricle.llm.pii_labelers import KINDS, Kind, by_kind, shapes, validity, votes
 from curricle.llm.texts import attach, keyed_texts
 from curricle.session import store
@@ -64,9 +65,13 @@ def label_candidates(docs: DataFrame) -> DataFrame:
     per_kind = keyed_texts(docs).select("document", F.inline(found))
 
     def in_context(value: Column, place: Column) -> Column:
-        gap = F.get("gaps", place)
-        before, after = F.right(gap, F.lit(_CONTEXT_LENGTH)), F.left(F.get("gaps", place + 1), F.lit(1))
-        return F.struct(place.alias("place"), value.alias("value"), F.length(gap).alias("gap"), before.alias("before"), after.alias("after"))
+        return F.struct(
+            place.alias("place"),
+            value.alias("value"),
+            F.length(F.get("gaps", place)).alias("gap"),
+            F.right(F.get("gaps", place), F.lit(_CONTEXT_LENGTH)).alias("before"),
+            F.left(F.get("gaps", place + 1), F.lit(1)).alias("after"),
+        )
 
     matches = per_kind.select("document", "kind", F.inline(F.transform("values", in_context))).distinct()
     so_far = Window.partitionBy("document", "kind").orderBy("place")
@@ -78,13 +83,15 @@ def label_candidates(docs: DataFrame) -> DataFrame:
     allowed = F.coalesce("valid", F.lit(True))
     spans = spans.withColumn("certain", allowed & by_kind(lambda kind: F.lit(kind.certain)))
     evidence = (column.alias(name) for name, column in (votes() | shapes()).items())
-    return spans.select("document", "kind", "start", "end", "certain", (allowed & ~_touches_certain()).alias("eligible"), *evidence)
+    eligible = (allowed & ~_touches_certain()).alias("eligible")
+    return spans.select("document", "kind", "start", "end", "certain", eligible, *evidence)
 
 
 def fit_span_models(labelled: DataFrame) -> dict[str, SpanModel]:
     """A model for every kind. One without candidates keeps the prior beliefs."""
     labelers, features = list(votes()), [*votes(), *shapes()]
-    table = np.array(sorted(labelled.groupBy("kind", *features).count().collect()), float).reshape(-1, len(features) + 2)
+    combinations = labelled.groupBy("kind", *features).count()
+    table = np.array(sorted(combinations.collect()), float).reshape(-1, len(combinations.columns))
     models = {}
     for place, kind in enumerate(KINDS):
         rows = table[table[:, 0] == place]
@@ -105,18 +112,18 @@ def estimate_reliabilities(ballots: np.ndarray, counts: np.ndarray) -> tuple[flo
     share, accuracies = _PRIOR_SHARE, np.full(ballots.shape[1], _PRIOR_ACCURACY)
     weights = counts * (np.count_nonzero(ballots, axis=1) > 1)
     for _ in range(_EM_STEPS):
-        personal = _sigmoid(_logit(share) + ballots @ _logit(accuracies))
+        personal = sigmoid(_logit(share) + ballots @ _logit(accuracies))
         right = (weights * personal) @ (ballots > 0) + (weights * (1 - personal)) @ (ballots < 0)
         accuracies = (right + _PRIOR_ACCURACY * _PRIOR_WEIGHT) / (weights @ (ballots != 0) + _PRIOR_WEIGHT)
         share = min((weights @ personal + _PRIOR_SHARE * _PRIOR_WEIGHT) / (weights.sum() + _PRIOR_WEIGHT), _MAX_SHARE)
-    return share, accuracies, _sigmoid(_logit(share) + ballots @ _logit(accuracies))
+    return share, accuracies, sigmoid(_logit(share) + ballots @ _logit(accuracies))
 
 
 def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, believed: np.ndarray) -> np.ndarray:
     """Newton's method from `believed`, which the penalty also pulls towards, so unseen votes keep their meaning."""
     weights = believed.copy()
     for _ in range(_NEWTON_STEPS):
-        predicted = _sigmoid(inputs @ weights)
+        predicted = sigmoid(inputs @ weights)
         gradient = inputs.T @ (counts * (predicted - targets)) + _RIDGE * (weights - believed)
         curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + _RIDGE * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, gradient)
@@ -139,7 +146,3 @@ def _touches_certain() -> Column:
 
 def _logit(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability) - np.log1p(-probability)
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)

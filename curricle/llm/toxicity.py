@@ -3,21 +3,28 @@
 Each category has a logistic regression over the words of a text and the probabilities of the categories before
 it (Read et al., "Classifier Chains for Multi-label Classification", 2011). A later model learns from
 out-of-fold probabilities, so it trusts the earlier ones only as far as they deserve on unseen text.
+
+A word counts by the square root of its share of the text. Chance words thus do not add up to a verdict in a long
+text; in return, one bad word among thousands counts for little.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curricle.llm.arrays import KeyIndex, Ragged, structs, tally
+from curricle.llm.arrays import KeyIndex, Ragged, offsets_of, sigmoid, structs, tally
 from curricle.llm.texts import WHITE_SPACE_AND_PUNCTUATION, map_texts, whole_text, word_hashes
 from curricle.session import store
 
 _STEM_BYTES = 5
+# Shares are taken as if each text had this many more words, and are scaled to occurrences per so many words.
+_EXTRA_WORDS, _TYPICAL_WORDS = 100, 400
 
 
 @dataclass(frozen=True)
@@ -28,28 +35,42 @@ class Training:
         documents or at so many distinct words and stems summed over them. That bounds what is collected.
     folds: parts into which the sample is cut for out-of-fold predictions. Equal texts share a fold.
     vocabulary: how many features a model may use, those most strongly tied to its category.
-    penalty: weight of the L1 penalty, which keeps chance words from adding up in long texts.
+    penalty: weight of the L1 penalty on them.
     """
 
     max_examples: int = 20_000
-    max_features: int = 8_000_000
+    max_features: int = 6_000_000
     folds: int = 3
     vocabulary: int = 1_000
-    penalty: float = 0.5
+    penalty: float = 0.2
     iterations: int = 300
 
 
+class Sparse(NamedTuple):
+    """A sparse matrix: the `entries` that each row has, and their `strengths` in the same order."""
+
+    entries: Ragged
+    strengths: np.ndarray
+
+    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
+        """Per row, the sum of its strengths times `weights`, which has one for each."""
+        return self.entries.with_values(self.strengths * weights).sums()
+
+    def take(self, rows: np.ndarray) -> "Sparse":
+        return Sparse(self.entries.take(rows), self.entries.with_values(self.strengths).take(rows).values)
+
+
 @dataclass(frozen=True)
 class Link:
-    """One category's model: weights of the `features` it uses, and of the dense inputs."""
+    """One category's model: weights of the `features` it uses, and of a constant and the earlier probabilities."""
 
     features: np.ndarray
     weights: np.ndarray
     dense_weights: np.ndarray
 
-    def predict(self, features: Ragged, dense: np.ndarray) -> np.ndarray:
-        weights = np.append(self.weights, 0.0)[KeyIndex(self.features).find(features.values)]
-        return _sigmoid(features.with_values(weights).sums() + dense @ self.dense_weights)
+    def predict(self, texts: Sparse, dense: np.ndarray) -> np.ndarray:
+        weights = np.append(self.weights, 0.0)[KeyIndex(self.features).find(texts.entries.values)]
+        return sigmoid(texts.weighted_sums(weights) + dense @ self.dense_weights)
 
 
 @dataclass(frozen=True)
@@ -57,10 +78,9 @@ class Chain:
     links: dict[str, Link]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        features = _features(texts)
-        dense, scores = _dense_inputs(features.sizes), {}
+        features, dense, scores = _features(texts), np.ones((len(texts), 1)), {}
         for category, link in self.links.items():
-            scores[category] = np.where(features.sizes > 0, link.predict(features, dense), 0.0)
+            scores[category] = np.where(features.entries.sizes > 0, link.predict(features, dense), 0.0)
             dense = np.column_stack([dense, scores[category]])
         return structs(**scores)
 
@@ -71,19 +91,19 @@ def train_chain(
     """Fit a chain over `categories`, which are 0/1 columns of `labels`, in that order.
 
     A null label leaves the document out of that category's fit, and of several labels for one id the highest
-    counts. A category without positive examples scores everything near 0.
+    counts. A null id has no label, and a repeated row is one example. A category without positive examples scores
+    everything near 0.
     """
     sample = _labelled_sample(docs, labels, categories, training)
-    features = Ragged.from_lists(sample["features"].combine_chunks())
-    labelled = [sample[f"label_{place}"].fill_null(-1).to_numpy() for place in range(len(categories))]
+    entries, strengths = (Ragged.from_lists(sample[name].combine_chunks()) for name in Sparse._fields)
+    labelled = {name: sample[f"label_{place}"].fill_null(-1).to_numpy() for place, name in enumerate(categories)}
     folds = sample["text_hash"].to_numpy() % training.folds
-    del sample
-    return fit_chain(features, dict(zip(categories, labelled, strict=True)), folds, training)
+    return fit_chain(Sparse(entries, strengths.values), labelled, folds, training)
 
 
-def fit_chain(features: Ragged, labels: dict[str, np.ndarray], folds: np.ndarray, training: Training) -> Chain:
+def fit_chain(texts: Sparse, labels: dict[str, np.ndarray], folds: np.ndarray, training: Training) -> Chain:
     """Fit the links in turn on examples in memory. A label is 1, 0, or -1 where it is unknown."""
-    examples, dense, links = _Examples(features), _dense_inputs(features.sizes), {}
+    examples, dense, links = _Examples(texts), np.ones((len(folds), 1)), {}
     for category, label in labels.items():
         links[category], _ = examples.fit(dense, label, training)
         if len(links) < len(labels):
@@ -107,51 +127,47 @@ def score_categories(docs: DataFrame, chain: Chain) -> DataFrame:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training) -> pa.Table:
-    highest = (F.max((F.col(name).cast("int") > 0).cast("int")).alias(f"label_{at}") for at, name in enumerate(categories))
-    known = labels.groupBy("doc_id").agg(*highest).join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
+    def as_lists(chunk: pa.Array) -> pa.Array:
+        entries, strengths = _features(chunk)
+        return structs(entries=entries.to_lists(), strengths=entries.with_values(strengths).to_lists())
+
+    flags = ((F.col(name).cast("int") > 0).cast("int") for name in categories)
+    known = labels.groupBy("doc_id").agg(*(F.max(flag).alias(f"label_{place}") for place, flag in enumerate(flags)))
+    known = known.join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
     chosen = known.withColumn("rank", F.xxhash64("doc_id")).orderBy("rank").limit(training.max_examples)
-    texts = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    features = map_texts(lambda chunk: _features(chunk).to_lists(), "array<int>", F.col("text"))
-    examples = texts.withColumns({"features": features, "text_hash": F.xxhash64("text")}).drop("text")
+    texts = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
+    features = map_texts(as_lists, "entries array<int>, strengths array<float>", F.col("text"))
+    columns = {name: features[name] for name in Sparse._fields} | {"text_hash": F.xxhash64("text")}
     order = ["rank", "text_hash"]
-    examples = store(examples.withColumn("size", F.size("features")).dropDuplicates(order), "examples")
+    examples = texts.withColumns(columns).drop("doc_id", "text").withColumn("size", F.size("entries"))
+    examples = store(examples.dropDuplicates(order), "examples")
+
     sizes = examples.select(*order, "size").where(F.col("size") <= training.max_features)
     sizes = sizes.orderBy(*order).limit(training.max_examples).toArrow()
     fitting = sizes.filter(np.cumsum(sizes["size"].to_numpy()) <= training.max_features).select(order)
     fitting = docs.sparkSession.createDataFrame(fitting, examples.select(*order).schema)
-    return examples.join(F.broadcast(fitting), order).toArrow().sort_by([(name, "ascending") for name in order])
-
-
-def _features(texts: pa.Array) -> Ragged:
-    """32-bit hashes of each text's distinct words and stems. Stems let a model know forms it has not seen."""
-    words = word_hashes(texts, WHITE_SPACE_AND_PUNCTUATION)
-    stems = word_hashes(texts, WHITE_SPACE_AND_PUNCTUATION, _STEM_BYTES)
-    both = np.column_stack([words.values.astype(np.uint32), stems.values.astype(np.uint32)])
-    return Ragged(both.ravel().view(np.int32), 2 * words.offsets).distinct()
-
-
-def _dense_inputs(sizes: np.ndarray) -> np.ndarray:
-    """A constant, and the length on a scale on which most texts lie between -1 and 1."""
-    return np.column_stack([np.ones(len(sizes)), np.log1p(sizes) / 3 - 2])
+    return examples.join(F.broadcast(fitting), order).orderBy(*order).toArrow()
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+def _features(texts: pa.Array) -> Sparse:
+    """32-bit hashes of each text's words and stems. Stems let a model know forms that it has not seen."""
+    lowered = pc.utf8_lower(texts)
+    words, stems = (word_hashes(lowered, WHITE_SPACE_AND_PUNCTUATION, size) for size in (None, _STEM_BYTES))
+    both = np.column_stack([words.values.astype(np.uint32), ~stems.values.astype(np.uint32)])
+    entries, counts = Ragged(both.ravel().view(np.int32), 2 * words.offsets).counted()
+    scale = np.repeat(_TYPICAL_WORDS / (words.sizes + _EXTRA_WORDS), entries.sizes)
+    return Sparse(entries, np.sqrt(counts * scale).astype(np.float32))
 
 
 class _Examples:
     """The sample by feature: for each one that occurs more than once, the examples that have it."""
 
-    def __init__(self, features: Ragged):
-        entries = features.values.astype(np.int64)
-        entries <<= 32
-        entries |= features.rows
-        entries.sort()
-        holders = entries.astype(np.int32)
-        entries >>= 32
-        keys, sizes = tally(entries.astype(np.int32))
+    def __init__(self, texts: Sparse):
+        keys, sizes = tally(texts.entries.values)
+        order = np.argsort(texts.entries.values, kind="stable")[np.repeat(sizes > 1, sizes)]
+        rows = np.repeat(np.arange(len(texts.entries), dtype=np.int32), texts.entries.sizes)
         self._keys = keys[sizes > 1]
-        self._holders = Ragged(holders[np.repeat(sizes > 1, sizes)], np.append(0, np.cumsum(sizes[sizes > 1])))
+        self._holders = Sparse(Ragged(rows[order], offsets_of(sizes[sizes > 1])), texts.strengths[order])
 
     def fit(self, dense: np.ndarray, label: np.ndarray, training: Training) -> tuple[Link, np.ndarray]:
         """A model of the examples whose label is known, and its probabilities for all examples."""
@@ -164,33 +180,34 @@ class _Examples:
 
     def _association(self, label: np.ndarray) -> np.ndarray:
         """Per feature, the log-likelihood ratio of its holders' labels against the overall share of each class."""
-        holder_labels = label.astype(np.int8)[self._holders.values]
-        counts = np.array([self._holders.with_values(holder_labels == value).sums() for value in (0, 1)])
+        holders = self._holders.entries
+        holder_labels = label.astype(np.int8)[holders.values]
+        counts = np.array([holders.with_values(holder_labels == value).sums() for value in (0, 1)])
         shares = np.bincount(label[label >= 0], minlength=2) / (label >= 0).sum()
         expected = shares[:, None] * counts.sum(axis=0)
         return (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
 
 
 def _logistic_lasso(
-    holders: Ragged, dense: np.ndarray, label: np.ndarray, training: Training
+    holders: Sparse, dense: np.ndarray, label: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse weights, dense weights and fitted probabilities, by accelerated proximal gradient descent."""
-    known, count, sizes = label >= 0, len(holders), holders.sizes
-    rows = holders.values.astype(np.intp)
+    known, count, sizes = label >= 0, len(holders.entries), holders.entries.sizes
+    rows = holders.entries.values.astype(np.intp)
 
-    def probabilities(weights: np.ndarray) -> np.ndarray:
-        return _sigmoid(np.bincount(rows, np.repeat(weights[:count], sizes), len(label)) + dense @ weights[count:])
+    def by_example(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        sparse = np.bincount(rows, np.repeat(weights[:count], sizes) * holders.strengths, len(label))
+        return sparse + inputs @ weights[count:]
 
-    def by_input(per_example: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        return np.append(holders.with_values(per_example[rows]).sums(), per_example @ inputs)
+    def by_weight(per_example: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        return np.append(holders.weighted_sums(per_example[rows]), per_example @ inputs)
 
     # A diagonal upper bound on the curvature gives each weight its own safe step.
-    mass = known * (np.bincount(rows, minlength=len(label)) + np.abs(dense).sum(axis=1))
-    steps = 4 / (by_input(mass, np.abs(dense)) + 1)
-    shrinkage = steps * np.append(np.full(count, training.penalty), np.zeros(dense.shape[1]))
-    weights = ahead = np.zeros(len(steps))
+    weights = ahead = np.zeros(count + dense.shape[1])
+    steps = 4 / (by_weight(known * by_example(weights + 1, np.abs(dense)), np.abs(dense)) + 0.1)
+    shrinkage = steps * training.penalty * (np.arange(len(steps)) < count)
     for iteration in range(training.iterations):
-        moved = ahead - steps * by_input(known * (probabilities(ahead) - label), dense)
+        moved = ahead - steps * by_weight(known * (sigmoid(by_example(ahead, dense)) - label), dense)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
         weights, ahead = moved, moved + iteration / (iteration + 3) * (moved - weights)
-    return weights[:count], weights[count:], probabilities(weights)
+    return weights[:count], weights[count:], sigmoid(by_example(weights, dense))
