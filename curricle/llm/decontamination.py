@@ -26,7 +26,7 @@ _WORDS_VERIFIED_AT_ONCE = 1 << 19
 
 @dataclass(frozen=True)
 class Matching:
-    """When a document counts as quoting an item. Words ignore ASCII case and punctuation.
+    """When a document counts as quoting an item. Words ignore case and ASCII punctuation.
 
     An item's word is covered if it lies in `ngram` consecutive words that the document has too. The item has
     leaked if such n-grams follow each other for `run_words` words or for the whole item, or if they cover
@@ -90,7 +90,7 @@ def _shards(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[pa.Tab
 
 
 def _words(texts: pa.Array) -> Ragged:
-    return word_hashes(texts, WHITE_SPACE_AND_PUNCTUATION)
+    return word_hashes(pc.utf8_lower(texts), WHITE_SPACE_AND_PUNCTUATION)
 
 
 def _ngrams(words: Ragged, size: int) -> Ragged:
