@@ -24,6 +24,7 @@ LEVELS = ("sections", "paragraphs", "sentences")
 TREE_TYPE = "root string, " + ", ".join(f"{level} struct<hashes: array<long>, lengths: array<int>>" for level in LEVELS)
 
 _SPANS_TYPE = "array<struct<start: long, end: long>>"
+_DIFFERENCE_TYPE = f"likeness double, removed {_SPANS_TYPE}, added {_SPANS_TYPE}"
 _DIGEST_BYTES = 32
 _PARAGRAPHS_PER_SECTION = 8
 
@@ -48,8 +49,20 @@ def compare_trees(old: Column, new: Column) -> Column:
     removed, added: spans of the old and of the new text, in code points with the end exclusive, that the other
         lacks. A node that only moved is no edit, and one that occurs twice needs two partners.
     """
-    returns = f"likeness double, removed {_SPANS_TYPE}, added {_SPANS_TYPE}"
-    return F.arrow_udf(_compare_trees, returns)(old, new)
+    return F.arrow_udf(_compare_trees, _DIFFERENCE_TYPE)(old, new)
+
+
+def compare_texts(old: Column, new: Column) -> Column:
+    """`old_root`, `new_root` and the fields of `compare_trees`, for texts whose trees need not be kept."""
+
+    def build_and_compare(*versions: pa.Array) -> pa.Array:
+        trees = [_build_trees(texts) for texts in versions]
+        difference = _compare_trees(*trees)
+        fields = dict(zip(difference.type.names, difference.flatten(), strict=True))
+        return structs(old_root=trees[0].field("root"), new_root=trees[1].field("root"), **fields)
+
+    returns = f"old_root string, new_root string, {_DIFFERENCE_TYPE}"
+    return map_texts(build_and_compare, returns, old.cast("string"), new.cast("string"))
 
 
 def _build_trees(texts: pa.Array) -> pa.StructArray:

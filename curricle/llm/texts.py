@@ -62,7 +62,7 @@ def map_texts(function: Callable[..., pa.Array], returns: str, text: Column, *ot
     """A column computed by a function that maps a chunk of texts, and of any other columns, to as many results."""
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
-        chunks = ([column.slice(*bounds) for column in columns] for bounds in _chunk_bounds(columns[0]))
+        chunks = ([column.slice(*bounds) for column in columns] for bounds in _chunk_bounds(*columns))
         return pa.concat_arrays([function(*chunk) for chunk in chunks])
 
     return F.arrow_udf(in_chunks, returns)(text, *others)
@@ -99,7 +99,9 @@ def _hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return hashes
 
 
-def _chunk_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-    starts = run_starts(offsets_of(sizes)[:-1] // CHUNK_BYTES)
-    return zip(starts.tolist(), np.diff(starts, append=len(texts)).tolist(), strict=True)
+def _chunk_bounds(*columns: pa.Array) -> Iterator[tuple[int, int]]:
+    """The first row and the number of rows of each chunk, by the bytes in those columns that are not lists."""
+    texts = (column for column in columns if not pa.types.is_nested(column.type))
+    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in texts)
+    starts = run_starts(offsets_of(sizes + _ROW_OVERHEAD_BYTES)[:-1] // CHUNK_BYTES)
+    return zip(starts.tolist(), np.diff(starts, append=len(sizes)).tolist(), strict=True)
