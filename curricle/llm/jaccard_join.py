@@ -197,7 +197,8 @@ def _verify(candidates: DataFrame, members: DataFrame, texts: DataFrame, join: J
 
     def verify_tile(tile: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
         sets, nodes = Ragged.from_bytes(tile["shingles"], np.uint64), tile["node"].to_numpy()
-        left, right = np.nonzero(np.unpackbits(Ragged.from_bytes(tile["partners"]).values.reshape(len(nodes), -1), axis=1))
+        partners = Ragged.from_bytes(tile["partners"]).values.reshape(len(nodes), -1)
+        left, right = np.nonzero(np.unpackbits(partners, axis=1))
         linked = similar_enough(_overlaps(sets, left, right), sets.sizes[left] + sets.sizes[right], join.ratio)
         ours, theirs = np.append(left[linked], right[linked]), np.append(right[linked], left[linked])
         links = np.bincount(ours, tile["copies"].to_numpy()[theirs], len(nodes)).astype(np.int64)

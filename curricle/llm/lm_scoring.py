@@ -55,7 +55,8 @@ def context_tree_scores(
     scored = decisions.join(chances.hint("merge"), "node").groupBy("key", "count")
     table = store(scored.agg(F.sum(F.log10(chance)).alias("score")), "gram-scores")
     sums = sum_over_features(docs, grams_of, table, max_broadcast_rows)
-    return sums.select("document", "score", (-F.col("score") * math.log2(10) / F.col("features")).alias("bits_per_byte"))
+    bits = -F.col("score") * math.log2(10)
+    return sums.select("document", "score", (bits / F.col("features")).alias("bits_per_byte"))
 
 
 def unigram_scores(
@@ -113,11 +114,12 @@ def _count(docs: DataFrame, learn: Column, features_of: Callable[[pa.Array], Rag
 def _decisions(grams: DataFrame) -> DataFrame:
     """Eight rows per gram: the deepest `node` of each decision, and the `bit` that was chosen."""
     context, marked_byte = F.col("key").bitwiseAND(~0xFF), F.col("key").bitwiseAND(0xFF) + 0x100
-    steps = (
-        F.struct((context + F.shiftright(marked_byte, place + 1)).alias("node"), F.getbit("key", F.lit(place)).alias("bit"))
-        for place in range(8)
-    )
-    return grams.select("key", "count", "learned", F.inline(F.array(*steps)))
+
+    def decision(place: int) -> Column:
+        node = context + F.shiftright(marked_byte, place + 1)
+        return F.struct(node.alias("node"), F.getbit("key", F.lit(place)).alias("bit"))
+
+    return grams.select("key", "count", "learned", F.inline(F.array(*map(decision, range(8)))))
 
 
 def _weigh_upwards(decisions: DataFrame, depth: int) -> list[DataFrame]:

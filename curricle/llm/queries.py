@@ -5,6 +5,7 @@ The folder holds `documents.parquet` (doc_id, text, lang, ...), `labels.parquet`
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The `.sql` file beside this one that states a query's result independently, in DuckDB's SQL."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def rate_toxicity(docs: DataFrame, folder: str) -> DataFrame:
     """`docs` scored by a chain fitted to the folder's labelled documents: low quality first, then toxicity."""
     spark = docs.sparkSession

@@ -47,12 +47,14 @@ def candidate_pairs(left: np.ndarray, right: np.ndarray | None, threshold: Fract
     ours = theirs = np.zeros(1, np.int64)
     first_child, second_child = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
     for depth, (one, two) in enumerate(zip(left_levels, right_levels, strict=True), start=1):
-        ours, theirs = (ours[:, None] * FAN_OUT + first_child).ravel(), (theirs[:, None] * FAN_OUT + second_child).ravel()
+        ours = (ours[:, None] * FAN_OUT + first_child).ravel()
+        theirs = (theirs[:, None] * FAN_OUT + second_child).ravel()
         wanted = (ours < len(one.corners)) & (theirs < len(two.corners))
         if right is None:
             wanted &= ours < theirs if depth == height else ours <= theirs
         ours, theirs = ours[wanted], theirs[wanted]
-        possible = similar_enough(_overlap_bound(one, ours, two, theirs), one.smallest[ours] + two.smallest[theirs], threshold)
+        least_sizes = one.smallest[ours] + two.smallest[theirs]
+        possible = similar_enough(_overlap_bound(one, ours, two, theirs), least_sizes, threshold)
         ours, theirs = ours[possible], theirs[possible]
     return left_order[ours], right_order[theirs]
 

@@ -16,6 +16,7 @@ Hashes only decide where a suffix is sorted. Every match is established on the b
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ def _find_segments(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         # Only a chunk's last text can be long. It is read in strides counted from its own start, so that its
         # segments do not depend on its neighbours.
         strides = [0, *range(texts.offsets[-2] + CHUNK_BYTES, len(texts.values), CHUNK_BYTES), len(texts.values)]
-        for first, last in zip(strides, strides[1:], strict=False):
+        for first, last in pairwise(strides):
             hashes = window_hashes(texts.values[first : last + min_length - 1], anchor_length)
             anchors = _sliding_argmin(hashes, min_length - anchor_length + 1)
             text_starts = texts.offsets - first
@@ -83,8 +84,8 @@ def _find_segments(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             rows = np.searchsorted(text_starts, starts, "right") - 1
             windows = np.minimum(np.diff(starts, append=len(anchors)), text_starts[rows + 1] - min_length + 1 - starts)
             starts, rows, windows = starts[windows > 0], rows[windows > 0], windows[windows > 0]
-            numbers = [starts - text_starts[rows], windows, anchors[starts] - starts]
-            columns = [chunk["document"].take(rows), *np.array(numbers, np.int32), hashes[anchors[starts]].view(np.int64)]
+            numbers = np.array([starts - text_starts[rows], windows, anchors[starts] - starts], np.int32)
+            columns = [chunk["document"].take(rows), *numbers, hashes[anchors[starts]].view(np.int64)]
             yield pa.record_batch(columns, ["document", "start", "windows", "lead", "route"])
 
 
@@ -128,8 +129,8 @@ def _cut_into_runs(segments: DataFrame, min_length: int, run_length: int) -> Dat
     """Cut at multiples of `run_length` before the anchor, and route each run by the bytes all its windows hold."""
     lead, run_length = F.col("lead"), min(run_length, min_length)
     last_lead = lead - (F.octet_length("bytes") - min_length)
-    runs = segments.withColumn("base", F.explode(F.sequence(last_lead - last_lead % run_length, lead, F.lit(run_length))))
-    base = F.col("base")
+    bases = F.sequence(last_lead - last_lead % run_length, lead, F.lit(run_length))
+    runs, base = segments.withColumn("base", F.explode(bases)), F.col("base")
     highest, lowest = F.least(lead, base + run_length - 1), F.greatest(last_lead, base)
     return runs.select(
         F.xxhash64(base, F.substring("bytes", lead - base + 1, min_length - run_length + 1)).alias("route"),
