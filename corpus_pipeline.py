@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the one before it kept, and the folder with the `documents`,
 `labels` and `benchmark` tables. All but the last return the columns they were given, whatever their names.
-Null and empty texts pass every filter and are packed as one end token. An empty table stays empty.
+Null and empty texts pass every filter and are packed as one end token. A null id is an id like any other, a
+repeated row is kept once by the third stage, and an empty table stays empty.
 """
 
 from collections.abc import Callable
@@ -17,17 +18,17 @@ from curricle.session import store
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the classifier chain rejects. Each row is judged on its own."""
     scored = queries.rate_toxicity(_wrapped(docs), sf_dir)
-    return scored.where(F.col("toxic_score") < queries.TOXIC_FROM).select("row.*")
+    return _unwrapped(scored.where(F.col("toxic_score") < queries.TOXIC_FROM))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without boilerplate lines, and without the documents that had nothing else. `n_chars` follows the text."""
     changed = F.col("n_dropped") > 0
     cleaned = line_dedup.drop_common_lines(_wrapped(docs)).where(~changed | F.col("text").rlike(r"\S"))
-    revised = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        revised = revised.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(F.when(changed, revised).otherwise(F.col("row")).alias("row")).select("row.*")
+        length = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+        cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", length))
+    return _unwrapped(cleaned)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that quote a benchmark item. Each row is judged on its own."""
     found = decontamination.find_leaks(_wrapped(docs), queries.benchmark_items(spark, sf_dir))
-    return found.where(F.size("leaks") == 0).select("row.*")
+    return _unwrapped(found.where(F.size("leaks") == 0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +65,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The input `row` as one column, where no column that an operator adds can replace a part of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Put the input in a struct `row`, safe from the columns that operators add. Of its text it notes only presence."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.isnotnull("text")).alias("row"))
+
+
+def _unwrapped(wrapped: DataFrame) -> DataFrame:
+    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
+    return wrapped.select(row.alias("row")).select("row.*")
