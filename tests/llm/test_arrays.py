@@ -13,6 +13,7 @@ from tests.llm.corpus import words_of
 
 unhurried = settings(deadline=None, database=None)
 keys = st.integers(0, 2**64 - 1)
+jumbles = st.lists(st.sampled_from(["a", "A", "É", "é", "\x00", " ", "\v", "aaaaaaaa"])).map("".join)
 
 
 @unhurried
@@ -42,7 +43,7 @@ def test_windows_have_one_hash_exactly_if_they_are_equal(values, width):
 
 
 @unhurried
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a", "A", "É", "é", "\x00", " ", "\v", "aaaaaaaa"])).map("".join)))
+@given(st.lists(st.none() | jumbles))
 def test_words_have_one_hash_exactly_if_they_are_equal(texts):
     hashed, words = word_hashes(pa.array(texts, pa.string())), [words_of(text) for text in texts]
     assert hashed.sizes.tolist() == [len(row) for row in words]

@@ -25,7 +25,8 @@ def test_the_search_returns_all_that_scoring_every_pair_does(block_size):
         indexed = {term for term in item if holders[term] <= 10} or set(item)
         damping = 1.2 * (0.25 + 0.75 * len(item) / mean_length)
         rarity = {term: math.log(1 + (len(items) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in indexed}
-        return sum(rarity[term] * item.count(term) * 2.2 / (item.count(term) + damping) for term in indexed & set(query))
+        uses = {term: item.count(term) for term in indexed & set(query)}
+        return sum(rarity[term] * count * 2.2 / (count + damping) for term, count in uses.items())
 
     thresholds = draw.uniform(2, 12, len(items))
     index = BlockMaxIndex(*bm25_weights(Ragged.from_lists(pa.array(items))), thresholds, block_size)
@@ -41,7 +42,9 @@ def test_the_search_returns_all_that_scoring_every_pair_does(block_size):
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 6000])
 def test_whole_edited_and_partial_quotes_leak_but_shared_words_do_not(spark, max_index_bytes):
     items = [(number, prose(100 + number, 30), prose(200 + number, 10)) for number in range(20)]
-    items += [items[0], (20, prose(120, 400), None), (21, "ka lo mi", ""), (22, None, None), (None, "only five words in all", None)]
+    items += [items[0], (20, prose(120, 400), None), (21, "ka lo mi", ""), (22, None, None)]
+    items += [(None, "only five words in all", None)]
+    excerpt = " ".join(prose(120, 400).split()[200:213])
     edited = [word if place % 10 < 9 else "other" for place, word in enumerate(items[2][1].split())]
     rows = [
         (1, f"{prose(1, 5000)} {items[0][1].upper()}?\n{items[0][2]}."),
@@ -50,13 +53,13 @@ def test_whole_edited_and_partial_quotes_leak_but_shared_words_do_not(spark, max
         (4, " ".join(sorted(items[4][1].split()))),
         (5, " ".join(items[5][1].split()[:7]) + " ka lo mi"),
         (6, "Only five words, in all!"),
-        *((100 + before, f"{prose(3, before)} {' '.join(items[21][1].split()[200:213])} x") for before in range(80, 100)),
+        *((100 + before, f"{prose(3, before)} {excerpt} x") for before in range(80, 100)),
         *odd_rows(),
     ]
     found = find_leaks(documents(spark, rows), frame(spark, ITEMS, items), max_index_bytes=max_index_bytes)
     found = found.select("doc_id", "leaks", "score").collect()
     assert bag((row.doc_id, row.score) for row in found) == bag((doc_id, "theirs") for doc_id, _ in rows)
-    leaks = [(row.doc_id, x.item_id, x.question_overlap, x.answer_overlap, x.longest_run) for row in found for x in row.leaks]
+    leaks = [(row.doc_id, item_id, *overlaps) for row in found for item_id, _, *overlaps in row.leaks]
     expected = [(1, 0, 1, 1, 40), (2, 1, 1, 0, 30), (2, 3, 0, 1, 10), (3, 2, 0.9, 0, 9), (6, None, 1, 0, 5)]
     assert bag(leaks) == bag([*expected, *((doc_id, 20, 13 / 400, 0, 13) for doc_id in range(180, 200))])
 
@@ -69,7 +72,8 @@ def test_empty_tables_and_wordless_items(spark):
 
 def test_the_last_sentence_is_the_answer(spark):
     benchmark = frame(spark, "item_id long, text string", [(1, "One. Two?\nThree."), (2, "Alone."), (3, None)])
-    assert bag(split_at_last_sentence(benchmark)) == bag([(1, "One. Two?", "Three."), (2, "Alone.", None), (3, "", None)])
+    expected = [(1, "One. Two?", "Three."), (2, "Alone.", None), (3, "", None)]
+    assert bag(split_at_last_sentence(benchmark)) == bag(expected)
 
 
 def test_every_verbatim_item_in_the_sample_is_found(spark, data_dir):

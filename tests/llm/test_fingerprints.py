@@ -36,7 +36,8 @@ def jumbles(count):
 def compared(spark, pairs):
     versions = frame(spark, "old string, new string", pairs)
     old, new = F.col("old"), F.col("new")
-    rows = versions.select(old, new, compare_trees(merkle_tree(old), merkle_tree(new)), compare_texts(old, new)).collect()
+    by_trees = compare_trees(merkle_tree(old), merkle_tree(new))
+    rows = versions.select(old, new, by_trees, compare_texts(old, new)).collect()
     assert all(direct == (root(one), root(two), *diff) for one, two, diff, direct in rows)
     return [row[:3] for row in rows]
 

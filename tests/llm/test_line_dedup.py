@@ -36,7 +36,8 @@ def by_loop(rows, keep_last):
 
 @pytest.mark.parametrize("keep_last", [True, False])
 def test_matches_a_loop(spark, keep_last):
-    cleaned = bag(drop_common_lines(documents(spark, ROWS), keep_last=keep_last), "doc_id", "text", "n_lines", "n_dropped", "line")
+    result = drop_common_lines(documents(spark, ROWS), keep_last=keep_last)
+    cleaned = bag(result, "doc_id", "text", "n_lines", "n_dropped", "line")
     assert cleaned == bag(by_loop(ROWS, keep_last))
     assert (1, f"own\n{SHORT}\n", 5, 2, "theirs") in cleaned
 

@@ -29,13 +29,15 @@ def weighted_probability(events, depth):
     own = kt_probability(*(sum(bit == value for _, bit in events) for value in (0, 1)))
     if depth == 0:
         return own
-    children = ([(context[1:], bit) for context, bit in events if context[0] == byte] for byte in {c[0] for c, _ in events})
+    branches = {context[0] for context, _ in events}
+    children = ([(context[1:], bit) for context, bit in events if context[0] == byte] for byte in branches)
     return (own + math.prod(weighted_probability(child, depth - 1) for child in children)) / 2
 
 
 def test_scores_follow_from_the_definition(spark):
     learned, depth = ["abab abba", "bé ab", "bé ab", None], 2
-    rows = [(0, learned[0]), (1, learned[1]), (1, learned[2]), (2, None), (-1, "ab ab"), (-2, "zé😀"), (-3, ""), (None, "ba")]
+    rows = [(0, learned[0]), (1, learned[1]), (1, learned[2]), (2, None)]
+    rows += [(-1, "ab ab"), (-2, "zé😀"), (-3, ""), (None, "ba")]
     seen = [event for text in learned for event in decisions(text, depth)]
 
     def chance(decision, context, bit):
