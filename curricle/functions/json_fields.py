@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curricle.functions.json_text import canonical_json
+from curricle.functions.json_text import unbox_numbers
 from curricle.functions.scalars import integer_sql
 
 
@@ -41,9 +41,14 @@ def integer(key: str, sql_type: str = "bigint") -> Field:
     return Field(key, convert=lambda value: integer_sql(value, sql_type))
 
 
+def hashed(key: str) -> Field:
+    """128 bits of the SHA-256 of a value read as text, in hex: enough to tell whether it is there and the same."""
+    return Field(key, convert=lambda value: f"left(sha2({value}, 256), 32)")
+
+
 def document(key: str) -> Field:
-    """Any value as canonical JSON text; JSON null is null."""
-    return Field(key, "variant", lambda value: f"if(is_variant_null({value}), NULL, {canonical_json(value)})")
+    """Any value as JSON text; JSON null is null. The operators that flatten JSON leave its numbers as they came."""
+    return Field(key, "variant", lambda value: unbox_numbers(f"if(is_variant_null({value}), NULL, to_json({value}))"))
 
 
 def elements(key: str) -> Field:

@@ -2,6 +2,9 @@
 
 These are large expressions that nearly every job needs. They are composed as SQL text, from and into SQL text,
 so that each crosses to the JVM in one call.
+
+Spark's parser respells numbers and rounds some, so that 5.0 would pass for an integer and two long numbers for one.
+All but plain integers therefore go through it as text, in a box: 5.0 becomes ["curricle: number 5.0"].
 """
 
 from dataclasses import dataclass
@@ -10,8 +13,13 @@ NOT_JSON = "not_json"
 WRONG_SHAPE = "wrong_shape"
 
 _END_MARK = "curricle: end of document"
-_DOUBLE_SPELLING = r"\.(?:0(?![0-9])|[0-9]+E)"
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^"0-9-]++'
+_NUMBER_MARK = "curricle: number "
+_PLAIN_DIGITS = 19
+_MAY_HAVE_UNUSUAL_NUMBER = rf"[:,\[]\s*+-?(?:[0-9]++[.eE]|[0-9]{{{_PLAIN_DIGITS + 1}}})"
+_NEXT_UNUSUAL_NUMBER = (
+    rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{{1,{_PLAIN_DIGITS}}}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
+)
 
 
 @dataclass(frozen=True)
@@ -52,6 +60,18 @@ def parse_in_frame(text: str) -> str:
     return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
 
 
+def box_numbers(text: str) -> str:
+    """JSON text in which every number with a fraction, an exponent or many digits is boxed. It stays as valid."""
+    boxed = f"""regexp_replace({text}, r'{_NEXT_UNUSUAL_NUMBER}', '$1["{_NUMBER_MARK}$2"]')"""
+    return f"if({text} RLIKE r'{_MAY_HAVE_UNUSUAL_NUMBER}', {boxed}, {text})"
+
+
+def unbox_numbers(text: str) -> str:
+    """JSON text with its boxed numbers back, spelled as they came."""
+    unboxed = rf"""regexp_replace(json, r'\["{_NUMBER_MARK}([^"]*)"\]', '$1')"""
+    return _let("json", text, f"if(contains(json, '{_NUMBER_MARK}'), {unboxed}, json)")
+
+
 def json_fault(text: str, frame: str, shape: Shape) -> str:
     """Why a text, parsed into `frame`, is no RFC 8259 document of that shape; null if it is one or is null."""
     return f"""CASE
@@ -62,20 +82,15 @@ def json_fault(text: str, frame: str, shape: Shape) -> str:
     END"""
 
 
-def canonical_json(parsed: str) -> str:
-    """Parsed JSON as text that is equal exactly when the JSON values are.
+def canonical_json(printed: str) -> str:
+    """What Spark printed for JSON with boxed numbers, as text that is equal exactly when the JSON values are.
 
-    Spark already sorts keys and settles spaces, escapes and trailing zeros. It keeps numbers that came
-    with an exponent as doubles, so the rare documents that have one get those respelled as decimals.
+    Spark already sorts keys and settles spaces and escapes.
     """
-    decimal = "try_cast(token AS decimal(38, 18))"
-    plain_token = f"""if(
-        token RLIKE r'{_DOUBLE_SPELLING}' AND double({decimal}) = try_cast(token AS double),
-        to_json(cast({decimal} AS variant)),
-        token
-    )"""
-    respelled = f"array_join(transform(regexp_extract_all(json, r'{_TOKEN}', 0), token -> {plain_token}), '')"
-    return f"transform(array(to_json({parsed})), json -> if(json RLIKE r'{_DOUBLE_SPELLING}', {respelled}, json))[0]"
+    number = _canonical_number("""substring_index(part, '"', 1)""")
+    unboxed = f"""if(place = 0, part, concat({number}, substring(part, instr(part, '"') + 2)))"""
+    respelled = rf"""array_join(transform(split(json, r'\["{_NUMBER_MARK}'), (part, place) -> {unboxed}), '')"""
+    return _let("json", printed, f"if(contains(json, '{_NUMBER_MARK}'), {respelled}, json)")
 
 
 def json_type(variant: str) -> str:
@@ -85,3 +100,28 @@ def json_type(variant: str) -> str:
             [substring_index(schema_of_variant({variant}), '<', 1)],
         'number'
     )"""
+
+
+def _canonical_number(number: str) -> str:
+    """A short integer written out; any other number as its sign, its significant digits and their exponent."""
+    sign, whole, fraction, exponent = (
+        rf"regexp_extract({number}, r'(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)', {group})" for group in (1, 2, 3, 4)
+    )
+    power = f"try_cast(if({exponent} = '', '0', {exponent}) AS decimal(36, 0))"
+    parts = f"""named_struct(
+        'sign', {sign},
+        'digits', trim(BOTH '0' FROM {whole} || {fraction}),
+        'power', {power} + (length({whole}) - length(trim(TRAILING '0' FROM {whole} || {fraction})))
+    )"""
+    spelled = f"""CASE
+        WHEN n.digits = '' THEN '0'
+        WHEN n.power BETWEEN 0 AND {_PLAIN_DIGITS} - length(n.digits)
+            THEN n.sign || n.digits || repeat('0', int(n.power))
+        ELSE coalesce(n.sign || n.digits || 'e' || string(n.power), {number})
+    END"""
+    return _let("n", parts, spelled)
+
+
+def _let(name: str, value: str, expression: str) -> str:
+    """`expression` with `name` standing for `value`, which is computed once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curricle.functions.json_fields import Field, elements, record_type
-from curricle.functions.json_text import Shape, canonical_json, json_fault, parse_in_frame
+from curricle.functions.json_fields import Field, elements, record_type, text
+from curricle.functions.json_text import Shape, box_numbers, canonical_json, json_fault, parse_in_frame, unbox_numbers
 from curricle.functions.scalars import digest
 
 
@@ -27,11 +27,13 @@ def inspect_json(rows: DataFrame, columns: Sequence[str], shape: Shape, hash_val
     by value, however it is spelled.
     """
     frames = {column: f"_{column}_frame" for column in columns}
-    parsed = ", ".join(f"{parse_in_frame(column)} AS {frame}" for column, frame in frames.items())
+    texts = {column: box_numbers(column) if hash_values else column for column in columns}
+    parsed = ", ".join(f"{parse_in_frame(texts[column])} AS {frame}" for column, frame in frames.items())
     faults = ", ".join(json_fault(column, frame, shape) for column, frame in frames.items())
     found = {"fault": F.expr(f"array_min(array({faults}))")}
     if hash_values:
-        found["content_hash"] = digest(*(canonical_json(shape.unframed(frame)) for frame in frames.values()))
+        printed = (f"to_json({shape.unframed(frame)})" for frame in frames.values())
+        found["content_hash"] = digest(*map(canonical_json, printed))
     return rows.selectExpr("*", f"inline(array(struct({parsed})))").withColumns(found).drop(*frames.values())
 
 
@@ -45,13 +47,13 @@ def expand(rows: DataFrame, array_text: str, position: str = "position", /, **fi
 
     A null or empty array gives no row.
     """
-    records = f"from_json({array_text}, 'array<{record_type(fields.values())}>')"
+    records = f"from_json({_source(array_text, fields)}, 'array<{record_type(fields.values())}>')"
     return _unpack(rows.selectExpr("*", f"posexplode({records}) AS (_index, _record)"), fields, position)
 
 
 def expand_results(rows: DataFrame, object_text: str, key: str, /, **fields: Field) -> DataFrame:
     """Like `expand`, for a JSON object that is known to have an array of nothing but objects under `key`."""
-    records = Field(key, f"array<{record_type(fields.values())}>").of_text(object_text)
+    records = Field(key, f"array<{record_type(fields.values())}>").of_text(_source(object_text, fields))
     return _unpack(rows.selectExpr("*", f"posexplode({records}) AS (_index, _record)"), fields, "position")
 
 
@@ -72,20 +74,34 @@ def expand_nested(
 
 
 def expand_documents(rows: DataFrame, array_text: str) -> DataFrame:
-    """A row per element of a JSON array, whose canonical text takes the array's place, and its `position`."""
-    variants = f"try_cast(try_parse_json({array_text}) AS array<variant>)"
-    exploded = rows.selectExpr("*", f"posexplode({variants}) AS (_index, _element)")
-    columns = {array_text: F.expr(canonical_json("_element")), "position": F.expr("_index + 1")}
-    return exploded.withColumns(columns).drop("_index", "_element")
+    """A row per element of a JSON array, with its `position` and its `canonical` text.
+
+    The element's own text, in which numbers are spelled as they came, takes the array's place.
+    """
+    variants = f"try_cast(try_parse_json({box_numbers(array_text)}) AS array<variant>)"
+    exploded = rows.selectExpr("*", f"posexplode(transform({variants}, item -> to_json(item))) AS (_index, _element)")
+    texts = {array_text: unbox_numbers("_element"), "canonical": canonical_json("_element"), "position": "_index + 1"}
+    return exploded.withColumns({name: F.expr(value) for name, value in texts.items()}).drop("_index", "_element")
+
+
+def _reads_documents(fields: Mapping[str, Field]) -> bool:
+    return any(field.parsed_as == "variant" for field in fields.values())
+
+
+def _source(json_text: str, fields: Mapping[str, Field]) -> str:
+    return box_numbers(json_text) if _reads_documents(fields) else json_text
 
 
 def _parse_object(rows: DataFrame, object_text: str, fields: Mapping[str, Field]) -> DataFrame:
-    record = f"from_json({object_text}, '{record_type(fields.values())}')"
+    record = f"from_json({_source(object_text, fields)}, '{record_type(fields.values())}')"
     return rows.selectExpr("*", f"explode(array({record})) AS _record")
 
 
 def _unpack(rows: DataFrame, fields: Mapping[str, Field], position: str | None = None) -> DataFrame:
-    columns = {name: F.expr(field.of("_record")) for name, field in fields.items()}
+    values = {name: field.of("_record") for name, field in fields.items()}
+    if _reads_documents(fields):
+        values |= {name: unbox_numbers(values[name]) for name, field in fields.items() if field == text(field.key)}
+    columns = {name: F.expr(value) for name, value in values.items()}
     if position:
         columns[position] = F.expr("_index + 1")
     return rows.withColumns(columns).drop("_index", "_element", "_record")

@@ -41,13 +41,13 @@ def unit_documents(usable_polls: DataFrame) -> DataFrame:
 def year_documents(usable_polls: DataFrame, plans: DataFrame, academic_year: str) -> DataFrame:
     """Each distinct discipline document that the plans teach in a year, from the poll that first showed it."""
     of_year = usable_polls.where(F.col("academic_year") == academic_year)
-    return among(_first_documents(of_year, ["plan_id", "ap_isu_id", "title", "academic_year"]), plans)
+    return _first_documents(among(of_year, plans), ["plan_id", "ap_isu_id", "title", "academic_year"])
 
 
 def year_snapshot(usable_polls: DataFrame, plans: DataFrame, academic_year: str) -> DataFrame:
     """A row per discipline in each plan's newest poll of an academic year, repeats included."""
     latest = newest(usable_polls.where(F.col("academic_year") == academic_year), ["plan_id"], POLL_ORDER)
-    return _with_discipline_id(_one_row_per_document(among(latest, plans)))
+    return _with_discipline_id(_one_row_per_document(among(latest, plans)).drop("canonical"))
 
 
 def evaluation_tools(usable_pages: DataFrame) -> DataFrame:
@@ -89,8 +89,9 @@ def _registry_records(replies: DataFrame, **more_fields: Field) -> DataFrame:
 
 def _first_documents(polls: DataFrame, parent: Sequence[str]) -> DataFrame:
     """The first sighting of each document under each parent; `content_hash` identifies the two together."""
-    hashed = with_costly_column(_one_row_per_document(polls), "content_hash", digest(*parent, "work_programs"))
-    return _with_discipline_id(oldest(hashed, ["content_hash"], ["update_ts", "fetch_id", "position"]))
+    hashed = with_costly_column(_one_row_per_document(polls), "content_hash", digest(*parent, "canonical"))
+    first = oldest(hashed.drop("canonical"), ["content_hash"], ["update_ts", "fetch_id", "position"])
+    return _with_discipline_id(first)
 
 
 def _one_row_per_document(polls: DataFrame) -> DataFrame:

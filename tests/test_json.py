@@ -51,6 +51,12 @@ def test_content_hash_is_equal_exactly_for_equal_values(spark, shape, wrapping):
         {'{"a":0}', '{"a":-0.0}', '{"a":-0e1}'},
         {r'{"a":"\" 1.0","b":1}', r'{"a":"\" 1.0","b":1e0}'},
         {r'{"a":"\" 1","b":1e0}'},
+        {'{"a":1e20}', '{"a":100000000000000000000}', '{"a":0.01E+22}'},
+        {'{"a":1e18}', '{"a":1000000000000000000}'},
+        {'{"a":1e-19}', '{"a":0.0000000000000000001}'},
+        {'{"a":12345678901234567890e0}', '{"a":12345678901234567890}'},
+        {'{"a":12345678901234567891e0}'},
+        {'{"a":-1e400}', '{"a":-10e399}'},
         {'{"a":9007199254740993}'},
         {'{"a":9007199254740992}'},
         *({text} for text in ('{"a":1}', '{"a":"1"}', '{"a":[1,2]}', '{"a":[2,1]}', '{"a":null}', "{}", None)),
@@ -99,6 +105,17 @@ def test_fields_of_every_kind(spark):
     assert tuple(row) == (12, "true", None, '"text"', None, 4, [None, None, 3])
 
 
+def test_documents_keep_their_numbers_as_they_came(spark):
+    rows = texts(spark, '{"t": 1.50, "d": [{"id": 5.0}, 1e2, 0.12345678901234567890123456789012345678901, ": 1.0"]}')
+    row = with_fields(rows, "json", t=text("t"), d=document("d")).first()
+    assert (row.t, row.d) == ("1.50", '[{"id":5.0},1e2,0.12345678901234567890123456789012345678901,": 1.0"]')
+
+
+def test_hashing_accepts_no_broken_number(spark):
+    rows = texts(spark, '[{"a": 01.5}]', '[{"a": 1.5.5}]', '[{"a": 1, 1.5: 2}]', '[{"a": 1.}]', '[{"a": 1e}]')
+    assert bag(inspect_json(rows, ["json"], ARRAY_OF_OBJECTS, hash_values=True), "fault") == {(NOT_JSON,): 5}
+
+
 def test_expand_numbers_elements_and_skips_empty_lists(spark):
     expanded = expand(texts(spark, '[{"id": 5}, {}, {"id": 5}]', "[]", None), "json", id=integer("id"))
     assert bag(expanded, "position", "id") == bag([(1, 5), (2, None), (3, 5)])
