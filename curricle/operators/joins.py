@@ -3,10 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curricle.session import materialize
+
+MAX_BROADCAST_KEYS = 1_000_000
 
 _MORE_PARTITIONS_THAN_ANY_TABLE = 10_000_000
 
 
+class KeySet:
+    """Stored and counted rows, by whose keys a large table is cut down before any shuffle.
+
+    Adaptive execution learns that a side is small only after it has shuffled both. Here the count is known first.
+    Up to `MAX_BROADCAST_KEYS` keys are broadcast; more make a batch large enough to be worth the shuffle.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.rows, self._keys = materialize(rows), list(keys or rows.columns)
+        self.count = self.rows.count()
+
+    def cut(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that have one of the keys."""
+        keys = self.rows.select(*self._keys)
+        if self.count > MAX_BROADCAST_KEYS:
+            return among(table, keys)
+        return table.join(F.broadcast(keys), self._keys, "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split, if `table` proves too large to broadcast.
 

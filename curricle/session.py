@@ -7,29 +7,35 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+import curricle
+
+# Tasks carry the code they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(curricle)
+
+# What the warehouse's plans rely on, in whichever session they run.
+PLANNING = {
     # Split a skewed join even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed JSON grows many times over when it is flattened, so file sizes say little about a join
     # side. Broadcast only what a shuffle has measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    # A megabyte of shuffled JSON is about a second of parsing, so small shuffles still deserve every core.
+    # A megabyte of compressed JSON is about a second of parsing, so small inputs still deserve every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+SETTINGS = {
+    **PLANNING,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
     # A run consists of many short stages; these three cut the time spent between them.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Stream state has a row per plan and never expires, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Spark removes a checkpoint of its own once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -41,6 +47,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def adopt(spark: SparkSession) -> None:
+    """Give a session from elsewhere the `PLANNING` settings that its owner has not chosen.
+
+    An owner who has set a broadcast threshold has taken planning in hand, and nothing is changed.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        for name, value in PLANNING.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's executors are threads of its own JVM."""
     master = spark.sparkContext.master

@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curricle.operators.constraints import duplicate_keys
-from curricle.operators.joins import lookup
+from curricle.operators.joins import KeySet, lookup
 from curricle.operators.row_ids import gapless_ids, increasing_ids
 from curricle.session import scratch_folder
 from curricle.sources.files import Location
 
-_APPEND, _REPLACE, _UPSERT = "append", "replace", "upsert"
+_APPEND, _REPLACE, _UPSERT, _FOLD = "append", "replace", "upsert", "fold"
+_KEYED = (_UPSERT, _FOLD)
 _MARKER = re.compile(r"/load=(\d+)/_published\.(\w+)\.(\w+)$")
 
-# Readers list every load and resolve upserts with a join, so a table is rewritten as one load once this many
-# have piled up.
+# Readers list every load and resolve upserts with a join, so they are merged once this many have piled up.
 LOADS_PER_REWRITE = 256
 UPSERTS_PER_REWRITE = 16
 
@@ -93,33 +93,35 @@ class Warehouse:
             elif definition.read_text() not in ("", table.columns):
                 raise ConstraintError(f"{table.name} exists with other columns: {definition.read_text()}")
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is published now; empty if it never was."""
+    def read(self, table: Table, only: KeySet | None = None) -> DataFrame:
+        """The table as it is published now, empty if it never was, or `only` its rows with some values of its key."""
         loads = self._live_loads(table)
         if not loads:
             return table.empty(self.spark)
-        rows = self._scan(table, loads)
-        upserts = [load for load in loads[1:] if load.mode == _UPSERT]
+        rows = self._scan(table, loads, only)
+        upserts = [load for load in loads[1:] if load.mode in _KEYED]
         if not upserts:
             return rows.drop("load")
-        rewritten = self._scan(table, upserts).groupBy(*table.key).agg(F.max("load").alias("_since"))
+        rewritten = self._scan(table, upserts, only).groupBy(*table.key).agg(F.max("load").alias("_since"))
         current = lookup(rows, rewritten, table.key).where(F.col("load") >= F.coalesce("_since", "load"))
         return current.select(*rows.columns).drop("load")
 
     def append(self, table: Table, rows: DataFrame, delivery: str = "") -> None:
-        """Add rows, numbering them if the table has a serial id. A named delivery is added only once."""
+        """Add rows, numbering those that lack the table's serial id. A named delivery is added only once."""
         if delivery and self.has_loaded(table, delivery):
             return
-        self._publish(table, self.numbered(table, rows) if table.id_order else rows, _APPEND, delivery)
+        unnumbered = table.id_order and "id" not in rows.columns
+        self._publish(table, self.numbered(table, rows) if unnumbered else rows, _APPEND, delivery)
         self._rewrite_if_piled_up(table)
 
     def append_unseen(self, table: Table, rows: DataFrame, identity: str, delivery: str = "") -> None:
         """Add the rows whose value of the column `identity` no stored row has."""
         self.append(table, rows.join(self.read(table), identity, "left_anti"), delivery)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole table. They may be derived from the table itself."""
-        self._publish(table, rows, _REPLACE)
+    def replace(self, table: Table, rows: DataFrame, delivery: str = "") -> None:
+        """Make `rows`, which may be derived from the table itself, the whole table; once for a named delivery."""
+        if not (delivery and self.has_loaded(table, delivery)):
+            self._publish(table, rows, _REPLACE, delivery)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in place of all stored rows with their keys. Other rows are not written again."""
@@ -136,7 +138,7 @@ class Warehouse:
         return max((load.number for load in self._published(table)), default=0)
 
     def has_loaded(self, table: Table, delivery: str) -> bool:
-        """Whether an append of that delivery was completed."""
+        """Whether a write of that delivery was completed."""
         return any(load.delivery == _short_name(delivery) for load in self._published(table))
 
     def obsolete_folders(self, table: Table) -> list[str]:
@@ -146,9 +148,17 @@ class Warehouse:
         return [self._load_folder(table, number) for number in settled if number not in live]
 
     def _rewrite_if_piled_up(self, table: Table) -> None:
-        modes = [load.mode for load in self._live_loads(table)]
-        if len(modes) >= LOADS_PER_REWRITE or modes.count(_UPSERT) >= UPSERTS_PER_REWRITE:
+        """Upserts are folded into one, and join the rest of the table only once they have as many rows."""
+        loads = self._live_loads(table)
+        upserts = [load for load in loads if load.mode in _KEYED]
+        if len(loads) < LOADS_PER_REWRITE and len(upserts) < UPSERTS_PER_REWRITE:
+            return
+        crowded = len(loads) >= LOADS_PER_REWRITE
+        if crowded or 2 * self._scan(table, upserts).count() >= self._scan(table, loads).count():
             self.replace(table, self.read(table))
+        else:
+            upserted = KeySet(self._scan(table, upserts).select(*table.key).distinct())
+            self._publish(table, self.read(table, upserted), _FOLD)
 
     def _publish(self, table: Table, rows: DataFrame, mode: str, delivery: str = "") -> None:
         self.declare(table)
@@ -164,14 +174,16 @@ class Warehouse:
         schema = StructType.fromDDL(table.columns)
         rows.select(*schema.names).to(schema).write.parquet(folder)
 
-    def _scan(self, table: Table, loads: list[_Load]) -> DataFrame:
+    def _scan(self, table: Table, loads: list[_Load], only: KeySet | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{table.columns}, load int").option("basePath", self._folder(table))
-        return reader.parquet(*(self._load_folder(table, load.number) for load in loads))
+        rows = reader.parquet(*(self._load_folder(table, load.number) for load in loads))
+        return rows if only is None else only.cut(rows).select(*rows.columns)
 
     def _live_loads(self, table: Table) -> list[_Load]:
         loads = self._published(table)
-        last_replace = max((load.number for load in loads if load.mode == _REPLACE), default=0)
-        return [load for load in loads if load.number >= last_replace]
+        last = {load.mode: load.number for load in loads}
+        loads = [load for load in loads if load.number >= last.get(_REPLACE, 0)]
+        return [load for load in loads if load.mode not in _KEYED or load.number >= last.get(_FOLD, 0)]
 
     def _published(self, table: Table) -> list[_Load]:
         markers = Location(self.spark, f"{self._folder(table)}/load=*/_published.*").matches()

@@ -12,9 +12,29 @@ from curricle.warehouse.store import Table
 VERSION_ORDER = ("update_ts", "fetch_id")
 
 
-def quarantine_of(feed: Feed) -> Table:
+def quarantine_of(feed: Feed, layer: str = "quarantine") -> Table:
     """A feed's rejected rows, exactly as they landed, and why."""
-    return Table(f"quarantine.{feed.name}", f"{feed.schema}, reason string")
+    return Table(f"{layer}.{feed.name}", f"{feed.schema}, reason string")
+
+
+def consumed_files_of(target: Table) -> Table:
+    """The landed files that a table has been loaded from, and for which days of arrival; null is no bound."""
+    return _progress(target, "files", "path string, size bigint, modified bigint, loaded_from date, loaded_before date")
+
+
+def outcomes_of(target: Table) -> Table:
+    """What became of each poll that was offered to a table, and in which of its runs."""
+    return _progress(target, "outcomes", "fetch_id bigint, run int, outcome string")
+
+
+def work_list_of(target: Table, scope: str = "") -> Table:
+    """The keys that a table, or one `scope` of it, was last loaded for."""
+    return _progress(target, "keys" + scope.encode().hex(), "key bigint")
+
+
+def held_polls_of(feed: Feed) -> Table:
+    """The polls that came before their key was listed, as they landed. Those without an outcome still wait."""
+    return Table(f"held.{feed.name}", feed.schema)
 
 
 def late_rows_of(history: Table) -> Table:
@@ -27,6 +47,10 @@ def overlong_values_of(dimension: Table) -> Table:
     return Table(f"{dimension.name}_overlong", "field string, id bigint, value string, length int, max_length int")
 
 
+def _progress(target: Table, subject: str, columns: str) -> Table:
+    return Table(f"progress.{target.name.replace('.', '_')}_{subject}", columns)
+
+
 # Staging keeps JSON as text. `content_hash` fingerprints that JSON by value, so later loads compare with
 # stored rows without reading or parsing their texts.
 
@@ -67,6 +91,7 @@ DISC_BY_YEAR = Table(
     "plan_id bigint, position int, ap_isu_id bigint, title string, academic_year string, wp_id bigint, "
     "work_programs string, snapshot int",
 )
+YEAR_SNAPSHOTS = Table("stg.disc_by_year_snapshots", "academic_year string, snapshot int")
 EVALUATION_TOOLS = Table("stg.evaluation_tools", "id bigint, type string, name string, wp_id bigint")
 UP_DESCRIPTION = Table(
     "stg.up_description",
@@ -191,6 +216,20 @@ MARKUP_TREND = Table("cdm.markup_trend", "day date, codes bigint, marked bigint,
 PLANS_BY_SLICE = Table("cdm.plans_by_slice", f"year int, slice string, member string, {_PLAN_SHARES}")
 DISCIPLINES_BY_SLICE = Table("cdm.disciplines_by_slice", f"slice string, member string, year int, {_DISCIPLINE_SHARES}")
 TREND_BY_SLICE = Table("cdm.trend_by_slice", f"week_start date, {DISCIPLINES_BY_SLICE.columns}")
+TREND_BY_DIRECTION = Table(
+    "cdm.trend_by_direction",
+    f"week_start date, dir_constr_id bigint, selection_year int, isu_id bigint, title string, {_DISCIPLINE_SHARES}",
+)
+TREND_BY_EDITOR = Table(
+    "cdm.trend_by_editor",
+    f"week_start date, editor_id bigint, username string, first_name string, last_name string, {_DISCIPLINE_SHARES}",
+)
+TREND_BY_PLAN = Table("cdm.discipline_trend_by_plan", f"week_start date, plan_id bigint, {_DISCIPLINE_SHARES}")
+DAILY_FIGURES = Table("cdm.daily_figures", "kpi string, day date, hits bigint, total bigint", key=("kpi", "day"))
+RESTATEMENTS = Table(
+    "cdm.restatements",
+    "kpi string, day date, old_hits bigint, old_total bigint, new_hits bigint, new_total bigint, change string",
+)
 OFFICE_REPORT = Table(
     "cdm.office_report",
     "up_id bigint, edu_program_name string, discipline_code bigint, wp_title string, unit_title string, "
@@ -207,6 +246,10 @@ REPORTS = (
     PLANS_BY_SLICE,
     DISCIPLINES_BY_SLICE,
     TREND_BY_SLICE,
+    TREND_BY_DIRECTION,
+    TREND_BY_EDITOR,
+    TREND_BY_PLAN,
+    DAILY_FIGURES,
     OFFICE_REPORT,
     MISSING_MARKUP,
 )

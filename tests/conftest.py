@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -78,3 +79,26 @@ def with_settings(spark):
                 spark.conf.set(name, value)
 
     return changed
+
+
+@pytest.fixture
+def shuffled_rows(spark, tmp_path_factory):
+    """A function that runs an action and tells from Spark's event log how many rows it wrote to shuffles."""
+
+    def measure(action: Callable[[], object]) -> int:
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        place = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "log").read_text())))
+
+    return measure

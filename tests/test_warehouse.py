@@ -66,6 +66,16 @@ def test_piled_up_upserts_are_folded_into_one_load(warehouse, items, monkeypatch
     assert [Path(folder).name for folder in warehouse.obsolete_folders(ITEMS)] == ["load=1", "load=2", "load=3"]
 
 
+def test_few_upserted_rows_are_folded_without_rewriting_the_rest(warehouse, items, monkeypatch):
+    monkeypatch.setattr(store, "UPSERTS_PER_REWRITE", 2)
+    warehouse.append(ITEMS, items(*((key, "base") for key in range(20))))
+    warehouse.upsert(ITEMS, items((1, "a")))
+    warehouse.append(ITEMS, items((1, "b")))
+    warehouse.upsert(ITEMS, items((2, "c")))
+    assert bag(warehouse.read(ITEMS).where("key < 3")) == bag([(0, "base"), (1, "a"), (1, "b"), (2, "c")])
+    assert [Path(folder).name for folder in warehouse.obsolete_folders(ITEMS)] == ["load=2", "load=4"]
+
+
 def test_a_rewrite_does_not_forget_the_deliveries(warehouse, items, monkeypatch):
     monkeypatch.setattr(store, "LOADS_PER_REWRITE", 2)
     for delivery in ("monday", "tuesday", "monday"):
