@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from curricle.jobs import detail, ingest, reporting
+from curricle.jobs import detail, ingest, reporting, restatement
 from curricle.jobs.backfill import backfill_nightly
 from curricle.jobs.crawl import Crawl, Paths
 from curricle.queries import catalogue, defaults
@@ -118,7 +118,7 @@ class _Run:
 
     def dashboard(self) -> None:
         """Take plan polls through all layers to the four headline figures."""
-        reporting.run_dashboard(self.landing, self.warehouse, self.given.intake_year)
+        reporting.run_dashboard(self.landing, self.warehouse, self.given.intake_year, daily=True)
         self.warehouse.read(tables.DASHBOARD).show(truncate=False)
 
     def publish(self) -> None:
@@ -133,6 +133,11 @@ class _Run:
         """Put late polls in their places in the three staged histories."""
         backfill_nightly(self.landing, self.warehouse).show(truncate=False)
 
+    def restate(self) -> None:
+        """Carry late polls through to the daily figures, and show those that change."""
+        compared = restatement.restate(self.landing, self.warehouse, self.given.intake_year)
+        compared.where(compared.change != restatement.SAME).orderBy("day", "kpi").show(truncate=False)
+
     def stream(self) -> None:
         """Keep a live table up to date as polls land."""
         follower = Follower(self.landing, self.warehouse, self.given.files_per_batch, self.given.interval)
@@ -164,6 +169,7 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
     _Run.dashboard: ("--landing", "--warehouse", "--loaded-from", "--intake-year"),
     _Run.publish: ("--warehouse", "--config"),
     _Run.backfill: ("--landing", "--warehouse"),
+    _Run.restate: ("--landing", "--warehouse", "--intake-year"),
     _Run.stream: ("stream", "--landing", "--warehouse", "--interval", "--files-per-batch"),
     _Run.query: ("query", "--landing", "--output"),
 }

@@ -1,14 +1,15 @@
 """Rebuild a staged history from the landed polls, after some of them arrived out of order."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curricle.jobs.ingest import Loads
 from curricle.operators.joins import among
 from curricle.plans import work_lists
 from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog
-from curricle.session import materialize
+from curricle.session import in_parallel, materialize
 from curricle.sources.landing import Landing
 from curricle.warehouse import Warehouse
 
@@ -17,14 +18,32 @@ INSERT, DELETE = "insert", "delete"
 
 def backfill_nightly(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Backfill the three histories of the nightly ingestion; returns the number of repairs of each kind."""
-    repairs = {PLAN_CONTENTS: backfill(landing, warehouse, PLAN_CONTENTS)}
-    listings = warehouse.read(PLAN_CONTENTS.table)
-    repairs[PLAN_DETAILS] = backfill(landing, warehouse, PLAN_DETAILS, work_lists.listed_plans(listings))
-    repairs[ANNOTATIONS] = backfill(landing, warehouse, ANNOTATIONS, work_lists.listed_codes(listings))
+    repairs = backfill_plans(landing, warehouse)
+    Loads(landing.so_far(), warehouse).annotations()
+    codes = work_lists.listed_codes(warehouse.read(PLAN_CONTENTS.table))
+    repairs[ANNOTATIONS] = backfill(landing, warehouse, ANNOTATIONS, codes)
     labelled = (made.select(F.lit(log.table.name).alias("table_name"), "action") for log, made in repairs.items())
     return reduce(DataFrame.union, labelled).groupBy("table_name", "action").count()
 
 
+def backfill_plans(landing: Landing, warehouse: Warehouse) -> dict[ChangeLog, DataFrame]:
+    """Backfill the plan listing and the plan details; returns the repairs of each.
+
+    What has landed is loaded first, so that no later run finds a poll that is in the history but has no outcome.
+    """
+    loads = Loads(landing.so_far(), warehouse)
+    loads.plan_disciplines()
+    # A backfill changes no plan's being listed, so the details need not wait for it.
+    plans = work_lists.listed_plans(warehouse.read(PLAN_CONTENTS.table))
+
+    def repair_details() -> DataFrame:
+        loads.plan_details()
+        return backfill(landing, warehouse, PLAN_DETAILS, plans)
+
+    repairs = in_parallel(landing.spark, partial(backfill, landing, warehouse, PLAN_CONTENTS), repair_details)
+    return dict(zip((PLAN_CONTENTS, PLAN_DETAILS), repairs, strict=True))
+
+
 def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list: DataFrame | None = None) -> DataFrame:
     """Make a history what it would be had every poll come in time; returns each version's `action`.
 
@@ -44,6 +63,6 @@ def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list:
     )
     if not repairs.isEmpty():
         staying = among(stored, repairs.select(*key)).join(repairs, "fetch_id", "left_anti")
-        added = warehouse.numbered(table, batch.with_texts(missing))
+        added = batch.with_texts(warehouse.numbered(table, missing))
         warehouse.upsert(table, staying.unionByName(added.select(*staying.columns)))
     return repairs

@@ -1,18 +1,22 @@
 """From landed polls to the staging layer.
 
-Every load can be repeated: offered the same rows again, it stores nothing new. The nightly ones also note in
-the warehouse which delivery they have finished, so a restarted run does not even read what is already done.
+Every load can be repeated: offered the same rows again, it stores nothing new. The nightly ones also record which
+files they have consumed, so that they read only what is new, and what became of every poll, so that each is
+settled once: as stored, unchanged, late or quarantined. A poll whose key is not listed yet is held until it is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curricle.jobs.arrivals import new_arrivals, run_number
 from curricle.jobs.quarantine import quarantine, quarantine_landed
-from curricle.operators.history import LATE, STORED, newer_than_stored
+from curricle.operators.history import LATE, STORED, UNCHANGED, classify, newer_than_stored
+from curricle.operators.joins import KeySet, among, not_among
 from curricle.operators.timelines import Timeline
 from curricle.plans import staging, work_lists
 from curricle.plans.change_logs import ANNOTATIONS, NO_INTEGER_KEY, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog, PollBatch
@@ -21,6 +25,8 @@ from curricle.sources import feeds
 from curricle.sources.landing import Landing
 from curricle.warehouse import Table, Warehouse, tables
 
+QUARANTINED, UNLISTED = "quarantined", "unlisted"
+
 # The tables of the nightly run and the feeds they come from.
 NIGHTLY = {
     tables.DIR_DISC: feeds.PLAN_LIST,
@@ -56,6 +62,17 @@ def summarize(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, (summary(table, feed) for table, feed in NIGHTLY.items()))
 
 
+def account_for_polls(warehouse: Warehouse) -> DataFrame:
+    """Every poll that the nightly runs have seen, with its `source`, its `outcome` and the `run` that settled it."""
+
+    def of_feed(table: Table, feed: feeds.Feed) -> DataFrame:
+        settled = warehouse.read(tables.outcomes_of(table))
+        polls = settled.join(warehouse.read(tables.held_polls_of(feed)).select("fetch_id"), "fetch_id", "full")
+        return polls.fillna({"outcome": UNLISTED}).select(F.lit(feed.name).alias("source"), *settled.columns)
+
+    return reduce(DataFrame.union, (of_feed(table, feed) for table, feed in NIGHTLY.items()))
+
+
 def run_mart_feeds(landing: Landing, warehouse: Warehouse, academic_year: str) -> None:
     """Stage the feeds that only the marts need: the registry, the tools, and a year's disciplines in detail."""
     loads = Loads(landing, warehouse)
@@ -79,12 +96,9 @@ class Loads:
         """Add a version to stg.dir_disc whenever a plan's directions or disciplines change."""
         self._extend_history(PLAN_CONTENTS)
 
-    def plan_details(self, listed_only: bool = True) -> DataFrame | None:
-        """Add a version to stg.op_dir whenever a plan's status, credit total or directions change.
-
-        Returns each poll's `outcome`, or None if this delivery had been loaded before.
-        """
-        return self._extend_history(PLAN_DETAILS, work_lists.listed_plans if listed_only else None)
+    def plan_details(self, listed_only: bool = True) -> None:
+        """Add a version to stg.op_dir whenever a plan's status, credit total or directions change."""
+        self._extend_history(PLAN_DETAILS, work_lists.listed_plans if listed_only else None)
 
     def annotations(self) -> None:
         """Add a version to stg.disc_annot whenever a listed code's prerequisites or outcomes change."""
@@ -92,23 +106,31 @@ class Loads:
 
     def unit_disciplines(self) -> None:
         """Add to stg.unit_disc each discipline document that its unit has not shown before."""
-        delivery = self.landing.delivery(feeds.UNIT)
-        documents = staging.unit_documents(self.landing.contents(feeds.UNIT))
-        self._store(feeds.UNIT, self.warehouse.append_unseen, tables.UNIT_DISC, documents, "content_hash", delivery)
+        with new_arrivals(self.landing, self.warehouse, feeds.UNIT, tables.UNIT_DISC) as polls:
+            if polls is not None:
+                _settle_unit_polls(self.warehouse, polls)
 
     def programs_by_year(self, academic_year: str) -> None:
         """Add to stg.wp_by_year each discipline document that a plan has not shown for that year before."""
-        plans = work_lists.plans_with_directions(self._listings())
-        documents = staging.year_documents(self.landing.contents(feeds.PLAN_YEAR), plans, academic_year)
-        self._store(feeds.PLAN_YEAR, self.warehouse.append_unseen, tables.WP_BY_YEAR, documents, "content_hash")
+        table, feed = tables.WP_BY_YEAR, feeds.PLAN_YEAR
+        plans = materialize(work_lists.plans_with_directions(self._listings()))
+        with self._rows_due(feed, plans, tables.work_list_of(table, academic_year)) as polls:
+            documents = staging.year_documents(feed.contents(polls), plans, academic_year)
+            self._store(feed, self.warehouse.append_unseen, table, documents, "content_hash")
 
     def disciplines_by_year(self, academic_year: str) -> None:
-        """Append to stg.disc_by_year a numbered snapshot of what each listed plan now teaches in that year."""
+        """Append to stg.disc_by_year a numbered snapshot of what each listed plan now teaches in that year.
+
+        A snapshot may have no rows, so it counts from when its number is entered in a table of its own.
+        """
         table, feed, landing = tables.DISC_BY_YEAR, feeds.PLAN_YEAR, self.landing.so_far()
-        delivery = f"{landing.delivery(feed)} {academic_year}{self._listing_version()}"
+        delivery = f"{landing.state(feed)} {academic_year} {self._listing_state()}"
+        if self.warehouse.has_loaded(tables.YEAR_SNAPSHOTS, delivery):
+            return
+        stamps = {"academic_year": F.lit(academic_year), "snapshot": F.lit(self.warehouse.version(table) + 1)}
         rows = staging.year_snapshot(landing.usable(feed), work_lists.listed_plans(self._listings()), academic_year)
-        numbered = rows.withColumn("snapshot", F.lit(self.warehouse.version(table) + 1))
-        self._store(feed, self.warehouse.append, table, numbered, delivery)
+        self._store(feed, self.warehouse.append, table, rows.withColumns(stamps))
+        self.warehouse.append(tables.YEAR_SNAPSHOTS, landing.spark.range(0, 1, 1, 1).withColumns(stamps), delivery)
 
     def evaluation_tools(self) -> None:
         """Replace stg.evaluation_tools with the latest pass through each listing."""
@@ -123,51 +145,48 @@ class Loads:
 
     def plan_descriptions(self, registry_id: int | None = None) -> None:
         """Bring stg.up_description up to date for all listed plans, or for one registry id, listed or not."""
-        table = tables.UP_DESCRIPTION
-        records = staging.plan_descriptions(self.landing.usable(feeds.REGISTRY), self._registry_ids(registry_id))
-        fresh = newer_than_stored(records, self.warehouse.read(table), Timeline(table.key, "update_ts", ("fetch_id",)))
-        self._store(feeds.REGISTRY, self.warehouse.upsert, table, fresh)
+        table, feed, wanted = tables.UP_DESCRIPTION, feeds.REGISTRY, self._registry_ids(registry_id)
+        with self._rows_due(feed, wanted, tables.work_list_of(table)) as replies:
+            records = staging.plan_descriptions(feed.usable(replies), wanted)
+            versions = Timeline(table.key, "update_ts", ("fetch_id",))
+            fresh = newer_than_stored(records, self.warehouse.read(table), versions)
+            self._store(feed, self.warehouse.upsert, table, fresh)
 
     def plan_blocks(self, registry_ids: Sequence[int] | None = None) -> None:
         """Append to stg.up_isu the registry's full records of all listed plans, or of the chosen ones."""
-        wanted = self._registry_ids()
+        table, feed, wanted = tables.UP_ISU, feeds.REGISTRY, self._registry_ids()
         if registry_ids is not None:
             wanted = wanted.where(F.col("ap_isu_id").isin(*registry_ids))
-        records = staging.plan_blocks(self.landing.usable(feeds.REGISTRY), wanted)
-        self._store(feeds.REGISTRY, self.warehouse.append_unseen, tables.UP_ISU, records, "fetch_id")
+        with self._rows_due(feed, wanted, tables.work_list_of(table)) as replies:
+            records = staging.plan_blocks(feed.usable(replies), wanted)
+            self._store(feed, self.warehouse.append_unseen, table, records, "fetch_id")
 
     def replace_plan_blocks(self, registry_id: int) -> None:
         """Replace what stg.up_isu holds for one registry id with the landed replies for it."""
         records = staging.plan_blocks(self.landing.usable(feeds.REGISTRY), self._registry_ids(registry_id))
         self._store(feeds.REGISTRY, self.warehouse.upsert, tables.UP_ISU, records)
 
-    def _extend_history(
-        self, log: ChangeLog, work_list: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame | None:
-        delivery = self.landing.delivery(log.feed) + (self._listing_version() if work_list else "")
-        targets = (log.table, tables.quarantine_of(log.feed))
-        if all(self.warehouse.has_loaded(table, delivery) for table in targets):
-            return None
-        batch = log.batch(self.landing, reused=True)
-        keys = work_list(self._listings()) if work_list else None
-        outcomes, _ = in_parallel(
-            self.landing.spark,
-            lambda: self._append_changes(batch, keys, delivery),
-            lambda: quarantine(self.warehouse, log.feed, batch.rejected(), delivery),
-        )
-        return outcomes
-
-    def _append_changes(self, batch: PollBatch, work_list: DataFrame | None, delivery: str) -> DataFrame:
-        warehouse, log = self.warehouse, batch.log
-        history = warehouse.read(log.table)
-        outcomes = batch.outcomes(history, work_list)
-        if warehouse.version(log.table):
-            # Late rows go first: once the history has grown, more rows would look late.
-            outcomes = materialize(outcomes)
-            late = outcomes.where(F.col("outcome") == LATE).join(history, "fetch_id", "left_anti")
-            warehouse.append_unseen(tables.late_rows_of(log.table), batch.with_texts(late), "fetch_id")
-        warehouse.append(log.table, batch.with_texts(outcomes.where(F.col("outcome") == STORED)), delivery)
-        return outcomes
+    def _extend_history(self, log: ChangeLog, work_list: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Offer the history the polls of new files, and the held ones whose keys have been listed since."""
+        warehouse, held = self.warehouse, tables.held_polls_of(log.feed)
+        with new_arrivals(self.landing, warehouse, log.feed, log.table) as arrived:
+            keys = materialize(work_list(self._listings())) if work_list else None
+            offered = [] if arrived is None else [arrived]
+            if warehouse.version(held) and not (released := _released_polls(warehouse, log, keys)).isEmpty():
+                offered.append(released)
+            if offered:
+                _settle_polls(warehouse, PollBatch(log, reduce(DataFrame.unionByName, offered), reused=True), keys)
+
+    @contextmanager
+    def _rows_due(self, feed: feeds.Feed, keys: DataFrame, last_keys: Table) -> Iterator[DataFrame]:
+        """The delivery's rows, and the earlier rows of those `keys` that the last load was not for."""
+        rows = self.landing.rows(feed)
+        if self.landing.loaded_from:
+            new_keys = KeySet(not_among(keys, self.warehouse.read(last_keys).toDF(*keys.columns)))
+            if new_keys.count:
+                rows = rows.unionByName(new_keys.cut(self.landing.earlier().rows(feed)))
+        yield rows
+        self.warehouse.replace(last_keys, keys.toDF("key"))
 
     def _store(self, feed: feeds.Feed, write: Callable, *arguments: object) -> None:
         """Call one of the warehouse's write methods, and quarantine the feed's unusable rows meanwhile."""
@@ -180,10 +199,67 @@ class Loads:
             return self.warehouse.read(tables.DIR_DISC)
         return PLAN_CONTENTS.renamed(self.landing.so_far().usable(feeds.PLAN_LIST))
 
-    def _listing_version(self) -> str:
-        return f" listed by {self.warehouse.version(tables.DIR_DISC) or self.landing.delivery(feeds.PLAN_LIST)}"
+    def _listing_state(self) -> str:
+        return f"listed by {self.warehouse.version(tables.DIR_DISC) or self.landing.so_far().state(feeds.PLAN_LIST)}"
 
     def _registry_ids(self, only: int | None = None) -> DataFrame:
         if only is None:
-            return work_lists.registry_ids(self._listings())
+            return materialize(work_lists.registry_ids(self._listings()))
         return self.landing.spark.range(only, only + 1, numPartitions=1).toDF("ap_isu_id")
+
+
+def _released_polls(warehouse: Warehouse, log: ChangeLog, keys: DataFrame | None) -> DataFrame:
+    """The held polls that are on the work list by now and that no finished run has settled."""
+    held = warehouse.read(tables.held_polls_of(log.feed))
+    finished = warehouse.read(tables.outcomes_of(log.table)).where(F.col("run") < run_number(warehouse, log.table))
+    due = held.select("fetch_id", log.landed_key.alias("key"))
+    due = (due if keys is None else among(due, keys.toDF("key"))).join(finished, "fetch_id", "left_anti")
+    return KeySet(due.select("fetch_id")).cut(held)
+
+
+def _settle_polls(warehouse: Warehouse, batch: PollBatch, keys: DataFrame | None) -> None:
+    """Decide each new poll's outcome, record it, and only then act on it.
+
+    Whether a poll is late depends on the history at that moment. A run that is resumed therefore takes over the
+    outcomes recorded under its number and completes their writes, even if more has landed in between.
+    """
+    log, run = batch.log, run_number(warehouse, batch.log.table)
+    ledger, outcome = tables.outcomes_of(log.table), F.col("outcome")
+    history, recorded = warehouse.read(log.table), warehouse.read(ledger)
+    any_can_be_late = warehouse.version(ledger) or warehouse.version(log.table)
+
+    def decide_and_store() -> None:
+        polls = batch.observations(keys)
+        unfinished = polls.join(recorded.where(F.col("run") == run).drop("run"), "fetch_id")
+        promised = history.unionByName(unfinished.where(outcome == STORED), allowMissingColumns=True)
+        decided = classify(polls.join(recorded, "fetch_id", "left_anti"), promised, log.timeline, *log.tracked)
+        decided = materialize(decided.unionByName(unfinished))
+        rejected = batch.rejected(with_texts=False).select("fetch_id", F.lit(QUARANTINED))
+        entries = decided.select("fetch_id", "outcome").union(rejected).withColumn("run", F.lit(run))
+        warehouse.append_unseen(ledger, entries, "fetch_id")
+
+        unstored = decided.join(history, "fetch_id", "left_anti")
+        if any_can_be_late:
+            late = batch.with_texts(unstored.where(outcome == LATE))
+            warehouse.append_unseen(tables.late_rows_of(log.table), late, "fetch_id")
+        warehouse.append(log.table, batch.with_texts(warehouse.numbered(log.table, unstored.where(outcome == STORED))))
+
+    steps = [decide_and_store, lambda: quarantine(warehouse, tables.quarantine_of(log.feed), batch.rejected())]
+    if keys is not None:
+        steps.append(lambda: warehouse.append_unseen(tables.held_polls_of(log.feed), batch.unlisted(keys), "fetch_id"))
+    in_parallel(warehouse.spark, *steps)
+
+
+def _settle_unit_polls(warehouse: Warehouse, polls: DataFrame) -> None:
+    """Both writes can be repeated and neither depends on time, so the outcomes are read off their tables."""
+    table, feed, rejects = tables.UNIT_DISC, feeds.UNIT, tables.quarantine_of(feeds.UNIT)
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append_unseen(table, staging.unit_documents(feed.contents(polls)), "content_hash"),
+        lambda: quarantine(warehouse, rejects, feed.screen(polls)),
+    )
+    stored = warehouse.read(table).select("fetch_id", F.lit(STORED).alias("outcome")).distinct()
+    written = stored.union(warehouse.read(rejects).select("fetch_id", F.lit(QUARANTINED)))
+    entries = polls.select("fetch_id").distinct().join(written, "fetch_id", "left").fillna({"outcome": UNCHANGED})
+    numbered = entries.withColumn("run", F.lit(run_number(warehouse, table)))
+    warehouse.append_unseen(tables.outcomes_of(table), numbered, "fetch_id")

@@ -5,22 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curricle.jobs.arrivals import new_arrivals
 from curricle.session import in_parallel
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
-from curricle.warehouse import Warehouse, tables
+from curricle.warehouse import Table, Warehouse, tables
 
 
-def quarantine(warehouse: Warehouse, feed: feeds.Feed, screened: DataFrame, delivery: str = "") -> None:
+def quarantine(warehouse: Warehouse, table: Table, screened: DataFrame) -> None:
     """Store each of the screened rows that has a `reason`, once, with its raw text."""
-    rejected = screened.where(F.isnotnull("reason")).distinct()
-    warehouse.append_unseen(tables.quarantine_of(feed), rejected, "fetch_id", delivery)
+    warehouse.append_unseen(table, screened.where(F.isnotnull("reason")).distinct(), "fetch_id")
 
 
 def quarantine_landed(landing: Landing, warehouse: Warehouse, feed: feeds.Feed) -> None:
-    """Screen what has landed for one feed, unless that was done before."""
-    delivery = landing.delivery(feed)
-    quarantine(warehouse, feed, landing.screened(feed), delivery)
+    """Screen the files of one feed that have not been screened before."""
+    table = tables.quarantine_of(feed)
+    with new_arrivals(landing, warehouse, feed, table) as rows:
+        if rows is not None:
+            quarantine(warehouse, table, feed.screen(rows))
 
 
 def quarantine_all(landing: Landing, warehouse: Warehouse) -> None:

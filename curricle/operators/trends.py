@@ -1,11 +1,11 @@
 """Counts of entities by their state at the end of every day or week."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curricle.functions.scalars import holds
 from curricle.operators.joins import lookup
 from curricle.operators.ranking import newest
 from curricle.operators.timelines import Timeline
@@ -31,36 +31,43 @@ WEEK = Period("week_start", 7)
 
 
 def running_counts(
-    history: DataFrame, timeline: Timeline, period: Period, groups: DataFrame | None = None, **conditions: Column
+    history: DataFrame,
+    timeline: Timeline,
+    period: Period,
+    groups: DataFrame | None = None,
+    by: Sequence[str] = (),
+    **measures: Column,
 ) -> DataFrame:
-    """For each period, the number of entities whose latest row meets each named condition.
+    """For each period, each named measure summed over the entities' latest rows. A condition counts as 0 or 1.
 
     An entity (a key of the timeline) counts from its first row to the last period of the whole history,
-    quiet periods included. `groups` splits the counts by whatever columns it has beside the keys. An entity
-    may be in several groups; one that is in none falls into the group of nulls.
+    quiet periods included. The sums are split `by` some of the keys, and by whatever columns `groups` has beside the
+    keys. An entity may be in several groups; one that is in none falls into the group of nulls.
 
-    Entities are never paired with the calendar. Each contributes +1 or -1 when a condition flips; these are
-    summed per period, and only the sums are carried forward.
+    Entities are never paired with the calendar. Each contributes its differences from period to period; these are
+    summed per group, and each running total is repeated only until the next one.
     """
     step, keys = period.column, timeline.keys
-    flags = history.select(
-        *keys,
-        *timeline.order,
-        period.start(timeline.time).alias(step),
-        *(holds(condition).cast("int").alias(name) for name, condition in conditions.items()),
-    )
+    amounts = (F.coalesce(measure.cast("int"), F.lit(0)).alias(name) for name, measure in measures.items())
+    measured = history.select(*keys, *timeline.order, period.start(timeline.time).alias(step), *amounts)
     # One row per entity and period is left, so the calendar bounds the window.
-    closing = newest(flags, [*keys, step], timeline.order)
+    closing = newest(measured, [*keys, step], timeline.order)
     periods = Window.partitionBy(*keys).orderBy(step)
-    flips = closing.withColumns({name: F.col(name) - F.lag(name, default=0).over(periods) for name in conditions})
-
-    by = []
+    moves = closing.withColumns({name: F.col(name) - F.lag(name, default=0).over(periods) for name in measures})
     if groups is not None:
-        by = [column for column in groups.columns if column not in keys]
-        flips = lookup(flips, groups, keys)
-    sums = [F.sum(name).alias(name) for name in conditions]
-    net_flips = materialize(flips.groupBy(step, *by).agg(*sums))
-    last_period = F.lit(net_flips.agg(F.max(step)).first()[0]).cast("date")
-    from_then_on = F.sequence(F.unix_date(step), F.unix_date(last_period), F.lit(period.days))
-    carried = net_flips.withColumn(step, F.explode(from_then_on))
-    return carried.groupBy(F.date_from_unix_date(step).alias(step), *by).agg(*sums)
+        by = [*by, *(column for column in groups.columns if column not in keys)]
+        moves = lookup(moves, groups, keys)
+    net_moves = materialize(moves.groupBy(step, *by).agg(*(F.sum(name).alias(name) for name in measures)))
+    return _carry_forward(net_moves, period, by, list(measures))
+
+
+def _carry_forward(net_moves: DataFrame, period: Period, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """A group has at most one row per period, so the calendar bounds this window too."""
+    step = period.column
+    last_period = F.lit(net_moves.agg(F.max(F.unix_date(step))).first()[0]).cast("int")
+    group = Window.partitionBy(F.struct(*by, F.isnull(step))).orderBy(step)
+    totals = {name: F.sum(name).over(group) for name in measures}
+    until = F.coalesce(F.lead(F.unix_date(step)).over(group) - period.days, last_period)
+    carried = net_moves.withColumns({**totals, "_until": until})
+    days = carried.withColumn(step, F.explode(F.sequence(F.unix_date(step), "_until", F.lit(period.days))))
+    return days.select(F.date_from_unix_date(step).alias(step), *by, *measures)

@@ -7,16 +7,16 @@ polls are ordered and compared as narrow rows, and only those that prove to be c
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curricle.functions.scalars import as_integer, digest
-from curricle.operators.history import classify
-from curricle.operators.joins import among, never_broadcast
+from curricle.operators.joins import among, never_broadcast, not_among
 from curricle.operators.nested import inspect_json, with_costly_column
 from curricle.operators.timelines import Timeline, changes
-from curricle.session import materialize
+from curricle.session import in_parallel, materialize, store
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
 from curricle.warehouse import Table, tables
@@ -50,9 +50,15 @@ class ChangeLog:
     def tracked(self) -> tuple[str, ...]:
         return (*self.compared, "content_hash")
 
+    @property
+    def landed_key(self) -> Column:
+        """The key of a row as it landed."""
+        name = next((landed for landed, staged in self.renames.items() if staged == self.key), self.key)
+        return as_integer(name) if self.key_is_text else F.col(name)
+
     def batch(self, landing: Landing, reused: bool = False) -> "PollBatch":
         """The feed's polls in a landing folder."""
-        return PollBatch(self, landing.rows(self.feed), landing.texts(self.feed), reused)
+        return PollBatch(self, landing.rows(self.feed), reused)
 
     def renamed(self, polls: DataFrame) -> DataFrame:
         """The polls under the table's column names."""
@@ -60,56 +66,56 @@ class ChangeLog:
 
 
 class PollBatch:
-    """Landed `polls` of a change log's feed, kept apart from their distinct JSON `texts`.
+    """Landed `polls` of a change log's feed, kept apart from their distinct JSON texts.
 
-    With `reused`, the inspected texts are stored, so that several jobs can build on them.
+    With `reused`, both are stored, so that several jobs can build on them and read only the columns they need.
     """
 
-    def __init__(self, log: ChangeLog, polls: DataFrame, texts: DataFrame, reused: bool = False):
+    def __init__(self, log: ChangeLog, polls: DataFrame, reused: bool = False):
         self.log = log
         json_columns = log.feed.json_columns
         text_hash = digest(*json_columns)
-        texts = with_costly_column(texts, "text_hash", text_hash)
+        texts = with_costly_column(polls.select(*json_columns).distinct(), "text_hash", text_hash)
         self._inspected = inspect_json(texts, json_columns, log.feed.shape, hash_values=True)
+        self._polls = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns).distinct()
         if reused:
-            self._inspected = materialize(self._inspected)
+            steps = partial(store, self._inspected, "texts"), partial(materialize, self._polls)
+            self._inspected, self._polls = in_parallel(polls.sparkSession, *steps)
             texts = self._inspected.drop("fault", "content_hash")
         self._texts = never_broadcast(texts)
-        self._polls = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns).distinct()
 
-    def observations(self) -> DataFrame:
-        """The usable polls, copies once, with `text_hash` and `content_hash` in place of their JSON."""
+    def observations(self, work_list: DataFrame | None = None) -> DataFrame:
+        """The usable polls, copies once, with `text_hash` and `content_hash` in place of their JSON.
+
+        With a one-column `work_list`, only those whose key is on it.
+        """
         log = self.log
-        narrow = log.renamed(self._polls.dropna(subset=log.feed.id_column).drop("load_date"))
-        if log.key_is_text:
-            narrow = narrow.withColumn(log.key, as_integer(log.key)).dropna(subset=log.key)
-        well_formed = self._inspected.where("fault IS NULL").select("text_hash", "content_hash")
-        return narrow.join(well_formed, "text_hash")
+        narrow = log.renamed(self._usable().drop("load_date")).withColumn(log.key, F.col("_key")).drop("_key")
+        return narrow if work_list is None else among(narrow, work_list.toDF(log.key))
 
     def versions(self, work_list: DataFrame | None = None) -> DataFrame:
         """The observations that a history built from this batch alone keeps."""
-        return self._listed(changes(self.observations(), self.log.timeline, *self.log.tracked), work_list)
-
-    def outcomes(self, history: DataFrame, work_list: DataFrame | None = None) -> DataFrame:
-        """The observations with the `outcome` of offering them to a stored history."""
-        return self._listed(classify(self.observations(), history, self.log.timeline, *self.log.tracked), work_list)
+        return changes(self.observations(work_list), self.log.timeline, *self.log.tracked)
 
     def with_texts(self, observations: DataFrame) -> DataFrame:
         """The observations with their JSON back, spelled exactly as it was polled."""
         return self.log.renamed(observations.join(self._texts, "text_hash"))
 
-    def rejected(self) -> DataFrame:
+    def unlisted(self, work_list: DataFrame) -> DataFrame:
+        """The usable polls whose key is not on the work list, as they landed."""
+        return not_among(self._usable(), work_list.toDF("_key")).join(self._texts, "text_hash")
+
+    def rejected(self, with_texts: bool = True) -> DataFrame:
         """The polls that the history cannot take, as they landed, with their `reason`."""
         faulty = self._inspected.where("fault IS NOT NULL").select("text_hash", "fault")
         screened = self.log.feed.with_reason(self._polls.join(faulty, "text_hash", "left"))
-        if self.log.key_is_text:
-            keyless = F.when(as_integer(self.log.key).isNull(), NO_INTEGER_KEY)
-            screened = screened.withColumn("reason", F.coalesce("reason", keyless))
-        return screened.where("reason IS NOT NULL").join(self._texts, "text_hash").drop("text_hash")
-
-    def _listed(self, rows: DataFrame, work_list: DataFrame | None) -> DataFrame:
-        """The rows whose key is on a one-column work list."""
-        return rows if work_list is None else among(rows, work_list.toDF(self.log.key))
+        keyless = F.when(self.log.landed_key.isNull(), NO_INTEGER_KEY)
+        rejected = screened.withColumn("reason", F.coalesce("reason", keyless)).where("reason IS NOT NULL")
+        return (rejected.join(self._texts, "text_hash") if with_texts else rejected).drop("text_hash")
+
+    def _usable(self) -> DataFrame:
+        keyed = self._polls.withColumn("_key", self.log.landed_key).dropna(subset=[self.log.feed.id_column, "_key"])
+        return keyed.join(self._inspected.where("fault IS NULL").select("text_hash", "content_hash"), "text_hash")
 
 
 PLAN_CONTENTS = ChangeLog(

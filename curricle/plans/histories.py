@@ -8,7 +8,7 @@ fills a new warehouse or catches up after an outage in one pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curricle.functions.json_fields import integer, read_records, text
+from curricle.functions.json_fields import Field, integer, read_records, text
 from curricle.operators.history import promote
 from curricle.operators.nested import expand
 from curricle.operators.ranking import newest
@@ -31,10 +31,13 @@ def new_plan_rows(op_dir: DataFrame, history: DataFrame, replay_days: bool) -> D
     )
 
 
-def new_discipline_rows(dir_disc: DataFrame, history: DataFrame, replay_days: bool) -> DataFrame:
+def new_discipline_rows(
+    dir_disc: DataFrame, history: DataFrame, replay_days: bool, description: Field = text("description")
+) -> DataFrame:
     """What to append to the discipline history: each change of status or description within a direction.
 
     Every discipline of a plan belongs to every direction of that plan, or to a null one if it has none.
+    `description` says how that field is read.
     """
     directions = read_records("dir_list", dir_constr_id=integer("id"), dir_isu_id=integer("ap_isu_id"))
     by_direction = _newest_per_run(dir_disc, replay_days).select(
@@ -47,7 +50,7 @@ def new_discipline_rows(dir_disc: DataFrame, history: DataFrame, replay_days: bo
         discipline_code=integer("discipline_code"),
         status=text("status"),
         title=text("title"),
-        description=text("description"),
+        description=description,
     ).where(F.isnotnull("constr_id"))
     timeline = _DISCIPLINE_IN_DIRECTION
     candidates = newest(pairs, [*timeline.keys, "run"], [*VERSION_ORDER, "position", "direction_index"])

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curricle.functions.curriculum import has_wrong_credits, is_verified, state_code
+from curricle.functions.json_fields import integer, read_records, text
 from curricle.functions.scalars import ratio
+from curricle.operators.joins import lookup
+from curricle.operators.nested import with_costly_column
 from curricle.operators.ranking import newest
 from curricle.operators.timelines import Timeline, with_previous
 from curricle.operators.trends import DAY, WEEK, running_counts
@@ -64,18 +67,61 @@ def trend_by_group(discipline_history: DataFrame, groups: DataFrame) -> DataFram
 
     `groups` has `wp_id` and the columns that name a group.
     """
+    return _weekly_shares(discipline_history, _VERSIONS, groups=groups.withColumnRenamed("wp_id", "constr_id"))
+
+
+def trend_by_direction(discipline_history: DataFrame, directions: DataFrame) -> DataFrame:
+    """Week by week, the approved and the described disciplines of each direction, under each of its intake years.
+
+    A discipline counts by what was last said of it in that direction, and stays even if its plan drops it.
+    """
+    in_direction = Timeline(("constr_id", "dir_constr_id"), "update_ts", ("fetch_id",))
+    shares = _weekly_shares(discipline_history, in_direction, by=["dir_constr_id"])
+    return _labelled(shares, directions.withColumnRenamed("constr_id", "dir_constr_id"))
+
+
+def trend_by_editor(discipline_history: DataFrame, editor_bridge: DataFrame, editors: DataFrame) -> DataFrame:
+    """Week by week, the approved and the described disciplines of each editor; null stands for having none."""
+    names = editors.select(F.col("id").alias("editor_id"), "username", "first_name", "last_name")
+    return _labelled(trend_by_group(discipline_history, editor_bridge), names)
+
+
+def discipline_trend_by_plan(dir_disc: DataFrame) -> DataFrame:
+    """Week by week, the approved and the described disciplines among those that each plan then held.
+
+    A version is counted within its own row, so no discipline is shuffled. A repeated one counts by its last entry.
+    """
+    entries = read_records("disc_list", id=integer("id"), status=text("status"), description=text("description"))
+    versions = dir_disc.select(F.col("constr_id").alias("plan_id"), *VERSION_ORDER, "disc_list")
+    versions = with_costly_column(versions, "entries", F.sort_array(F.transform(entries, _ranked_entry)))
+    held = F.expr("filter(entries, (entry, at) -> entry.id IS NOT NULL AND NOT entry.id <=> get(entries, at + 1).id)")
     counts = running_counts(
-        discipline_history,
-        _VERSIONS,
+        versions,
+        Timeline(("plan_id",), "update_ts", ("fetch_id",)),
         WEEK,
-        groups.withColumnRenamed("wp_id", "constr_id"),
-        disciplines=F.lit(True),
-        approved=F.col("status") == APPROVED,
-        annotated=F.isnotnull("description"),
+        by=["plan_id"],
+        disciplines=F.size(held),
+        approved=F.size(F.filter(held, lambda entry: entry.approved)),
+        annotated=F.size(F.filter(held, lambda entry: entry.annotated)),
     )
     return with_ratios(counts, ["approved", "annotated"], "disciplines")
 
 
+def daily_figures(plan_history: DataFrame, discipline_history: DataFrame, intake_year: int) -> DataFrame:
+    """The `hits` and `total` of each headline figure at the end of every day of its history."""
+    in_intake = F.col("year") == intake_year
+    versions = plan_history.groupBy("constr_id", *VERSION_ORDER).agg(
+        F.count_if(in_intake).alias("total"),
+        *(F.count_if(in_intake & condition).alias(kpi) for kpi, condition in _plan_figures().items()),
+    )
+    daily = (
+        running_counts(versions, _VERSIONS, DAY, **{name: F.col(name) for name in ("total", *_plan_figures())}),
+        running_counts(discipline_history, _VERSIONS, DAY, total=F.lit(True), **_discipline_figures()),
+    )
+    of_plans, of_disciplines = (counts.unpivot(["day", "total"], None, "kpi", "hits") for counts in daily)
+    return of_plans.union(of_disciplines).select("kpi", "day", "hits", "total")
+
+
 def plan_trend(plan_history: DataFrame, intake_year: int, norms: Mapping[str, int] = CREDIT_NORMS) -> DataFrame:
     """Day by day, an intake's plans, by their first direction: all, approved and with a wrong credit total."""
     in_intake = F.col("year") == intake_year
@@ -147,14 +193,7 @@ def dashboard(plan_history: DataFrame, discipline_history: DataFrame, intake_yea
     """The four headline figures as they stand now, one row each."""
     plans = _flag_current(plan_history).where(F.col("is_current") & (F.col("year") == intake_year))
     disciplines = newest(discipline_history, ["constr_id"], VERSION_ORDER)
-    of_plans = _figures(
-        plans, approved_plans=is_verified("status"), incorrect_credits=has_wrong_credits("qualification", "labor")
-    )
-    of_disciplines = _figures(
-        disciplines,
-        annotated_disciplines=F.isnotnull("description"),
-        approved_disciplines=F.col("status") == APPROVED,
-    )
+    of_plans, of_disciplines = _figures(plans, **_plan_figures()), _figures(disciplines, **_discipline_figures())
     return of_plans.unionByName(of_disciplines).withColumn("ratio", ratio("hits", "total"))
 
 
@@ -163,6 +202,33 @@ def with_ratios(counts: DataFrame, parts: Sequence[str], total: str) -> DataFram
     return counts.withColumns({f"{part}_ratio": ratio(part, total) for part in parts})
 
 
+def _plan_figures() -> dict[str, Column]:
+    return {"approved_plans": is_verified("status"), "incorrect_credits": has_wrong_credits("qualification", "labor")}
+
+
+def _discipline_figures() -> dict[str, Column]:
+    return {"annotated_disciplines": F.isnotnull("description"), "approved_disciplines": F.col("status") == APPROVED}
+
+
+def _weekly_shares(
+    history: DataFrame, timeline: Timeline, groups: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    parts = {"approved": F.col("status") == APPROVED, "annotated": F.isnotnull("description")}
+    counts = running_counts(history, timeline, WEEK, groups, by, disciplines=F.lit(True), **parts)
+    return with_ratios(counts, list(parts), "disciplines")
+
+
+def _labelled(shares: DataFrame, labels: DataFrame) -> DataFrame:
+    """Weekly shares with the further columns of `labels`, whose first one names the group, after that name."""
+    week, group, *figures = shares.columns
+    return lookup(shares, labels, group).select(week, *labels.columns, *figures)
+
+
+def _ranked_entry(entry: Column, position: Column) -> Column:
+    flags = (entry.status == APPROVED).alias("approved"), entry.description.isNotNull().alias("annotated")
+    return F.struct(entry.id.alias("id"), position.alias("position"), *flags)
+
+
 def _flag_current(plan_history: DataFrame) -> DataFrame:
     # A plan has at most one version per promotion run, so the calendar bounds this window.
     newest_version = F.max(F.struct(*VERSION_ORDER)).over(Window.partitionBy("constr_id"))

@@ -109,10 +109,10 @@ def evaluation_tools(
     )
 
 
-def latest_snapshot(disc_by_year: DataFrame, academic_year: str) -> DataFrame:
-    """The last of the snapshots that have been appended for an academic year."""
-    of_year = disc_by_year.where(F.col("academic_year") == academic_year)
-    return of_year.where(F.col("snapshot") == of_year.agg(F.max("snapshot")).first()[0])
+def latest_snapshot(disc_by_year: DataFrame, snapshots: DataFrame, academic_year: str) -> DataFrame:
+    """The rows, if any, of the last of the `snapshots` that were taken of an academic year."""
+    latest = snapshots.where(F.col("academic_year") == academic_year).agg(F.max("snapshot")).first()[0]
+    return disc_by_year.where(F.col("snapshot") == latest)
 
 
 def disciplines_by_year(snapshot: DataFrame, details: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """The warehouse's tables computed straight from a landing folder, for questions that need no warehouse."""
 
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from curricle.functions.json_fields import hashed
 from curricle.plans import dimensions, histories, staging, work_lists
 from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog
 from curricle.plans.lineage import derive
-from curricle.session import in_parallel, materialize
+from curricle.session import in_parallel, store
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
 from curricle.warehouse import Table, tables
@@ -26,9 +28,9 @@ class Preview:
             self._tables[table] = self._build(table)
         return self._tables[table]
 
-    def keep(self, *shared: Table) -> "Preview":
-        """Compute, side by side, tables that are about to be read more than once."""
-        steps = (partial(self._materialize, table) for table in shared)
+    def keep(self, *shared: Table, without: Mapping[Table, Sequence[str]] | None = None) -> "Preview":
+        """Store, side by side, tables that are about to be read more than once, `without` columns that nobody will."""
+        steps = (partial(self._store, table, (without or {}).get(table, ())) for table in shared)
         self._tables.update(zip(shared, in_parallel(self.spark, *steps)))
         if tables.DIR_DISC in shared:
             self.listings = self._tables[tables.DIR_DISC]
@@ -39,8 +41,13 @@ class Preview:
         """The plan listing for work lists, which need no history and are cheaper without one."""
         return PLAN_CONTENTS.renamed(self.landing.usable(feeds.PLAN_LIST))
 
-    def _materialize(self, table: Table) -> DataFrame:
-        return materialize(self.read(table))
+    def discipline_states(self) -> DataFrame:
+        """The discipline history with a hash in place of each description, which is all that the figures need."""
+        staged, history = self.read(tables.DIR_DISC), tables.DISC.empty(self.spark)
+        return histories.new_discipline_rows(staged, history, replay_days=True, description=hashed("description"))
+
+    def _store(self, table: Table, without: Sequence[str]) -> DataFrame:
+        return store(self.read(table).drop(*without), table.name)
 
     def _build(self, table: Table) -> DataFrame:
         landing = self.landing
@@ -68,7 +75,7 @@ class Preview:
                 return histories.new_discipline_rows(staged, table.empty(self.spark), replay_days=True)
             case tables.WP_UP:
                 return dimensions.plan_disciplines(self.listings)
-            case tables.WP_EDITOR if tables.UNIT_DISC not in self._tables:
+            case tables.WP_EDITOR:
                 return dimensions.polled_discipline_editors(landing.contents(feeds.UNIT))
         return derive(table, self)
 

@@ -11,4 +11,5 @@ LAST_GRADUATED_BACHELORS, LAST_GRADUATED_MASTERS = 2018, 2020
 # Queries that show two consecutive runs start the second one here.
 SECOND_QUARTER = date(2023, 4, 1)
 
+DELIVERY_CUTOFFS = tuple(date(2023, month, 1) for month in range(2, 6))
 MONTH_STARTS = tuple(datetime(2023, month, 1) for month in range(2, 8))

@@ -27,7 +27,7 @@ def kpi_incorrect_credits(
 
 def kpi_annotation_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, the share of disciplines that have a description."""
-    return kpis.annotation_trend(_preview(spark, folder).read(tables.DISC))
+    return kpis.annotation_trend(_preview(spark, folder).discipline_states())
 
 
 def kpi_markup_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def kpi_markup_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_approval_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, the disciplines in each state and the share that is approved."""
-    return kpis.approval_trend(_preview(spark, folder).read(tables.DISC))
+    return kpis.approval_trend(_preview(spark, folder).discipline_states())
 
 
 def kpi_plan_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def kpi_plan_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_discipline_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a discipline's status or description, once for all the plans that hold it."""
-    return kpis.discipline_changes(_preview(spark, folder).read(tables.DISC))
+    return kpis.discipline_changes(_preview(spark, folder).discipline_states())
 
 
 def kpi_plans_by_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def kpi_disciplines_by_slice(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_trend_by_unit(spark: SparkSession, folder: str) -> DataFrame:
     """Week by week, the shares of each unit's disciplines that are approved and described."""
     preview = _preview(spark, folder)
-    return kpis.trend_by_group(preview.read(tables.DISC), dimensions.teaching_units(preview.read(tables.UNIT_DISC)))
+    return kpis.trend_by_group(preview.discipline_states(), dimensions.teaching_units(preview.read(tables.UNIT_DISC)))
 
 
 def kpi_trend_by_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,24 @@ def kpi_trend_by_slice(spark: SparkSession, folder: str) -> DataFrame:
     A discipline counts in all weeks for the groups that it belongs to now.
     """
     preview = _preview(spark, folder).keep(tables.DIR_DISC, tables.UNIT_DISC)
-    return kpis.trend_by_group(preview.read(tables.DISC), _memberships(preview))
+    return kpis.trend_by_group(preview.discipline_states(), _memberships(preview))
+
+
+def kpi_trend_by_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, the approved and described disciplines of each direction and intake, registered or not."""
+    preview = _preview(spark, folder).keep(tables.DIR_DISC)
+    return kpis.trend_by_direction(preview.discipline_states(), preview.read(tables.DIRS))
+
+
+def kpi_trend_by_editor(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, the approved and described disciplines of each editor, former ones included."""
+    preview = _preview(spark, folder)
+    return kpis.trend_by_editor(preview.discipline_states(), *map(preview.read, (tables.WP_EDITOR, tables.EDITORS)))
+
+
+def kpi_discipline_trend_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, the approved and described disciplines among those that each plan then held."""
+    return kpis.discipline_trend_by_plan(_preview(spark, folder).read(tables.DIR_DISC))
 
 
 def kpi_plan_trend(spark: SparkSession, folder: str, intake_year: int = INTAKE_YEAR) -> DataFrame:

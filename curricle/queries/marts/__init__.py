@@ -69,7 +69,9 @@ def publish_mart_to_database(spark: SparkSession, folder: str, database: Databas
 
 
 def _preview(spark: SparkSession, folder: str, *also_shared: Table) -> Preview:
-    return Preview(Landing(spark, folder)).keep(tables.DIR_DISC, tables.UNIT_DISC, *also_shared)
+    """The marts read of a unit's documents only which discipline each is about."""
+    unread = {tables.UNIT_DISC: ["disc_list", "content_hash"]}
+    return Preview(Landing(spark, folder)).keep(tables.DIR_DISC, tables.UNIT_DISC, *also_shared, without=unread)
 
 
 def _stored(mart: Table, rows: DataFrame) -> DataFrame:

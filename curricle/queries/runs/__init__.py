@@ -1,6 +1,6 @@
 """The scheduled runs from an empty warehouse, each summed up by what its tables hold afterwards."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time
 from functools import reduce
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curricle.jobs import detail, ingest, reporting
 from curricle.jobs.drill import ingest_until_stopped
+from curricle.jobs.restatement import restate
 from curricle.queries import defaults
 from curricle.session import in_parallel
 from curricle.sources.landing import Landing
@@ -75,6 +76,25 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+def ingest_successive_deliveries(
+    spark: SparkSession, folder: str, cutoffs: Sequence[date] = defaults.DELIVERY_CUTOFFS
+) -> DataFrame:
+    """What became of every poll, and in which run, when ingestion ran at each cutoff and then over everything."""
+    warehouse = Warehouse.scratch(spark)
+    for cutoff in (*cutoffs, None):
+        ingest.run_ingestion(Landing(spark, folder, loaded_before=cutoff), warehouse)
+    return ingest.account_for_polls(warehouse)
+
+
+def restate_dashboard_run(
+    spark: SparkSession, folder: str, intake_year: int = defaults.INTAKE_YEAR, cutoff: date = defaults.SECOND_QUARTER
+) -> DataFrame:
+    """The daily figures as published at `cutoff`, beside what they are once the later and the late polls are in."""
+    warehouse = Warehouse.scratch(spark)
+    reporting.run_dashboard(Landing(spark, folder, loaded_before=cutoff), warehouse, intake_year, daily=True)
+    return restate(Landing(spark, folder), warehouse, intake_year)
+
+
 def _row_counts(warehouse: Warehouse, counted: Iterable[Table], *further_figures: Column) -> DataFrame:
     """A row per table as it is published now; later writes do not change the result."""
     figures = (F.count("*").alias("row_count"), *further_figures)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curricle.jobs.backfill import backfill
-from curricle.jobs.ingest import Loads
+from curricle.jobs.ingest import QUARANTINED, Loads
 from curricle.plans.change_logs import PLAN_DETAILS
 from curricle.queries.defaults import CURRENT_ACADEMIC_YEAR, NEXT_ACADEMIC_YEAR, SECOND_QUARTER
 from curricle.sources import feeds
@@ -79,9 +79,10 @@ def load_discipline_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_plan_details(spark: SparkSession, folder: str, split: date = SECOND_QUARTER) -> DataFrame:
     """What became of each plan poll when they were loaded in two runs: stored, unchanged or too late."""
-    first, second = _load_details_twice(Landing(spark, folder), Warehouse.scratch(spark), split)
-    runs = first.withColumn("run", F.lit(1)).unionByName(second.withColumn("run", F.lit(2)))
-    return runs.select("fetch_id", F.col("constr_id").alias("plan_id"), "run", "outcome")
+    landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
+    _load_details_twice(landing, warehouse, split)
+    outcomes = warehouse.read(tables.outcomes_of(tables.OP_DIR)).where(F.col("outcome") != QUARANTINED)
+    return landing.rows(feeds.PLAN_DETAIL).select("fetch_id", "plan_id").distinct().join(outcomes, "fetch_id")
 
 
 def backfill_plan_details(spark: SparkSession, folder: str, split: date = SECOND_QUARTER) -> DataFrame:
@@ -106,5 +107,6 @@ def _loaded(spark: SparkSession, folder: str, table: Table, load: Callable, *arg
     return warehouse.read(table).drop("content_hash")
 
 
-def _load_details_twice(landing: Landing, warehouse: Warehouse, split: date) -> list[DataFrame]:
-    return [Loads(delivery, warehouse).plan_details(listed_only=False) for delivery in landing.split(split)]
+def _load_details_twice(landing: Landing, warehouse: Warehouse, split: date) -> None:
+    for delivery in landing.split(split):
+        Loads(delivery, warehouse).plan_details(listed_only=False)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curricle.sources.landing import Landing
 from curricle.streaming import disciplines, health, study_plans
 from curricle.streaming.follower import Follower
-from curricle.warehouse import Table, Warehouse, tables
+from curricle.warehouse import Table, Warehouse
 
 
 def stream_plan_changes(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def stream_plan_changes(spark: SparkSession, folder: str, warehouse: Warehouse |
 
 def stream_unit_disciplines(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How many distinct documents are stored for each unit and discipline."""
-    documents = _caught_up(spark, folder, warehouse, disciplines.follow_unit_disciplines, tables.UNIT_DISC)
+    documents = _caught_up(spark, folder, warehouse, disciplines.follow_unit_disciplines, disciplines.UNIT_DOCUMENTS)
     return documents.groupBy(F.col("faculty_id").alias("unit_id"), "wp_id").agg(F.count("*").alias("documents"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curricle.functions.json_text import AN_OBJECT, ARRAY_OF_OBJECTS, NOT_JSON, Shape, object_listing
 from curricle.operators.nested import inspect_json
+from curricle.operators.ranking import oldest
 
 HTTP_OK = 200
 HTTP_ERROR = "http_error"
@@ -39,6 +40,10 @@ class Feed:
     def usable(self, rows: DataFrame) -> DataFrame:
         return self.screen(rows).where("reason IS NULL").drop("reason")
 
+    def contents(self, rows: DataFrame) -> DataFrame:
+        """The usable rows that are the first to say what they say. Repeats go before any JSON is parsed."""
+        return self.usable(oldest(rows, [column for column in rows.columns if column not in STAMPS], POLL_ORDER))
+
     def with_reason(self, rows: DataFrame) -> DataFrame:
         """Like `screen`, for rows that already have the `fault` of their JSON."""
         reason = F.expr(f"if({self.id_column} IS NULL, '{MISSING_ID}', fault)") if self.id_column else reply_fault()
@@ -98,3 +103,6 @@ TOOL_PAGE = Feed(
 )
 
 ALL = (PLAN_LIST, PLAN_DETAIL, UNIT, MARKUP, PLAN_YEAR, DISCIPLINE, REGISTRY, TOOL_PAGE)
+
+# Not a feed of the services, but landed like one: the runs of pages that a pass through the plan listing lacked.
+LISTING_GAPS = Feed("plan_list_gaps", "first_page bigint, last_page bigint", json_columns=())

@@ -1,17 +1,8 @@
 """The few file operations Spark has no API for, done through Hadoop so that they work on any cluster store."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """How much lies at a path."""
-
-    files: int
-    size: int
-
-
 class Location:
     """A path on whichever file system the session's Hadoop configuration resolves it to."""
 
@@ -26,10 +17,6 @@ class Location:
     def is_file(self) -> bool:
         return self._store.getFileStatus(self._path).isFile()
 
-    def usage(self) -> Usage:
-        summary = self._store.getContentSummary(self._path)
-        return Usage(summary.getFileCount(), summary.getLength())
-
     def matches(self) -> list[str]:
         """The paths that this one matches as a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._store.globStatus(self._path) or ())

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curricle.operators.ranking import newest, oldest
-from curricle.sources.feeds import POLL_ORDER, STAMPS, Feed
+from curricle.operators.ranking import newest
+from curricle.session import adopt
+from curricle.sources.feeds import POLL_ORDER, Feed
 from curricle.sources.files import Location
 
-# By default Spark cuts no file into smaller splits than this.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
+# What identifies a landed file. `modified` is in microseconds.
+FILE_COLUMNS = ("path", "size", "modified")
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,9 @@ class Landing:
     loaded_from: date | None = None
     loaded_before: date | None = None
 
+    def __post_init__(self) -> None:
+        adopt(self.spark)
+
     def split(self, day: date) -> tuple["Landing", "Landing"]:
         """The two deliveries of what arrived before that day and from it on."""
         return replace(self, loaded_before=day), replace(self, loaded_from=day)
@@ -32,34 +36,40 @@ class Landing:
         """This delivery together with all earlier ones."""
         return replace(self, loaded_from=None)
 
+    def earlier(self) -> "Landing":
+        """The deliveries before this one, which must have a first day."""
+        return replace(self, loaded_from=None, loaded_before=self.loaded_from)
+
     def path(self, feed: Feed) -> str:
         return f"{self.folder}/{feed.name}.parquet"
 
-    def rows(self, feed: Feed) -> DataFrame:
-        """Everything as it landed, copies and unusable rows included."""
-        return self._in_range(self.spark.read.schema(feed.schema).parquet(self.path(feed)))
+    def files(self, feed: Feed) -> DataFrame:
+        """The feed's committed files, whatever days they hold. None is opened."""
+        listed = self.spark.read.format("binaryFile").load(self.path(feed))
+        return listed.select("path", "length", F.unix_micros("modificationTime")).toDF(*FILE_COLUMNS)
+
+    def rows(self, feed: Feed, modified_from: int | None = None) -> DataFrame:
+        """Everything as it landed, copies and unusable rows included. Files older than `modified_from` are skipped."""
+        rows = self.spark.read.schema(feed.schema).parquet(self.path(feed))
+        if modified_from is not None:
+            rows = rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(modified_from)))
+        return self._in_range(rows)
 
     def screened(self, feed: Feed) -> DataFrame:
         """All rows, with the `reason` why one is unusable."""
-        return feed.screen(self._spread(feed, self.rows(feed)))
+        return feed.screen(self.rows(feed))
 
     def usable(self, feed: Feed) -> DataFrame:
         """The usable rows. Copies stay, so that callers can drop them once the JSON is out of the way."""
-        return feed.usable(self._spread(feed, self.rows(feed)))
+        return feed.usable(self.rows(feed))
 
     def newest(self, feed: Feed, *keys: str) -> DataFrame:
         """The newest usable row of each key."""
         return newest(self.usable(feed), keys, POLL_ORDER)
 
     def contents(self, feed: Feed) -> DataFrame:
-        """The usable rows that are the first to say what they say. Repeats go before any JSON is parsed."""
-        rows = self.rows(feed)
-        said = [column for column in rows.columns if column not in STAMPS]
-        return feed.usable(self._spread(feed, oldest(rows, said, POLL_ORDER)))
-
-    def texts(self, feed: Feed) -> DataFrame:
-        """The distinct combinations of the feed's JSON columns, usable or not."""
-        return self._spread(feed, self.rows(feed).select(*feed.json_columns).distinct())
+        """The usable rows that are the first to say what they say."""
+        return feed.contents(self.rows(feed))
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream of newly landed files."""
@@ -70,7 +80,7 @@ class Landing:
         if Location(self.spark, path).is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one.
             path = f"{self.folder}/{{{feed.name}.parquet}}"
-        return self._spread(feed, self._in_range(reader.parquet(path)))
+        return self._in_range(reader.parquet(path))
 
     def append(self, feed: Feed, rows: DataFrame, load_date: date) -> None:
         """Land rows that have `fetched_at` and the feed's own columns, under new fetch ids."""
@@ -82,13 +92,13 @@ class Landing:
         typed = stamped.to(StructType.fromDDL(feed.schema))
         typed.write.partitionBy("load_date").mode("append").parquet(self.path(feed))
 
-    def delivery(self, feed: Feed) -> str:
-        """A name for the feed's present input, which changes whenever a file lands.
+    def state(self, feed: Feed) -> str:
+        """A name for the feed's present input, from its committed files and the days that are read.
 
         Take it before reading the rows, so that it never covers a file that they lack.
         """
-        files, size = Location(self.spark, self.path(feed)).usage()
-        return f"{self.folder} {feed.name} {self.loaded_from} {self.loaded_before} {files} {size}"
+        files = self.files(feed).agg(F.count("*"), F.bit_xor(F.xxhash64(*FILE_COLUMNS))).first()
+        return f"{self.loaded_from} {self.loaded_before} {tuple(files)}"
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         if self.loaded_from:
@@ -96,12 +106,3 @@ class Landing:
         if self.loaded_before:
             rows = rows.where(F.col("load_date") < self.loaded_before)
         return rows
-
-    def _spread(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        """Use every core on a feed too small to split: a few compressed megabytes are much JSON to parse.
-
-        A feed with enough splits of its own is not shuffled.
-        """
-        files, size = Location(self.spark, self.path(feed)).usage()
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if 2 * max(files, size // _SMALLEST_SPLIT) <= cores else rows

@@ -1,16 +1,20 @@
 """Live tables about disciplines. Their state never expires, so it lives in the tables themselves."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curricle.functions.json_fields import integer, text
+from curricle.operators.joins import KeySet
 from curricle.operators.nested import expand
 from curricle.plans import staging
 from curricle.sources import feeds
 from curricle.streaming.follower import Follower
 from curricle.warehouse import Table, Warehouse, tables
 
+UNIT_DOCUMENTS = replace(tables.UNIT_DISC, name="live.unit_documents")
 CURRENT_DISCIPLINES = Table(
     "live.disciplines",
     "wp_id bigint, discipline_code bigint, title string, status string, described boolean, "
@@ -22,13 +26,15 @@ _SIGHTING = ("last_seen", "fetch_id", "position", "discipline_code", "title", "s
 
 
 def follow_unit_disciplines(follower: Follower) -> StreamingQuery:
-    """Add each discipline document to stg.unit_disc the first time that its unit shows it."""
+    """Add each discipline document to `UNIT_DOCUMENTS` the first time that its unit shows it."""
     return follower.follow("unit_disciplines", feeds.UNIT, store_unseen_documents)
 
 
 def store_unseen_documents(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Append the batch's documents that are not stored yet; only the stored fingerprints are read."""
-    warehouse.append_unseen(tables.UNIT_DISC, staging.unit_documents(feeds.UNIT.usable(batch)), "content_hash")
+    """Append the batch's documents that are not stored yet; only its own units' fingerprints are compared."""
+    stored = warehouse.read(UNIT_DOCUMENTS, KeySet(batch.select(F.col("unit_id").alias("faculty_id")).distinct()))
+    documents = staging.unit_documents(feeds.UNIT.contents(batch))
+    warehouse.append(UNIT_DOCUMENTS, documents.join(stored, "content_hash", "left_anti"))
 
 
 def follow_current_disciplines(follower: Follower) -> StreamingQuery:
@@ -47,18 +53,19 @@ def update_current_disciplines(warehouse: Warehouse, batch: DataFrame) -> None:
         status=text("status"),
         description=text("description"),
     )
-    arrived = (
+    arrived = KeySet(
         sightings.where(F.isnotnull("wp_id"))
         .withColumn("described", F.isnotnull("description"))
         .groupBy("wp_id")
-        .agg(F.min("last_seen").alias("first"), F.max(F.struct(*_SIGHTING)).alias("last"))
+        .agg(F.min("last_seen").alias("first"), F.max(F.struct(*_SIGHTING)).alias("last")),
+        "wp_id",
     )
-    stored = warehouse.read(CURRENT_DISCIPLINES).select(
+    stored = warehouse.read(CURRENT_DISCIPLINES, arrived).select(
         "wp_id", F.col("first_seen").alias("stored_first"), F.struct(*_SIGHTING).alias("stored_last")
     )
     news = F.isnull("stored_first") | (F.col("first") < F.col("stored_first")) | (F.col("last") > F.col("stored_last"))
     revised = (
-        arrived.join(stored, "wp_id", "left")
+        arrived.rows.join(stored, "wp_id", "left")
         .where(news)
         .withColumns({"first_seen": F.least("first", "stored_first"), "last": F.greatest("last", "stored_last")})
     )

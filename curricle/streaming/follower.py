@@ -11,7 +11,12 @@ from curricle.jobs.quarantine import quarantine
 from curricle.session import in_parallel
 from curricle.sources.feeds import Feed
 from curricle.sources.landing import Landing
-from curricle.warehouse import Warehouse
+from curricle.warehouse import Table, Warehouse, tables
+
+
+def live_quarantine_of(feed: Feed) -> Table:
+    """A table has one writer, so streams share none with the nightly runs, not even this one."""
+    return tables.quarantine_of(feed, "live_quarantine")
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ class Follower:
         """Hand each batch of landed rows to `apply`, and quarantine its unusable rows meanwhile."""
 
         def apply_and_quarantine(batch: DataFrame) -> None:
-            set_aside = partial(quarantine, self.warehouse, feed, feed.screen(batch))
+            set_aside = partial(quarantine, self.warehouse, live_quarantine_of(feed), feed.screen(batch))
             in_parallel(batch.sparkSession, partial(apply, self.warehouse, batch), set_aside)
 
         return self.start(name, self.source(feed), apply_and_quarantine)

@@ -1,15 +1,19 @@
 """Live tables about study plans. Polls can be weeks late and must still count, so there is no watermark."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curricle.functions.curriculum import has_wrong_credits, is_verified
-from curricle.functions.scalars import moment
-from curricle.operators.history import STORED, classify
-from curricle.operators.joins import lookup
+from curricle.functions.scalars import holds, moment
+from curricle.operators.history import STORED, classify, newer_than_stored
+from curricle.operators.joins import KeySet, among, lookup
+from curricle.operators.nested import with_costly_column
+from curricle.operators.ranking import newest
 from curricle.plans.change_logs import PLAN_DETAILS, PollBatch
-from curricle.plans.study_plans import main_direction
+from curricle.plans.study_plans import POLLS, main_direction
 from curricle.session import materialize
 from curricle.sources import feeds
 from curricle.streaming.follower import Follower
@@ -20,6 +24,12 @@ _POLL = "fetch_id bigint, constr_id bigint, status string, labor int, update_ts
 # Every usable poll without its JSON. A late poll can turn a dropped repeat into a change, so all are kept.
 PLAN_POLLS = Table("live.plan_polls", _POLL)
 PLAN_VERSIONS = Table("live.plan_versions", _POLL, key=("constr_id",))
+RATED_PLANS = Table(
+    "live.rated_plans",
+    "plan_id bigint, fetched_at timestamp_ntz, fetch_id bigint, year int, qualification string, "
+    "is_approved boolean, is_incorrect boolean",
+    key=("plan_id",),
+)
 PLAN_KPIS = Table("live.plan_kpis", "year int, qualification string, plans bigint, approved bigint, incorrect bigint")
 
 
@@ -30,17 +40,17 @@ def follow_plan_changes(follower: Follower) -> StreamingQuery:
 
 def revise_plan_versions(warehouse: Warehouse, batch: DataFrame) -> None:
     """Redo the history of each plan in the batch from its earliest new poll on."""
-    log, versions = PLAN_DETAILS, warehouse.read(PLAN_VERSIONS)
-    texts = batch.select(*log.feed.json_columns).distinct()
-    polls = materialize(PollBatch(log, batch, texts).observations().select(*versions.columns))
-    earliest = polls.agg(F.min("update_ts")).first()[0]
-    if earliest is None:
+    log, columns = PLAN_DETAILS, PLAN_VERSIONS.empty(batch.sparkSession).columns
+    polls = materialize(PollBatch(log, batch).observations().select(*columns))
+    plans = KeySet(polls.groupBy("constr_id").agg(F.min("update_ts").alias("since")), "constr_id")
+    if not plans.count:
         return
     # The literal bound lets Parquet skip the older loads.
-    recent = warehouse.read(PLAN_POLLS).where(F.col("update_ts") >= moment(earliest))
+    earliest = plans.rows.agg(F.min("since")).first()[0]
+    recent = warehouse.read(PLAN_POLLS, plans).where(F.col("update_ts") >= moment(earliest))
     warehouse.append(PLAN_POLLS, polls)
 
-    revised_from = polls.groupBy("constr_id").agg(F.min("update_ts").alias("since"))
+    versions, revised_from = warehouse.read(PLAN_VERSIONS, plans), plans.rows
     before = F.col("update_ts") < F.col("since")
     settled = lookup(versions, revised_from, "constr_id", "inner").where(before).drop("since")
     reopened = lookup(recent, revised_from, "constr_id", "inner").where(~before).drop("since")
@@ -49,21 +59,35 @@ def revise_plan_versions(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def follow_plan_kpis(follower: Follower) -> StreamingQuery:
-    """Keep `PLAN_KPIS` counting every plan by its newest poll, which Spark's state store holds."""
-    polls = feeds.PLAN_DETAIL.usable(follower.source(feeds.PLAN_DETAIL))
-    state = F.struct(*feeds.POLL_ORDER, "on_check", "laboriousness", main_direction().alias("direction"))
-    newest_polls = polls.groupBy("plan_id").agg(F.max(state).alias("poll"))
-
-    def recount(plans: DataFrame) -> None:
-        counts = (
-            plans.select("poll.on_check", "poll.laboriousness", "poll.direction.year", "poll.direction.qualification")
-            .groupBy("year", "qualification")
-            .agg(
-                F.count("*").alias("plans"),
-                F.count_if(is_verified("on_check")).alias("approved"),
-                F.count_if(has_wrong_credits("qualification", "laboriousness")).alias("incorrect"),
-            )
-        )
-        follower.warehouse.replace(PLAN_KPIS, counts)
-
-    return follower.start("plan_kpis", newest_polls, recount, "complete")
+    """Keep `PLAN_KPIS` counting every plan by its newest poll, which `RATED_PLANS` holds."""
+    return follower.start("plan_counts", follower.source(feeds.PLAN_DETAIL), partial(recount_plans, follower.warehouse))
+
+
+def recount_plans(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Take each plan that has a newer poll out of its old group's counts, and put it into its new one's."""
+    rated = newest(feeds.PLAN_DETAIL.usable(batch), ["plan_id"], feeds.POLL_ORDER)
+    rated = with_costly_column(rated, "direction", main_direction()).select(
+        "plan_id",
+        *feeds.POLL_ORDER,
+        "direction.year",
+        "direction.qualification",
+        holds(is_verified("on_check")).alias("is_approved"),
+        holds(has_wrong_credits("direction.qualification", "laboriousness")).alias("is_incorrect"),
+    )
+    arrived = KeySet(rated, "plan_id")
+    stored = materialize(warehouse.read(RATED_PLANS, arrived))
+    newer = newer_than_stored(arrived.rows, stored, POLLS)
+    outdated = among(stored, newer.select("plan_id"))
+    moves = _counted(newer, +1).union(_counted(outdated, -1))
+    if warehouse.version(RATED_PLANS):
+        moves = moves.union(warehouse.read(PLAN_KPIS))
+    counts = moves.groupBy("year", "qualification").agg(*(F.sum(name).alias(name) for name in moves.columns[2:]))
+    # The counts move once per state of the plans, so a batch that is offered again after this write skips it.
+    warehouse.replace(PLAN_KPIS, counts.where(F.col("plans") > 0), f"after {warehouse.version(RATED_PLANS)}")
+    warehouse.upsert(RATED_PLANS, newer)
+
+
+def _counted(plans: DataFrame, sign: int) -> DataFrame:
+    flags = {"plans": F.lit(True), "approved": F.col("is_approved"), "incorrect": F.col("is_incorrect")}
+    counts = ((sign * flag.cast("bigint")).alias(name) for name, flag in flags.items())
+    return plans.select("year", "qualification", *counts)

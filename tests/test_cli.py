@@ -38,6 +38,7 @@ def test_a_night_of_runs_ends_in_the_database(spark, run, folders, warehouse, tm
     assert bag(warehouse.read(tables.WP_BY_YEAR).drop("content_hash")) == bag(stated(folder, "load_programs_by_year"))
     published = {
         "dashboard": "warehouse_end_to_end",
+        "daily_figures": "daily_figures",
         "missing_markup": "count_missing_markup",
         "up_wp_statuses": "mart_plan_statuses",
         "su_wp_statuses": "mart_unit_statuses",
@@ -45,6 +46,7 @@ def test_a_night_of_runs_ends_in_the_database(spark, run, folders, warehouse, tm
         "disc_by_year": "mart_disciplines_by_year",
     }
     trends = ("plan_trend", "annotation_trend", "approval_trend", "markup_trend", "trend_by_slice")
+    trends += ("trend_by_direction", "trend_by_editor", "discipline_trend_by_plan")
     published |= {table: f"kpi_{table}" for table in (*trends, "plans_by_slice", "disciplines_by_slice")}
     for table, name in published.items():
         assert bag(database.read(table)) == bag(stated(folder, name))

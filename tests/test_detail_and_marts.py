@@ -118,6 +118,13 @@ def test_the_year_mart_shows_only_the_newest_snapshot(landing, year_mart):
     assert values(year_mart(), "op_title") == ["new", "old", "old"]
 
 
+def test_an_empty_snapshot_empties_the_year_mart(landing, year_mart):
+    plans = values(landing.rows(feeds.PLAN_YEAR), "plan_id")
+    assert not year_mart().isEmpty()
+    land(landing.folder, feeds.PLAN_YEAR, [poll(day(2), plan, "2022/2023", None, "old", []) for plan in plans])
+    assert year_mart().isEmpty()
+
+
 def test_a_failed_refresh_leaves_the_earlier_mart(warehouse, year_mart, monkeypatch):
     earlier = year_mart()
     failing = earlier.withColumn("op_title", F.raise_error("refresh failed").cast("string"))

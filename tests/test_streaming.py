@@ -4,13 +4,15 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from curricle.functions.scalars import moment
 from curricle.queries import streams
 from curricle.sources import feeds
-from curricle.streaming import study_plans
-from curricle.streaming.follower import Follower
-from curricle.warehouse import Warehouse, tables
-from tests.support import bag, day, land, poll, stated, values
+from curricle.streaming import disciplines, study_plans
+from curricle.streaming.follower import Follower, live_quarantine_of
+from curricle.warehouse import Warehouse
+from tests.support import bag, day, frame, land, poll, stated, values
 
 FEEDS = {
     streams.stream_plan_changes: feeds.PLAN_DETAIL,
@@ -44,7 +46,7 @@ def test_shuffled_files_with_a_crash_in_between(spark, folders, landing, warehou
 
     if query in QUARANTINING:
         unusable = stated(folders["odd"], "quarantine_bad_payloads", "source, fetch_id, reason")
-        quarantined = bag(warehouse.read(tables.quarantine_of(feed)), "fetch_id", "reason")
+        quarantined = bag(warehouse.read(live_quarantine_of(feed)), "fetch_id", "reason")
         assert quarantined == bag(row[1:] for row in unusable if row[0] == feed.name)
 
 
@@ -55,3 +57,30 @@ def test_a_late_poll_revives_a_dropped_repeat_and_retires_a_version(landing, war
     stream.awaitTermination()
     assert stream.lastProgress.batchId == 3
     assert values(warehouse.read(study_plans.PLAN_VERSIONS), "update_ts") == [day(1), day(2), day(3), day(5)]
+
+
+@pytest.mark.parametrize(
+    ("apply", "feed", "stored"),
+    [
+        (study_plans.recount_plans, feeds.PLAN_DETAIL, [study_plans.RATED_PLANS]),
+        (study_plans.revise_plan_versions, feeds.PLAN_DETAIL, [study_plans.PLAN_POLLS, study_plans.PLAN_VERSIONS]),
+        (disciplines.update_current_disciplines, feeds.PLAN_LIST, [disciplines.CURRENT_DISCIPLINES]),
+        (disciplines.store_unseen_documents, feeds.UNIT, [disciplines.UNIT_DOCUMENTS]),
+    ],
+    ids=["plan_kpis", "plan_changes", "current_disciplines", "unit_disciplines"],
+)
+def test_a_small_batch_shuffles_little_however_much_is_stored(spark, warehouse, shuffled_rows, apply, feed, stored):
+    fillers = {"bigint": F.col("id"), "timestamp_ntz": moment(day(2))}
+    for table in stored:
+        columns = [fillers.get(kind, F.lit(None).cast(kind)).alias(name) for name, kind in table.empty(spark).dtypes]
+        warehouse.append(table, spark.range(1_000_000).select(*columns))
+        if table.key:
+            warehouse.upsert(table, spark.range(100_000).select(*columns))
+    said = {feeds.PLAN_DETAIL: (7, "verified", 240, []), feeds.PLAN_LIST: ([], [{"id": 5}]), feeds.UNIT: ("", [{}])}
+    batch = frame(spark, feed.schema, [poll(day(1 + key % 3), key, *said[feed]) for key in range(10)])
+    assert 0 < shuffled_rows(lambda: apply(warehouse, batch)) < 1000
+
+
+def test_a_stream_shares_no_table_with_the_nightly_run(spark, folders, warehouse):
+    streams.stream_unit_disciplines(spark, folders["odd"], warehouse)
+    assert {path.name for path in Path(warehouse.root).iterdir()} == {"_progress", "live", "live_quarantine"}
