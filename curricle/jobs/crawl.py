@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from curricle.functions.json_fields import Field, document, integer, text
 from curricle.functions.json_text import AN_OBJECT, ARRAY_OF_OBJECTS, Shape
-from curricle.operators.nested import expand, with_fields
+from curricle.functions.scalars import moment
+from curricle.operators.nested import with_fields
 from curricle.plans import work_lists
 from curricle.plans.change_logs import PLAN_CONTENTS
-from curricle.session import materialize
+from curricle.session import materialize, store
 from curricle.sources import feeds
 from curricle.sources.fetch import OK, Client
+from curricle.sources.json_arrays import expand_array
 from curricle.sources.landing import Landing
 from curricle.sources.paging import PAGE_SIZE, read_pages
 
@@ -50,25 +52,36 @@ class Crawl:
 
     def run(self) -> None:
         """Poll the listings, and then every plan, discipline and registry id that the plan listing names."""
-        listings = self._plan_listing()
-        self._units()
+        listings = self.poll_plan_listing()
+        self.poll_units()
         self._tools()
         self._plans(work_lists.listed_plans(listings))
         self._disciplines(listings)
         self._registry(work_lists.registry_ids(listings))
 
-    def _plan_listing(self) -> DataFrame:
+    def poll_plan_listing(self) -> DataFrame:
+        """Land the plan listing, and return the plans to poll further.
+
+        If pages are missing, their ranges are landed too, and every plan that was ever listed is polled further.
+        """
         listing = self._rows("listing", [1])
         pages = read_pages(self.curriculum, listing, self.paths.plan_listing, self.page_size, self.attempts)
         fields = {"plan_id": integer("id"), **_json_fields(feeds.PLAN_LIST)}
         plans = materialize(pages.records(**fields).select(*feeds.POLL_ORDER, *fields))
+        gaps = materialize(pages.gaps())
+        complete = gaps.isEmpty()
+        if not complete:
+            self._land(feeds.LISTING_GAPS, gaps.withColumn("fetched_at", moment(self.curriculum.loaded_at)))
         self._land(feeds.PLAN_LIST, plans)
-        return PLAN_CONTENTS.renamed(plans)
+        known = plans if complete else store(self.landing.so_far().newest(feeds.PLAN_LIST, "plan_id"), "plans")
+        return PLAN_CONTENTS.renamed(known)
 
-    def _units(self) -> None:
+    def poll_units(self) -> None:
+        """Land all units. They come in one array, which is cut up and dealt out before any unit is parsed."""
         reply = self._fetch(self.curriculum, self._rows("listing", [1]), self.paths.units, ARRAY_OF_OBJECTS)
         fields = {"unit_id": integer("id"), "title": text("title"), **_json_fields(feeds.UNIT)}
-        self._land(feeds.UNIT, expand(reply.where(F.col("outcome") == OK), "body", **fields))
+        units = expand_array(reply.where(F.col("outcome") == OK).select("fetched_at", "body"), "body")
+        self._land(feeds.UNIT, with_fields(units.hint("rebalance"), "body", **fields))
 
     def _tools(self) -> None:
         listings = self._rows("feed_id", self.tool_feeds)

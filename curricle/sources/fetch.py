@@ -5,30 +5,28 @@ written to a folder first, and everything else reads them from there.
 """
 
 import string
+import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial, reduce
+from http.client import HTTPException
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-import curricle
-from curricle.functions.json_text import Shape
+from curricle.functions.json_text import ARRAY_OF_OBJECTS, Shape
 from curricle.functions.scalars import moment
 from curricle.operators.nested import inspect_json
 from curricle.operators.ranking import newest
 from curricle.sources.feeds import reply_fault
+from curricle.sources.json_arrays import array_fault
 from curricle.sources.services import Service, Transport
 
-# Tasks carry the little code they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(curricle)
-
 OK, FAILED, UNANSWERED = "ok", "failed", "unanswered"
 
 _REPLY_COLUMNS = pa.schema(
@@ -54,6 +52,7 @@ class Client:
     folder: where replies are landed.
     max_in_flight: the most requests under way at once; each of that many tasks sends one at a time.
     requests_per_login: how many requests share a token. They carry the same `batch`, which is not the token.
+    login_pauses: the seconds to wait before each further try of a login that failed.
     loaded_at: the one load time stamped on all replies of the run.
     """
 
@@ -61,6 +60,7 @@ class Client:
     folder: str
     max_in_flight: int
     requests_per_login: int = 100
+    login_pauses: Sequence[float] = (1, 4, 15, 60)
     loaded_at: datetime = field(default_factory=_utc_now)
 
     def fetch(
@@ -82,7 +82,7 @@ class Client:
         pending = keys.distinct()
         for attempt in range(1, attempts + 1):
             requests = pending.withColumns({"path": _fill_in(template), "attempt": F.lit(attempt)})
-            inspected = inspect_json(self._send(requests), ["body"], shape)
+            inspected = _with_fault(self._send(requests), shape)
             replies = self._land(inspected.withColumn("outcome", _outcome(final_statuses or {})).drop("fault"))
             passes.append(replies.withColumn("attempts", F.col("attempt") - (~F.col("answered")).cast("int")))
             pending = replies.where(F.col("outcome") == FAILED).select(*keys.columns)
@@ -94,7 +94,8 @@ class Client:
 
     def _send(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *from_arrow_schema(_REPLY_COLUMNS, prefer_timestamp_ntz=True)])
-        send = partial(_send_batches, self.service.transport, self.requests_per_login, requests.columns)
+        settings = self.service.transport, self.requests_per_login, self.login_pauses, requests.columns
+        send = partial(_send_batches, *settings)
         return self.service.prepare(requests).repartition(self.max_in_flight, "path").mapInArrow(send, schema)
 
     def _land(self, replies: DataFrame) -> DataFrame:
@@ -105,12 +106,16 @@ class Client:
 
 
 def _send_batches(
-    transport: Transport, requests_per_login: int, columns: list[str], partition: Iterator[pa.RecordBatch]
+    transport: Transport,
+    requests_per_login: int,
+    login_pauses: Sequence[float],
+    columns: list[str],
+    partition: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for chunk in partition:
         for start in range(0, chunk.num_rows, requests_per_login):
             requests = chunk.slice(start, requests_per_login)
-            token, batch = transport.login(), uuid.uuid4().hex
+            token, batch = _log_in(transport, login_pauses), uuid.uuid4().hex
             replies = []
             for request in requests.to_pylist():
                 stamps = {"batch": batch, "fetched_at": _utc_now()}
@@ -120,6 +125,23 @@ def _send_batches(
             yield pa.record_batch(requests.select(columns).columns + answers.columns, columns + answers.column_names)
 
 
+def _log_in(transport: Transport, pauses: Sequence[float]) -> str:
+    """A login that fails the task would make Spark send all of the task's requests again."""
+    for pause in pauses:
+        try:
+            return transport.login()
+        except (OSError, HTTPException, ValueError, KeyError):
+            time.sleep(pause)
+    return transport.login()
+
+
+def _with_fault(replies: DataFrame, shape: Shape) -> DataFrame:
+    """A bare array holds a whole collection and grows with it, so it is checked element by element."""
+    if shape == ARRAY_OF_OBJECTS:
+        return replies.withColumn("fault", array_fault(F.col("body")))
+    return inspect_json(replies, ["body"], shape)
+
+
 def _fill_in(template: str) -> Column:
     parts = []
     for literal, column, _, _ in string.Formatter().parse(template):

@@ -1,13 +1,20 @@
-"""Files that each hold one JSON array of objects, usually over many lines."""
+"""Files that each hold one JSON array of objects, usually over many lines. Each is read once, as a stream."""
+
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curricle.functions.json_text import ARRAY_OF_OBJECTS, NOT_JSON
-from curricle.operators.nested import inspect_json
+from curricle.functions.json_text import NOT_JSON
+from curricle.session import settings_changed, store
+from curricle.sources.json_arrays import ArrayFault, array_elements, in_batches
 
 _FILES_NAMED_IN_ERROR = 10
+# Spark hands a file over in fragments that end at a closing brace, as it would in lines. Lines could be of any length.
+_FRAGMENT_END = b"}"
+_ONE_TASK_PER_FILE = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(2**60))
 
 
 class MalformedFilesError(ValueError):
@@ -16,21 +23,56 @@ class MalformedFilesError(ValueError):
 
 def malformed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each `file` under the folder that is no JSON array of objects, with the `reason`."""
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    opened = inspect_json(texts.withColumn("file", F.input_file_name()), ["value"], ARRAY_OF_OBJECTS)
-    verdicts = opened.select("file", "fault", F.lit(True).alias("opened"))
-    # Spark lists a file of zero bytes but never opens it, so such a file yields no row to check.
-    listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
-    reason = F.when(F.isnull("opened"), NOT_JSON).otherwise(F.col("fault"))
-    return listed.join(verdicts, "file", "full").select("file", reason.alias("reason")).dropna()
+    return _scan(spark, folder)[1]
 
 
 def read_json_arrays(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A row per array element of all files, read with the declared schema.
+    """A row per array element of all files, whatever their size, read with the declared schema.
 
-    Spark's own reader passes over empty files and anything after the array, so the files are checked first.
-    A field whose value does not fit the schema reads as null.
+    Unlike Spark's own reader, this refuses empty files and anything after the array. A field whose value does not
+    fit the schema reads as null.
     """
-    if malformed := malformed_files(spark, folder).take(_FILES_NAMED_IN_ERROR):
+    elements, faults = _scan(spark, folder)
+    if malformed := faults.take(_FILES_NAMED_IN_ERROR):
         raise MalformedFilesError("; ".join(f"{row.file}: {row.reason}" for row in malformed))
-    return spark.read.json(folder, schema, multiLine=True, encoding="UTF-8", recursiveFileLookup=True)
+    return elements.select(F.inline(F.array(F.from_json("element", schema))))
+
+
+def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The elements of all files, and the files with faults."""
+    text = spark.read.text(folder, lineSep=_FRAGMENT_END.decode(), recursiveFileLookup=True)
+    fragments = text.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+    with settings_changed(spark, _ONE_TASK_PER_FILE):
+        scanned = store(fragments.mapInArrow(_split_files, "element string, file string, reason string"), "elements")
+    verdicts = scanned.where(F.isnotnull("file")).drop("element")
+    faults = verdicts.dropna()
+    # Spark lists a file of zero bytes but never opens it. Names are fetched only if the counts show that there is one.
+    if verdicts.count() < len(text._jdf.inputFiles()):
+        listed = spark.createDataFrame(pa.table({"file": text.inputFiles()}))
+        listed = listed.select(F.regexp_replace("file", r"^(\w+):///", "$1:/").alias("file"))
+        faults = faults.union(listed.join(verdicts, "file", "left_anti").withColumn("reason", F.lit(NOT_JSON)))
+    return scanned.select("element").dropna(), faults
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per element, and after them a row per file with its fault, if any."""
+    names = ["element", "file", "reason"]
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for (path, size), of_file in groupby(rows, lambda row: row[:2]):
+        reason = None
+        try:
+            for elements in in_batches(array_elements(_decoded((row[2] for row in of_file), size))):
+                yield pa.record_batch([elements, *[pa.nulls(len(elements), pa.string())] * 2], names)
+        except ArrayFault as fault:
+            reason = str(fault)
+        except UnicodeDecodeError:
+            reason = NOT_JSON
+        yield pa.record_batch([pa.array([value], pa.string()) for value in (None, path, reason)], names)
+
+
+def _decoded(fragments: Iterable[bytes], size: int) -> Iterator[str]:
+    """The fragments with their ends back. Only the file's size tells whether the last one had any."""
+    for fragment in fragments:
+        whole = (fragment + _FRAGMENT_END)[:size]
+        size -= len(whole)
+        yield whole.decode()

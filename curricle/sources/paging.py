@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from curricle.functions.json_fields import Field, integer, read_field
 from curricle.functions.json_text import object_listing
+from curricle.operators.joins import lookup
 from curricle.operators.nested import expand_results, with_costly_column
+from curricle.operators.timelines import Timeline, with_previous
 from curricle.sources.fetch import OK, Client
 
 logger = logging.getLogger(__name__)
@@ -19,19 +21,33 @@ _PAGES_PER_BLOCK = 1000
 
 @dataclass(frozen=True)
 class Pages:
-    """The last reply to every page that was asked for; `wanted` is false on page 1 of an empty listing."""
+    """The last reply to every page that was asked for, with the `last_page` of its listing, null if unknown."""
 
     replies: DataFrame
+    listing: tuple[str, ...]
 
     def records(self, **fields: Field) -> DataFrame:
         """A row per record, with its listing, its page and its position on the page."""
-        taken = self.replies.where(F.col("wanted") & (F.col("outcome") == OK))
-        return expand_results(taken, "body", "results", **fields)
+        return expand_results(self._taken(), "body", "results", **fields)
 
     def unanswered(self) -> DataFrame:
         """The pages for which no usable reply came."""
         return self.replies.where(F.col("outcome") != OK)
 
+    def gaps(self) -> DataFrame:
+        """Each run of missing pages of each listing, `first_page` to `last_page`; the end is null if unknown."""
+        first_pages = self.replies.where(F.col("page") == 1)
+        past_the_end = first_pages.where(F.col("last_page") > 0).withColumn("page", F.col("last_page") + 1)
+        marks = self._taken().union(past_the_end).select(*self.listing, "page")
+        ordered = with_previous(marks, Timeline(self.listing, "page"), "page")
+        first_missing = F.col("previous.page") + 1
+        between = ordered.where(first_missing < F.col("page")).select(*self.listing, first_missing, F.col("page") - 1)
+        unsized = first_pages.where(F.isnull("last_page")).select(*self.listing, "page", "last_page")
+        return between.union(unsized).toDF(*self.listing, "first_page", "last_page")
+
+    def _taken(self) -> DataFrame:
+        return self.replies.where((F.col("page") <= F.col("last_page")) & (F.col("outcome") == OK))
+
 
 def declared_size(count: Column) -> Column:
     """The size that a listing declares; a negative one is no size."""
@@ -52,21 +68,26 @@ def read_pages(
     unanswered are counted in a warning.
     """
     shape, name = object_listing("results"), listings.columns
-    first = client.fetch(listings.withColumn("page", F.lit(1)), template, shape, attempts)
+    first = client.fetch(listings.withColumn("page", F.lit(1).cast("bigint")), template, shape, attempts)
     size = declared_size(F.when(F.col("outcome") == OK, read_field("body", integer("count"))))
-    first = with_costly_column(first, "last_page", page_count(size, page_size).cast("int"))
+    first = with_costly_column(first, "last_page", page_count(size, page_size))
 
-    # Page numbers are spelled out in two steps, so that one huge listing is shared between tasks.
-    last_page, block = F.col("last_page"), F.col("block")
-    blocks = first.where(last_page > 1).select(
-        *name, last_page, F.explode(F.sequence(F.lit(2), last_page, F.lit(_PAGES_PER_BLOCK))).alias("block")
-    )
-    further = blocks.repartition(*name, block).select(
-        *name, F.explode(F.sequence(block, F.least(last_page, block + (_PAGES_PER_BLOCK - 1)))).alias("page")
-    )
-    rest = client.fetch(further, template, shape, attempts).withColumn("wanted", F.lit(True))
-    pages = Pages(first.withColumn("wanted", last_page > 0).drop("last_page").unionByName(rest))
-
-    if missing := pages.unanswered().count():
-        logger.warning("%d pages of %s were not answered; their requests are in %s", missing, template, client.folder)
+    longer = first.where(F.col("last_page") > 1).select(*name, "last_page")
+    answerable = client.service.answerable
+    further = _all_pages(longer) if answerable is None else lookup(answerable, longer, name, "inner")
+    further = further.where(F.col("page").between(2, F.col("last_page"))).select(*longer.columns, "page")
+    pages = Pages(first.unionByName(client.fetch(further, template, shape, attempts)), tuple(name))
+
+    expected = F.when(F.col("page") == 1, F.greatest("last_page", F.lit(1))).cast("decimal(38, 0)")
+    if missing := pages.replies.agg(F.sum(expected) - F.count_if(F.col("outcome") == OK)).first()[0]:
+        logger.warning("%d pages of %s were not answered; the requests are in %s", missing, template, client.folder)
     return pages
+
+
+def _all_pages(listings: DataFrame) -> DataFrame:
+    """Page numbers are spelled out in two steps, so that one huge listing is shared between tasks."""
+    last_page, block = F.col("last_page"), F.col("block")
+    step = F.greatest(F.ceil(F.sqrt(last_page)), F.lit(_PAGES_PER_BLOCK))
+    blocks = listings.withColumn("block", F.explode(F.sequence(F.lit(1), last_page, step)))
+    pages = F.explode(F.sequence(block, F.least(last_page, block + step - 1)))
+    return blocks.repartition(*blocks.columns).withColumn("page", pages)

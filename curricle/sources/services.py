@@ -39,10 +39,14 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class Service:
-    """A transport, and what Spark must add to a table of requests before the transport can answer them."""
+    """A transport, and what Spark must add to a table of requests before the transport can answer them.
+
+    A service that knows beforehand which keys it has answers for lists them in `answerable`.
+    """
 
     transport: Transport
     prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests
+    answerable: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -98,4 +102,8 @@ def replay_in_turn(recorded: DataFrame, keys: Sequence[str], attempts: int) -> S
 
 def _replay(answers: DataFrame, keys: Sequence[str]) -> Service:
     stored = materialize(answers.select(*keys, F.struct(*Reply._fields).alias("recorded")))
-    return Service(_ReplayTransport(), lambda requests: requests.join(never_broadcast(stored), list(keys), "left"))
+
+    def with_recorded(requests: DataFrame) -> DataFrame:
+        return requests.join(never_broadcast(stored), list(keys), "left")
+
+    return Service(_ReplayTransport(), with_recorded, stored.select(*keys))

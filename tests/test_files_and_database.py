@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from curricle.jobs import reporting
 from curricle.plans.units import UNIT_FILE_SCHEMA, unit_sizes
+from curricle.sources import json_arrays
 from curricle.sources.database import Database
 from curricle.sources.json_files import MalformedFilesError, malformed_files, read_json_arrays
 from curricle.warehouse import Table
 from tests.support import bag, frame
+from tests.test_json import BROKEN
 
 MART = Table("cdm.sample", "id bigint, title string, flag smallint")
 
@@ -36,6 +38,22 @@ def test_malformed_files_are_named(spark, tmp_path):
         read_json_arrays(spark, str(tmp_path), UNIT_FILE_SCHEMA)
 
 
+def test_an_array_of_200_megabytes_on_one_line_is_read_whole(spark, tmp_path):
+    (tmp_path / "units.json").write_text(json.dumps([{"id": n, "title": "x}" + "x" * 9_998} for n in range(20_000)]))
+    units = read_json_arrays(spark, str(tmp_path), UNIT_FILE_SCHEMA)
+    assert tuple(units.agg(F.count_distinct("id"), F.sum(F.length("title"))).first()) == (20_000, 200_000_000)
+
+
+def test_elements_are_checked_wherever_the_text_is_cut(monkeypatch):
+    monkeypatch.setattr(json_arrays, "_CHARACTERS_PER_BATCH", 1)
+    elements = ['{"a": [1.5e3, true, null, "]},\\"\\ud83d\\ude00 and so on and on"]}', "{ }"]
+    assert list(json_arrays.array_elements(f" [{elements[0]} ,\n{elements[1]}] ")) == elements
+    misshapen = ["null", "{}", '"[]"', "[{}, 1]", "[null]", "[[]]", "[1234567890123456789.5e10]"]
+    for text, reason in (dict.fromkeys(BROKEN, "not_json") | dict.fromkeys(misshapen, "wrong_shape")).items():
+        with pytest.raises(json_arrays.ArrayFault, match=reason):
+            list(json_arrays.array_elements(text))
+
+
 def test_a_publication_replaces_the_last_and_keeps_values_exact(spark, warehouse):
     database = Database.in_process(spark)
     first = [(1, "old", 0)]

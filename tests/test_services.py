@@ -23,13 +23,23 @@ from curricle.sources import feeds
 from curricle.sources.fetch import Client
 from curricle.sources.landing import Landing
 from curricle.sources.paging import read_pages
-from curricle.sources.services import HttpTransport, Reply, Service
+from curricle.sources.services import HttpTransport, Reply, Service, replay_newest
 from curricle.warehouse import tables
-from tests.support import bag, frame, stated, values
+from tests.support import bag, day, frame, poll, stated, values
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKEN, PASSWORD = "made-up-token", "made-up-password"
+PATHS = Paths(
+    plan_listing="plans?page={page}",
+    units="units",
+    tools="tools?page={page}",
+    plan_detail="plans/{plan_id}",
+    plan_year="plans/{plan_id}?year={academic_year}",
+    markup="markup/{discipline_code}",
+    discipline="disciplines/{wp_id}",
+    registry_plan="registry/{ap_isu_id}",
+)
 
 
 @dataclass
@@ -112,6 +122,35 @@ def test_exactly_the_needed_pages_are_requested(spark, client):
     records = pages.records(id=integer("id")).select("size", "id").distinct()
     assert dict(records.groupBy("size").count().collect()) == {9: 9, 10: 10, 11: 11, 25: 15, 25_000: 25_000}
     assert bag(pages.unanswered(), "size", "page") == bag([(25, 2)])
+    assert bag(pages.gaps()) == bag([(25, 2, 2), (-1, 1, None)])
+
+
+def test_an_absurd_count_costs_a_replay_nothing(spark, tmp_path):
+    counts = {(1, 1): 10**12, (1, 2): 0, (1, 7): 0, (2, 1): 11, (2, 2): 0, (2, 3): 0, (3, 2): 0}
+    rows = [poll(day(1), feed, None, page, 200, {"count": n, "results": [{}]}) for (feed, page), n in counts.items()]
+    recorded = frame(spark, feeds.TOOL_PAGE.schema, rows)
+    replay = Client(replay_newest(recorded, ["feed_id", "page"]), str(tmp_path), max_in_flight=2)
+    pages = read_pages(replay, recorded.select("feed_id"), "{feed_id}/{page}")
+    assert bag(pages.records(id=integer("id")), "feed_id", "page") == bag([(1, 1), (1, 2), (1, 7), (2, 1), (2, 2)])
+    assert bag(pages.gaps()) == bag([(1, 3, 6), (1, 8, 10**11), (3, 1, None)])
+
+
+def test_a_failed_login_repeats_no_request(spark, tmp_path):
+    class Flaky:
+        logins = requests = 0
+
+        def login(self):
+            self.logins += 1
+            if self.logins in (2, 3):
+                raise TimeoutError
+            return TOKEN
+
+        def send(self, request, token):
+            self.requests += 1
+            return Reply(200, str(self.requests))
+
+    fetcher = Client(Service(Flaky()), str(tmp_path), max_in_flight=1, login_pauses=(0, 0))
+    assert sorted(map(int, values(fetcher.fetch(spark.range(250), "{id}", AN_OBJECT), "body"))) == list(range(1, 251))
 
 
 def test_batched_fetch_registry(spark, folder):
@@ -152,19 +191,9 @@ def test_two_crawls_reach_the_marts(spark, client, tmp_path, warehouse):
     host = "https://university.example"
     transport = HttpTransport(host, f"{host}/login", {"password": PASSWORD}, open_url=university)
     assert PASSWORD not in repr(transport)
-    paths = Paths(
-        plan_listing="plans?page={page}",
-        units="units",
-        tools="tools?page={page}",
-        plan_detail="plans/{plan_id}",
-        plan_year="plans/{plan_id}?year={academic_year}",
-        markup="markup/{discipline_code}",
-        discipline="disciplines/{wp_id}",
-        registry_plan="registry/{ap_isu_id}",
-    )
     landing = Landing(spark, str(tmp_path / "crawled"))
     for _ in range(2):
-        Crawl(landing, client(transport), client(transport), paths, ["2022/2023"], attempts=1).run()
+        Crawl(landing, client(transport), client(transport), PATHS, ["2022/2023"], attempts=1).run()
     for feed in feeds.ALL:
         ids = values(landing.rows(feed), "fetch_id")
         assert len(ids) == len(set(ids)) >= 2
@@ -179,3 +208,27 @@ def test_two_crawls_reach_the_marts(spark, client, tmp_path, warehouse):
     tools = warehouse.read(tables.TOOL_MART)
     assert bag(tools, "disc_unit", "tool_type") == bag([("Оптика", "exam"), ("Оптика", None)])
     assert bag(warehouse.read(tables.YEAR_MART), "op_title", "disc_title") == bag([("Фотоника", "Лазеры")])
+
+
+def test_a_listing_with_missing_pages_is_landed_as_incomplete(spark, client, tmp_path):
+    landing = Landing(spark, str(tmp_path / "crawled"))
+
+    def work_list(answered):
+        def answer(request):
+            body = json.dumps({"count": 40, "results": [{"id": request["page"]}]})
+            return Reply(200 if request["page"] in answered else 503, body)
+
+        service = client(Scripted(answer))
+        return values(Crawl(landing, service, service, PATHS, [], attempts=1).poll_plan_listing(), "constr_id")
+
+    assert work_list({1, 2, 3, 4}) == work_list({1, 4}) == [1, 2, 3, 4]
+    assert bag(landing.rows(feeds.LISTING_GAPS), "first_page", "last_page") == bag([(2, 3)])
+
+
+def test_all_units_are_landed_from_a_reply_of_200_megabytes(spark, client, tmp_path):
+    def answer(_):
+        return Reply(200, json.dumps([{"id": n, "work_programs": [{"title": "x" * 10_000}]} for n in range(20_000)]))
+
+    landing, service = Landing(spark, str(tmp_path / "crawled")), client(Scripted(answer))
+    Crawl(landing, service, service, PATHS, [], attempts=1).poll_units()
+    assert values(landing.usable(feeds.UNIT), "unit_id") == list(range(20_000))
