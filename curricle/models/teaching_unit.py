@@ -80,7 +80,7 @@ def train(examples: DataFrame) -> DataFrame:
 
 def suggest(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Each discipline with the winner among the units that got at least half the top votes; of equals, the first."""
-    terms = examples.select("wp_id", F.explode(F.array_append(_terms(), _ANY_TEXT)).alias("term"))
+    terms = examples.select("wp_id", F.explode(_terms()).alias("term"))
     votes = never_broadcast(terms).join(model.dropna(subset="vote"), "term")
     tally = votes.groupBy("wp_id", "unit_id").agg(F.sum("vote").alias("votes"))
     # A term votes for few units, so the length of one text bounds this window.
@@ -95,7 +95,9 @@ def suggest(examples: DataFrame, model: DataFrame) -> DataFrame:
     )
     winner = F.min(F.struct(-F.col("score"), "unit_id")).unit_id
     winners = run_off.groupBy("wp_id").agg(winner.alias("suggested_unit_id"))
-    return examples.drop("words").join(winners, "wp_id", "left")
+    last_resort = model.where(F.col("term") == _ANY_TEXT).agg(F.min("unit_id")).first()[0]
+    suggested = F.coalesce("suggested_unit_id", F.lit(last_resort).cast("bigint"))
+    return examples.drop("words").join(winners, "wp_id", "left").withColumn("suggested_unit_id", suggested)
 
 
 def _terms() -> Column:

@@ -6,11 +6,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curricle.operators.joins import lookup
-from curricle.session import materialize
+from curricle.operators.joins import KeySet, lookup
+from curricle.session import materialize, store
 
-# Finished parts are merged at this interval, which keeps the plan small on very long chains.
-_PASSES_PER_MERGE = 32
+_PARTS_PER_MERGE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,35 +28,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def earliest_stages(nodes: DataFrame) -> DataFrame:
-    """Each `id` with the number of items `needed` and its `stage`, given arrays `needs` and `gives`.
+    """Each `id` with the number of items `needed` and its `stage`, given arrays of distinct `needs` and `gives`.
 
     A node without needs has stage 0. Any other has the first stage at which nodes of earlier stages give all
-    that it needs, or null if that never happens. Each pass settles one stage and drops the needs it meets.
+    that it needs, or null if that never happens. The nodes are stored once. A pass picks out the needs for the newly
+    given items before any shuffle and writes only those, so each need is written once however long the chains are.
     """
-    pending = materialize(nodes).withColumn("needed", F.array_size("needs").cast("bigint"))
-    settled: list[DataFrame] = []
-    for stage in count():
-        ready = pending.where(F.array_size("needs") == 0)
-        if ready.isEmpty():
+    nodes = store(nodes.withColumn("needed", F.array_size("needs").cast("bigint")), "nodes")
+    # A node without needs waits for a null item. Only a node's first need carries what the node gives.
+    needs = nodes.select("id", "needed", "gives", F.posexplode_outer("needs").alias("place", "item"))
+    needs = needs.select("id", "needed", "item", F.expr("if(place > 0, NULL, gives) AS gives"))
+    newly_met = KeySet(needs.where(F.isnull("item")).withColumn("stage", F.lit(0)), "id")
+    met, given = _Log(newly_met.rows), _Log(needs.select("item").limit(0))
+    for stage in count(1):
+        offered = _settled(newly_met.cut(met.rows)).selectExpr("explode(gives) AS item", "true AS new")
+        novelty = offered.union(given.rows.selectExpr("item", "false")).groupBy("item").agg(F.min("new").alias("new"))
+        new_items = KeySet(novelty.where("new").select("item"))
+        if not new_items.count:
             break
-        settled.append(ready.select("id", "needed", F.lit(stage).alias("stage")))
-        if len(settled) == _PASSES_PER_MERGE:
-            settled = [materialize(reduce(DataFrame.union, settled).hint("rebalance"))]
-        given = ready.select(F.explode("gives").alias("item")).distinct()
-        pending = materialize(_without_met_needs(pending, given))
-    never = pending.select("id", "needed", F.lit(None).cast("int").alias("stage"))
-    return reduce(DataFrame.union, settled, never)
-
-
-def _without_met_needs(nodes: DataFrame, given: DataFrame) -> DataFrame:
-    needs = nodes.select("id", "needed", "gives", F.posexplode("needs").alias("index", "item"))
-    # Only a node's first need carries its `gives` through the shuffle.
-    needs = needs.withColumn("gives", F.when(F.col("index") == 0, F.col("gives")))
-    return (
-        lookup(needs, given.withColumn("met", F.lit(True)), "item")
-        .groupBy("id", "needed")
-        .agg(F.max("gives").alias("gives"), F.collect_list(F.when(F.isnull("met"), F.col("item"))).alias("needs"))
-    )
+        newly_met = KeySet(new_items.cut(needs).withColumn("stage", F.lit(stage)), "id")
+        given.add(new_items.rows)
+        met.add(newly_met.rows)
+    return nodes.select("id", "needed").join(_settled(met.rows).select("id", "stage"), "id", "left")
+
+
+def _settled(met_needs: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("stage", "gives"))
+    return met_needs.groupBy("id", "needed").agg(F.count("item").alias("met"), *latest).where("met = needed")
+
+
+class _Log:
+    """The union of stored parts. Those of one generation are merged into the next, which keeps the plan small."""
+
+    def __init__(self, first: DataFrame):
+        self._parts = [(0, first)]
+
+    @property
+    def rows(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part for _, part in self._parts))
+
+    def add(self, part: DataFrame, generation: int = 0) -> None:
+        self._parts.append((generation, part))
+        peers = [rows for age, rows in self._parts if age == generation]
+        if len(peers) == _PARTS_PER_MERGE:
+            del self._parts[-len(peers) :]
+            self.add(materialize(reduce(DataFrame.unionByName, peers).hint("rebalance")), generation + 1)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -5,29 +5,19 @@ from pyspark.sql import functions as F
 
 from curricle.operators.graphs import connected_components
 from curricle.operators.joins import lookup
-from curricle.session import materialize
+from curricle.operators.reach import count_reached
 from curricle.vocabulary import IN_PROGRESS, IN_REVIEW, REWORK
 
 
 def workload(editor_bridge: DataFrame, disciplines: DataFrame, plan_bridge: DataFrame) -> DataFrame:
-    """Per editor: their disciplines, those they edit alone, those still to finish, and the plans affected.
-
-    The plans of an editor's widest discipline are only counted, and just the plans that their other disciplines
-    add are listed. A discipline that is in every plan is thus never multiplied by its editors.
-    """
+    """Per editor: their disciplines, those they edit alone, those still to finish, and the plans affected."""
     progress = disciplines.select(
         "wp_id",
         F.col("wp_status").isin(IN_PROGRESS, IN_REVIEW, REWORK).alias("is_unapproved"),
         F.isnull("wp_description").alias("is_undescribed"),
     )
-    per_discipline = (
-        editor_bridge.groupBy("wp_id")
-        .agg(F.count("*").alias("editors"))
-        .join(plan_bridge.groupBy("wp_id").agg(F.count("*").alias("plans")), "wp_id", "left")
-        .join(progress, "wp_id", "left")
-        .fillna(0, ["plans"])
-    )
-    per_editor = materialize(
+    per_discipline = editor_bridge.groupBy("wp_id").agg(F.count("*").alias("editors")).join(progress, "wp_id", "left")
+    per_editor = (
         lookup(editor_bridge, per_discipline, "wp_id")
         .groupBy("editor_id")
         .agg(
@@ -35,19 +25,10 @@ def workload(editor_bridge: DataFrame, disciplines: DataFrame, plan_bridge: Data
             F.count_if(F.col("editors") == 1).alias("sole_editor"),
             F.count_if("is_unapproved").alias("unapproved"),
             F.count_if("is_undescribed").alias("undescribed"),
-            F.max(F.struct("plans", "wp_id")).alias("widest"),
         )
     )
-    widest = per_editor.select("editor_id", F.col("widest.wp_id").alias("widest_id"))
-    others = lookup(editor_bridge, widest, "editor_id").where(F.col("wp_id") != F.col("widest_id"))
-    further = (
-        lookup(plan_bridge, others, "wp_id", "inner")
-        .join(plan_bridge.withColumnRenamed("wp_id", "widest_id"), ["up_id", "widest_id"], "left_anti")
-        .groupBy("editor_id")
-        .agg(F.count_distinct("up_id").alias("further"))
-    )
-    plans = F.col("widest.plans") + F.coalesce("further", F.lit(0))
-    return per_editor.join(further, "editor_id", "left").withColumn("plans", plans).drop("widest", "further")
+    plans = count_reached(editor_bridge.select("editor_id", "wp_id"), plan_bridge.select("up_id", "wp_id"))
+    return per_editor.join(plans.toDF("editor_id", "plans"), "editor_id", "left").fillna(0, ["plans"])
 
 
 def teams(editor_bridge: DataFrame) -> DataFrame:

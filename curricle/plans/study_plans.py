@@ -54,9 +54,9 @@ def main_direction() -> Column:
 
 def current_plans(details: DataFrame) -> DataFrame:
     """Every plan as it was polled last, with its number of polls."""
-    poll = F.struct(*POLL_ORDER, "ap_isu_id", "on_check", "laboriousness", DIRECTIONS)
-    per_plan = details.distinct().groupBy("plan_id").agg(F.max(poll).alias("poll"), F.count("*").alias("polls"))
-    latest = with_costly_column(per_plan.select("plan_id", "poll.*", "polls"), "direction", main_direction())
+    counts = details.groupBy("plan_id").agg(F.count_distinct("fetch_id").alias("polls"))
+    latest = with_costly_column(newest(details, ["plan_id"], POLL_ORDER), "direction", main_direction())
+    latest = latest.join(counts, "plan_id")
     return latest.select(
         "plan_id",
         "fetch_id",

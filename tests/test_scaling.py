@@ -1,13 +1,16 @@
 """The properties of the physical plans that let them grow: no hot task, no Python, narrow scans."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from curricle.operators.graphs import earliest_stages
 from curricle.operators.joins import among, lookup, with_children
 from curricle.operators.ranking import newest
 from curricle.operators.timelines import Timeline, with_previous
+from curricle.operators.trends import DAY, running_counts
 from curricle.plans import editors
 from curricle.queries import disciplines, kpis, quality, study_plans
 from curricle.session import shared_folder
@@ -64,6 +67,40 @@ def test_a_discipline_in_every_plan_is_not_multiplied_by_its_editors(spark):
     assert bag(workload.groupBy("disciplines", "sole_editor", "plans").count()) == bag([(2, 1, 100_000, 100_000)])
 
 
+def test_four_popular_disciplines_are_not_multiplied_either(spark, shuffled_rows):
+    # Beside a discipline of their own, each editor and each plan has the popular ones that the bits of its id name.
+    popular = F.expr("filter(array(-1, -2, -3, -4), wp_id -> getbit(id, -1 - wp_id) = 1)")
+    links = spark.range(100_000).select("id", F.explode(F.array_append(popular.cast("array<long>"), F.col("id"))))
+    found = []
+
+    def count_plans():
+        edited, held = links.toDF("editor_id", "wp_id"), links.toDF("up_id", "wp_id")
+        found.extend(editors.workload(edited, tables.WP.empty(spark), held).groupBy("plans").count().collect())
+
+    assert shuffled_rows(count_plans) < 20 * links.count()
+    assert dict(found) == {1: 6_250, 50_000: 25_000, 75_000: 37_500, 87_500: 25_000, 93_750: 6_250}
+
+
+def test_a_stage_moves_only_the_needs_it_meets(spark, shuffled_rows):
+    chain_or_never = "filter(array(if(id < 6, id - 1, -id)), item -> item != -1) AS needs"
+    nodes = spark.range(50_000).selectExpr("id", chain_or_never, "array(id) AS gives")
+    assert 0 < shuffled_rows(lambda: earliest_stages(nodes)) < 500
+
+
+def test_a_trend_moves_rows_in_proportion_to_its_periods(spark, shuffled_rows):
+    days = "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(int(id div 3)) AS time"
+    history = spark.range(3000).selectExpr("id % 3 AS key", days)
+    counts = partial(running_counts, history, Timeline(("key",), "time"), DAY, by=["key"], rows=F.lit(True))
+    assert shuffled_rows(lambda: counts().collect()) < 10 * 3000
+
+
+def test_a_session_from_elsewhere_broadcasts_nothing_by_estimate(spark, folders):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    planned = kpis.kpi_approved_plans(session, folders["sample"])._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in planned and "RoundRobin" not in planned
+
+
 def test_the_newest_row_is_picked_before_the_shuffle(skewed):
     before_shuffle = final_plan(newest(skewed, ["key"], ["time"])).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle
