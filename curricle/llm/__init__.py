@@ -8,10 +8,3 @@ They take a DataFrame with `doc_id` and `text`, and share these rules for unusua
 - An empty table gives an empty result with the usual columns.
 - Other columns never affect a result. Operators that add columns keep them, except those they replace by name.
 """
-
-from pyspark import cloudpickle
-
-import curricle
-
-# Tasks carry the code they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(curricle)

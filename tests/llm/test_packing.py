@@ -20,7 +20,8 @@ def tokenizer_file(name=TOKENIZER_FILE):
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    tricky = ["it's  I'LL 's", "a<|endoftext|>b <|startoftext|>", "ΟΔΟΣ Σ ́a\u0085b\x1c ǅ 한글 하", "  a", "a " * 63, "a " * 64]
+    tricky = ["it's  I'LL 's", "a<|endoftext|>b <|startoftext|>", "  a", "a " * 63, "a " * 64]
+    tricky += ["ΟΔΟΣ Σ ́a\u0085b\x1c ǅ 한글 하"]
     rows, tokenizer = [*enumerate(tricky), *odd_rows()], Tokenizer.from_file(tokenizer_file(name))
     expected = []
     for doc_id, text in rows:

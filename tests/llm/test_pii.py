@@ -28,13 +28,18 @@ RULES = {
 
 
 def by_plain_patterns(text):
-    found = ((kind, match, valid) for kind, (pattern, valid) in RULES.items() for match in re.finditer(pattern, text or ""))
-    return tuple((kind, *match.span()) for kind, match, valid in found if valid(match[0]))
+    return tuple(
+        (kind, *match.span())
+        for kind, (pattern, valid) in RULES.items()
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    )
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark):
     draw = random.Random(1)
-    parts = ["a@b.c", "_", "@", ".", " ", "-", "+1", "(20) ", "1.2.3", "255", "256", "007", "😀", "\n", "x", "4111 1111 1111 1111"]
+    parts = ["a@b.c", "_", "@", ".", " ", "-", "+1", "(20) ", "1.2.3", "255", "256", "007", "😀", "\n", "x"]
+    parts += ["4111 1111 1111 1111"]
     rows = [*enumerate("".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(1500)), *odd_rows()]
     rows += [(None, "a@b.c_d@e.f"), (-1, "a@b.c"), (-1, "a@b.c"), (-1, "to a@b.c")]
     found = find_personal_data(documents(spark, rows)).select("doc_id", "spans", "kind").collect()
@@ -44,6 +49,7 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark):
 
 
 def test_votes_add_spans_and_long_runs_do_no_harm(spark):
+    long_runs = "a" * 300_000 + " @ " + "1 " * 100_000 + "1." * 7 + "9" * 300_000 + " z@y.x"
     expected = {
         "😀 call (212) 555-0142 today": [("local_phone", "(212) 555-0142")],
         "call +1 (212) 555-0142": [("phone", "+1 (212) 555-0142")],
@@ -51,9 +57,9 @@ def test_votes_add_spans_and_long_runs_do_no_harm(spark):
         "SSN: 123-45-6780, not 000-45-6780": [("social_security", "123-45-6780")],
         "born on 1984-03-12; released 2001-05-06": [("birth_date", "1984-03-12")],
         "lives at 12 Quince Lane.": [("address", "12 Quince Lane")],
-        "Dear Maria Garcia, ask Dr. Orrin Vexley or Quiet Harbour.": [("name", "Maria Garcia"), ("name", "Orrin Vexley")],
+        "Dear Maria Garcia, ask Dr. Orrin Vexley or Quiet Bay.": [("name", "Maria Garcia"), ("name", "Orrin Vexley")],
         "under the Apache License, from Smith College": [],
-        "a" * 300_000 + " @ " + "1 " * 100_000 + "1." * 7 + "9" * 300_000 + " z@y.x": [("email", "z@y.x"), ("ip", "1.1.1.1")],
+        long_runs: [("email", "z@y.x"), ("ip", "1.1.1.1")],
     }
     found = find_personal_data(documents(spark, enumerate(expected))).collect()
     assert {row.text: [(span.kind, row.text[span.start : span.end]) for span in row.spans] for row in found} == expected

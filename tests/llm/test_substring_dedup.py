@@ -19,8 +19,9 @@ def corpus(length):
     unique = "".join(draw.choices("abcdefgh", k=6 * length))
     texts = [f"{prose(10 + seed, seed % 30)}{passage}{prose(70 + seed, 25)}" for seed in range(45)]
     texts += [prose(2, 70)] * 3 + ["ab" * length, "é" * (length // 2 + 1), "z" * length, "\x00" * (length + 3)]
-    texts += [f"<{unique[:length]}>", f"({unique[:length]})", f"<{unique[-length + 1 :]}>", f"({unique[-length + 1 :]})"]
-    texts += [unique[2 * length : 4 * length - 2], unique[2 * length : 3 * length - 1], unique[3 * length - 1 : 4 * length - 2]]
+    just_enough, one_short, halved = unique[:length], unique[1 - length :], unique[2 * length : 4 * length - 2]
+    texts += [f"<{just_enough}>", f"({just_enough})", f"<{one_short}>", f"({one_short})"]
+    texts += [halved, halved[: length - 1], halved[length - 1 :]]
     texts += [rows[3][1].encode()[2**19 - 300 : 2**19 + 300].decode(errors="ignore")]
     return [*enumerate(texts), (None, passage), *rows]
 
@@ -55,7 +56,9 @@ def test_longest_previous_factors_match_their_definition(data):
     assert longest.tolist() == [max(lengths, default=0) for lengths in shared]
 
 
-@pytest.mark.parametrize(("length", "keep_first", "bucket_segments"), [(200, False, 4096), (200, True, 6), (40, False, 6)])
+@pytest.mark.parametrize(
+    ("length", "keep_first", "bucket_segments"), [(200, False, 4096), (200, True, 6), (40, False, 6)]
+)
 def test_matches_a_table_of_all_windows(spark, length, keep_first, bucket_segments):
     cut = remove_repeats(documents(spark, corpus(length)), length, keep_first, bucket_segments).collect()
     results = [(row.doc_id, row.kept, tuple(map(tuple, row.removed)), row.start) for row in cut]

@@ -18,7 +18,8 @@ LABELS = "doc_id long, insult int, threat int, toxic int"
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    rows, labels = odd_rows(), [(None, 1, 1, 1), (9000, 0, None, 0), (9004, 0, 0, 0), (9004, 0, 0, 0), (777_777, 1, 1, 1)]
+    rows = odd_rows()
+    labels = [(None, 1, 1, 1), (9000, 0, None, 0), (9004, 0, 0, 0), (9004, 0, 0, 0), (777_777, 1, 1, 1)]
     for doc_id in range(600):
         insult, threat = doc_id % 7 == 0, doc_id % 11 == 0
         rows.append((doc_id, prose(doc_id, 20 + doc_id % 200) + " dolt," * insult + " Smite!" * threat))
@@ -28,7 +29,8 @@ def chain(spark):
 
 def test_each_category_is_found_anywhere_in_a_text(spark, chain):
     rows = [(1, "you DOLT " + prose(1001, 50)), (2, prose(1002, 3000) + " smite" * 25), (3, prose(1003, 50))]
-    scored = score_categories(documents(spark, rows), chain).selectExpr("doc_id", *(f"{c}_score > 0.5" for c in CATEGORIES))
+    verdicts = (f"{category}_score > 0.5" for category in CATEGORIES)
+    scored = score_categories(documents(spark, rows), chain).selectExpr("doc_id", *verdicts)
     assert bag(scored) == bag([(1, True, False, True), (2, False, True, True), (3, False, False, False)])
 
 
@@ -48,7 +50,8 @@ def test_a_later_model_trusts_an_earlier_one_only_if_it_holds_out_of_fold():
     def trust(first_feature):
         features = Sparse(Ragged(first_feature.astype(np.int32), np.arange(len(label) + 1)), np.ones(len(label)))
         second = np.where(np.arange(len(label)) % 6 == 0, label, -1)
-        return fit_chain(features, {"first": label, "second": second}, folds, Training()).links["second"].dense_weights[-1]
+        fitted = fit_chain(features, {"first": label, "second": second}, folds, Training())
+        return fitted.links["second"].dense_weights[-1]
 
     memorised, general = np.arange(len(label)) // 6, label * 20 + np.arange(len(label)) // 18 % 20
     assert trust(memorised) < 1 and trust(general) > 5
