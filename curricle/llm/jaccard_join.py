@@ -10,6 +10,9 @@ therefore first dealt into small cells, such that any two similar sets meet in o
 3. A large cell is cut into blocks, and each pair of blocks is a tile, the work of one function call.
 4. R-trees find a tile's candidates. Only their shingles are fetched, once per tile, and verified.
 5. A tile reports a link count and a spanning star per node, never its pairs.
+
+Unless links are to be counted, a large cell's blocks first meet only its first block. That connects a group of
+near copies in linear time. Only the strays, those left outside the cell's largest component, then meet everything.
 """
 
 from collections.abc import Callable
@@ -20,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curricle.llm.arrays import KeyIndex, Ragged, run_starts, structs, tally, window_hashes
@@ -61,6 +64,9 @@ class Join:
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def blocks_for(self, nodes: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(nodes / self.block_nodes, shingles / self.block_shingles))
+
     def shingles(self, texts: pa.Array) -> Ragged:
         words = word_hashes(texts)
         counts = np.maximum(words.sizes - self.shingle_words + 1, words.sizes > 0)
@@ -68,22 +74,26 @@ class Join:
         return padded.with_values(window_hashes(padded.values, self.shingle_words)).heads(counts).distinct()
 
 
-def link_documents(docs: DataFrame, join: Join = Join()) -> DataFrame:
-    """`docs` with `n_shingles`, `n_links` to other rows, and `component_id`, the smallest id reachable by links.
+def link_documents(docs: DataFrame, join: Join = Join(), count_links: bool = False) -> DataFrame:
+    """`docs` with `n_shingles` and `component_id`, the smallest id reachable by links.
+
+    `count_links` adds `n_links`, the exact number of links to other rows. A group of different near copies then
+    costs the square of its size, spread over tiles.
 
     A null text, or one without words, links with nothing. Repeated rows link with each other. A component has a
     null id only if all its ids are null.
     """
-    return attach(docs, _classes(docs, join).drop("keeper"))
+    columns = ["n_shingles", "component_id", "n_links"] if count_links else ["n_shingles", "component_id"]
+    return attach(docs, _classes(docs, join, count_links).select("document", *columns))
 
 
 def drop_near_duplicates(docs: DataFrame, join: Join = Join()) -> DataFrame:
     """One row of each component of `link_documents`, the one with the smallest id. A repeated row is kept once."""
-    return keep_documents(docs, _classes(docs, join).where(F.col("document") == F.col("keeper")))
+    return keep_documents(docs, _classes(docs, join, count_links=False).where(F.col("document") == F.col("keeper")))
 
 
-def _classes(docs: DataFrame, join: Join) -> DataFrame:
-    """Per `document`: `n_shingles`, `component_id`, `n_links`, and the `keeper` of its component."""
+def _classes(docs: DataFrame, join: Join, count_links: bool) -> DataFrame:
+    """Per `document`: `n_shingles`, `component_id`, the `n_links` that were seen, and its component's `keeper`."""
     texts = keyed_texts(docs)
     signatures = store(_signatures(texts, join), "signatures")
     filled = signatures.where(F.col("n_shingles") > 0)
@@ -95,11 +105,10 @@ def _classes(docs: DataFrame, join: Join) -> DataFrame:
     described = filled.select(F.col("row").alias("node"), "document", "n_shingles", "counts")
     described = described.join(nodes.select("node", "copies").hint("merge"), "node")
     members = store(_cell_members(filled).join(described.hint("merge"), "node"), "members")
-    links = store(_verify(store(_search(_tiles(members, join), join), "candidates"), members, texts, join), "links")
+    links, components = _connect(members, texts, join, count_links)
 
-    components = connected_components(links.select("node", "hub")).hint("merge")
-    partners = links.groupBy("node").agg(F.sum("links").alias("links")).hint("merge")
-    placed = nodes.join(components, "node", "left").join(partners, "node", "left")
+    partners = links.groupBy("node").agg(F.sum("links").alias("links"))
+    placed = nodes.join(components.hint("merge"), "node", "left").join(partners.hint("merge"), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     keepers = placed.groupBy("component").agg(F.min("first")["document"].alias("keeper"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -155,19 +164,58 @@ def _cell_members(signatures: DataFrame) -> DataFrame:
     return met.groupBy(F.col("row").alias("node")).agg(F.sort_array(F.collect_set("cell")).alias("cells"))
 
 
-def _tiles(members: DataFrame, join: Join) -> DataFrame:
-    """Each member of a cell of two or more, once for every tile of its `block`, with its `earlier` cells."""
+def _connect(members: DataFrame, texts: DataFrame, join: Join, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """The result of the first round of tiles, which is all of them if links are counted, and the components."""
+    blocked = store(_into_blocks(members, join), "blocks")
+    candidates = _search(_tiles(blocked, F.col("blocks") if count_links else F.lit(1)), join)
+    in_large_cells = blocked.where(F.col("blocks") > 1)
+    sets = _fetch_sets(candidates.select("node").union(in_large_cells.select("node")), members, texts, join)
+    links = _verify(candidates, sets, join)
+    components = connected_components(links.select("node", "hub"))
+    if not (count_links or in_large_cells.isEmpty()):
+        tiles = _tiles(_strays_first(in_large_cells, components, join), F.col("stray_blocks"))
+        further = _verify(_search(tiles, join), sets, join)
+        if not further.isEmpty():
+            components = connected_components(components.union(further.select("node", "hub")))
+    return links, components
+
+
+def _into_blocks(members: DataFrame, join: Join) -> DataFrame:
+    """Each member of each cell of two or more, with its `earlier` cells and its `block` among the cell's `blocks`."""
     memberships = members.select("node", "n_shingles", "counts", "cells", F.posexplode("cells").alias("place", "cell"))
-    needed = F.greatest(F.count("*") / join.block_nodes, F.sum("n_shingles") / join.block_shingles)
-    cells = memberships.groupBy("cell").agg(F.count("*").alias("nodes"), F.ceil(needed).alias("blocks"))
-    memberships = memberships.select("cell", "node", "counts", F.slice("cells", 1, F.col("place")).alias("earlier"))
-    blocked = lookup(memberships, cells.where(F.col("nodes") > 1).hint("merge"), "cell", "inner").select(
-        *memberships.columns,
-        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    memberships = memberships.withColumn("earlier", F.slice("cells", 1, F.col("place"))).drop("cells", "place")
+    blocks = join.blocks_for(F.count("*"), F.sum("n_shingles")).alias("blocks")
+    cells = memberships.groupBy("cell").agg(F.count("*").alias("nodes"), blocks).where(F.col("nodes") > 1).drop("nodes")
+    return lookup(memberships, cells.hint("merge"), "cell", "inner").withColumn("block", _one_of(F.col("blocks")))
+
+
+def _strays_first(blocked: DataFrame, components: DataFrame, join: Join) -> DataFrame:
+    """The cells that have strays, dealt anew: the strays into the first `stray_blocks`, and the rest after them."""
+    labelled = blocked.drop("block", "blocks").join(components.hint("merge"), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    parts = labelled.groupBy("cell", "component").agg(F.count("*").alias("nodes"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("nodes", "size", "component"))
+    cells = parts.groupBy("cell").agg(
+        largest["component"].alias("largest"),
+        join.blocks_for(F.sum("nodes") - largest["nodes"], F.sum("size") - largest["size"]).alias("stray_blocks"),
+        join.blocks_for(largest["nodes"], largest["size"]).alias("other_blocks"),
     )
-    sides = {"left_block": F.least("block", "other"), "right_block": F.greatest("block", "other")}
-    return blocked.withColumns(sides).drop("other")
+    strays, others = F.col("stray_blocks"), F.col("other_blocks")
+    block = F.when(F.col("component") == F.col("largest"), strays + _one_of(others)).otherwise(_one_of(strays))
+    dealt = lookup(labelled, cells.where(strays > 0).hint("merge"), "cell", "inner")
+    return dealt.withColumns({"block": block, "blocks": strays + others})
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _tiles(blocked: DataFrame, leading_blocks: Column) -> DataFrame:
+    """Each member once for every tile of its block. The `leading_blocks` meet all blocks; the rest meet only those."""
+    met = F.when(F.col("block") < leading_blocks, F.col("blocks")).otherwise(leading_blocks)
+    visits = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    sides = F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")
+    return visits.select("cell", *sides, "block", "node", "counts", "earlier")
 
 
 def _search(tiles: DataFrame, join: Join) -> DataFrame:
@@ -192,7 +240,15 @@ def _search(tiles: DataFrame, join: Join) -> DataFrame:
     return _per_tile(tiles, search_tile, "node long, partners binary")
 
 
-def _verify(candidates: DataFrame, members: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
+def _fetch_sets(nodes: DataFrame, members: DataFrame, texts: DataFrame, join: Join) -> DataFrame:
+    """The `shingles` and the number of `copies` of those nodes, from their texts."""
+    wanted = members.select("node", "document", "copies").join(nodes.distinct().hint("merge"), "node", "left_semi")
+    fetched = texts.join(wanted.hint("merge"), "document").dropDuplicates(["document"])
+    shingles = map_texts(lambda chunk: join.shingles(chunk).to_bytes(), "binary", F.col("text"))
+    return store(fetched.select("node", "copies", shingles.alias("shingles")), "sets")
+
+
+def _verify(candidates: DataFrame, sets: DataFrame, join: Join) -> DataFrame:
     """Per tile and linked node: the rows it `links` with there, and the lowest node it reaches there, its `hub`."""
 
     def verify_tile(tile: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
@@ -208,26 +264,21 @@ def _verify(candidates: DataFrame, members: DataFrame, texts: DataFrame, join: J
             hubs = hubs[hubs]
         return {"node": nodes[links > 0], "hub": nodes[hubs[links > 0]], "links": links[links > 0]}
 
-    wanted = members.select("node", "document", "copies").join(
-        candidates.select("node").distinct().hint("merge"), "node", "left_semi"
-    )
-    fetched = texts.join(wanted.hint("merge"), "document").dropDuplicates(["document"])
-    shingles = map_texts(lambda chunk: join.shingles(chunk).to_bytes(), "binary", F.col("text"))
-    sets = store(fetched.select("node", "copies", shingles.alias("shingles")), "sets")
     return _per_tile(candidates.join(sets.hint("merge"), "node"), verify_tile, "node long, hub long, links long")
 
 
 def _per_tile(
     rows: DataFrame, work: Callable[[pa.RecordBatch], dict[str, np.ndarray | pa.Array]], returns: str
 ) -> DataFrame:
-    """Apply `work` to each tile's rows in node order, and label its result with the tile."""
+    """Apply `work` to each tile's rows in node order, and store its results under their tiles."""
 
     def labelled(key: tuple, tile: pa.Table) -> pa.Table:
         result = work(tile.sort_by("node").combine_chunks().to_batches()[0])
         labels = {name: pa.repeat(value, len(result["node"])) for name, value in zip(_TILE, key, strict=True)}
         return pa.table(labels | result)
 
-    return rows.groupBy(*_TILE).applyInArrow(labelled, f"cell long, left_block long, right_block long, {returns}")
+    schema = f"cell long, left_block long, right_block long, {returns}"
+    return store(rows.groupBy(*_TILE).applyInArrow(labelled, schema), "tiles")
 
 
 def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -74,10 +74,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class and number of links, where 4-word shingles link at a Jaccard similarity of 0.85."""
+    """Each document's set size and class, where 4-word shingles link at a Jaccard similarity of 0.85."""
     join = jaccard_join.Join(shingle_words=4, threshold=0.85)
     linked = jaccard_join.link_documents(read_table(spark, folder, "documents"), join)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,19 +53,25 @@ def test_the_trees_return_exactly_the_pairs_whose_bound_suffices(counts):
 
 def test_classes_and_links_match_all_pairs_when_cells_are_cut_into_tiles(spark):
     join = Join(shingle_words=4, threshold=0.85, groups=16, frequent_shingles=50, block_nodes=8)
-    linked = link_documents(documents(spark, corpus()), join)
+    linked = link_documents(documents(spark, corpus()), join, count_links=True)
     expected = [(*row, "theirs") for row in by_loop(corpus(), 4, Fraction(85, 100))]
     assert bag(linked, "doc_id", "n_shingles", "component_id", "n_links", "node") == bag(expected)
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_when_only_strays_meet_every_block(spark):
     docs = documents(spark, corpus())
     classes = by_loop(corpus(), 5, Fraction(4, 5))
     expected = {row for row, (doc_id, _, component_id, _) in zip(corpus(), classes) if doc_id == component_id}
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, Join(block_nodes=4))
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == bag(expected)
 
 
+def test_a_large_group_of_near_copies_costs_in_proportion_to_its_size(spark, shuffled_rows):
+    docs, found = documents(spark, [(doc_id, f"{prose(1, 60)} {doc_id}") for doc_id in range(4000)]), []
+    moved = shuffled_rows(lambda: found.append(bag(link_documents(docs, Join(block_nodes=16)), "component_id")))
+    assert found == [{(0,): 4000}] and moved < 100 * 4000
+
+
 def test_an_empty_table(spark):
     assert link_documents(documents(spark, [])).collect() == []
