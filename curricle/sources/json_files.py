@@ -1,5 +1,6 @@
 """Files that each hold one JSON array of objects, usually over many lines. Each is read once, as a stream."""
 
+import threading
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -15,6 +16,8 @@ _FILES_NAMED_IN_ERROR = 10
 # Spark hands a file over in fragments that end at a closing brace, as it would in lines. Lines could be of any length.
 _FRAGMENT_END = b"}"
 _ONE_TASK_PER_FILE = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(2**60))
+# One scan must not take those settings back while another still relies on them.
+_SCANNING = threading.Lock()
 
 
 class MalformedFilesError(ValueError):
@@ -42,7 +45,7 @@ def _scan(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The elements of all files, and the files with faults."""
     text = spark.read.text(folder, lineSep=_FRAGMENT_END.decode(), recursiveFileLookup=True)
     fragments = text.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
-    with settings_changed(spark, _ONE_TASK_PER_FILE):
+    with _SCANNING, settings_changed(spark, _ONE_TASK_PER_FILE):
         scanned = store(fragments.mapInArrow(_split_files, "element string, file string, reason string"), "elements")
     verdicts = scanned.where(F.isnotnull("file")).drop("element")
     faults = verdicts.dropna()
