@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space, and running independent steps side by side."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 import curricle
@@ -120,6 +121,11 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def broadcast_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value together with the code of this package's classes in it, as tasks carry theirs."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together and return their results in order.
 
@@ -128,3 +134,13 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+class _WithItsCode:
+    """Unpickles as the value itself. Spark uses plain pickle for broadcasts, which would only name the classes."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -1,7 +1,9 @@
 """The properties of the physical plans that let them grow: no hot task, no Python, narrow scans."""
 
+import sys
 from functools import partial
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from curricle.operators.timelines import Timeline, with_previous
 from curricle.operators.trends import DAY, running_counts
 from curricle.plans import editors
 from curricle.queries import disciplines, kpis, quality, study_plans
-from curricle.session import shared_folder
+from curricle.session import broadcast_value, shared_folder
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
 from curricle.warehouse import tables
@@ -133,6 +135,15 @@ def test_filters_and_projections_reach_the_scan(spark, folders, with_settings):
         assert feeds.DIRECTIONS not in final_plan(quality.late_arrival_report(spark, sample))
 
 
+def test_a_broadcast_value_needs_no_installed_package(spark):
+    def read_without_the_package(_):
+        with mock.patch.dict(sys.modules, dict.fromkeys(["curricle", "curricle.operators.trends"])):
+            return shared.value.days
+
+    shared = broadcast_value(spark, DAY)
+    assert spark.sparkContext.parallelize([0], 1).map(read_without_the_package).collect() == [1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
