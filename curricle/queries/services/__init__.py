@@ -22,7 +22,7 @@ def paged_source_read(spark: SparkSession, folder: str) -> DataFrame:
     listings = landing.rows(feeds.TOOL_PAGE).select(*CRAWL)
     pages = read_pages(_client(spark, service), listings, "tools/{feed_id}/{run_date}?page={page}")
     fields = {"id": integer("id"), "type": text("type"), "wp_id": integer("wp_id")}
-    return pages.records(**fields).select(*CRAWL, "page", "position", *fields)
+    return pages.records(**fields).select(*CRAWL, F.col("page").cast("int"), "position", *fields)
 
 
 def keyed_fetch_disciplines(spark: SparkSession, folder: str, attempts: int = 3) -> DataFrame:

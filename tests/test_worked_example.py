@@ -212,6 +212,10 @@ EXPECTED = {
         f"week_start date, plan_id long, {SHARES}",
         weekly(((1,), (2, 1, 1), (1, 1, 1)), ((2,), (2, 0, 1), (2, 0, 1)), ((3,), (2, 0, 0), (2, 0, 0))),
     ),
+    "paged_source_read": (
+        "feed_id long, run_date date, page int, position int, id long, type string, wp_id long",
+        [(1, week, 1, *tool) for week in (WEEK_1, WEEK_2) for tool in [(1, 90, None, 5), (2, 91, None, 99)]],
+    ),
     "check_unique_keys": (
         "dimension string, id long, year int, variants long",
         [("dirs", 11, 2022, 2), ("units", 21, None, 2)],
