@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curricle.llm.arrays import KeyIndex, Ragged, structs, tally
 from curricle.llm.texts import document_key, map_texts, text_chunks, whole_text
 from curricle.operators.joins import lookup
-from curricle.session import store
+from curricle.session import broadcast_value, store
 
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -70,7 +70,7 @@ def sum_over_features(
     names = [name for name in table.columns if name not in ("key", "count")]
     frequent = most_frequent(table, max_broadcast_rows)
     columns = {name: np.append(frequent[name].to_numpy(), 0.0) for name in names}
-    shared = docs.sparkSession.sparkContext.broadcast((KeyIndex(frequent["key"].to_numpy()), columns))
+    shared = broadcast_value(docs.sparkSession, (KeyIndex(frequent["key"].to_numpy()), columns))
 
     def sum_frequent(texts: pa.Array) -> pa.Array:
         index, values = shared.value

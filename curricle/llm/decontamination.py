@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from curricle.llm.arrays import KeyIndex, Ragged, offsets_of, ranges, run_starts, scramble, struct_lists, window_hashes
 from curricle.llm.bm25 import BlockMaxIndex, bm25_weights
 from curricle.llm.texts import WHITE_SPACE_AND_PUNCTUATION, map_texts, whole_text, word_hashes
+from curricle.session import broadcast_value
 
 LEAKS_TYPE = (
     "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, longest_run: long>>"
@@ -61,7 +62,7 @@ def find_leaks(
     """
 
     def search(shard: pa.Table) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(_Benchmark(shard, matching))
+        shared = broadcast_value(docs.sparkSession, _Benchmark(shard, matching))
         return map_texts(lambda texts: shared.value.leaks(texts), LEAKS_TYPE, whole_text())
 
     parts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("question", "answer"))

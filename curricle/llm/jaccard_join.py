@@ -32,7 +32,7 @@ from curricle.llm.rtree import candidate_pairs, similar_enough
 from curricle.llm.texts import attach, keep_documents, keyed_texts, map_texts, word_hashes
 from curricle.operators.graphs import connected_components
 from curricle.operators.joins import lookup
-from curricle.session import store
+from curricle.session import broadcast_value, store
 
 _TILE = ["cell", "left_block", "right_block"]
 
@@ -133,7 +133,7 @@ def _signatures(texts: DataFrame, join: Join) -> DataFrame:
 
     frequent = most_frequent(count_features(texts.select("text"), repeated_in_chunk), join.frequent_shingles)
     lateness = np.append(np.log2(frequent["count"].to_numpy()), 0).astype(np.int64)
-    shared = texts.sparkSession.sparkContext.broadcast((KeyIndex(frequent["key"].to_numpy()), lateness))
+    shared = broadcast_value(texts.sparkSession, (KeyIndex(frequent["key"].to_numpy()), lateness))
 
     def sign(chunk: pa.Array) -> pa.Array:
         index, late = shared.value

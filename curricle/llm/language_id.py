@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curricle.llm.arrays import Ragged, offsets_of, structs
 from curricle.llm.counting import Counts, count_features
 from curricle.llm.texts import map_texts, whole_text
+from curricle.session import broadcast_value
 
 UNDETERMINED = "und"
 
@@ -106,7 +107,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_value(docs.sparkSession, model)
     predicted = map_texts(lambda texts: shared.value.predict(texts), "lang string, score double", whole_text())
     return docs.withColumns({"lang_pred": predicted["lang"], "score": predicted["score"]})
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from curricle.llm.arrays import KeyIndex, Ragged, offsets_of, sigmoid, structs, tally
 from curricle.llm.texts import WHITE_SPACE_AND_PUNCTUATION, map_texts, whole_text, word_hashes
-from curricle.session import store
+from curricle.session import broadcast_value, store
 
 _STEM_BYTES = 5
 # Shares are taken as if each text had this many more words, and are scaled to occurrences per so many words.
@@ -120,7 +120,7 @@ def score_categories(docs: DataFrame, chain: Chain) -> DataFrame:
 
     A null text, or one without words, scores 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
+    shared = broadcast_value(docs.sparkSession, chain)
     returns = ", ".join(f"`{category}` double" for category in chain.links)
     scores = map_texts(lambda texts: shared.value.predict(texts), returns, whole_text())
     return docs.withColumns({f"{category}_score": scores[category] for category in chain.links})
