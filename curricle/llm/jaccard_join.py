@@ -131,7 +131,8 @@ def _signatures(texts: DataFrame, join: Join) -> DataFrame:
         shingles, counts = tally(join.shingles(chunk["text"]).values)
         return shingles[counts > 1], counts[counts > 1]
 
-    frequent = most_frequent(count_features(texts.select("text"), repeated_in_chunk), join.frequent_shingles)
+    repeated = store(count_features(texts.select("text"), repeated_in_chunk), "counts")
+    frequent = most_frequent(repeated, join.frequent_shingles)
     lateness = np.append(np.log2(frequent["count"].to_numpy()), 0).astype(np.int64)
     shared = broadcast_value(texts.sparkSession, (KeyIndex(frequent["key"].to_numpy()), lateness))
 
