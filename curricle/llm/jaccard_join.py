@@ -166,7 +166,7 @@ def _cell_members(signatures: DataFrame) -> DataFrame:
 
 
 def _connect(members: DataFrame, texts: DataFrame, join: Join, count_links: bool) -> tuple[DataFrame, DataFrame]:
-    """The result of the first round of tiles, which is all of them if links are counted, and the components."""
+    """The result of the first pass over tiles, all of them if links are counted, and the components."""
     blocked = store(_into_blocks(members, join), "blocks")
     candidates = _search(_tiles(blocked, F.col("blocks") if count_links else F.lit(1)), join)
     in_large_cells = blocked.where(F.col("blocks") > 1)

@@ -4,7 +4,7 @@ Each category has a logistic regression over the words of a text and the probabi
 it (Read et al., "Classifier Chains for Multi-label Classification", 2011). A later model learns from
 out-of-fold probabilities, so it trusts the earlier ones only as far as they deserve on unseen text.
 
-A word counts by the square root of its share of the text. Chance words thus do not add up to a verdict in a long
+A word counts by the square root of its share of the text. Chance words thus do not add up to a rejection in a long
 text; in return, one bad word among thousands counts for little.
 """
 
