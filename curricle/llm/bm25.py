@@ -8,13 +8,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from curricle.llm.arrays import KeyIndex, Ragged, ranges, run_starts
+from curricle.llm.arrays import KeyIndex, Ragged, ranges, run_starts, tally
 
 _K1, _B = 1.2, 0.75
 # A word in more than this share of the items, and in more than this many, is a stop word.
 _STOP_SHARE, _STOP_ITEMS = 0.05, 10
 # Weights are stored as shares of their item's threshold. This is a whole one, less room for rounding.
 _REACHED = 1 - 1e-6
+# Shares are rounded up to multiples of this, so that they add up exactly in whatever order the lists are met.
+_SHARE_STEP = 2.0**-32
 
 
 class Hits(NamedTuple):
@@ -23,14 +25,27 @@ class Hits(NamedTuple):
     scores: np.ndarray
 
 
-def bm25_weights(items: Ragged) -> tuple[Ragged, np.ndarray]:
-    """Each item's distinct terms in order, and their weights. Stop words weigh 0, unless an item has no others."""
+class Collection(NamedTuple):
+    """Figures of all items, in whichever index: their number, their words, and the `holders` of each of `terms`."""
+
+    items: int
+    words: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+
+def bm25_weights(items: Ragged, collection: Collection | None = None) -> tuple[Ragged, np.ndarray]:
+    """Each item's distinct terms in order, and their weights. Stop words weigh 0, unless an item has no others.
+
+    The items are part of `collection`, which must list their terms. By default they are all of it.
+    """
     terms, frequencies = items.counted()
-    _, term, holders = np.unique(terms.values, return_inverse=True, return_counts=True)
-    rarity = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))[term]
-    relative_length = (items.sizes * len(items) / max(len(items.values), 1))[terms.rows]
+    collection = collection or Collection(len(items), len(items.values), *tally(terms.values))
+    holders = collection.holders[KeyIndex(collection.terms).find(terms.values)]
+    rarity = np.log1p((collection.items - holders + 0.5) / (holders + 0.5))
+    relative_length = (items.sizes * collection.items / max(collection.words, 1))[terms.rows]
     weights = rarity * frequencies * (_K1 + 1) / (frequencies + _K1 * (1 - _B + _B * relative_length))
-    stopped = holders[term] > max(_STOP_ITEMS, _STOP_SHARE * len(items))
+    stopped = holders > max(_STOP_ITEMS, _STOP_SHARE * collection.items)
     has_others = terms.with_values(~stopped).sums() > 0
     return terms, np.where(stopped & has_others[terms.rows], 0.0, weights)
 
@@ -50,7 +65,8 @@ class BlockMaxIndex:
         keys = np.append(term * self._stride + terms.rows, np.arange(len(vocabulary)) * self._stride + self._end)
         order = np.argsort(keys)
         self._keys, self._items = keys[order], keys[order] % self._stride
-        self._impacts = np.append(weights / thresholds[terms.rows], np.zeros(len(vocabulary)))[order]
+        shares = np.ceil(weights / thresholds[terms.rows] / _SHARE_STEP) * _SHARE_STEP
+        self._impacts = np.append(shares, np.zeros(len(vocabulary)))[order]
         self._list_starts = run_starts(self._keys - self._items)
         self._list_max = np.repeat(np.maximum.reduceat(self._impacts, self._list_starts), sizes + 1)
 

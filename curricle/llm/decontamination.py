@@ -6,17 +6,19 @@ then verified by how much of its question and of its answer the whole document h
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curricle.llm.arrays import KeyIndex, Ragged, offsets_of, ranges, run_starts, scramble, struct_lists, window_hashes
-from curricle.llm.bm25 import BlockMaxIndex, bm25_weights
-from curricle.llm.texts import WHITE_SPACE_AND_PUNCTUATION, map_texts, whole_text, word_hashes
-from curricle.session import broadcast_value
+from curricle.llm.bm25 import BlockMaxIndex, Collection, bm25_weights
+from curricle.llm.texts import WHITE_SPACE_AND_PUNCTUATION, attach, document_key, map_texts, whole_text, word_hashes
+from curricle.session import broadcast_value, store
 
 LEAKS_TYPE = (
     "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, longest_run: long>>"
@@ -52,22 +54,30 @@ class Matching:
 def find_leaks(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching(), max_index_bytes: int = 8 << 20
 ) -> DataFrame:
-    """`docs` with `leaks`: the verified items, by id, each with its best BM25 score and its overlaps. No shuffle.
+    """`docs` with `leaks`: the verified items, by id, each with its best BM25 score and its overlaps.
 
-    `items` has `item_id`, `question` and `answer`. One index holds at most `max_index_bytes` of their text. A
-    larger benchmark is dealt into several, each with word statistics of its own, and all are searched.
+    `items` has `item_id`, `question` and `answer`. An index holds at most `max_index_bytes` of their text, and only
+    one is broadcast at a time. With one index the documents are not shuffled. A larger benchmark takes a pass over
+    them per index and one shuffle. Word statistics always cover all items, so the limit affects no result.
 
     Null is an empty question, answer or text. Items shorter than an n-gram match nothing, repeated items count
     once, and an empty part has an overlap of 0. Without items every list is empty.
     """
+    items = store(_with_words(items), "items")
+    holders = store(_terms(items).groupBy("term").count(), "terms")
+    totals = items.agg(F.count("*"), F.sum(F.size("words"))).first()
 
-    def search(shard: pa.Table) -> Column:
-        shared = broadcast_value(docs.sparkSession, _Benchmark(shard, matching))
-        return map_texts(lambda texts: shared.value.leaks(texts), LEAKS_TYPE, whole_text())
+    def index(shard: DataFrame) -> Broadcast:
+        counted = holders.join(_terms(shard).distinct(), "term").toArrow()
+        collection = Collection(*totals, counted["term"].to_numpy(), counted["count"].to_numpy())
+        return broadcast_value(docs.sparkSession, _Benchmark(shard.drop("words").toArrow(), collection, matching))
 
-    parts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("question", "answer"))
-    shards = _shards(items.select(F.col("item_id").cast("long"), *parts).distinct(), max_index_bytes)
-    return docs.withColumn("leaks", F.sort_array(F.concat(F.array().cast(LEAKS_TYPE), *map(search, shards))))
+    shards, no_leaks = list(_shards(items, max_index_bytes)), F.array().cast(LEAKS_TYPE)
+    if len(shards) <= 1:
+        return docs.withColumn("leaks", F.sort_array(_search(index(*shards))) if shards else no_leaks)
+    leaks = reduce(DataFrame.union, (_stored_leaks(docs, index(shard)) for shard in shards))
+    marked = attach(docs, leaks.groupBy("document").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    return marked.withColumn("leaks", F.coalesce("leaks", no_leaks))
 
 
 def split_at_last_sentence(benchmark: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def split_at_last_sentence(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), F.get(sentences, asked).alias("answer"))
 
 
-def _shards(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[pa.Table]:
+def _shards(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
     """Halve the items by hash until each part is measured to be small enough, or is a single item."""
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()
     if count > 1 and size > max_bytes:
@@ -87,7 +97,28 @@ def _shards(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[pa.Tab
         yield from _shards(items.where(side), max_bytes, depth + 1)
         yield from _shards(items.where(~side), max_bytes, depth + 1)
     elif count:
-        yield items.toArrow()
+        yield items
+
+
+def _with_words(items: DataFrame) -> DataFrame:
+    parts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("question", "answer"))
+    words = map_texts(lambda texts: _words(texts).to_lists(), "array<long>", F.concat_ws(" ", "question", "answer"))
+    return items.select(F.col("item_id").cast("long"), *parts).distinct().withColumn("words", words)
+
+
+def _terms(items: DataFrame) -> DataFrame:
+    return items.select(F.explode(F.array_distinct("words")).alias("term"))
+
+
+def _search(index: Broadcast) -> Column:
+    return map_texts(lambda texts: index.value.leaks(texts), LEAKS_TYPE, whole_text())
+
+
+def _stored_leaks(docs: DataFrame, index: Broadcast) -> DataFrame:
+    """A row per `document` and `leak` of one index, which is then released."""
+    leaks = store(docs.select(document_key(), F.explode(_search(index)).alias("leak")), "leaks")
+    index.destroy()
+    return leaks
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -101,10 +132,10 @@ def _ngrams(words: Ragged, size: int) -> Ragged:
 class _Benchmark:
     """Some of the test items, ready to be searched and verified."""
 
-    def __init__(self, items: pa.Table, matching: Matching):
+    def __init__(self, items: pa.Table, collection: Collection, matching: Matching):
         questions, answers = items["question"].combine_chunks(), items["answer"].combine_chunks()
         words = _words(pc.binary_join_element_wise(questions, answers, " "))
-        terms, weights = bm25_weights(words)
+        terms, weights = bm25_weights(words, collection)
         weighted = terms.with_values(weights)
         thresholds = [_threshold(words[item], terms[item], weighted[item], matching) for item in range(len(words))]
         self._index = BlockMaxIndex(terms, weights, np.array(thresholds))

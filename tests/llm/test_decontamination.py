@@ -64,6 +64,20 @@ def test_whole_edited_and_partial_quotes_leak_but_shared_words_do_not(spark, max
     assert bag(leaks) == bag([*expected, *((doc_id, 20, 13 / 400, 0, 13) for doc_id in range(180, 200))])
 
 
+def test_the_number_of_indexes_changes_no_score(spark):
+    items = [(number, prose(100 + number, 10 + number), prose(200 + number, 5)) for number in range(30)]
+    rows = [(number, f"{prose(number, 50)} {question} {items[-number][1]}") for number, question, _ in items]
+    docs = documents(spark, [*rows, rows[0], (None, rows[1][1]), (99, None)])
+
+    def leaks(max_index_bytes):
+        found = find_leaks(docs, frame(spark, ITEMS, items), max_index_bytes=max_index_bytes)
+        return bag((row.doc_id, tuple(map(tuple, row.leaks))) for row in found.collect())
+
+    in_one = leaks(1 << 20)
+    assert [doc_id for doc_id, found in in_one if not found] == [99]
+    assert leaks(6000) == in_one
+
+
 def test_empty_tables_and_wordless_items(spark):
     assert find_leaks(documents(spark, []), frame(spark, ITEMS, [(1, "a b c d", "e")])).collect() == []
     for items in ([], [(1, None, "?")]):
