@@ -7,8 +7,8 @@ class Location:
     """A path on whichever file system the session's Hadoop configuration resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        # Asking for the class by its whole name takes one call to the JVM instead of one per package.
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -29,6 +29,11 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        """Write an empty file unless there is one."""
+        if not self.exists():
+            self.create()
+
     def read_text(self) -> str:
         stream = self._store.open(self._path)
         try:

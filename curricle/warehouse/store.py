@@ -12,7 +12,7 @@ query that is under way keeps the files it started with. A table has one writer
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -30,9 +30,10 @@ _APPEND, _REPLACE, _UPSERT, _FOLD = "append", "replace", "upsert", "fold"
 _KEYED = (_UPSERT, _FOLD)
 _MARKER = re.compile(r"/load=(\d+)/_published\.(\w+)\.(\w+)$")
 
-# Readers list every load and resolve upserts with a join, so they are merged once this many have piled up.
+# Readers list every live load and resolve upserts with a join, so they are merged once this many have piled up.
 LOADS_PER_REWRITE = 256
 UPSERTS_PER_REWRITE = 16
+_FOLDERS_PER_LOOK = 32
 
 
 class ConstraintError(ValueError):
@@ -108,11 +109,22 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, delivery: str = "") -> None:
         """Add rows, numbering those that lack the table's serial id. A named delivery is added only once."""
-        if delivery and self.has_loaded(table, delivery):
-            return
+        if not (delivery and self.has_loaded(table, delivery)):
+            self.prepare_append(table, rows, delivery)()
+
+    def prepare_append(self, table: Table, rows: DataFrame, delivery: str = "") -> Callable[[], None]:
+        """Write rows that readers see only once the returned function is called, before the table's next write.
+
+        Several tables can thus be written side by side and still appear in a fixed order.
+        """
         unnumbered = table.id_order and "id" not in rows.columns
-        self._publish(table, self.numbered(table, rows) if unnumbered else rows, _APPEND, delivery)
-        self._rewrite_if_piled_up(table)
+        marker = self._prepare(table, self.numbered(table, rows) if unnumbered else rows, _APPEND, delivery)
+
+        def publish() -> None:
+            self._publish(marker)
+            self._rewrite_if_piled_up(table)
+
+        return publish
 
     def append_unseen(self, table: Table, rows: DataFrame, identity: str, delivery: str = "") -> None:
         """Add the rows whose value of the column `identity` no stored row has."""
@@ -121,11 +133,11 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, delivery: str = "") -> None:
         """Make `rows`, which may be derived from the table itself, the whole table; once for a named delivery."""
         if not (delivery and self.has_loaded(table, delivery)):
-            self._publish(table, rows, _REPLACE, delivery)
+            self._publish(self._prepare(table, rows, _REPLACE, delivery))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in place of all stored rows with their keys. Other rows are not written again."""
-        self._publish(table, rows, _UPSERT)
+        self._publish(self._prepare(table, rows, _UPSERT))
         self._rewrite_if_piled_up(table)
 
     def numbered(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -135,11 +147,12 @@ class Warehouse:
 
     def version(self, table: Table) -> int:
         """The number of the table's last published load; 0 before the first."""
-        return max((load.number for load in self._published(table)), default=0)
+        return next((load.number for load in self._newest_first(table)), 0)
 
     def has_loaded(self, table: Table, delivery: str) -> bool:
         """Whether a write of that delivery was completed."""
-        return any(load.delivery == _short_name(delivery) for load in self._published(table))
+        attempts = self._load_numbers(self._attempts_folder(table, delivery))
+        return any(load.delivery == _short_name(delivery) for load in self._published(table, attempts))
 
     def obsolete_folders(self, table: Table) -> list[str]:
         """The replaced and abandoned loads, which a retention job may delete once their readers are done."""
@@ -158,17 +171,24 @@ class Warehouse:
             self.replace(table, self.read(table))
         else:
             upserted = KeySet(self._scan(table, upserts).select(*table.key).distinct())
-            self._publish(table, self.read(table, upserted), _FOLD)
+            self._publish(self._prepare(table, self.read(table, upserted), _FOLD))
+
+    def _publish(self, marker: Location) -> None:
+        marker.create()
 
-    def _publish(self, table: Table, rows: DataFrame, mode: str, delivery: str = "") -> None:
+    def _prepare(self, table: Table, rows: DataFrame, mode: str, delivery: str = "") -> Location:
+        """Write and check a load, and return the marker that will publish it."""
         self.declare(table)
-        folder = self._load_folder(table, max(self._started(table), default=0) + 1)
+        number = max(self._started(table), default=0) + 1
+        folder = self._load_folder(table, number)
         self._write(table, rows, folder)
         if table.unique:
             written = self.spark.read.schema(table.columns).parquet(folder)
             if clashes := duplicate_keys(written, table.key).take(1):
                 raise ConstraintError(f"{table.name} would repeat a key: {clashes[0].asDict()}")
-        Location(self.spark, f"{folder}/_published.{mode}.{_short_name(delivery)}").create()
+        if delivery:
+            Location(self.spark, f"{self._attempts_folder(table, delivery)}/load={number}").touch()
+        return Location(self.spark, f"{folder}/_published.{mode}.{_short_name(delivery)}")
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         schema = StructType.fromDDL(table.columns)
@@ -180,19 +200,38 @@ class Warehouse:
         return rows if only is None else only.cut(rows).select(*rows.columns)
 
     def _live_loads(self, table: Table) -> list[_Load]:
-        loads = self._published(table)
-        last = {load.mode: load.number for load in loads}
-        loads = [load for load in loads if load.number >= last.get(_REPLACE, 0)]
-        return [load for load in loads if load.mode not in _KEYED or load.number >= last.get(_FOLD, 0)]
-
-    def _published(self, table: Table) -> list[_Load]:
-        markers = Location(self.spark, f"{self._folder(table)}/load=*/_published.*").matches()
-        parts = (_MARKER.search(marker).groups() for marker in markers)
+        """The loads from the last replacement on, without the upserts that were folded since."""
+        live, folded = [], False
+        for load in self._newest_first(table):
+            if not (folded and load.mode in _KEYED):
+                live.append(load)
+            if load.mode == _REPLACE:
+                break
+            folded |= load.mode == _FOLD
+        return live[::-1]
+
+    def _newest_first(self, table: Table) -> Iterator[_Load]:
+        """The published loads. Their folders are opened a few at a time, so old ones are as a rule never visited."""
+        numbers = self._started(table)[::-1]
+        for first in range(0, len(numbers), _FOLDERS_PER_LOOK):
+            yield from reversed(self._published(table, numbers[first : first + _FOLDERS_PER_LOOK]))
+
+    def _published(self, table: Table, numbers: Sequence[int]) -> list[_Load]:
+        if not numbers:
+            return []
+        pattern = f"{self._folder(table)}/load={{{','.join(map(str, numbers))}}}/_published.*"
+        parts = (_MARKER.search(marker).groups() for marker in Location(self.spark, pattern).matches())
         return sorted(_Load(int(number), mode, delivery) for number, mode, delivery in parts)
 
     def _started(self, table: Table) -> list[int]:
-        folders = Location(self.spark, f"{self._folder(table)}/load=*").matches()
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        return self._load_numbers(self._folder(table))
+
+    def _load_numbers(self, folder: str) -> list[int]:
+        return sorted(int(path.rpartition("=")[2]) for path in Location(self.spark, f"{folder}/load=*").matches())
+
+    def _attempts_folder(self, table: Table, delivery: str) -> str:
+        """Where the loads of a named delivery are noted, so that finding them takes no search."""
+        return f"{self._folder(table)}/_deliveries/{_short_name(delivery)}"
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name.replace('.', '/')}"

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from curricle.sources.files import Location
 from curricle.warehouse import Table, store
 from curricle.warehouse.store import ConstraintError
 from tests.support import bag, frame, values
@@ -100,6 +101,27 @@ def test_complete_files_stay_hidden_until_they_are_published(warehouse, items):
     assert values(warehouse.read(ITEMS), "key") == [1]
 
 
+def test_a_prepared_delivery_counts_only_once_it_is_published(warehouse, items):
+    warehouse.prepare_append(ITEMS, items((1, "abandoned")), "monday")
+    publish = warehouse.prepare_append(ITEMS, items((2, "b")), "monday")
+    assert warehouse.read(ITEMS).isEmpty() and not warehouse.has_loaded(ITEMS, "monday")
+    publish()
+    assert values(warehouse.read(ITEMS), "key") == [2] and warehouse.has_loaded(ITEMS, "monday")
+
+
+def test_long_replaced_loads_are_not_visited(warehouse, items, monkeypatch):
+    for number in range(1, 201):
+        folder = Path(warehouse.root, f"dds/items/load={number}")
+        folder.mkdir(parents=True)
+        (folder / f"_published.{'replace' if number == 160 else 'append'}.0").touch()
+    matches, seen = Location.matches, []
+    monkeypatch.setattr(Location, "matches", lambda pattern: seen.extend(found := matches(pattern)) or found)
+    warehouse.append(ITEMS, items((1, "a")), "monday")
+    assert values(warehouse.read(ITEMS), "key") == [1]
+    assert len(warehouse.obsolete_folders(ITEMS)) == 159
+    assert len({path for path in seen if "_published" in path}) < 70
+
+
 def test_a_repeated_unique_key_is_refused_but_nulls_never_clash(warehouse, items):
     unique = replace(ITEMS, unique=True)
     warehouse.replace(unique, items((1, "a"), (None, "b"), (None, "c")))
