@@ -20,11 +20,13 @@ from curricle.operators.joins import KeySet, among, not_among
 from curricle.operators.timelines import Timeline
 from curricle.plans import staging, work_lists
 from curricle.plans.change_logs import ANNOTATIONS, NO_INTEGER_KEY, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog, PollBatch
-from curricle.session import in_parallel, materialize
+from curricle.session import in_parallel, materialize, once
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
 from curricle.warehouse import Table, Warehouse, tables
 
+Step = Callable[[], object]
+
 QUARANTINED, UNLISTED = "quarantined", "unlisted"
 
 # The tables of the nightly run and the feeds they come from.
@@ -40,9 +42,9 @@ def run_ingestion(landing: Landing, warehouse: Warehouse) -> None:
     """The nightly run: the plan listing and the units, then the listed plans' details, then the markup."""
     warehouse.declare(*NIGHTLY)
     loads = Loads(landing, warehouse)
-    in_parallel(landing.spark, loads.plan_disciplines, loads.unit_disciplines)
-    loads.plan_details()
-    loads.annotations()
+    listed = once(partial(in_parallel, landing.spark, loads.plan_disciplines, loads.unit_disciplines))
+    detailed = once(partial(loads.plan_details, after=listed))
+    in_parallel(landing.spark, listed, detailed, partial(loads.annotations, after=detailed))
 
 
 def summarize(warehouse: Warehouse) -> DataFrame:
@@ -87,7 +89,10 @@ def run_mart_feeds(landing: Landing, warehouse: Warehouse, academic_year: str) -
 
 @dataclass(frozen=True)
 class Loads:
-    """The ten staging loads. Each quarantines the unusable rows of its feed while it runs."""
+    """The ten staging loads. Each quarantines the unusable rows of its feed while it runs.
+
+    A load that is to come `after` another step parses its polls meanwhile, but touches no table until that is done.
+    """
 
     landing: Landing
     warehouse: Warehouse
@@ -96,13 +101,13 @@ class Loads:
         """Add a version to stg.dir_disc whenever a plan's directions or disciplines change."""
         self._extend_history(PLAN_CONTENTS)
 
-    def plan_details(self, listed_only: bool = True) -> None:
+    def plan_details(self, listed_only: bool = True, after: Step | None = None) -> None:
         """Add a version to stg.op_dir whenever a plan's status, credit total or directions change."""
-        self._extend_history(PLAN_DETAILS, work_lists.listed_plans if listed_only else None)
+        self._extend_history(PLAN_DETAILS, work_lists.listed_plans if listed_only else None, after)
 
-    def annotations(self) -> None:
+    def annotations(self, after: Step | None = None) -> None:
         """Add a version to stg.disc_annot whenever a listed code's prerequisites or outcomes change."""
-        self._extend_history(ANNOTATIONS, work_lists.listed_codes)
+        self._extend_history(ANNOTATIONS, work_lists.listed_codes, after)
 
     def unit_disciplines(self) -> None:
         """Add to stg.unit_disc each discipline document that its unit has not shown before."""
@@ -166,16 +171,27 @@ class Loads:
         records = staging.plan_blocks(self.landing.usable(feeds.REGISTRY), self._registry_ids(registry_id))
         self._store(feeds.REGISTRY, self.warehouse.upsert, tables.UP_ISU, records)
 
-    def _extend_history(self, log: ChangeLog, work_list: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def _extend_history(
+        self, log: ChangeLog, work_list: Callable[[DataFrame], DataFrame] | None = None, after: Step | None = None
+    ) -> None:
         """Offer the history the polls of new files, and the held ones whose keys have been listed since."""
         warehouse, held = self.warehouse, tables.held_polls_of(log.feed)
+
+        @once
+        def keys() -> DataFrame | None:
+            if after:
+                after()
+            return materialize(work_list(self._listings())) if work_list else None
+
         with new_arrivals(self.landing, warehouse, log.feed, log.table) as arrived:
-            keys = materialize(work_list(self._listings())) if work_list else None
             offered = [] if arrived is None else [arrived]
-            if warehouse.version(held) and not (released := _released_polls(warehouse, log, keys)).isEmpty():
+            if warehouse.version(held) and not (released := _released_polls(warehouse, log, keys())).isEmpty():
                 offered.append(released)
             if offered:
-                _settle_polls(warehouse, PollBatch(log, reduce(DataFrame.unionByName, offered), reused=True), keys)
+                parse = partial(PollBatch, log, reduce(DataFrame.unionByName, offered), reused=True)
+                _settle_polls(warehouse, *in_parallel(warehouse.spark, parse, keys))
+            elif after:
+                after()
 
     @contextmanager
     def _rows_due(self, feed: feeds.Feed, keys: DataFrame, last_keys: Table) -> Iterator[DataFrame]:
@@ -218,7 +234,7 @@ def _released_polls(warehouse: Warehouse, log: ChangeLog, keys: DataFrame | None
 
 
 def _settle_polls(warehouse: Warehouse, batch: PollBatch, keys: DataFrame | None) -> None:
-    """Decide each new poll's outcome, record it, and only then act on it.
+    """Decide each new poll's outcome, record it, and only then publish what follows from it.
 
     Whether a poll is late depends on the history at that moment. A run that is resumed therefore takes over the
     outcomes recorded under its number and completes their writes, even if more has landed in between.
@@ -228,26 +244,34 @@ def _settle_polls(warehouse: Warehouse, batch: PollBatch, keys: DataFrame | None
     history, recorded = warehouse.read(log.table), warehouse.read(ledger)
     any_can_be_late = warehouse.version(ledger) or warehouse.version(log.table)
 
-    def decide_and_store() -> None:
+    @once
+    def decided() -> DataFrame:
         polls = batch.observations(keys)
         unfinished = polls.join(recorded.where(F.col("run") == run).drop("run"), "fetch_id")
         promised = history.unionByName(unfinished.where(outcome == STORED), allowMissingColumns=True)
-        decided = classify(polls.join(recorded, "fetch_id", "left_anti"), promised, log.timeline, *log.tracked)
-        decided = materialize(decided.unionByName(unfinished))
+        fresh = classify(polls.join(recorded, "fetch_id", "left_anti"), promised, log.timeline, *log.tracked)
+        return materialize(fresh.unionByName(unfinished))
+
+    def record_outcomes() -> None:
         rejected = batch.rejected(with_texts=False).select("fetch_id", F.lit(QUARANTINED))
-        entries = decided.select("fetch_id", "outcome").union(rejected).withColumn("run", F.lit(run))
+        entries = decided().select("fetch_id", "outcome").union(rejected).withColumn("run", F.lit(run))
         warehouse.append_unseen(ledger, entries, "fetch_id")
 
-        unstored = decided.join(history, "fetch_id", "left_anti")
-        if any_can_be_late:
-            late = batch.with_texts(unstored.where(outcome == LATE))
-            warehouse.append_unseen(tables.late_rows_of(log.table), late, "fetch_id")
-        warehouse.append(log.table, batch.with_texts(warehouse.numbered(log.table, unstored.where(outcome == STORED))))
-
-    steps = [decide_and_store, lambda: quarantine(warehouse, tables.quarantine_of(log.feed), batch.rejected())]
+    def prepare(table: Table, wanted: str) -> Step:
+        polls = decided().where(outcome == wanted).join(history, "fetch_id", "left_anti")
+        if wanted == STORED:
+            polls = warehouse.numbered(table, polls)
+        else:
+            polls = polls.join(warehouse.read(table), "fetch_id", "left_anti")
+        return warehouse.prepare_append(table, batch.with_texts(polls))
+
+    writes = [partial(prepare, tables.late_rows_of(log.table), LATE)] if any_can_be_late else []
+    writes.append(partial(prepare, log.table, STORED))
+    steps = [record_outcomes, lambda: quarantine(warehouse, tables.quarantine_of(log.feed), batch.rejected())]
     if keys is not None:
         steps.append(lambda: warehouse.append_unseen(tables.held_polls_of(log.feed), batch.unlisted(keys), "fetch_id"))
-    in_parallel(warehouse.spark, *steps)
+    for publish in in_parallel(warehouse.spark, *writes, *steps)[: len(writes)]:
+        publish()
 
 
 def _settle_unit_polls(warehouse: Warehouse, polls: DataFrame) -> None:

@@ -2,9 +2,10 @@
 
 import pickle
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -136,6 +137,22 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """A step that parallel steps share: the first to ask runs it, and all get its result or its failure."""
+    turn, outcome = threading.Lock(), Future()
+
+    def shared() -> Any:
+        with turn:
+            if not outcome.done():
+                try:
+                    outcome.set_result(step())
+                except Exception as failure:
+                    outcome.set_exception(failure)
+        return outcome.result()
+
+    return shared
+
+
 class _WithItsCode:
     """Unpickles as the value itself. Spark uses plain pickle for broadcasts, which would only name the classes."""
 
