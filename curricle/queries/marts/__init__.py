@@ -11,6 +11,9 @@ from curricle.sources.database import Database
 from curricle.sources.landing import Landing
 from curricle.warehouse import Table, Warehouse, tables
 
+# The marts read of a unit's documents only which discipline each is about.
+_UNREAD = {tables.UNIT_DISC: ["disc_list", "content_hash"]}
+
 
 def mart_plan_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """How many disciplines each plan has in each state, and how many of them are described."""
@@ -19,7 +22,7 @@ def mart_plan_statuses(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_unit_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Every discipline with its state, its unit, whether it is described and its number of editors."""
-    return _stored(tables.UNIT_STATUS_MART, _preview(spark, folder).read(tables.UNIT_STATUS_MART))
+    return _stored(tables.UNIT_STATUS_MART, _unit_statuses(spark, folder))
 
 
 def mart_office_report(
@@ -63,15 +66,18 @@ def publish_mart_to_database(spark: SparkSession, folder: str, database: Databas
     Without a `database`, one inside the session's own process is used, which only a local session can reach.
     """
     database, warehouse = database or Database.in_process(spark), Warehouse.scratch(spark)
-    warehouse.replace(tables.UNIT_STATUS_MART, _preview(spark, folder).read(tables.UNIT_STATUS_MART))
+    warehouse.replace(tables.UNIT_STATUS_MART, _unit_statuses(spark, folder))
     reporting.publish(warehouse, tables.UNIT_STATUS_MART, database)
     return reporting.publish(warehouse, tables.UNIT_STATUS_MART, database)
 
 
 def _preview(spark: SparkSession, folder: str, *also_shared: Table) -> Preview:
-    """The marts read of a unit's documents only which discipline each is about."""
-    unread = {tables.UNIT_DISC: ["disc_list", "content_hash"]}
-    return Preview(Landing(spark, folder)).keep(tables.DIR_DISC, tables.UNIT_DISC, *also_shared, without=unread)
+    return Preview(Landing(spark, folder)).keep(tables.DIR_DISC, tables.UNIT_DISC, *also_shared, without=_UNREAD)
+
+
+def _unit_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """The editor bridge needs no staged table, so it is parsed while those are built."""
+    return _preview(spark, folder, tables.WP_EDITOR).read(tables.UNIT_STATUS_MART)
 
 
 def _stored(mart: Table, rows: DataFrame) -> DataFrame:
