@@ -111,8 +111,11 @@ def store(rows: DataFrame, purpose: str = "rows") -> DataFrame:
 
 @contextmanager
 def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a `with` block."""
-    before = {name: spark.conf.get(name) for name, value in settings.items() if spark.conf.get(name) != value}
+    """Apply session settings for the length of a `with` block.
+
+    Each is read only once, so a value that a parallel block has just applied is never taken for the one to restore.
+    """
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
     try:
         for name in before:
             spark.conf.set(name, settings[name])

@@ -1,10 +1,11 @@
 """Steps that run side by side."""
 
 import time
+from types import SimpleNamespace
 
 import pytest
 
-from curricle.session import in_parallel, once
+from curricle.session import in_parallel, once, settings_changed
 
 
 def test_a_shared_step_runs_once_and_all_wait_for_it(spark):
@@ -32,3 +33,16 @@ def test_a_shared_step_that_failed_is_not_tried_again():
         with pytest.raises(OSError, match="disk full"):
             step()
     assert calls == ["called"]
+
+
+def test_a_setting_is_restored_although_a_parallel_step_changed_it_too():
+    settings = {"cleanup": "false"}
+
+    def read_just_before_the_other_step(name):
+        value, settings[name] = settings[name], "true"
+        return value
+
+    session = SimpleNamespace(conf=SimpleNamespace(get=read_just_before_the_other_step, set=settings.__setitem__))
+    with settings_changed(session, {"cleanup": "true"}):
+        assert settings == {"cleanup": "true"}
+    assert settings == {"cleanup": "false"}
