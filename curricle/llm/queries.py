@@ -51,12 +51,13 @@ def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.split_at_last_sentence(read_table(spark, folder, "benchmark"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids. The tokenizer is in `TOKENIZER_DIR`."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes, `with_ids` or their checksum. The tokenizer is in `TOKENIZER_DIR`."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenizing.tokenize(docs, tokenizer_file, SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(digested, packing.Capacity(tokens=SEQUENCE_TOKENS))
+    if not with_ids:
+        pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, packing.Capacity(tokens=SEQUENCE_TOKENS))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
