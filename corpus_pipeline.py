@@ -11,9 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curricle.llm import decontamination, jaccard_join, line_dedup, queries
+from curricle.llm import decontamination, jaccard_join, line_dedup, packing, queries
 from curricle.session import store
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that the classifier chain rejects. Each row is judged on its own."""
@@ -47,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.pack_documents(docs)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[Stage] = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_common_lines),
     ("ngram_jaccard_join", drop_near_duplicates),
@@ -58,8 +60,25 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder and read by the next stage."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def clean_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that `run` packs, with their texts as the filters left them."""
+    return _apply(STAGES[:-1], spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a trainer reads: per `sequence_id`, the token `ids` of clean documents and the `offsets` of its pieces.
+
+    Unlike `run`, which only places the pieces, this carries every token through two shuffles.
+    """
+    return packing.sequences(queries.pack_documents(clean_documents(spark, sf_dir), with_ids=True))
+
+
+def _apply(stages: list[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
 
