@@ -1,10 +1,15 @@
 """Each stage's decisions take effect on what the one before it kept. The insult is made up for the test."""
 
+import os
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from curricle.llm.queries import TOKENIZER_FILE
 from curricle.session import store
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose
 from tests.support import arrow_table, bag
@@ -47,5 +52,18 @@ def test_each_stage_removes_its_own_kind(spark, tables):
     assert bag(pack(spark, docs, tables).where("piece = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_training_sequences_hold_the_tokens_of_the_cleaned_texts(spark, tmp_path):
+    footed = [(doc_id, f"{prose(doc_id, 60)}\n{FOOTER}") for doc_id in (1, 2, 3)]
+    rows = [*footed, (4, prose(4, 2000)), (5, f"{prose(4, 2000)} more"), (6, ITEM), (7, None)]
+    tokenizer, expected = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)), []
+    for text in (prose(1, 60), prose(2, 60), f"{prose(3, 60)}\n{FOOTER}", prose(4, 2000), ""):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        expected += [ids[start : start + 2048] for start in range(0, len(ids), 2048)]
+    filled = corpus_pipeline.training_sequences(spark, write_tables(tmp_path, rows, [], [(1, ITEM)])).collect()
+    pieces = (piece.tolist() for row in filled for piece in np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    assert bag(pieces) == bag(expected)
+    assert max(len(row.ids) for row in filled) == 4 * 2048
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [], [])).collect() == []
