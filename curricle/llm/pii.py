@@ -59,6 +59,29 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """`text` with `<kind>` in place of each of its `spans`. No shuffle.
+
+    Overlapping spans become one mark, of the kind that starts first; on a tie the longer span and then the kind
+    that sorts first wins. A null text stays null, and a text with null or no spans stays as it is.
+    """
+    keyed = F.transform(spans, lambda span: F.struct(span.start.alias("start"), -span.end, span.alias("span")))
+    ordered, ends = F.sort_array(keyed)["span"], F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
+
+    def cover(whole: Column) -> Column:
+        def up_to(span: Column, place: Column) -> Column:
+            """A span opens a mark if as many spans have ended by its start as came before it."""
+            last_end = F.get(whole.ends, place)
+            gap = F.slice(whole.characters, (last_end + 1).cast("int"), (span.start - last_end).cast("int"))
+            return F.when(span.start >= last_end, F.concat(F.array_join(gap, ""), F.lit("<"), span.kind, F.lit(">")))
+
+        return F.concat(F.array_join(F.transform(ordered, up_to), ""), F.substr(text, F.array_max(whole.ends) + 1))
+
+    # The text is split once and sliced, since a substring per span would walk it from its start each time.
+    covered = F.transform(F.array(F.struct(F.split(text, "").alias("characters"), ends.alias("ends"))), cover)[0]
+    return F.when(F.array_size(spans) > 0, covered).otherwise(text)
+
+
 def label_candidates(docs: DataFrame) -> DataFrame:
     """A row per document and candidate span, with every vote and trait, and whether it is `certain` or `eligible`."""
     found = F.array_compact(F.array(*(_matches_of(place, kind) for place, kind in enumerate(KINDS))))

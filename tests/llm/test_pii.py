@@ -5,10 +5,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from curricle.llm.pii import estimate_reliabilities, find_personal_data, label_candidates
+from curricle.llm.pii import SPANS_TYPE, estimate_reliabilities, find_personal_data, label_candidates, redacted
 from tests.llm.corpus import documents, odd_rows
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, frame
 
 
 def digits(value):
@@ -80,3 +81,20 @@ def test_no_python_runs_on_the_executors(spark):
 
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_redaction_covers_every_span_once(spark):
+    cases = [
+        ("😀 ab cd é", [("phone", 5, 7), ("email", 2, 4)], "😀 <email> <phone> é"),
+        ("0123456789", [("ip", 1, 3), ("phone", 1, 6), ("card", 2, 4), ("name", 5, 8)], "0<phone>89"),
+        ("abcd", [("ip", 0, 2), ("ip", 0, 2), ("name", 2, 4), ("card", 2, 4)], "<ip><card>"),
+        ("é 12 " * 100_000, [("ip", at + 2, at + 4) for at in range(0, 500_000, 5)], "é <ip> " * 100_000),
+        ("clean", [], "clean"),
+        ("unknown", None, "unknown"),
+        ("", [], ""),
+        (None, [], None),
+    ]
+    fields = ("kind", "start", "end")
+    rows = [(text, spans and [dict(zip(fields, span)) for span in spans]) for text, spans, _ in cases]
+    marked = frame(spark, f"text string, spans {SPANS_TYPE}", rows)
+    assert bag(marked.select("text", redacted(F.col("text"), F.col("spans")))) == bag(case[::2] for case in cases)
