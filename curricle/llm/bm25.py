@@ -11,8 +11,6 @@ import numpy as np
 from curricle.llm.arrays import KeyIndex, Ragged, ranges, run_starts, tally
 
 _K1, _B = 1.2, 0.75
-# A word in more than this share of the items, and in more than this many, is a stop word.
-_STOP_SHARE, _STOP_ITEMS = 0.05, 10
 # Weights are stored as shares of their item's threshold. This is a whole one, less room for rounding.
 _REACHED = 1 - 1e-6
 # Shares are rounded up to multiples of this, so that they add up exactly in whatever order the lists are met.
@@ -35,7 +33,7 @@ class Collection(NamedTuple):
 
 
 def bm25_weights(items: Ragged, collection: Collection | None = None) -> tuple[Ragged, np.ndarray]:
-    """Each item's distinct terms in order, and their weights. Stop words weigh 0, unless an item has no others.
+    """Each item's distinct terms in order, and their weights, which are positive however common a term is.
 
     The items are part of `collection`, which must list their terms. By default they are all of it.
     """
@@ -44,10 +42,7 @@ def bm25_weights(items: Ragged, collection: Collection | None = None) -> tuple[R
     holders = collection.holders[KeyIndex(collection.terms).find(terms.values)]
     rarity = np.log1p((collection.items - holders + 0.5) / (holders + 0.5))
     relative_length = (items.sizes * collection.items / max(collection.words, 1))[terms.rows]
-    weights = rarity * frequencies * (_K1 + 1) / (frequencies + _K1 * (1 - _B + _B * relative_length))
-    stopped = holders > max(_STOP_ITEMS, _STOP_SHARE * collection.items)
-    has_others = terms.with_values(~stopped).sums() > 0
-    return terms, np.where(stopped & has_others[terms.rows], 0.0, weights)
+    return terms, rarity * frequencies * (_K1 + 1) / (frequencies + _K1 * (1 - _B + _B * relative_length))
 
 
 class BlockMaxIndex:
@@ -57,7 +52,6 @@ class BlockMaxIndex:
     """
 
     def __init__(self, terms: Ragged, weights: np.ndarray, thresholds: np.ndarray, block_size: int = 8):
-        terms, weights = terms.where(weights > 0), weights[weights > 0]
         vocabulary, term, sizes = np.unique(terms.values, return_inverse=True, return_counts=True)
         self._vocabulary, self._thresholds = KeyIndex(vocabulary), thresholds
         self._end, self._stride = len(terms), len(terms) + 1

@@ -22,10 +22,9 @@ def test_the_search_returns_all_that_scoring_every_pair_does(block_size):
     holders, mean_length = Counter(term for item in items for term in set(item)), np.mean([len(item) for item in items])
 
     def score(query, item):
-        indexed = {term for term in item if holders[term] <= 10} or set(item)
         damping = 1.2 * (0.25 + 0.75 * len(item) / mean_length)
-        rarity = {term: math.log(1 + (len(items) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in indexed}
-        uses = {term: item.count(term) for term in indexed & set(query)}
+        rarity = {term: math.log(1 + (len(items) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in item}
+        uses = {term: item.count(term) for term in set(item) & set(query)}
         return sum(rarity[term] * count * 2.2 / (count + damping) for term, count in uses.items())
 
     thresholds = draw.uniform(2, 12, len(items))
@@ -64,6 +63,15 @@ def test_whole_edited_and_partial_quotes_leak_but_shared_words_do_not(spark, max
     assert bag(leaks) == bag([*expected, *((doc_id, 20, 13 / 400, 0, 13) for doc_id in range(180, 200))])
 
 
+@pytest.mark.parametrize("sharing", [11, 40])
+def test_a_passage_leaks_every_item_that_shares_it(spark, sharing):
+    passage = prose(1, 40)
+    items = [(n, passage if n < sharing else prose(100 + n, 40), f"a{n} b{n} c{n}") for n in range(120)]
+    docs = documents(spark, [(1, f"{prose(2, 200)} {passage} {prose(3, 200)}")])
+    leaks = find_leaks(docs, frame(spark, ITEMS, items)).first().leaks
+    assert [(item_id, *overlaps) for item_id, _, *overlaps in leaks] == [(n, 1, 0, 40) for n in range(sharing)]
+
+
 def test_the_number_of_indexes_changes_no_score(spark):
     items = [(number, prose(100 + number, 10 + number), prose(200 + number, 5)) for number in range(30)]
     rows = [(number, f"{prose(number, 50)} {question} {items[-number][1]}") for number, question, _ in items]
