@@ -1,9 +1,11 @@
 """Find the test items that training documents quote.
 
-Every passage of every document is a query against a BM25 index of the items. Each item that it retrieves is
-then verified by how much of its question and of its answer the whole document holds.
+Every document is a query against a BM25 index of the items, made of its words that lie in an n-gram of any item.
+An item's threshold is so low that every quote of it reaches it, wherever in the document its pieces stand. Each
+item that is retrieved is then verified by how much of its question and of its answer the document holds.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -35,12 +37,11 @@ class Matching:
     leaked if such n-grams follow each other for `run_words` words or for the whole item, or if they cover
     `min_overlap` of its question or of its answer and at least `min_words` words of that part.
 
-    A passage of `passage_words` retrieves an item if it scores `min_score_share` of what the item scores against
-    itself, or as much as the item's weakest run of `run_words` would. Passages overlap, so no such run is cut.
+    A leak's score is that of the document's best passage of `passage_words`. Passages overlap, so that no run of
+    `run_words` is cut. They have no part in whether an item has leaked.
     """
 
     passage_words: int = 96
-    min_score_share: float = 0.3
     ngram: int = 4
     run_words: int = 13
     min_overlap: float = 0.7
@@ -50,6 +51,10 @@ class Matching:
         if not self.ngram <= self.run_words <= self.passage_words:
             raise ValueError("Expected ngram <= run_words <= passage_words")
 
+    def words_to_cover(self, part_words: int) -> int:
+        """How many covered words make a quote of a question or answer of that length."""
+        return max(self.min_words, math.ceil(self.min_overlap * part_words))
+
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching(), max_index_bytes: int = 8 << 20
@@ -136,16 +141,20 @@ class _Benchmark:
         questions, answers = items["question"].combine_chunks(), items["answer"].combine_chunks()
         words = _words(pc.binary_join_element_wise(questions, answers, " "))
         terms, weights = bm25_weights(words, collection)
-        weighted = terms.with_values(weights)
-        thresholds = [_threshold(words[item], terms[item], weighted[item], matching) for item in range(len(words))]
-        self._index = BlockMaxIndex(terms, weights, np.array(thresholds))
         self._ids, self._matching = items["item_id"].combine_chunks(), matching
+        self._terms, self._weights = terms, terms.with_values(weights)
         self._ngrams, self._question_sizes = _ngrams(words, matching.ngram), _words(questions).sizes
+        self._known_ngrams = KeyIndex(np.unique(self._ngrams.values))
+        thresholds = [self._threshold(item, words[item]) for item in range(len(words))]
+        self._index = BlockMaxIndex(terms, weights, np.array(thresholds))
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         words = _words(texts)
-        rows, items, scores = self._retrieve(words)
-        ngrams = _ngrams(words, self._matching.ngram).distinct()
+        ngrams = _ngrams(words, self._matching.ngram)
+        known = self._known_ngrams.find(ngrams.values) >= 0
+        starts = ngrams.with_values(ranges(words.offsets[:-1], ngrams.sizes))
+        rows, items = self._retrieve(words, starts.where(known))
+        ngrams = ngrams.where(known).distinct()
         row_keys = scramble(np.arange(len(words)))
         held = KeyIndex(ngrams.values ^ np.repeat(row_keys, ngrams.sizes))
         batch = offsets_of(self._ngrams.sizes[items])[:-1] // _WORDS_VERIFIED_AT_ONCE
@@ -162,26 +171,34 @@ class _Benchmark:
             rows[pair],
             len(words),
             item_id=self._ids.take(items[pair]),
-            score=scores[pair],
+            score=self._best_scores(words, rows[pair], items[pair]),
             question_overlap=question,
             answer_overlap=answer,
             longest_run=run.astype(np.int64),
         )
 
-    def _retrieve(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text and item that some passage connects, in that order, with the best score."""
-        width = self._matching.passage_words
-        stride = width - self._matching.run_words + 1
-        counts = 1 + -(-np.maximum(words.sizes - width, 0) // stride)
-        row = np.repeat(np.arange(len(words)), counts)
-        starts = words.offsets[row] + stride * ranges(0, counts)
-        sizes = np.minimum(width, words.offsets[row + 1] - starts)
-        passages = Ragged(self._index.term_ids(words.values)[ranges(starts, sizes)], offsets_of(sizes))
-        hits = self._index.search(passages.where(passages.values >= 0).distinct())
-        pairs = row[hits.queries] * len(self._ids) + hits.items
-        order = np.argsort(pairs)
-        first = run_starts(pairs[order])
-        return *np.divmod(pairs[order][first], len(self._ids)), np.maximum.reduceat(hits.scores[order], first)
+    def _threshold(self, item: int, words: np.ndarray) -> float:
+        """A score that the covered words reach whenever `_verify` accepts them."""
+        rules = self._matching
+        if len(words) < rules.ngram:
+            return np.inf
+        # A term's weight is spread over its uses, so no choice of words adds up to more than it scores.
+        term = np.searchsorted(self._terms[item], words)
+        per_word = (self._weights[item] / np.bincount(term))[term]
+        least = _weakest_run(per_word, min(rules.run_words, len(words)))
+        for part in np.split(per_word, [self._question_sizes[item]]):
+            if (needed := rules.words_to_cover(len(part))) <= len(part):
+                least = min(least, np.sort(part)[:needed].sum())
+        return max(least, _weakest_run(per_word, rules.ngram))
+
+    def _retrieve(self, words: Ragged, starts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Each text and item, in that order, that the words of the text's n-grams at `starts` connect."""
+        size = self._matching.ngram
+        places = (starts.values[:, None] + np.arange(size)).ravel()
+        queries = Ragged(self._index.term_ids(words.values[places]), starts.offsets * size)
+        hits = self._index.search(queries.where(queries.values >= 0).distinct())
+        order = np.lexsort((hits.items, hits.queries))
+        return hits.queries[order], hits.items[order]
 
     def _verify(self, item: int, shared: np.ndarray) -> tuple[float, float, int] | None:
         """The overlaps of question and answer and the longest run, if the shared n-grams amount to a leak."""
@@ -190,15 +207,31 @@ class _Benchmark:
         parts = np.split(covered, [self._question_sizes[item]])
         overlaps = [part.sum() / max(len(part), 1) for part in parts]
         run = np.diff(np.flatnonzero(~np.pad(shared, 1))).max() + rules.ngram - 2
-        quoted = any(part.sum() >= max(rules.min_words, rules.min_overlap * len(part)) for part in parts)
+        quoted = any(part.sum() >= rules.words_to_cover(len(part)) for part in parts)
         return (*overlaps, run) if quoted or run >= min(rules.run_words, len(covered)) else None
 
-
-def _threshold(words: np.ndarray, terms: np.ndarray, weights: np.ndarray, matching: Matching) -> float:
-    """The score from which a passage retrieves the item. It takes one indexed word at least."""
-    if not len(words):
-        return np.inf
-    term = np.searchsorted(terms, words)
-    per_word = (weights / np.bincount(term))[term]
-    weakest_run = np.convolve(per_word, np.ones(min(matching.run_words, len(words))), "valid").min()
-    return max(min(weakest_run, matching.min_score_share * weights.sum()), weights[weights > 0].min())
+    def _best_scores(self, words: Ragged, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For each text in the ascending `rows`, the BM25 score of its best passage against the item beside it."""
+        scores = np.zeros(len(rows))
+        for pair, (row, item) in enumerate(zip(rows, items, strict=True)):
+            if not pair or row != rows[pair - 1]:
+                terms, passages = _passage_terms(words[row], self._matching)
+            first, end = (np.searchsorted(terms, self._terms[item], side) for side in ("left", "right"))
+            weights = np.repeat(self._weights[item], end - first)
+            scores[pair] = np.bincount(passages[ranges(first, end - first)], weights).max()
+        return scores
+
+
+def _weakest_run(per_word: np.ndarray, size: int) -> float:
+    return np.convolve(per_word, np.ones(size), "valid").min()
+
+
+def _passage_terms(words: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of all passages of a text, in order of term, and the passage of each."""
+    width = matching.passage_words
+    stride = width - matching.run_words + 1
+    starts = np.arange(0, max(len(words) - width, 0) + stride, stride)
+    sizes = np.minimum(width, len(words) - starts)
+    passages = Ragged(words[ranges(starts, sizes)], offsets_of(sizes)).distinct()
+    order = np.argsort(passages.values)
+    return passages.values[order], passages.rows[order]

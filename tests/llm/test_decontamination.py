@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,23 @@ from tests.support import bag, frame
 ITEMS = "item_id long, question string, answer string"
 
 
+def four_grams(text):
+    words = text.split()
+    return list(zip(words, words[1:], words[2:], words[3:]))
+
+
+def leaks_of_every_pair(rows, items):
+    for doc_id, text in rows:
+        held = set(four_grams(text))
+        for item_id, question, answer in items:
+            shared = [gram in held for gram in four_grams(f"{question} {answer}")]
+            covered = [any(shared[max(place - 3, 0) : place + 1]) for place in range(len(shared) + 3)]
+            parts = covered[: len(question.split())], covered[len(question.split()) :]
+            run = max((len(list(grams)) + 3 for found, grams in groupby(shared) if found), default=0)
+            if run >= min(13, len(covered)) or any(sum(part) >= max(8, 0.7 * len(part)) for part in parts):
+                yield doc_id, item_id, *(sum(part) / len(part) for part in parts), run
+
+
 @pytest.mark.parametrize("block_size", [1, 3, 64])
 def test_the_search_returns_all_that_scoring_every_pair_does(block_size):
     draw = np.random.default_rng(block_size)
@@ -72,6 +90,29 @@ def test_a_passage_leaks_every_item_that_shares_it(spark, sharing):
     assert [(item_id, *overlaps) for item_id, _, *overlaps in leaks] == [(n, 1, 0, 40) for n in range(sharing)]
 
 
+@pytest.mark.parametrize("words_between", [0, 150])
+def test_short_parts_of_long_items_leak_as_if_every_pair_were_verified(spark, words_between):
+    items, rows = [], []
+    for n in range(60):
+        short, long = prose(100 + n, 7 + n // 10), prose(200 + n, 60)
+        items.append((n, short, long) if n % 2 else (n, long, short))
+        for quoted in (short.split(), short.split()[:8], short.split()[1:]):
+            pieces = [" ".join(quoted[start : start + 4]) for start in range(0, len(quoted), 4)]
+            rows.append((len(rows), f"{prose(n, 60 + n)} " + f" {prose(300 + n, words_between)} ".join(pieces)))
+    found = find_leaks(documents(spark, rows), frame(spark, ITEMS, items)).collect()
+    leaks = [(row.doc_id, item_id, *overlaps) for row in found for item_id, _, *overlaps in row.leaks]
+    expected = list(leaks_of_every_pair(rows, items))
+    assert len(leaks) == len(expected) > 100
+    assert bag(leaks) == bag(expected)
+
+
+def test_a_leak_scores_as_its_best_passage(spark):
+    rows = [(1, f"{prose(1, 90)} a b c d e f g h"), (2, f"a b c d e {prose(2, 200)} e f g h")]
+    found = find_leaks(documents(spark, rows), frame(spark, ITEMS, [(1, "a b c d e f g h", "")])).collect()
+    weight = math.log(1 + 0.5 / 1.5)
+    assert {row.doc_id: row.leaks[0].score for row in found} == pytest.approx({1: 8 * weight, 2: 5 * weight})
+
+
 def test_the_number_of_indexes_changes_no_score(spark):
     items = [(number, prose(100 + number, 10 + number), prose(200 + number, 5)) for number in range(30)]
     rows = [(number, f"{prose(number, 50)} {question} {items[-number][1]}") for number, question, _ in items]
