@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curricle.functions.scalars import holds
 from curricle.session import materialize
 from curricle.sources.feeds import Feed
-from curricle.sources.landing import FILE_COLUMNS, Landing
+from curricle.sources.landing import FILE_COLUMNS, Landing, in_file_from
 from curricle.warehouse import Table, Warehouse, tables
 
 
@@ -18,15 +19,22 @@ def new_arrivals(landing: Landing, warehouse: Warehouse, feed: Feed, target: Tab
 
     The files count as consumed once the block ends without an error. They are picked by age, so that no list of
     names leaves Spark: a consumed file that is younger than a new one is read again, and the load must allow for it.
+    Files that were consumed up to some day of arrival are read on from the earliest such day.
     """
     record = tables.consumed_files_of(target)
     first, end = (F.lit(day).cast("date") for day in (landing.loaded_from, landing.loaded_before))
     from_first = F.isnull("loaded_from") | (F.col("loaded_from") <= first)
     to_end = F.isnull("loaded_before") | (F.col("loaded_before") >= end)
-    consumed = warehouse.read(record).where(from_first & to_end)
-    files = materialize(landing.files(feed).join(consumed, list(FILE_COLUMNS), "left_anti"))
-    oldest = files.agg(F.min("modified")).first()[0]
-    yield None if oldest is None else landing.rows(feed, modified_from=oldest)
+    consumed = warehouse.read(record).where(from_first).groupBy(*FILE_COLUMNS)
+    progress = consumed.agg(F.bool_or(to_end).alias("finished"), F.max("loaded_before").alias("reached"))
+    files = materialize(landing.files(feed).join(progress, list(FILE_COLUMNS), "left").where(~holds(F.col("finished"))))
+    untouched = F.when(F.isnull("reached"), F.col("modified"))
+    oldest, oldest_untouched, reached = files.agg(F.min("modified"), F.min(untouched), F.min("reached")).first()
+    rows = None if oldest is None else landing.rows(feed, modified_from=oldest)
+    if reached is not None:
+        unread = F.isnull("load_date") | (F.col("load_date") >= reached)
+        rows = rows.where(unread if oldest_untouched is None else unread | in_file_from(oldest_untouched))
+    yield rows
     warehouse.append(record, files.withColumns({"loaded_from": first, "loaded_before": end}))
 
 

@@ -246,8 +246,9 @@ def _settle_polls(warehouse: Warehouse, batch: PollBatch, keys: DataFrame | None
 
     @once
     def decided() -> DataFrame:
-        polls = batch.observations(keys)
-        unfinished = polls.join(recorded.where(F.col("run") == run).drop("run"), "fetch_id")
+        polls, begun = batch.observations(keys), recorded.where(F.col("run") == run).drop("run")
+        # Only a resumed run has outcomes already. Catalyst drops the join if it knows that there are none.
+        unfinished = polls.join(begun.limit(0) if begun.isEmpty() else begun, "fetch_id")
         promised = history.unionByName(unfinished.where(outcome == STORED), allowMissingColumns=True)
         fresh = classify(polls.join(recorded, "fetch_id", "left_anti"), promised, log.timeline, *log.tracked)
         return materialize(fresh.unionByName(unfinished))
@@ -263,7 +264,7 @@ def _settle_polls(warehouse: Warehouse, batch: PollBatch, keys: DataFrame | None
             polls = warehouse.numbered(table, polls)
         else:
             polls = polls.join(warehouse.read(table), "fetch_id", "left_anti")
-        return warehouse.prepare_append(table, batch.with_texts(polls))
+        return warehouse.prepare_append(table, batch.with_texts(polls, few=wanted == LATE))
 
     writes = [partial(prepare, tables.late_rows_of(log.table), LATE)] if any_can_be_late else []
     writes.append(partial(prepare, log.table, STORED))

@@ -23,10 +23,15 @@ class KeySet:
         self.rows, self._keys = materialize(rows), list(keys or rows.columns)
         self.count = self.rows.count()
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys are broadcast, so that the table stays where it is."""
+        return self.count <= MAX_BROADCAST_KEYS
+
     def cut(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys."""
         keys = self.rows.select(*self._keys)
-        if self.count > MAX_BROADCAST_KEYS:
+        if not self.is_small:
             return among(table, keys)
         return table.join(F.broadcast(keys), self._keys, "left_semi")
 

@@ -7,16 +7,15 @@ polls are ordered and compared as narrow rows, and only those that prove to be c
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curricle.functions.scalars import as_integer, digest
-from curricle.operators.joins import among, never_broadcast, not_among
+from curricle.operators.joins import KeySet, among, never_broadcast, not_among
 from curricle.operators.nested import inspect_json, with_costly_column
 from curricle.operators.timelines import Timeline, changes
-from curricle.session import in_parallel, materialize, store
+from curricle.session import materialize, store
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
 from curricle.warehouse import Table, tables
@@ -68,21 +67,22 @@ class ChangeLog:
 class PollBatch:
     """Landed `polls` of a change log's feed, kept apart from their distinct JSON texts.
 
-    With `reused`, both are stored, so that several jobs can build on them and read only the columns they need.
+    With `reused`, both are stored, so that several jobs can build on them. Each poll then already has the fault and
+    the fingerprint of its text, so no job needs a join to tell the usable polls from the others.
     """
 
     def __init__(self, log: ChangeLog, polls: DataFrame, reused: bool = False):
-        self.log = log
+        self.log, self._reused = log, reused
         json_columns = log.feed.json_columns
         text_hash = digest(*json_columns)
         texts = with_costly_column(polls.select(*json_columns).distinct(), "text_hash", text_hash)
-        self._inspected = inspect_json(texts, json_columns, log.feed.shape, hash_values=True)
-        self._polls = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns).distinct()
+        inspected = inspect_json(texts, json_columns, log.feed.shape, hash_values=True)
         if reused:
-            steps = partial(store, self._inspected, "texts"), partial(materialize, self._polls)
-            self._inspected, self._polls = in_parallel(polls.sparkSession, *steps)
-            texts = self._inspected.drop("fault", "content_hash")
-        self._texts = never_broadcast(texts)
+            inspected = store(inspected, "texts")
+            texts = inspected.drop("fault", "content_hash")
+        narrow = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns).distinct()
+        judged = narrow.join(inspected.drop(*json_columns), "text_hash")
+        self._polls, self._texts = materialize(judged) if reused else judged, texts
 
     def observations(self, work_list: DataFrame | None = None) -> DataFrame:
         """The usable polls, copies once, with `text_hash` and `content_hash` in place of their JSON.
@@ -97,25 +97,34 @@ class PollBatch:
         """The observations that a history built from this batch alone keeps."""
         return changes(self.observations(work_list), self.log.timeline, *self.log.tracked)
 
-    def with_texts(self, observations: DataFrame) -> DataFrame:
-        """The observations with their JSON back, spelled exactly as it was polled."""
-        return self.log.renamed(observations.join(self._texts, "text_hash"))
+    def with_texts(self, observations: DataFrame, few: bool = False) -> DataFrame:
+        """The observations with their JSON back, spelled exactly as it was polled.
+
+        If they are likely to need `few` of the stored texts, those are picked out before any is shuffled.
+        """
+        return self.log.renamed(self._join_texts(observations, few))
 
     def unlisted(self, work_list: DataFrame) -> DataFrame:
         """The usable polls whose key is not on the work list, as they landed."""
-        return not_among(self._usable(), work_list.toDF("_key")).join(self._texts, "text_hash")
+        return self._join_texts(not_among(self._usable(), work_list.toDF("_key")), few=True)
 
     def rejected(self, with_texts: bool = True) -> DataFrame:
         """The polls that the history cannot take, as they landed, with their `reason`."""
-        faulty = self._inspected.where("fault IS NOT NULL").select("text_hash", "fault")
-        screened = self.log.feed.with_reason(self._polls.join(faulty, "text_hash", "left"))
+        screened = self.log.feed.with_reason(self._polls.drop("content_hash"))
         keyless = F.when(self.log.landed_key.isNull(), NO_INTEGER_KEY)
         rejected = screened.withColumn("reason", F.coalesce("reason", keyless)).where("reason IS NOT NULL")
-        return (rejected.join(self._texts, "text_hash") if with_texts else rejected).drop("text_hash")
+        return (self._join_texts(rejected, few=True) if with_texts else rejected).drop("text_hash")
 
     def _usable(self) -> DataFrame:
         keyed = self._polls.withColumn("_key", self.log.landed_key).dropna(subset=[self.log.feed.id_column, "_key"])
-        return keyed.join(self._inspected.where("fault IS NULL").select("text_hash", "content_hash"), "text_hash")
+        return keyed.where("fault IS NULL").drop("fault")
+
+    def _join_texts(self, polls: DataFrame, few: bool) -> DataFrame:
+        texts = self._texts
+        if few and self._reused:
+            wanted = KeySet(polls, "text_hash")
+            polls, texts = wanted.rows, wanted.cut(texts) if wanted.is_small else texts
+        return polls.join(never_broadcast(texts), "text_hash")
 
 
 PLAN_CONTENTS = ChangeLog(

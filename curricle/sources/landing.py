@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,11 @@ from curricle.sources.files import Location
 FILE_COLUMNS = ("path", "size", "modified")
 
 
+def in_file_from(modified: int) -> Column:
+    """Whether a landed row lies in a file that is no older than that."""
+    return F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(modified))
+
+
 @dataclass(frozen=True)
 class Landing:
     """The rows under `folder` that arrived from `loaded_from` up to, but not on, `loaded_before`."""
@@ -52,7 +57,7 @@ class Landing:
         """Everything as it landed, copies and unusable rows included. Files older than `modified_from` are skipped."""
         rows = self.spark.read.schema(feed.schema).parquet(self.path(feed))
         if modified_from is not None:
-            rows = rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(modified_from)))
+            rows = rows.where(in_file_from(modified_from))
         return self._in_range(rows)
 
     def screened(self, feed: Feed) -> DataFrame:

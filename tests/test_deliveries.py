@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from curricle.jobs import ingest, reporting
+from curricle.jobs.arrivals import new_arrivals
 from curricle.jobs.ingest import Loads
 from curricle.jobs.restatement import restate
+from curricle.plans.change_logs import PLAN_DETAILS
 from curricle.queries import defaults, runs
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
@@ -106,6 +108,29 @@ def test_other_feeds_catch_up_on_a_plan_that_is_listed_late(spark, landing, ware
             assert values(warehouse.read(table), column) == known
 
 
+def test_a_file_is_read_on_from_the_day_it_was_consumed_to(spark, landing, warehouse):
+    def plans_read(first, end):
+        delivery = Landing(spark, landing.folder, *(number and day(number).date() for number in (first, end)))
+        with new_arrivals(delivery, warehouse, feeds.PLAN_DETAIL, tables.OP_DIR) as rows:
+            return None if rows is None else values(rows, "plan_id")
+
+    land(landing.folder, feeds.PLAN_DETAIL, [detail(when, when, "A") for when in range(1, 8)])
+    assert plans_read(2, 3) == [2]
+    assert plans_read(None, 3) == [1, 2]
+    assert plans_read(None, 5) == [3, 4]
+    land(landing.folder, feeds.PLAN_DETAIL, [detail(8, 1, "A")])
+    assert plans_read(None, None) == [5, 6, 7, 8]
+    assert plans_read(None, None) is None
+
+
+def test_a_rejected_poll_gets_its_text_without_moving_the_others(landing, shuffled_rows):
+    polls = [poll(day(1), plan or None, None, "A", 240, [{"id": plan}]) for plan in range(1000)]
+    land(landing.folder, feeds.PLAN_DETAIL, polls)
+    batch, found = PLAN_DETAILS.batch(landing, reused=True), []
+    assert shuffled_rows(lambda: found.extend(batch.rejected().select(feeds.DIRECTIONS, "reason").collect())) < 50
+    assert bag(found) == bag([('[{"id": 0}]', feeds.MISSING_ID)])
+
+
 def settle_by_loop(folder, cutoffs):
     """Each poll's run and outcome, worked out one poll at a time."""
 
