@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curricle.jobs.ingest import Loads
-from curricle.operators.joins import among
+from curricle.operators.joins import KeySet, among
 from curricle.plans import work_lists
 from curricle.plans.change_logs import ANNOTATIONS, PLAN_CONTENTS, PLAN_DETAILS, ChangeLog
 from curricle.session import in_parallel, materialize
@@ -53,7 +53,7 @@ def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list:
     """
     table, key = log.table, log.table.key
     batch, stored = log.batch(landing.so_far(), reused=True), warehouse.read(table)
-    right = materialize(batch.versions(work_list))
+    right = materialize(batch.versions(None if work_list is None else KeySet(work_list).hinted))
 
     version = ["fetch_id", *key, "update_ts"]
     missing = right.join(stored, "fetch_id", "left_anti")
@@ -62,7 +62,8 @@ def backfill(landing: Landing, warehouse: Warehouse, log: ChangeLog, work_list:
         missing.select(*version, F.lit(INSERT).alias("action")).union(surplus.select(*version, F.lit(DELETE)))
     )
     if not repairs.isEmpty():
-        staying = among(stored, repairs.select(*key)).join(repairs, "fetch_id", "left_anti")
-        added = batch.with_texts(warehouse.numbered(table, missing))
+        affected = warehouse.read(table, only=KeySet(repairs.select(*key).distinct()))
+        staying = KeySet(repairs.where(F.col("action") == DELETE).select("fetch_id")).rest(affected)
+        added = batch.with_texts(warehouse.numbered(table, missing), few=True)
         warehouse.upsert(table, staying.unionByName(added.select(*staying.columns)))
     return repairs

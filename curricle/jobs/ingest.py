@@ -181,7 +181,7 @@ class Loads:
         def keys() -> DataFrame | None:
             if after:
                 after()
-            return materialize(work_list(self._listings())) if work_list else None
+            return KeySet(work_list(self._listings())).hinted if work_list else None
 
         with new_arrivals(self.landing, warehouse, log.feed, log.table) as arrived:
             offered = [] if arrived is None else [arrived]

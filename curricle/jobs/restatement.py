@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curricle.functions.scalars import digest
 from curricle.jobs.backfill import backfill_plans
-from curricle.operators.joins import KeySet, not_among
+from curricle.operators.joins import KeySet
 from curricle.plans import histories, kpis
 from curricle.session import in_parallel, materialize, store
 from curricle.sources.landing import Landing
@@ -61,4 +61,4 @@ def _repair_history(warehouse: Warehouse, staged: Table, history: Table, promote
     differing = KeySet(unpaired.select("constr_id").distinct())
     if differing.count:
         renewed = warehouse.numbered(history, differing.cut(right))
-        warehouse.replace(history, not_among(stored, differing.rows).unionByName(renewed))
+        warehouse.replace(history, differing.rest(stored).unionByName(renewed))

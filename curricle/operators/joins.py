@@ -28,6 +28,11 @@ class KeySet:
         """Whether the keys are broadcast, so that the table stays where it is."""
         return self.count <= MAX_BROADCAST_KEYS
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for a broadcast if they are few enough."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def cut(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys."""
         keys = self.rows.select(*self._keys)
@@ -35,6 +40,13 @@ class KeySet:
             return among(table, keys)
         return table.join(F.broadcast(keys), self._keys, "left_semi")
 
+    def rest(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that `cut` leaves out."""
+        keys = self.rows.select(*self._keys)
+        if not self.is_small:
+            return not_among(table, keys)
+        return table.join(F.broadcast(keys), self._keys, "left_anti")
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split, if `table` proves too large to broadcast.

@@ -80,8 +80,8 @@ class PollBatch:
         if reused:
             inspected = store(inspected, "texts")
             texts = inspected.drop("fault", "content_hash")
-        narrow = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns).distinct()
-        judged = narrow.join(inspected.drop(*json_columns), "text_hash")
+        narrow = with_costly_column(polls, "text_hash", text_hash).drop(*json_columns)
+        judged = narrow.join(inspected.drop(*json_columns), "text_hash").distinct()
         self._polls, self._texts = materialize(judged) if reused else judged, texts
 
     def observations(self, work_list: DataFrame | None = None) -> DataFrame:

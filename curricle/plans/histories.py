@@ -5,7 +5,9 @@ are skipped. With `replay_days`, staging is promoted as if a run had taken place
 fills a new warehouse or catches up after an outage in one pass.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curricle.functions.json_fields import Field, integer, read_records, text
@@ -43,17 +45,24 @@ def new_discipline_rows(
     by_direction = _newest_per_run(dir_disc, replay_days).select(
         *VERSION_ORDER, "run", "disc_list", F.posexplode_outer(directions).alias("direction_index", "direction")
     )
-    pairs = expand(
-        by_direction.select("*", "direction.*"),
-        "disc_list",
-        constr_id=integer("id"),
-        discipline_code=integer("discipline_code"),
-        status=text("status"),
-        title=text("title"),
-        description=description,
-    ).where(F.isnotnull("constr_id"))
     timeline = _DISCIPLINE_IN_DIRECTION
-    candidates = newest(pairs, [*timeline.keys, "run"], [*VERSION_ORDER, "position", "direction_index"])
+    last_of_run = partial(newest, keys=[*timeline.keys, "run"], order=[*VERSION_ORDER, "position", "direction_index"])
+
+    def pairs(chosen: Column) -> DataFrame:
+        return expand(
+            by_direction.select("*", "direction.*").drop("direction").where(chosen),
+            "disc_list",
+            constr_id=integer("id"),
+            discipline_code=integer("discipline_code"),
+            status=text("status"),
+            title=text("title"),
+            description=description,
+        ).where(F.isnotnull("constr_id"))
+
+    # One shuffle serves both the choice within a run and the comparison of runs. The null direction pools any
+    # number of plans, so it is first cut down to a row per discipline and run.
+    pooled = F.isnull("dir_constr_id")
+    candidates = last_of_run(pairs(~pooled).union(last_of_run(pairs(pooled))).repartition(*timeline.keys))
     return promote(candidates, history, timeline, "status", "description", only_newer=replay_days).select(
         "fetch_id", *timeline.keys, "dir_isu_id", "discipline_code", "status", "title", "description", "update_ts"
     )

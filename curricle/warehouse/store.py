@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curricle.operators.constraints import duplicate_keys
-from curricle.operators.joins import KeySet, lookup
+from curricle.operators.joins import MAX_BROADCAST_KEYS, KeySet, lookup
 from curricle.operators.row_ids import gapless_ids, increasing_ids
 from curricle.session import scratch_folder
 from curricle.sources.files import Location
@@ -104,6 +104,8 @@ class Warehouse:
         if not upserts:
             return rows.drop("load")
         rewritten = self._scan(table, upserts, only).groupBy(*table.key).agg(F.max("load").alias("_since"))
+        if only is None and rewritten.count() <= MAX_BROADCAST_KEYS:
+            rewritten = F.broadcast(rewritten)
         current = lookup(rows, rewritten, table.key).where(F.col("load") >= F.coalesce("_since", "load"))
         return current.select(*rows.columns).drop("load")
 
@@ -192,7 +194,7 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         schema = StructType.fromDDL(table.columns)
-        rows.select(*schema.names).to(schema).write.parquet(folder)
+        rows.select(*schema.names).to(schema).write.parquet(folder, compression="zstd")
 
     def _scan(self, table: Table, loads: list[_Load], only: KeySet | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{table.columns}, load int").option("basePath", self._folder(table))

@@ -13,12 +13,12 @@ from curricle.operators.joins import among, lookup, with_children
 from curricle.operators.ranking import newest
 from curricle.operators.timelines import Timeline, with_previous
 from curricle.operators.trends import DAY, running_counts
-from curricle.plans import editors
+from curricle.plans import editors, histories
 from curricle.queries import disciplines, kpis, quality, study_plans
 from curricle.session import broadcast_value, shared_folder
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
-from curricle.warehouse import tables
+from curricle.warehouse import Table, tables
 from tests.support import bag, day, final_plan
 
 # Make a few megabytes behave like a large table, and leave skew handling as Spark ships it.
@@ -96,6 +96,28 @@ def test_a_trend_moves_rows_in_proportion_to_its_periods(spark, shuffled_rows):
     assert shuffled_rows(lambda: counts().collect()) < 10 * 3000
 
 
+def test_promotion_moves_each_discipline_of_a_version_once(spark, shuffled_rows):
+    staged = spark.range(200).selectExpr(
+        "id AS fetch_id",
+        "id % 100 AS constr_id",
+        "TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(int(id div 100)) AS update_ts",
+        "if(id % 100 < 2, '[]', to_json(array(named_struct('id', id % 100)))) AS dir_list",
+        "to_json(transform(sequence(1, 50), number -> named_struct('id', number))) AS disc_list",
+    )
+    promoted, found = histories.new_discipline_rows(staged, tables.DISC.empty(spark), replay_days=True), []
+    assert shuffled_rows(lambda: found.extend(promoted.collect())) < 1.1 * 200 * 50
+    expected = {(None, 1): 50} | {(plan, plan): 50 for plan in range(2, 100)}
+    assert bag((row.dir_constr_id, row.fetch_id) for row in found) == expected
+
+
+def test_a_small_upsert_does_not_make_readers_move_the_table(spark, warehouse, shuffled_rows):
+    table, found = Table("stg.marks", "id bigint, mark int", key=("id",)), []
+    warehouse.replace(table, spark.range(10_000).withColumn("mark", F.lit(1)))
+    warehouse.upsert(table, spark.range(5).withColumn("mark", F.lit(2)))
+    assert shuffled_rows(lambda: found.extend(warehouse.read(table).select("mark").collect())) < 100
+    assert bag(found) == {(1,): 9_995, (2,): 5}
+
+
 def test_a_session_from_elsewhere_broadcasts_nothing_by_estimate(spark, folders):
     session = spark.newSession()
     session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
