@@ -16,9 +16,10 @@ from curricle.functions.curriculum import has_wrong_credits, is_verified
 from curricle.functions.scalars import holds, moment
 from curricle.models.quality import report_quality
 from curricle.operators.joins import lookup
+from curricle.operators.nested import with_costly_column
 from curricle.plans.study_plans import main_direction
 from curricle.session import materialize
-from curricle.sources.feeds import DIRECTIONS, POLL_ORDER
+from curricle.sources.feeds import POLL_ORDER
 from curricle.warehouse import Table, Warehouse
 
 APPROVAL_MODEL = Table("models.plan_approval", "branch array<string>, plans bigint, approved bigint")
@@ -48,23 +49,19 @@ def run(details: DataFrame, warehouse: Warehouse, cutoff: datetime, horizon: tim
 
 
 def open_cases(details: DataFrame, moments: Sequence[datetime], horizon: timedelta) -> DataFrame:
-    """Each plan that was unapproved at a moment (`as_of`): its traits then, and whether it was `approved` in time."""
-    spans = F.array(*(F.struct(moment(at).alias("as_of"), moment(at + horizon).alias("deadline")) for at in moments))
-    polls = details.select("*", F.inline(spans)).where(F.col("fetched_at") < F.col("deadline"))
-    known = F.col("fetched_at") < F.col("as_of")
-    known_status = F.when(known, F.col("on_check"))
-    cases = polls.groupBy("plan_id", "as_of").agg(
-        F.max(F.when(known, F.struct(*POLL_ORDER, "on_check", "laboriousness", DIRECTIONS))).alias("newest"),
-        F.max(F.when(known_status.isNotNull(), F.struct(*POLL_ORDER, "on_check"))).on_check.alias("known_status"),
-        holds(F.min(known_status) != F.max(known_status)).alias("has_moved"),
-        F.bool_or(known & is_verified("on_check")).alias("was_verified"),
-        F.bool_or(~known & is_verified("on_check")).alias("approved"),
-    )
+    """Each plan that was unapproved at a moment (`as_of`): its traits then, and whether it was `approved` in time.
+
+    The aggregation sorts each task's polls, so they enter it once, for all moments together, and without their JSON.
+    """
+    moments = sorted(set(moments))
+    can_be_open = (F.col("fetched_at") < moment(moments[-1])) & ~is_verified("on_check")
+    polls = with_costly_column(details, "qualification", F.when(can_be_open, main_direction().qualification))
+    polls = polls.withColumn("wrong_credits", has_wrong_credits("qualification", "laboriousness"))
+    plans = polls.groupBy("plan_id").agg(F.array(*(_case_at(at, horizon) for at in moments)).alias("cases"))
     return (
-        cases.where(F.isnotnull("newest") & ~is_verified("newest.on_check"))
+        plans.select("plan_id", F.inline("cases"))
+        .where(F.isnotnull("newest") & ~is_verified("newest.on_check"))
         .select("*", "newest.*")
-        .withColumn("qualification", main_direction().qualification)
-        .withColumn("wrong_credits", has_wrong_credits("qualification", "laboriousness"))
         .select("plan_id", "as_of", F.col("on_check").alias("status"), *_TRAITS, "approved")
     )
 
@@ -87,6 +84,20 @@ def score(cases: DataFrame, model: DataFrame) -> DataFrame:
     return walked.groupBy("plan_id", "status", "approved").agg(chance.alias("score"))
 
 
+def _case_at(as_of: datetime, horizon: timedelta) -> Column:
+    """An aggregate of a plan's polls: what was known of it at a moment, and whether it was approved in time."""
+    known, in_time = (F.col("fetched_at") < moment(end) for end in (as_of, as_of + horizon))
+    known_status = F.when(known, F.col("on_check"))
+    return F.struct(
+        moment(as_of).alias("as_of"),
+        F.max(F.when(known, F.struct(*POLL_ORDER, "on_check", "wrong_credits"))).alias("newest"),
+        F.max(F.when(known_status.isNotNull(), F.struct(*POLL_ORDER, "on_check"))).on_check.alias("known_status"),
+        holds(F.min(known_status) != F.max(known_status)).alias("has_moved"),
+        F.bool_or(known & is_verified("on_check")).alias("was_verified"),
+        F.bool_or(~known & in_time & is_verified("on_check")).alias("approved"),
+    )
+
+
 def _branches() -> Column:
     """The path from the root to a case's leaf: no traits, the first, the first two, and so on."""
     traits = F.array(*(F.col(trait).cast("string") for trait in _TRAITS))

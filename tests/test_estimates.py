@@ -1,19 +1,19 @@
 """Sketches and quantiles against exact values, and the two models against held-out outcomes."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from curricle.models import teaching_unit
+from curricle.models import approval, teaching_unit
 from curricle.models.quality import MODEL_QUALITY
 from curricle.queries.disciplines import approx_disciplines_by_intake
 from curricle.queries.predictions import predict_plan_approval, suggest_discipline_unit
 from curricle.queries.study_plans import approx_time_in_status
 from curricle.sources import feeds
 from curricle.sources.landing import Landing
-from tests.support import bag, day, land, poll, stated, values
+from tests.support import bag, day, final_plan, land, poll, stated, values
 
 CUTOFF, DEADLINE = datetime(2023, 5, 1), datetime(2023, 6, 30)
 
@@ -66,6 +66,24 @@ def test_polls_after_the_cutoff_change_no_score(spark, data_dir, landing):
     assert scores[0] == scores[1]
 
 
+def test_cases_are_found_without_sorting_json_or_repeating_polls(landing):
+    master, bachelor = [{"qualification": "master"}], [{"qualification": "bachelor"}]
+    said = {1: ("in_work", master), 3: (None, bachelor), 5: ("verified", bachelor), 7: ("on_rework", master)}
+    polls = [poll(day(when), 1, None, status, 240, directions) for when, (status, directions) in said.items()]
+    land(landing.folder, feeds.PLAN_DETAIL, polls)
+    moments = [day(when) for when in (1, 3, 4, 6, 8)]
+    cases = approval.open_cases(landing.usable(feeds.PLAN_DETAIL), moments, timedelta(days=2))
+    assert bag(cases) == bag(
+        [
+            (1, day(3), "in_work", "in_work", False, False, True, False),
+            (1, day(4), None, "in_work", False, False, False, True),
+            (1, day(8), "on_rework", "on_rework", True, True, True, False),
+        ]
+    )
+    aggregation, _, below = final_plan(cases).partition("partial_")[2].partition("\n")
+    assert aggregation and feeds.DIRECTIONS not in aggregation and "as_of" not in below
+
+
 def test_every_discipline_is_given_a_unit_seen_in_training(spark, folder):
     rows = suggest_discipline_unit(spark, folder).collect()
     assert bag(row[:1] for row in rows) == bag(stated(folder, "usable_discipline_responses", "DISTINCT wp_id"))
