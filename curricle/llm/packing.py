@@ -85,7 +85,8 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         if not len(fitting):
             sequence, opened = opened, opened + 1
         elif capacity.rule == "dot":
-            sequence = fitting[np.argmax((scales * need) @ residuals[:, fitting])]
+            # A matrix product may round equal columns differently, and so pass over the oldest of equal sequences.
+            sequence = fitting[np.argmax(((scales * need)[:, None] * residuals[:, fitting]).sum(axis=0))]
         else:
             sequence = fitting[np.argmin(scales @ (residuals[:, fitting] - need[:, None]).astype(float) ** 2)]
         chosen[piece], offsets[piece] = sequence, limits[0] - residuals[0, sequence]
